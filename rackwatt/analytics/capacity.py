@@ -13,7 +13,7 @@ from rackwatt.operators.ordered import with_next_time, with_previous
 from rackwatt.operators.ranks import exact_percentile
 from rackwatt.operators.transforms import union_points
 from rackwatt.sinks.tables import Table
-from rackwatt.sources.exporter_samples import counter_series, power_readings
+from rackwatt.sources.exporter_samples import counter_series, power_series
 
 _DIRECTIONS = {"node_network_transmit_bytes_total": "transmit", "node_network_receive_bytes_total": "receive"}
 _TIER_KEYS = ("facility_id", "server_id", "tags", "field")
@@ -29,7 +29,7 @@ def resample_power(samples: DataFrame, step_s: int = 300, max_age_s: int = 1800)
     def first_step_from(ts_ns: str) -> str:
         return f"({floor_div(f'{ts_ns} - 1', step_ns)} + 1)"
 
-    readings = with_next_time(power_readings(samples, ["facility_id", "rack_id"]), ["instance"])
+    readings = with_next_time(power_series(samples, ["facility_id", "rack_id"]), ["instance"])
     readings = with_columns(readings, until_ns=f"least(next_ts_ns, try_add(ts_ns, {max_age_s * NS_PER_SECOND}))")
     served = with_columns(readings, first=first_step_from("ts_ns"), stop=first_step_from("until_ns")).where("first < stop")
     return served.selectExpr("*", "explode(sequence(first, stop - 1)) AS step").selectExpr(

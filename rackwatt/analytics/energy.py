@@ -89,7 +89,7 @@ def server_energy_with_pue(samples: DataFrame, meter_readings: DataFrame, ratio:
     intervals = energy_kwh(power_series(samples, ["facility_id"]), ["instance"])
     ratios = meter_readings.where(f"field = '{ratio}'").selectExpr("facility_id", "ts_ns", "poll_id", "value AS pue")
     return summarize(
-        asof_join(intervals, ratios, ["facility_id"], ["pue"], version=["ts_ns", "poll_id"]),
+        asof_join(intervals, ratios, ["facility_id"], ["pue"], version=["ts_ns", "poll_id"], split=True),
         ["facility_id", "instance", f"{utc_day(event_time())} AS utc_day"],
         kwh="sum(kwh)",
         gross_kwh="sum(kwh * pue)",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import double
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import running, time_blocks
+from rackwatt.operators.ordered import by_time, running
 from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import materialize
 
@@ -43,9 +43,9 @@ def power_level_shifts(
 
 
 def _best_cuts(rows: DataFrame, min_readings: int, max_cost_share: float) -> DataFrame:
-    along = (_SEGMENT, ["ts_ns"], time_blocks(rows))
-    rows = running(rows, *along, name="left_count", value="1D", combine="sum", inclusive=True)
-    rows = running(rows, *along, name="left_sum", value="watts", combine="sum", inclusive=True)
+    order = by_time(rows, _SEGMENT, split=True)
+    rows = running(rows, order, name="left_count", value="1D", combine="sum", inclusive=True)
+    rows = running(rows, order, name="left_sum", value="watts", combine="sum", inclusive=True)
     gain = "pow(readings * left_sum - left_count * total, 2) / (readings * (left_count * (readings - left_count)))"
     allowed = rows.where(f"cost > 0 AND left_count BETWEEN {min_readings} AND readings - {min_readings}")
     best = summarize(allowed, [*_SEGMENT, "cost"], gain=f"max({gain})", cut_ts_ns=f"min_by(ts_ns, struct(-{gain}, ts_ns))")

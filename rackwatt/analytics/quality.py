@@ -7,7 +7,7 @@ from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import finite, floor_div, parse_number
 from rackwatt.functions.tags import tag_text
 from rackwatt.functions.times import DAY, utc_day, whole_seconds
-from rackwatt.operators.ordered import arrival_blocks, drop_copies, first_arrivals, running, with_previous
+from rackwatt.operators.ordered import by_arrival, drop_copies, is_skewed, running, with_previous
 from rackwatt.operators.transforms import round_time
 from rackwatt.sources.exporter_samples import SERIES_KEYS
 
@@ -33,7 +33,7 @@ def reporting_gaps(points: DataFrame, poll_s: int = POLL_SECONDS) -> DataFrame:
     """The gaps in each server's probes that cost at least one poll, to the nearest poll."""
     keys = ["server_id", "measurement"]
     polls = round_time(points.select(*keys, "ts_ns")).distinct()
-    gaps = with_columns(with_previous(polls, keys, arrival=()), seconds=whole_seconds()).selectExpr(
+    gaps = with_columns(with_previous(polls, keys, (), (), is_skewed(points, keys)), seconds=whole_seconds()).selectExpr(
         *keys,
         "prev_ts_ns AS from_ts_ns",
         "ts_ns AS to_ts_ns",
@@ -46,8 +46,8 @@ def reporting_gaps(points: DataFrame, poll_s: int = POLL_SECONDS) -> DataFrame:
 def arrival_lag(points: DataFrame) -> DataFrame:
     """How late each server's points arrive per day, and how many arrive after a newer point of their series."""
     keys = ["server_id", "measurement", "tags"]
-    series = points.selectExpr("seq", "server_id", "measurement", f"{tag_text()} AS tags", "ts_ns", "received_at")
-    judged = running(first_arrivals(series, ["seq"]), keys, ["seq"], arrival_blocks(points), name="newest", value="ts_ns")
+    order = by_arrival(points, keys, split=is_skewed(points, ["server_id", "measurement"]))
+    judged = running(with_columns(drop_copies(points), tags=tag_text()), order, name="newest", value="ts_ns")
     lag = f"(unix_micros(received_at) - {floor_div('ts_ns', 1000)}) / 1000000"
     return summarize(
         judged,
@@ -61,7 +61,7 @@ def arrival_lag(points: DataFrame) -> DataFrame:
 
 def metric_catalogue(points: DataFrame) -> DataFrame:
     """Each measurement's tags and fields: how often they occur and are usable, and their variety or range."""
-    unique = drop_copies(points.selectExpr("seq", "struct(measurement, tags, fields) AS point")).select("point.*")
+    unique = drop_copies(points)
     tags = unique.selectExpr("measurement", "'tag' AS kind", "explode_outer(tags) AS (name, text)")
     fields = unique.selectExpr("measurement", "'field' AS kind", "explode_outer(fields) AS (name, value)")
     keys = ["measurement", "kind", "name"]

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from rackwatt.catalogue import CPU_BUSY, CPU_WATTS, DRAM_WATTS, GPU_WATTS, SERVER_WATTS
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import is_finite
-from rackwatt.functions.tags import tag
 from rackwatt.functions.text import is_in
 from rackwatt.functions.times import MINUTE, event_time, utc_day, window_start
 from rackwatt.operators.ordered import first_arrivals
@@ -28,11 +27,11 @@ _COLUMNS = {
 
 def unit_minutes(points: DataFrame) -> DataFrame:
     """The ``mean`` per minute of each power or load ``field`` and ``unit``: a server, a package, a GPU or a core."""
-    gauges = gauge_points(points).selectExpr(
+    gauges = gauge_points(points, ["cpu", "index"]).selectExpr(
         "seq",
         *SERVER_KEYS,
         f"{window_start(MINUTE)} AS minute_start",
-        f"CASE measurement WHEN 'ipmi_sensor' THEN '' WHEN 'nvidia_smi' THEN {tag('index')} ELSE {tag('cpu')} END AS unit",
+        "CASE measurement WHEN 'ipmi_sensor' THEN '' WHEN 'nvidia_smi' THEN index ELSE cpu END AS unit",
         "explode_outer(fields) AS (field, value)",
     )
     readings = gauges.where(f"{is_in('field', _COLUMNS)} AND {is_finite('value')}").distinct()

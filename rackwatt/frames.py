@@ -26,6 +26,11 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataF
     return rows.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{value} AS `{name}`") for name, value in aggregates.items()))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a table that was just read is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def struct_of(columns: Sequence[str]) -> str:
     """A struct of columns or aliased expressions. Structs compare field by field."""
     return f"struct({', '.join(columns)})"

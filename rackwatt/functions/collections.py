@@ -5,31 +5,18 @@ from collections.abc import Mapping
 from rackwatt.functions.text import any_of, quote, translate
 
 
-def last_wins_map(keys: str, values: str) -> str:
-    """A map from two parallel array columns in which the last entry of a repeated key counts."""
-    repeated_later = f"array_contains(slice({keys}, _at + 2, size({keys})), {keys}[_at])"
-    last_entries = f"filter(arrays_zip({keys}, {values}), (_entry, _at) -> NOT {repeated_later})"
-    return (
-        f"IF(size(array_distinct({keys})) = size({keys}), "
-        f"map_from_arrays({keys}, {values}), map_from_entries({last_entries}))"
-    )
-
-
-def rename_keys(entries: str, mapping: Mapping[str, str], present: str = "IS NOT NULL") -> str:
-    """Rename keys of a map, all at once. A renamed entry replaces its target and an absent source changes nothing.
-
-    ``present`` is the test that a value has to pass for its entry to count.
-    """
+def rename_keys(entries: str, mapping: Mapping[str, str]) -> str:
+    """Rename keys of a map, all at once. A renamed entry replaces its target; a null one changes nothing."""
     if not mapping:
         return entries
     if len(set(mapping.values())) < len(mapping):
         raise ValueError(f"Several keys are renamed to the same name: {dict(mapping)}")
     replaced = any_of(
-        f"_key = {quote(target)} AND coalesce({entries}[{quote(source)}] {present}, false)"
+        f"_key = {quote(target)} AND {entries}[{quote(source)}] IS NOT NULL"
         for source, target in mapping.items()
         if target not in mapping
     )
-    kept = f"map_filter({entries}, (_key, _held) -> _held {present} AND NOT {replaced})"
+    kept = f"map_filter({entries}, (_key, _held) -> _held IS NOT NULL AND NOT {replaced})"
     return f"transform_keys({kept}, (_key, _held) -> {translate('_key', mapping, default='_key')})"
 
 

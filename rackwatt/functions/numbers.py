@@ -2,8 +2,8 @@
 
 from rackwatt.functions.text import matches_whole
 
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?>\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+_INTEGER = r"[+-]?\d+"
 
 
 def double(value: float) -> str:

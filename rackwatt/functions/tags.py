@@ -1,25 +1,25 @@
 """Tag maps and their text form. A tag whose value is null or empty counts as absent everywhere."""
 
-import re
 from collections.abc import Iterable, Mapping
 
 from rackwatt.functions.text import is_in, quote
 
-# Characters that line protocol writes behind a backslash. The backslash itself has to come first.
-_SPECIAL = ("\\", ",", " ", "=")
+# Characters that line protocol writes behind a backslash.
+_SPECIAL = quote(r"[\\, =]")
+_ESCAPED = quote(r"\\$0")
+# Keys made of these need no escapes, and sort the same with or without the "=" that follows them.
+_NOT_A_PLAIN_KEY = quote("[^A-Za-z_]")
 
 
 def tag(name: str, tags: str = "tags") -> str:
     """The value of one tag, null if it is absent."""
-    return f"nullif({tags}[{quote(name)}], '')"
+    value = f"{tags}[{quote(name)}]"
+    return f"IF({value} != '', {value}, NULL)"
 
 
 def escape(text: str) -> str:
     """``text`` with a backslash before each backslash, comma, space and equals sign."""
-    for character in _SPECIAL:
-        escaped = "\\" + character
-        text = f"replace({text}, {quote(character)}, {quote(escaped)})"
-    return text
+    return f"regexp_replace({text}, {_SPECIAL}, {_ESCAPED})"
 
 
 def unescape(text: str) -> str:
@@ -28,13 +28,51 @@ def unescape(text: str) -> str:
     return f"regexp_replace({text}, {pattern}, '$1')"
 
 
-def tag_text(tags: str = "tags") -> str:
+def filling(columns: Iterable[str]) -> dict[str, str]:
+    """Tag changes by which each column fills in for the tag of the same name where that is absent."""
+    return {name: f"coalesce({tag(name)}, {name})" for name in columns}
+
+
+def overriding(columns: Iterable[str]) -> dict[str, str]:
+    """Tag changes by which each column replaces the tag of the same name unless it is null."""
+    return {name: f"coalesce({name}, {tag(name)})" for name in columns}
+
+
+def renaming(mapping: Mapping[str, str]) -> dict[str, str]:
+    """Tag changes that rename tags, all at once. A renamed tag replaces its target; an absent one changes nothing."""
+    kept = {target: "NULL" if target in mapping else tag(target) for target in mapping.values()}
+    moved = {target: f"coalesce({tag(source)}, {kept[target]})" for source, target in mapping.items()}
+    return dict.fromkeys(mapping, "NULL") | moved
+
+
+def change_tags(changes: Mapping[str, str], tags: str = "tags") -> str:
+    """The map ``tags`` with each tag in ``changes`` set to its expression, or removed where that is null."""
+    if not changes:
+        return tags
+    entries = ", ".join(f"{quote(name)}, string({value})" for name, value in changes.items())
+    unchanged = f"map_filter({tags}, (_key, _text) -> NOT {is_in('_key', changes)})"
+    return f"map_concat({unchanged}, map_filter(map({entries}), (_key, _text) -> _text != ''))"
+
+
+def tag_text(tags: str = "tags", changes: Mapping[str, str] | None = None) -> str:
     """The tags as escaped ``key=value`` pairs, sorted by key and joined by commas.
 
     Unlike a map, this can be compared, sorted and grouped by, and it is the tag section of a line as it stands.
+    Giving ``changes`` here spares building the changed map. Most tags need no escapes, and those take a short cut.
     """
-    pair = f"concat({escape('_tag.key')}, '=', {escape('_tag.value')})"
-    return f"concat_ws(',', transform(sort_array(map_entries({tags})), _tag -> IF(_tag.value = '', NULL, {pair})))"
+    changes = changes or {}
+    skipped = f"_tag.value = '' OR {is_in('_tag.key', changes)}"
+    own = f"transform(map_entries({tags}), _tag -> IF({skipped}, NULL, concat(_tag.key, '=', _tag.value)))"
+    added = (f"IF({value} != '', concat({quote(name + '=')}, {value}), NULL)" for name, value in changes.items())
+    plain = f"sort_array(concat({own}, array({', '.join(added)})))" if changes else f"sort_array({own})"
+
+    pair = f"IF(_tag.value = '', NULL, concat({escape('_tag.key')}, '=', {escape('_tag.value')}))"
+    general = f"transform(sort_array(map_entries({change_tags(changes, tags)})), _tag -> {pair})"
+
+    keys = ", ".join([f"map_keys({tags})", *(quote(name) for name in changes if not name.replace("_", "").isalpha())])
+    values = ", ".join([f"map_values({tags})", *changes.values()])
+    unusual = f"concat_ws('', {keys}) RLIKE {_NOT_A_PLAIN_KEY} OR concat_ws('', {values}) RLIKE {_SPECIAL}"
+    return f"concat_ws(',', IF({unusual}, {general}, {plain}))"
 
 
 def columns_as_tag_text(columns: Iterable[str]) -> str:
@@ -43,22 +81,6 @@ def columns_as_tag_text(columns: Iterable[str]) -> str:
     return f"concat_ws(',', {', '.join(pairs)})"
 
 
-def tag_in_text(name: str, text: str = "tags") -> str:
-    """The value of one tag in a tag text, null if it is absent."""
-    rest_of_pair = r"(?:[^\\,]++|\\.)*+"
-    key = re.escape("".join("\\" + character if character in _SPECIAL else character for character in name))
-    pattern = quote(rf"(?s)\A(?:(?!{key}=){rest_of_pair},)*+{key}=({rest_of_pair})")
-    return f"nullif({unescape(f'regexp_extract({text}, {pattern}, 1)')}, '')"
-
-
-def set_tags(values: Mapping[str, str], tags: str = "tags") -> str:
-    """``tags`` with each named tag set to its expression."""
-    if not values:
-        return tags
-    entries = ", ".join(f"{quote(name)}, {value}" for name, value in values.items())
-    return f"map_concat(map_filter({tags}, (_key, _text) -> NOT {is_in('_key', values)}), map({entries}))"
-
-
 def merge_tags(tags: str, winning: str) -> str:
     """The tags of both maps; where both have one, ``winning`` decides."""
     return f"map_zip_with({tags}, {winning}, (_key, _own, _winner) -> IF(_winner != '', _winner, _own))"

@@ -8,7 +8,7 @@ from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.collections import count_below
 from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import arrival_blocks, running, time_blocks, with_previous_arrival
+from rackwatt.operators.ordered import by_arrival, by_time, running, with_previous_arrival
 from rackwatt.scratch import materialize
 
 _INTERVALS_PER_PIECE = 36
@@ -16,18 +16,18 @@ _ALWAYS_DUE = f"{-(2**63)}L"
 
 
 def drop_stale(
-    series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",), blocks: str | None = None
+    series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",), split: bool | None = None
 ) -> DataFrame:
     """Keep the samples that are newer than every earlier arrival of their series."""
-    return with_previous_arrival(series, keys, (), arrival, blocks).drop("prev_ts_ns")
+    return with_previous_arrival(series, keys, (), arrival, split).drop("prev_ts_ns")
 
 
 def drop_repeated_clock(
-    series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",), blocks: str | None = None
+    series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",), split: bool | None = None
 ) -> DataFrame:
     """Drop a sample whose time equals that of the arrival before it, even if its value changed. Older times pass."""
-    blocks = blocks or arrival_blocks(series, arrival[0])
-    compared = running(series, keys, arrival, blocks, name="_before", value=struct_of([*arrival, "ts_ns"]))
+    order = by_arrival(series, keys, arrival, split)
+    compared = running(series, order, name="_before", value=struct_of([*arrival, "ts_ns"]))
     return compared.where("NOT _before.ts_ns <=> ts_ns").drop("_before")
 
 
@@ -37,23 +37,26 @@ def dedup_values(
     values: Sequence[str],
     interval_s: int = 600,
     arrival: Sequence[str] = ("seq",),
+    split: bool | None = None,
 ) -> DataFrame:
     """Drop a sample that repeats the ``values`` of the last *kept* one, unless that is ``interval_s`` or more older.
 
-    Samples are taken by time, then arrival. One that differs from its neighbour, or follows it after a long gap, is
-    kept whatever came before and starts a run. Only runs that outlast the interval need more thought.
+    Samples are taken by time, then arrival, and copies count once. A sample that differs from its neighbour, or
+    follows it after a long gap, is kept whatever came before and starts a run. Only the samples of a run that
+    outlasts the interval depend on which ones were kept.
     """
-    interval_ns = interval_s * NS_PER_SECOND
-    order, blocks, content = ["ts_ns", *arrival], time_blocks(series), struct_of(values)
-    compared = running(series, keys, order, blocks, name="_before", value=struct_of([*order, f"{content} AS content"]))
+    interval_ns, content = interval_s * NS_PER_SECOND, struct_of(values)
+    order = by_time(series, keys, ["ts_ns", *arrival], split)
+    if order.blocks and arrival:
+        series = series.dropDuplicates([*order.columns, *keys])
+    compared = running(series, order, name="_before", value=struct_of([*order.columns, f"{content} AS content"]))
     repeats = f"_before.content = {content} AND try_subtract(ts_ns, _before.ts_ns) < {interval_ns}"
     marked = with_columns(compared, _starts=f"({repeats}) IS NOT TRUE").where("_starts OR ts_ns > _before.ts_ns")
-    marked = materialize(marked.drop("_before"), "value-runs")
-
-    runs = running(marked, keys, order, blocks, name="_run", value="IF(_starts, ts_ns, NULL)", inclusive=True)
-    overdue = runs.where(f"NOT _starts AND ts_ns - _run >= {interval_ns}")
-    reminders = _space_out(overdue, [*keys, "_run"], interval_ns)
-    return marked.where("_starts").unionByName(reminders.drop("_run")).drop("_starts")
+    marked = materialize(marked.drop("_before"), "marked-samples") if order.blocks else marked.drop("_before")
+    runs = running(marked, order, name="_run", value="IF(_starts, ts_ns, NULL)", inclusive=True)
+    candidates = materialize(runs.where(f"_starts OR ts_ns - _run >= {interval_ns}"), "value-runs")
+    reminders = _space_out(candidates.where("NOT _starts"), [*keys, "_run"], interval_ns)
+    return candidates.where("_starts").unionByName(reminders).drop("_starts", "_run")
 
 
 def _space_out(samples: DataFrame, keys: Sequence[str], interval_ns: int) -> DataFrame:

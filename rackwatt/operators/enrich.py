@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from rackwatt.catalogue import METER_FIELDS, POD_SCOPE_PATTERN, UNKNOWN_SERVER
-from rackwatt.frames import evaluate_once, summarize, with_columns
+from rackwatt.frames import estimated_bytes, evaluate_once, summarize, with_columns
 from rackwatt.functions.tags import merge_tags, tag
 from rackwatt.functions.text import quote
 from rackwatt.operators.joins import lookup
 
+_BROADCAST_BYTES = 1 << 20
+
 
 def pod_id(cgroup: str) -> str:
     """The first pod id in a control-group path, null if it has none."""
@@ -78,10 +80,12 @@ def resolve_meter_hosts(facilities: DataFrame, hosts: DataFrame) -> DataFrame:
     return with_columns(joined, hosts="coalesce(hosts, 0)", hostid="IF(hosts = 1, hostid, NULL)")
 
 
-def filter_host_items(polls: DataFrame, meter_hosts: DataFrame) -> DataFrame:
+def filter_host_items(polls: DataFrame, facilities: DataFrame, hosts: DataFrame) -> DataFrame:
     """Keep the polls of each facility's meter host, adding the facility's ``country_code`` and ``item_prefix``."""
     keys = ["facility_id", "hostid"]
-    return polls.join(meter_hosts.select(*keys, "country_code", "item_prefix"), keys)
+    meters = resolve_meter_hosts(facilities, hosts).select(*keys, "country_code", "item_prefix")
+    # There is one row per facility, which Spark cannot tell from the join that found the hosts.
+    return polls.join(meters.hint("broadcast") if estimated_bytes(facilities) <= _BROADCAST_BYTES else meters, keys)
 
 
 def map_facility_items(polls: DataFrame, fields: Mapping[str, str] = METER_FIELDS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.text import all_of
-from rackwatt.operators.ordered import running, time_blocks
+from rackwatt.operators.ordered import by_time, running
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,15 +36,16 @@ def asof_join(
     *,
     time: str = "ts_ns",
     version: Sequence[str] = ("ts_ns",),
+    split: bool | None = None,
 ) -> DataFrame:
     """Add the ``values`` that were in force at each row's ``time`` (nanoseconds), null if none were yet.
 
     In force is the change with the greatest ``version`` among those of the same key at or before that time, however
-    old. Both sides are sorted together in time blocks, so no row is ever paired with more than one change.
+    old. Both sides are sorted together, so no row is ever paired with more than one change.
     """
     state = struct_of(list(dict.fromkeys([*version, *values])))
     both = rows.unionByName(summarize(changes, [time, *keys], _change=f"max({state})"), allowMissingColumns=True)
-    order = [time, "_change IS NULL"]
-    filled = running(both, keys, order, time_blocks(rows, time), name="_in_force", value="_change", inclusive=True)
+    order = by_time(both, keys, [time, "_change IS NULL"], split)
+    filled = running(both, order, name="_in_force", value="_change", inclusive=True)
     matched = with_columns(filled.where("_change IS NULL"), **{name: f"_in_force.{name}" for name in values})
     return matched.drop("_change", "_in_force")

@@ -1,19 +1,25 @@
 """Uniting points the way a time-series store does."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rackwatt.frames import summarize
 from rackwatt.functions.numbers import numeric_fields
-from rackwatt.functions.tags import tag_text
+from rackwatt.functions.tags import filling
+from rackwatt.operators.transforms import with_tag_text
 
 POINT_KEYS = ("measurement", "tags", "ts_ns")
 
 
-def as_writes(points: DataFrame) -> DataFrame:
-    """Points as ``measurement``, tag text, ``ts_ns`` and ``writes``: a list of ``field``, ``value`` and ``seq``."""
+def as_writes(points: DataFrame, site_columns: Sequence[str] = ()) -> DataFrame:
+    """Points as ``measurement``, tag text, ``ts_ns`` and ``writes``: a list of ``field``, ``value`` and ``seq``.
+
+    ``site_columns`` fill absent tags.
+    """
     write = "struct(_field.key AS field, _field.value AS value, seq AS seq)"
     writes = f"transform(map_entries({numeric_fields()}), _field -> {write})"
-    return points.selectExpr("measurement", f"{tag_text()} AS tags", "ts_ns", f"{writes} AS writes")
+    return with_tag_text(points, filling(site_columns)).selectExpr(*POINT_KEYS, f"{writes} AS writes")
 
 
 def merge_writes(points: DataFrame) -> DataFrame:

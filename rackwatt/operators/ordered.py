@@ -1,11 +1,13 @@
-"""Going through each series in order without ever giving a whole series to one task.
+"""Going through each series in order, without letting a hot series hold up the job.
 
-A window partitioned by series puts a hot series on one core. Here every series is cut into blocks. Each block is
+A window partitioned by series puts all of a series on one core. So the operators first count how the rows would be
+spread over tasks. If evenly, one shuffle and one window do. If not, every series is cut into blocks: each block is
 reduced to one value before the shuffle, a small window over those values finds what each block inherits from the
-ones before it, and the rows are then sorted per series *and block*.
+ones before it, and the rows are sorted per series *and block*. Both ways give the same rows.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -13,17 +15,26 @@ from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.collections import count_below
 from rackwatt.functions.times import HOUR, NS_PER_SECOND
 
+# "auto" counts the rows first. "always" and "never" save that pass where the answer is known.
+SPLIT_SETTING = "spark.rackwatt.splitSeries"
 # The width of a time block. Lower it if one series writes more in an hour than a task should sort.
 BLOCK_SECONDS_SETTING = "spark.rackwatt.blockSeconds"
+
+_TOO_FEW_TO_SPLIT = 100_000
 _MAX_ARRIVAL_BLOCKS = 4096
 
-# Takes (series, keys, values) and adds prev_ts_ns and prev_<value>: with_previous, or a stream's own.
+# Takes (series, keys, values[, arrival]) and adds prev_ts_ns and prev_<value>: with_previous, or a stream's own.
 Pairing = Callable[..., DataFrame]
 
 
 def drop_copies(rows: DataFrame, arrival: str = "seq") -> DataFrame:
-    """Keep one of the rows that share an arrival number."""
-    return rows.dropDuplicates([arrival])
+    """Keep one of the rows that share an arrival number.
+
+    Spark applies the limit of one row in every task before the shuffle, and unlike ``dropDuplicates`` this does not
+    copy the maps of each row through an aggregation buffer.
+    """
+    numbered = with_columns(rows, _copy=f"row_number() OVER (PARTITION BY {arrival} ORDER BY {arrival})")
+    return numbered.where("_copy = 1").drop("_copy")
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chooser: str) -> DataFrame:
@@ -45,82 +56,113 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str] =
     return _pick(rows, keys, version, "max_by")
 
 
+def _tasks(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether shuffling by ``keys`` would give some task over twice its share of rows. This runs a job on the keys."""
+    choice = rows.sparkSession.conf.get(SPLIT_SETTING, "auto")
+    if choice != "auto":
+        return {"always": True, "never": False}[choice]
+    tasks = _tasks(rows)
+    sizes = [task.size for task in summarize(rows, [f"pmod(hash({', '.join(keys)}), {tasks})"], size="count(*)").collect()]
+    return max(sizes, default=0) > max(_TOO_FEW_TO_SPLIT, 2 * sum(sizes) / tasks)
+
+
 def time_blocks(rows: DataFrame, ts_ns: str = "ts_ns") -> str:
-    """Block numbers for going through ``rows`` in time order."""
+    """The number of the time block that each row falls in."""
     seconds = int(rows.sparkSession.conf.get(BLOCK_SECONDS_SETTING, str(HOUR)))
     return f"({ts_ns} DIV {seconds * NS_PER_SECOND})"
 
 
-def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
-    """Ascending values that cut an integer column into about equal ``parts``. This runs a job on that column."""
-    fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    if not fractions:
-        return []
-    cuts = rows.selectExpr(f"percentile_approx({column}, array({fractions}), {max(100, 4 * parts)})").first()[0]
-    return sorted(set(cuts or ()))
+def quantile_blocks(rows: DataFrame, column: str, blocks: int) -> str:
+    """The number, from 0, of each row's range when an integer column is cut into about equal ``blocks``.
+
+    This runs a job on that column.
+    """
+    if blocks < 2:
+        return "0"
+    fractions = ", ".join(f"{block / blocks}D" for block in range(1, blocks))
+    cuts = rows.selectExpr(f"percentile_approx({column}, array({fractions}), {max(100, 4 * blocks)})").first()[0]
+    return count_below(f"array({', '.join(f'{cut}L' for cut in sorted(set(cuts)))})", column) if cuts else "0"
 
 
-def arrival_blocks(rows: DataFrame, arrival: str = "seq") -> str:
-    """Block numbers for going through rows in arrival order.
+@dataclass(frozen=True)
+class Order:
+    """A way through each series: its ``keys``, the non-null ``columns`` to sort by, and its ``blocks`` if it is split."""
 
-    Arrival numbers have no known pace, so the blocks are quantiles and each holds about one task's share of all
-    rows. Any frame with the same arrival numbers will do as ``rows``, such as the payloads before decoding.
-    """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    cuts = quantile_cuts(rows, arrival, min(2 * tasks, _MAX_ARRIVAL_BLOCKS)) or [0]
-    return count_below(f"array({', '.join(f'{cut}L' for cut in cuts)})", arrival)
+    keys: Sequence[str]
+    columns: Sequence[str]
+    blocks: str | None
+
+
+def by_time(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ("ts_ns",), split: bool | None = None
+) -> Order:
+    """The order by ``columns``, of which the first is a time in nanoseconds. ``split`` is measured unless given."""
+    split = is_skewed(rows, keys) if split is None else split
+    return Order(keys, columns, time_blocks(rows, columns[0]) if split else None)
+
+
+def by_arrival(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ("seq",), split: bool | None = None
+) -> Order:
+    """The order by ``columns``, of which the first is an arrival number. Those have no pace, so blocks are quantiles."""
+    split = is_skewed(rows, keys) if split is None else split
+    blocks = min(2 * _tasks(rows), _MAX_ARRIVAL_BLOCKS)
+    return Order(keys, columns, quantile_blocks(rows, columns[0], blocks) if split else None)
 
 
 def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    blocks: str,
-    *,
-    name: str,
-    value: str,
-    combine: str = "max",
-    inclusive: bool = False,
+    rows: DataFrame, order: Order, *, name: str, value: str, combine: str = "max", inclusive: bool = False
 ) -> DataFrame:
-    """Add the column ``name``: ``combine`` (max, min or sum) of ``value`` over the earlier rows of the same key.
+    """Add the column ``name``: ``combine`` (max, min or sum) of ``value`` over the earlier rows of the same series.
 
-    ``order`` must not be null, and ``blocks`` must never decrease along it. With ``inclusive`` the row itself counts
-    too. The greatest struct that starts with the order columns is the previous row, so this is also ``lag``.
+    With ``inclusive`` the row itself counts too. The greatest struct that starts with the order's columns is the
+    previous row, so this is also ``lag``.
     """
-    series = ", ".join(keys)
-    marked = with_columns(rows, _block=blocks, _value=value)
-    totals = summarize(marked, ["_block", *keys], _value=f"{combine}(_value)")
-    earlier_blocks = f"PARTITION BY {series} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    inherited = with_columns(totals, _value=f"{combine}(_value) OVER ({earlier_blocks})", _inherited="true")
+
+    def so_far(values: str, within: Sequence[str], columns: Sequence[str], itself: bool) -> str:
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if itself else '1 PRECEDING'}"
+        return f"{combine}({values}) OVER (PARTITION BY {', '.join(within)} ORDER BY {', '.join(columns)} {frame})"
+
+    if order.blocks is None:
+        return with_columns(rows, **{name: so_far(value, order.keys, order.columns, inclusive)})
+    marked = with_columns(rows, _block=order.blocks, _value=value)
+    totals = summarize(marked, ["_block", *order.keys], _value=f"{combine}(_value)")
+    inherited = with_columns(totals, _value=so_far("_value", order.keys, ["_block"], False), _inherited="true")
     # An inherited value has null order columns, so it sorts ahead of the rows of its block.
-    earlier_rows = (
-        f"PARTITION BY _block, {series} ORDER BY {', '.join(order)} "
-        f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'}"
-    )
     both = marked.unionByName(inherited, allowMissingColumns=True)
-    combined = with_columns(both, **{name: f"{combine}(_value) OVER ({earlier_rows})"})
+    combined = with_columns(both, **{name: so_far("_value", ["_block", *order.keys], order.columns, inclusive)})
     return combined.where("_inherited IS NULL").drop("_block", "_value", "_inherited")
 
 
-def _with_newest_earlier(
-    rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str], blocks: str
-) -> DataFrame:
-    sample = ["ts_ns", *values]
-    paired = running(rows, keys, order, blocks, name="_previous", value=struct_of(sample))
-    return with_columns(paired, **{f"prev_{name}": f"_previous.{name}" for name in sample}).drop("_previous")
+def _with_newest_earlier(series: DataFrame, order: Order, values: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+    """Keep the rows that are newer than all before them in ``order``, and add the newest of those."""
+    if order.blocks and arrival:
+        # No block can separate the copies of one sample, so they are combined before the shuffle.
+        series = first_arrivals(series, [*order.keys, "ts_ns"], arrival)
+    newest_then_first = struct_of(["ts_ns", *(f"~{name}" for name in arrival), *values])
+    paired = running(series, order, name="_previous", value=newest_then_first)
+    newer = paired.where("_previous IS NULL OR ts_ns > _previous.ts_ns")
+    return with_columns(newer, **{f"prev_{name}": f"_previous.{name}" for name in ("ts_ns", *values)}).drop("_previous")
 
 
 def with_previous(
-    series: DataFrame, keys: Sequence[str], values: Sequence[str] = (), arrival: Sequence[str] = ("seq",)
+    series: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str] = (),
+    arrival: Sequence[str] = ("seq",),
+    split: bool | None = None,
 ) -> DataFrame:
     """Add ``prev_ts_ns`` and ``prev_<value>`` from the sample before in time, null for the first of a series.
 
     Late samples take their place in time, and of several samples for one instant only the first arrival stays.
     Pass no ``arrival`` columns if there is one sample per instant already.
     """
-    samples = first_arrivals(series, [*keys, "ts_ns"], arrival) if arrival else series
-    return _with_newest_earlier(samples, keys, values, ["ts_ns"], time_blocks(series))
+    return _with_newest_earlier(series, by_time(series, keys, ["ts_ns", *arrival], split), values, arrival)
 
 
 def with_previous_arrival(
@@ -128,15 +170,13 @@ def with_previous_arrival(
     keys: Sequence[str],
     values: Sequence[str] = (),
     arrival: Sequence[str] = ("seq",),
-    blocks: str | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """``with_previous`` as a live consumer sees it: a sample stays only if it is newer than all earlier arrivals."""
-    samples = first_arrivals(series, [*keys, "ts_ns"], arrival)
-    paired = _with_newest_earlier(samples, keys, values, arrival, blocks or arrival_blocks(series, arrival[0]))
-    return paired.where("prev_ts_ns IS NULL OR ts_ns > prev_ts_ns")
+    return _with_newest_earlier(series, by_arrival(series, keys, arrival, split), values, arrival)
 
 
-def with_next_time(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``next_ts_ns`` to samples that are unique per key and time; null for the last of a series."""
-    backwards = f"-{time_blocks(samples)}"
-    return running(samples, keys, ["ts_ns DESC NULLS FIRST"], backwards, name="next_ts_ns", value="ts_ns", combine="min")
+def with_next_time(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``with_previous``, but add ``next_ts_ns``, which is null for the last sample of a series."""
+    backwards = with_previous(with_columns(series, ts_ns="~ts_ns"), keys)
+    return with_columns(backwards, ts_ns="~ts_ns", next_ts_ns="~prev_ts_ns").drop("prev_ts_ns")

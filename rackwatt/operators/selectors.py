@@ -14,7 +14,7 @@ Globs = str | Sequence[str]
 
 
 def _any_tag_matches(tags: Mapping[str, Globs]) -> str:
-    return f"coalesce({any_of(matches_glob(tag(name), globs) for name, globs in tags.items())}, false)"
+    return f"({any_of(matches_glob(tag(name), globs) for name, globs in tags.items())} IS TRUE)"
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Reshaping points one by one, in batch or on a stream. Points outside a step's ``where`` pass through unchanged."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 
 from rackwatt.frames import evaluate_once, with_columns
 from rackwatt.functions.collections import rename_keys
-from rackwatt.functions.numbers import double, finite, numeric_fields, parse_number
-from rackwatt.functions.tags import set_tags, tag, tag_text
-from rackwatt.functions.text import any_of, is_in, matches_glob, quote
+from rackwatt.functions.numbers import double, finite, is_finite, numeric_fields, parse_number
+from rackwatt.functions.tags import change_tags, filling, overriding, renaming, tag, tag_text
+from rackwatt.functions.text import any_of, matches_glob, quote
 from rackwatt.functions.times import NS_PER_SECOND, event_time, known_zone, local_millis_to_ns, nearest
 from rackwatt.operators.selectors import EVERYWHERE, Globs, Scope
 
-_TAG_PRESENT = "!= ''"
-
 
 def _rewrite(points: DataFrame, where: Scope, **columns: str) -> DataFrame:
     scoped = {name: f"IF({where.condition}, {value}, {name})" for name, value in columns.items()}
@@ -55,17 +53,15 @@ def add_tags(
 
     They only fill absent tags unless ``overwrite`` is set. A null column never replaces a tag.
     """
-    offered = {name: quote(text) for name, text in (tags or {}).items()} | {name: name for name in columns}
-    chosen = {
-        name: f"coalesce({value}, {tag(name)})" if overwrite else f"coalesce({tag(name)}, {value})"
-        for name, value in offered.items()
-    }
-    return with_columns(points, tags=set_tags(chosen))
+    changes = (overriding if overwrite else filling)(columns)
+    for name, text in (tags or {}).items():
+        changes[name] = quote(text) if overwrite else f"coalesce({tag(name)}, {quote(text)})"
+    return with_columns(points, tags=change_tags(changes))
 
 
 def rename_tags(points: DataFrame, mapping: Mapping[str, str], where: Scope = EVERYWHERE) -> DataFrame:
     """Rename tags. A renamed tag replaces an existing one, and an absent tag changes nothing."""
-    return _rewrite(points, where, tags=rename_keys("tags", mapping, _TAG_PRESENT))
+    return _rewrite(points, where, tags=change_tags(renaming(mapping)))
 
 
 def rename_metric(
@@ -81,7 +77,7 @@ def rename_metric(
         where,
         measurement=quote(measurement) if measurement else "measurement",
         fields=rename_keys("fields", fields or {}),
-        tags=rename_keys("tags", tags or {}, _TAG_PRESENT),
+        tags=change_tags(renaming(tags or {})),
     )
 
 
@@ -124,16 +120,26 @@ def to_points(series: DataFrame, measurement: str, tags: Sequence[str], fields:
     return with_columns(
         series,
         measurement=quote(measurement),
-        tags=_entries_where(packed(tags, "STRING"), f"_held {_TAG_PRESENT}"),
+        tags=_entries_where(packed(tags, "STRING"), "_held != ''"),
         fields=numeric_fields(packed(fields, "DOUBLE")),
     ).drop(*tags, *fields)
 
 
+def with_tag_text(points: DataFrame, changes: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace the map ``tags`` by its tag text after ``changes``, each of which is worked out just once."""
+    columns = {name: f"_tag_{number}" for number, name in enumerate(changes or {})}
+    changed = with_columns(points, **{column: changes[name] for name, column in columns.items()}) if changes else points
+    return with_columns(changed, tags=tag_text(changes=columns)).drop(*columns.values())
+
+
+def explode_fields(points: DataFrame) -> DataFrame:
+    """One row per point and field that holds a number, as ``field`` and ``value``."""
+    return points.selectExpr("*", "explode_outer(fields) AS (field, value)").where(is_finite("value")).drop("fields")
+
+
 def flatten_points(points: DataFrame) -> DataFrame:
-    """One row per point and field that holds a number, as ``field`` and ``value``, with ``tags`` as tag text."""
-    others = [name for name in points.columns if name != "fields"]
-    fields = with_columns(points, tags=tag_text()).selectExpr(*others, "explode_outer(fields) AS (field, value)")
-    return fields.where(f"{finite('value')} IS NOT NULL")
+    """``explode_fields`` with ``tags`` as tag text, which leaves no maps."""
+    return explode_fields(with_tag_text(points))
 
 
 @dataclass(frozen=True)
@@ -149,18 +155,19 @@ class Probe:
     rename_tags: Mapping[str, str] = field(default_factory=dict)
     drop_tags: Sequence[str] = ()
 
+    @property
+    def tag_changes(self) -> dict[str, str]:
+        """What happens to a point's tags."""
+        return renaming(self.rename_tags) | dict.fromkeys(self.drop_tags, "NULL")
 
-def _probe_tags(probe: Probe) -> str:
-    renamed = rename_keys("tags", probe.rename_tags, _TAG_PRESENT)
-    return _entries_where(renamed, f"NOT {is_in('_key', probe.drop_tags)}") if probe.drop_tags else renamed
-
-
-def _probe_fields(probe: Probe) -> str:
-    entries = (
-        f"{quote(target)}, fields[{quote(source)}]" + (" * 0.01D" if source in probe.percent else "")
-        for source, target in probe.fields.items()
-    )
-    return f"map({', '.join(entries)})"
+    @property
+    def field_map(self) -> str:
+        """The expression for a point's new fields."""
+        entries = (
+            f"{quote(target)}, fields[{quote(source)}]" + (" * 0.01D" if source in self.percent else "")
+            for source, target in self.fields.items()
+        )
+        return f"map({', '.join(entries)})"
 
 
 def filter_probes(points: DataFrame, probes: Sequence[Probe]) -> DataFrame:
@@ -168,13 +175,22 @@ def filter_probes(points: DataFrame, probes: Sequence[Probe]) -> DataFrame:
     return points.where(any_of(probe.scope.condition for probe in probes))
 
 
-def standardize(points: DataFrame, probes: Sequence[Probe]) -> DataFrame:
-    """Rewrite each point's tags and fields by the first probe that it belongs to, and drop all other points.
+def standardize(
+    points: DataFrame, probes: Sequence[Probe], site_columns: Sequence[str] = (), key_tags: Sequence[str] = ()
+) -> DataFrame:
+    """Rewrite each point by the first probe that it belongs to, and drop all other points.
 
-    The whole catalogue becomes one projection, where a chain of rename steps would rebuild the maps once per step.
+    ``tags`` becomes tag text in which ``site_columns`` fill absent tags, and each of ``key_tags`` (by its new name)
+    becomes a column. The whole catalogue is one projection, where a chain of steps would rebuild the maps each time.
     """
+    chosen = " ".join(f"WHEN {probe.scope.condition} THEN {number}" for number, probe in enumerate(probes))
+    rows = with_columns(filter_probes(points, probes), _probe=f"CASE {chosen} END")
 
-    def per_probe(expression) -> str:
-        return f"CASE {' '.join(f'WHEN {probe.scope.condition} THEN {expression(probe)}' for probe in probes)} END"
+    def per_probe(expressions: Iterable[str | None], default: str = "NULL") -> str:
+        cases = " ".join(f"WHEN {number} THEN {case}" for number, case in enumerate(expressions) if case)
+        return f"CASE _probe {cases} ELSE {default} END" if cases else default
 
-    return with_columns(filter_probes(points, probes), tags=per_probe(_probe_tags), fields=per_probe(_probe_fields))
+    names = dict.fromkeys([*(name for probe in probes for name in probe.tag_changes), *key_tags])
+    values = {name: per_probe((probe.tag_changes.get(name) for probe in probes), tag(name)) for name in names}
+    rows = with_columns(rows, fields=per_probe(probe.field_map for probe in probes), **{name: values[name] for name in key_tags})
+    return with_tag_text(rows, filling(site_columns) | values).drop("_probe")

@@ -25,7 +25,7 @@ ITEM_COLUMNS = ("poll_id", "facility_id", "country_code", "field", "ts_ns", "val
 
 def meter_polls(polls: DataFrame, facilities: DataFrame, hosts: DataFrame) -> DataFrame:
     """The decoded polls of each facility's meter host. Polls of other hosts are dropped before they are decoded."""
-    return decode_item_polls(filter_host_items(polls, resolve_meter_hosts(facilities, hosts)))
+    return decode_item_polls(filter_host_items(polls, facilities, hosts))
 
 
 def meter_items(decoded: DataFrame) -> DataFrame:

@@ -1,29 +1,24 @@
 """The host job: what each server's own agent measures becomes standard ``server`` points."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt import catalogue
 from rackwatt.catalogue import CPU_BUSY, SITE_TAGS
+from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
-from rackwatt.functions.tags import tag, tag_text
+from rackwatt.functions.tags import filling, tag, tag_text
 from rackwatt.functions.times import whole_seconds
 from rackwatt.operators.counters import per_second, point_deltas
 from rackwatt.operators.dedup import dedup_values
-from rackwatt.operators.ordered import Pairing, drop_copies, first_arrivals, with_previous
+from rackwatt.operators.ordered import Pairing, drop_copies, is_skewed, with_previous
 from rackwatt.operators.selectors import Scope, filter_present
-from rackwatt.operators.transforms import (
-    Probe,
-    add_tags,
-    filter_probes,
-    flatten_points,
-    round_time,
-    standardize,
-    union_points,
-)
+from rackwatt.operators.transforms import Probe, explode_fields, filter_probes, round_time, standardize, union_points, with_tag_text
 from rackwatt.sinks.buckets import bucket_table, store_points
 from rackwatt.sinks.quarantine import quarantine, rejects
-from rackwatt.sources.scrape_pages import parse_pages, read_scrape_pages
-from rackwatt.sources.tables import read_table
+from rackwatt.sources.scrape_pages import malformed_lines, read_scrape_pages
+from rackwatt.sources.tables import read_table, spread
 
 # What each probe's points are called in the standard schema.
 GAUGE_PROBES = (
@@ -62,18 +57,17 @@ COUNTER_PROBES = (
 
 CONTAINER_CPU = "container_cpu_usage_seconds_total"
 CONTAINER_KEYS = ("server_id", "cgroup", "cpu")
-LABEL_KEYS = ("server_id", "labels")
+LABEL_KEYS = (*CONTAINER_KEYS, "labels")
 PAGE_ARRIVAL = ("scrape_id", "line_no")
 
 
 def _as_metrics(points: DataFrame) -> DataFrame:
-    metrics = flatten_points(add_tags(points, columns=SITE_TAGS))
-    return metrics.selectExpr("seq", "facility_id", "server_id", "tags", "field", "ts_ns", "value")
+    return explode_fields(points).select("seq", "facility_id", "server_id", "tags", "field", "ts_ns", "value")
 
 
-def gauge_points(points: DataFrame) -> DataFrame:
+def gauge_points(points: DataFrame, key_tags: Sequence[str] = ()) -> DataFrame:
     """The power, fan, GPU and CPU points under their standard tag and field names, at whole seconds."""
-    return round_time(standardize(points, GAUGE_PROBES))
+    return standardize(round_time(points), GAUGE_PROBES, SITE_TAGS, key_tags)
 
 
 def gauge_metrics(points: DataFrame, has_copies: bool = True) -> DataFrame:
@@ -83,24 +77,22 @@ def gauge_metrics(points: DataFrame, has_copies: bool = True) -> DataFrame:
 
 def counter_metrics(points: DataFrame, pair: Pairing = with_previous) -> DataFrame:
     """One row per network or disk point and standard field, with the increase since the device's previous poll."""
-    counters = round_time(standardize(points, COUNTER_PROBES))
-    needed = counters.selectExpr("seq", *SITE_TAGS, "measurement", "tags", "fields", "ts_ns", "tags['device'] AS device")
+    counters = standardize(round_time(points), COUNTER_PROBES, SITE_TAGS, ["device"])
+    needed = counters.select("seq", "facility_id", "server_id", "measurement", "device", "tags", "fields", "ts_ns")
     return _as_metrics(point_deltas(needed, ["server_id", "device"], pair))
 
 
 def container_samples(pages: DataFrame) -> DataFrame:
     """The CPU seconds on scraped pages, per control group and ``cpu``, at whole seconds."""
-    samples = read_scrape_pages(pages).where(f"measurement = '{CONTAINER_CPU}' AND field = 'counter'")
+    samples = read_scrape_pages(pages, CONTAINER_CPU).where("field = 'counter'")
     samples = round_time(filter_present(samples, tags=["id", "cpu"]))
-    samples = with_columns(samples, cgroup=tag("id"), cpu=tag("cpu"), labels=tag_text())
-    return add_tags(samples, columns=SITE_TAGS).selectExpr(
-        *PAGE_ARRIVAL, "facility_id", *CONTAINER_KEYS, "labels", f"{tag_text()} AS tags", "ts_ns", "value"
-    )
+    samples = with_tag_text(with_columns(samples, cgroup=tag("id"), cpu=tag("cpu"), labels=tag_text()), filling(SITE_TAGS))
+    return samples.select(*PAGE_ARRIVAL, "facility_id", *LABEL_KEYS, "tags", "ts_ns", "value")
 
 
-def container_fractions(kept: DataFrame, emit: str = "true") -> DataFrame:
+def container_fractions(kept: DataFrame, emit: str = "true", split: bool | None = None) -> DataFrame:
     """Busy fractions up to those thinned container samples for which ``emit`` holds. Several busy cores exceed one."""
-    pairs = with_previous(kept.drop("labels"), CONTAINER_KEYS, ["value"], arrival=())
+    pairs = with_previous(kept.drop("labels"), CONTAINER_KEYS, ["value"], arrival=(), split=split)
     return pairs.where(f"prev_ts_ns IS NOT NULL AND {emit}").selectExpr(
         "scrape_id",
         "facility_id",
@@ -115,13 +107,16 @@ def container_fractions(kept: DataFrame, emit: str = "true") -> DataFrame:
 
 def container_cpu_metrics(pages: DataFrame) -> DataFrame:
     """Each container's busy fraction. Pages often serve a counter unchanged, so repeats are thinned out first."""
-    samples = first_arrivals(container_samples(pages), [*CONTAINER_KEYS, "ts_ns"], PAGE_ARRIVAL)
-    return container_fractions(dedup_values(samples, LABEL_KEYS, ["value"], arrival=()))
+    # No series can be hot unless its server is, and that can be seen without decoding the pages.
+    split = is_skewed(pages.selectExpr("server_id", r"explode(split(body, '\n'))"), ["server_id"])
+    samples = with_previous(container_samples(pages), CONTAINER_KEYS, (), PAGE_ARRIVAL, split).drop("prev_ts_ns")
+    return container_fractions(dedup_values(samples, LABEL_KEYS, ["value"], arrival=(), split=split), split=split)
 
 
 def rejected_page_lines(pages: DataFrame) -> DataFrame:
     """The malformed lines of the pages, for the quarantine."""
-    return rejects(parse_pages(pages).where("error = 'malformed'"), "scrape_pages", "scrape_id", "line", "line_no")
+    lines = with_columns(malformed_lines(pages), error="'malformed'")
+    return rejects(lines, "scrape_pages", "scrape_id", "line", "line_no")
 
 
 def server_points(points: DataFrame, pages: DataFrame) -> DataFrame:
@@ -137,6 +132,7 @@ def run_host(
     """Store probe points and container pages as server points in one bucket per facility."""
     pages = read_table(spark, "scrape_pages", scrape_pages)
     buckets = bucket_table(spark, output, per_server)
-    quarantine(output, rejected_page_lines(pages))
-    store_points(server_points(read_table(spark, "host_points", host_points), pages), buckets)
+    with side_by_side(spark) as submit:
+        submit(quarantine, output, rejected_page_lines(pages))
+        store_points(server_points(spread(read_table(spark, "host_points", host_points), "seq"), pages), buckets)
     return buckets.read().drop("seq")

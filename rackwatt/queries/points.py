@@ -179,8 +179,8 @@ def attach_server_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_host_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of the hosts that carry the facilities' meters."""
-    hosts = enrich.resolve_meter_hosts(load(spark, data_dir, "facilities"), load(spark, data_dir, "monitor_hosts"))
-    items = read_item_snapshots(enrich.filter_host_items(load(spark, data_dir, "item_polls"), hosts))
+    polls = enrich.filter_host_items(*(load(spark, data_dir, name) for name in ("item_polls", "facilities", "monitor_hosts")))
+    items = read_item_snapshots(polls)
     return items.select("poll_id", "facility_id", "hostid", "item_key", "value", "clock")
 
 

@@ -13,6 +13,7 @@ from rackwatt.operators.transforms import round_time, to_series
 from rackwatt.plans import intervals
 from rackwatt.queries.decoding import read_series_export
 from rackwatt.queries.inputs import load
+from rackwatt.scratch import materialize
 from rackwatt.sources.exporter_samples import SERIES_KEYS, counter_series, power_readings, power_series
 from rackwatt.sources.item_polls import read_item_snapshots
 
@@ -105,7 +106,8 @@ def hourly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean power between the readings of each facility energy meter."""
     keys = ["facility_id", "hostid", "item_key"]
     meters = item_clocks(load(spark, data_dir, "item_polls")).where("endswith(item_key, '_Energy_Meter_Wh')")
-    rates = counters.hourly_rate(meters.selectExpr(*keys, "ts_ns", "poll_id AS seq", "value"), keys, "value")
+    readings = materialize(meters.selectExpr(*keys, "ts_ns", "poll_id AS seq", "value"), "energy-meters")
+    rates = counters.hourly_rate(readings, keys, "value")
     return rates.selectExpr(*keys, f"ts_ns DIV {NS_PER_SECOND} AS clock", "amount AS delta_wh", "per_hour AS avg_watts")
 
 
@@ -146,22 +148,23 @@ def dedup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["server_id", "measurement", "tags"]
     points = load(spark, data_dir, "host_points")
     series = evaluate_once(points, tags=tag_text(), numbers=f"sort_array(map_entries({numeric_fields()}))")
-    unique = ordered.first_arrivals(series.where("size(numbers) > 0").select("seq", *keys, "ts_ns", "numbers"), ["seq"])
-    return dedup.dedup_values(unique, keys, ["numbers"]).drop("numbers")
+    series = series.where("size(numbers) > 0").select("seq", *keys, "ts_ns", "numbers")
+    split = ordered.is_skewed(points, ["server_id", "measurement"])
+    return dedup.dedup_values(series, keys, ["numbers"], split=split).drop("numbers")
 
 
 def drop_repeated_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose clock has changed since the same poller last saw them."""
     polls = load(spark, data_dir, "item_polls")
-    return dedup.drop_repeated_clock(item_clocks(polls), ITEM_KEYS, ["poll_id"], ordered.arrival_blocks(polls, "poll_id"))
+    split = ordered.is_skewed(polls, ["facility_id", "poller", "hostid"])
+    return dedup.drop_repeated_clock(item_clocks(polls), ITEM_KEYS, ["poll_id"], split)
 
 
 def drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported samples that are newer than everything exported before them for their series."""
     keys = ["facility_id", "measurement", "tags"]
     samples = read_series_export(spark, data_dir).select("export_id", "pos", *keys, "ts_ns", "value")
-    blocks = ordered.arrival_blocks(load(spark, data_dir, "series_exports"), "export_id")
-    return dedup.drop_stale(samples, keys, ["export_id", "pos"], blocks)
+    return dedup.drop_stale(materialize(samples, "exported-samples"), keys, ["export_id", "pos"])
 
 
 def apply_per_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _RUNTIME_DEFAULTS = {
     # Telemetry compresses to about ten bytes a row, so even a small file is worth splitting over tasks.
     "spark.sql.files.openCostInBytes": "131072",
+    # The JVM never compiles a longer method, so such a stage is faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached frames too.
@@ -21,6 +23,15 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def let_last_key_win(spark: SparkSession) -> None:
+    """Make maps and JSON objects keep the last of a repeated key, where Spark would fail or give null by default.
+
+    The decoders call this, since that is the rule in every format that they read.
+    """
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master`` the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("rackwatt").config(

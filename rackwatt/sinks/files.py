@@ -37,14 +37,22 @@ class Folder:
     def write_text(self, file: str, text: str) -> None:
         """Create a UTF-8 file that appears whole or not at all."""
         folder, _, name = file.rpartition("/")
-        draft = self._path(f"{folder}/.{name}")
-        stream = self._fs.create(draft, False)
+        draft = f"{folder}/.{name}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(file)):
-            raise OSError(f"Could not create {self._path(file)}.")
+        self.move(draft, file)
+
+    def make(self, folder: str) -> None:
+        """Create a subfolder."""
+        self._fs.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, if it exists."""
+        if self._fs.exists(self._path(source)) and not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {self._path(source)} to {self._path(target)}.")
 
     def remove(self, pattern: str) -> None:
         """Remove the files and folders that match a glob."""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from rackwatt.frames import evaluate_once, with_columns
-from rackwatt.functions.collections import last_wins_map
 from rackwatt.functions.numbers import parse_number
 from rackwatt.functions.text import matches_whole
 from rackwatt.functions.times import NS_PER_SECOND, seconds_to_ns
@@ -16,13 +15,12 @@ def decode_item_polls(polls: DataFrame) -> DataFrame:
     """One row per poll with ``items``, a map from item key to its last entry, and ``error``."""
     answers = decode_bodies(polls, _ANSWER, {"error": "doc.error IS NOT NULL", "incomplete": "doc.result IS NULL"})
     answers = with_columns(answers, _entries="filter(doc.result, _entry -> _entry.key_ IS NOT NULL)")
-    answers = with_columns(answers, _keys="_entries.key_")
-    return evaluate_once(answers, items=last_wins_map("_keys", "_entries")).drop("doc", "_entries", "_keys")
+    return evaluate_once(answers, items="map_from_arrays(_entries.key_, _entries)").drop("doc", "_entries")
 
 
 def type_entries(entries: DataFrame) -> DataFrame:
     """Add ``value``, ``ts_ns`` and ``valid`` (it has both) for the item in the column ``entry``."""
-    clock = f"IF({matches_whole('entry.lastclock', '[0-9]++')}, try_cast(entry.lastclock AS BIGINT), NULL)"
+    clock = f"IF({matches_whole('entry.lastclock', '[0-9]+')}, try_cast(entry.lastclock AS BIGINT), NULL)"
     typed = evaluate_once(entries, value=parse_number("entry.lastvalue"), ts_ns=seconds_to_ns(clock))
     return with_columns(typed, valid="value IS NOT NULL AND ts_ns IS NOT NULL")
 

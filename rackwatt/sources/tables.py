@@ -6,6 +6,7 @@ copies of one arrival.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackwatt.frames import estimated_bytes
 from rackwatt.session import apply_defaults
 
 _SITE = "server_id STRING, facility_id STRING, rack_id STRING, country_code STRING"
@@ -30,6 +31,7 @@ SCHEMAS = {
 
 # Tables whose rows cost far more to decode than to read.
 _COSTLY = {"metric_lines", "series_exports", "scrape_pages", "item_polls", "grid_polls"}
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
 def arrival_column(table: str) -> str:
@@ -37,21 +39,21 @@ def arrival_column(table: str) -> str:
     return SCHEMAS[table].split()[0]
 
 
-def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read the input ``table`` from a Parquet file or folder.
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a small input out to all cores, since it may be a single row group. A large one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+
 
-    Payloads that come in too few splits to keep the cores busy are spread over them. Larger inputs are not shuffled.
-    """
+def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Read the input ``table`` from a Parquet file or folder."""
     apply_defaults(spark)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if table in _COSTLY and 2 * rows.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores, arrival_column(table))
-    return rows
+    rows = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
+    return spread(rows, arrival_column(table)) if table in _COSTLY else rows
 
 
 def read_stream(spark: SparkSession, table: str, path: str, max_files: int | None = None) -> DataFrame:
-    """Follow a folder in which Parquet files of the input ``table`` land, taking ``max_files`` per batch."""
+    """Follow a folder under which Parquet files of the input ``table`` land, taking ``max_files`` per batch."""
     apply_defaults(spark)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rackwatt.concurrency import Submit, side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.operators.joins import lookup
 from rackwatt.scratch import cached
@@ -33,10 +34,16 @@ CATCH_UP = Pace()
 
 
 class MicroBatch:
-    """One batch of a stream. Writing under its ``token`` makes a write happen once, even if the batch is run again."""
+    """One batch of a stream.
 
-    def __init__(self, rows: DataFrame, token: str, output: str, states: dict[str, Table], cleanup: ExitStack):
-        self.rows, self.token, self.output, self.spark = rows, token, output, rows.sparkSession
+    Writing under its ``token`` makes a write happen once, even if the batch is run again. ``submit`` starts a write
+    beside the others; the batch only counts as done when all have succeeded.
+    """
+
+    def __init__(
+        self, rows: DataFrame, token: str, output: str, states: dict[str, Table], cleanup: ExitStack, submit: Submit
+    ):
+        self.rows, self.token, self.output, self.spark, self.submit = rows, token, output, rows.sparkSession, submit
         self._states, self._cleanup = states, cleanup
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -55,8 +62,8 @@ class MicroBatch:
     def carry_over(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` what the next batch resumes ``name`` from."""
         state = self._state(name)
-        state.replace(rows, self.token)
-        state.discard_own_loads(keep=2)
+        state.discard_own_loads(keep=1)
+        self.submit(state.replace, rows, self.token)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` (unique by ``keys``) whose keys came in no earlier batch, however long ago.
@@ -68,7 +75,7 @@ class MicroBatch:
         if log.loads(before=self.token):
             earlier = log.read(before=self.token).where(within_range_of(fresh, keys[0]))
             fresh = self.keep(lookup(fresh, earlier, keys, "left_anti"))
-        log.append(fresh.select(*keys), self.token)
+        self.submit(log.append, fresh.select(*keys), self.token)
         return fresh
 
     def _state(self, name: str) -> Table:
@@ -85,8 +92,8 @@ def start_stream(
 
     def run(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with ExitStack() as cleanup:
-            process(MicroBatch(rows, f"{query_id[:8]}-{batch_id}", output, states, cleanup))
+        with ExitStack() as cleanup, side_by_side(rows.sparkSession) as submit:
+            process(MicroBatch(rows, f"{query_id[:8]}-{batch_id}", output, states, cleanup, submit))
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/_checkpoint")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -43,7 +43,7 @@ def start_energy(spark: SparkSession, metric_lines: str, output: str, pace: Pace
 
     def process(batch: MicroBatch) -> None:
         lines = batch.keep(energy.sensor_lines(parse_lines(drop_copies(batch.rows))))
-        quarantine(output, rejected_lines(lines), token=batch.token)
+        batch.submit(quarantine, output, rejected_lines(lines), token=batch.token)
         readings = energy.power_readings(lines)
         joules = operators.energy_joules(batch, readings, energy.OUTPUT_KEYS, energy.PARTS, energy.UNITS)
         energy.publish_joules(joules, output, batch.token)
@@ -75,9 +75,9 @@ def start_pod_labels(
         sightings.append(pod_sightings(batch.rows.where("listing_id IS NOT NULL").select(*listings.columns)), batch.token)
         new_lines = drop_copies(batch.rows.where("seq IS NOT NULL").select(*lines.columns))
         parsed = batch.keep(parse_lines(batch.unseen(new_lines, ["seq"])).drop("fields"))
-        quarantine(output, rejected_lines(parsed), token=batch.token)
+        batch.submit(quarantine, output, rejected_lines(parsed), token=batch.token)
         matched = batch.keep(match_pods_as_received(parsed.drop("line", "error"), sightings.read()))
-        report_table(batch.spark, output, "unresolved_pods").append(unresolved_pods(matched), batch.token)
+        batch.submit(report_table(batch.spark, output, "unresolved_pods").append, unresolved_pods(matched), batch.token)
         publish_labelled(matched, output, batch.token)
 
     return start_stream(union_points(lines, listings), process, output, pace)

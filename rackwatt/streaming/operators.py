@@ -16,14 +16,7 @@ from rackwatt.functions.text import all_of
 from rackwatt.operators import dedup
 from rackwatt.operators.energy import first_values, integrate_readings
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import (
-    Pairing,
-    arrival_blocks,
-    latest_by_key,
-    running,
-    time_blocks,
-    with_previous_arrival,
-)
+from rackwatt.operators.ordered import Pairing, by_arrival, by_time, latest_by_key, running, with_previous_arrival
 from rackwatt.streaming.batches import CARRIED, MicroBatch
 
 
@@ -37,9 +30,10 @@ def pairing(batch: MicroBatch, state: str = "last_sample") -> Pairing:
         series: DataFrame, keys: Sequence[str], values: Sequence[str] = (), arrival: Sequence[str] = ("seq",)
     ) -> DataFrame:
         rows = batch.resume(state, series, arrival[0])
+        paired = with_previous_arrival(rows, keys, values, arrival)
         newest_then_first = ["ts_ns", *(f"~{name}" for name in arrival)]
         batch.carry_over(state, latest_by_key(rows.select(*keys, "ts_ns", *arrival, *values), keys, newest_then_first))
-        return with_previous_arrival(rows, keys, values, arrival).where(f"{arrival[0]} != {CARRIED}")
+        return paired.where(f"{arrival[0]} != {CARRIED}")
 
     return pair
 
@@ -54,8 +48,9 @@ def drop_repeated_clock(
 ) -> DataFrame:
     """Keep the samples whose time differs from that of the arrival before them. Carries over each last time."""
     rows = batch.resume("last_clock", series, arrival[0])
+    changed = dedup.drop_repeated_clock(rows, keys, arrival)
     batch.carry_over("last_clock", latest_by_key(rows.select(*keys, "ts_ns", *arrival), keys, arrival))
-    return dedup.drop_repeated_clock(rows, keys, arrival).where(f"{arrival[0]} != {CARRIED}")
+    return changed.where(f"{arrival[0]} != {CARRIED}")
 
 
 def dedup_values(
@@ -81,7 +76,7 @@ def energy_joules(
     comes. Carries over those open readings, and the ones that start the interval in progress.
     """
     rows = batch.resume("open_readings", series.distinct(), "seq")
-    rows = running(rows, keys, ["seq", "ts_ns"], arrival_blocks(rows), name="_newest", value="ts_ns", inclusive=True)
+    rows = running(rows, by_arrival(rows, keys, ["seq", "ts_ns"]), name="_newest", value="ts_ns", inclusive=True)
     readings = batch.keep(first_values(rows.where("ts_ns = _newest"), [*keys, *units], parts))
     complete = all_of(f"{part} IS NOT NULL" for part in parts)
     edges = summarize(readings, keys, _open="max(ts_ns)", _start=f"max(ts_ns) FILTER (WHERE {complete})")
@@ -107,7 +102,7 @@ def runs_above(batch: MicroBatch, series: DataFrame, keys: Sequence[str], limit:
         "IF(high, watts, NULL) AS peak_watts",
     )
     steps = batch.resume("open_runs", steps)
-    steps = running(steps, keys, ["ts_ns"], time_blocks(steps), name="start_ts_ns", value="start_ts_ns", inclusive=True)
+    steps = running(steps, by_time(steps, keys), name="start_ts_ns", value="start_ts_ns", inclusive=True)
     runs = summarize(
         steps,
         [*keys, "start_ts_ns"],

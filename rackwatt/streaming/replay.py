@@ -1,24 +1,22 @@
 """Feeding stored history through a job in arrival order, to rebuild its output or to try a change."""
 
-import itertools
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rackwatt.functions.text import all_of
-from rackwatt.operators.ordered import quantile_cuts
+from rackwatt.concurrency import side_by_side
+from rackwatt.frames import with_columns
+from rackwatt.operators.ordered import quantile_blocks
 from rackwatt.scratch import scratch_path
-from rackwatt.sources.tables import arrival_column, read_table
+from rackwatt.sinks.files import Folder
+from rackwatt.sources.tables import arrival_column, read_table, spread
 
 
 def successive_loads(rows: DataFrame, arrival: str, loads: int) -> list[DataFrame]:
-    """Cut ``rows`` into at most ``loads`` ranges of the column ``arrival``, in order and of about equal size."""
-    cuts = [None, *quantile_cuts(rows, arrival, loads), None]
-    return [
-        rows.where(all_of(f"{arrival} {test} {cut}" for test, cut in ((">", low), ("<=", high)) if cut is not None))
-        for low, high in itertools.pairwise(cuts)
-    ]
+    """Cut ``rows`` into ``loads`` ranges of the column ``arrival``, in order and of about equal size."""
+    number = quantile_blocks(rows, arrival, loads)
+    return [spread(rows, arrival).where(f"{number} = {load}") for load in range(loads)]
 
 
 def replay(
@@ -33,13 +31,19 @@ def replay(
     The tables land in a scratch folder in ``batches`` parts, except those named in ``ahead``, which land whole at
     the beginning. After each part, ``start(table=folder, ...)`` resumes the job from its checkpoint to catch up.
     """
-    folders = {table: scratch_path(spark, table) for table in history}
-    parts = [
-        successive_loads(read_table(spark, table, path), arrival_column(table), 1 if table in ahead else batches)
-        for table, path in history.items()
-    ]
-    for landing in itertools.zip_longest(*parts):
-        for folder, part in zip(folders.values(), landing, strict=True):
-            if part is not None:
-                part.write.mode("append").parquet(folder)
-        start(**folders).awaitTermination()
+    root = scratch_path(spark, "replay")
+    folder = Folder(spark, root)
+
+    def stage(table: str) -> None:
+        rows, arrival = read_table(spark, table, history[table]), arrival_column(table)
+        parts = with_columns(spread(rows, arrival), part=quantile_blocks(rows, arrival, 1 if table in ahead else batches))
+        parts.write.partitionBy("part").parquet(f"{root}/waiting/{table}")
+        folder.make(f"landed/{table}")
+
+    with side_by_side(spark) as submit:
+        for table in history:
+            submit(stage, table)
+    for part in range(batches):
+        for table in history:
+            folder.move(f"waiting/{table}/part={part}", f"landed/{table}/{part}")
+        start(**{table: f"{root}/landed/{table}" for table in history}).awaitTermination()

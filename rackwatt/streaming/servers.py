@@ -35,7 +35,7 @@ def start_container_cpu(spark: SparkSession, scrape_pages: str, output: str, pac
     """Thin out unchanged container counters as pages arrive, and turn the rest into busy fractions."""
 
     def process(batch: MicroBatch) -> None:
-        quarantine(output, host.rejected_page_lines(batch.rows), token=batch.token)
+        batch.submit(quarantine, output, host.rejected_page_lines(batch.rows), token=batch.token)
         samples = operators.drop_stale(batch, host.container_samples(batch.rows), host.CONTAINER_KEYS, host.PAGE_ARRIVAL)
         kept = operators.dedup_values(batch, samples, host.LABEL_KEYS, ["value"])
         live_buckets(batch.spark, output).append(host.container_fractions(kept, emit="fresh"), batch.token)
@@ -58,9 +58,9 @@ def start_fleet(
         sites = read_table(batch.spark, "facilities", facilities)
         servers = read_server_map(read_table(batch.spark, "server_maps", server_maps))
         blocks = batch.keep(decode_exports(batch.rows))
-        quarantine(output, fleet.rejected_blocks(blocks), token=batch.token)
+        batch.submit(quarantine, output, fleet.rejected_blocks(blocks), token=batch.token)
         unknown = fleet.unknown_instances(blocks, servers, sites)
-        report_table(batch.spark, output, "unknown_instances").append(unknown, batch.token)
+        batch.submit(report_table(batch.spark, output, "unknown_instances").append, unknown, batch.token)
         points = fleet.server_points(fleet.sited_samples(blocks, servers, sites, selectors), operators.pairing(batch))
         live_buckets(batch.spark, output).append(points, batch.token)
 
