@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rackwatt.catalogue import SITE_TAGS
 from rackwatt.frames import summarize
 from rackwatt.functions.numbers import is_finite
-from rackwatt.functions.tags import tag_text
+from rackwatt.functions.tags import tag, tag_text
 from rackwatt.functions.times import event_time, utc_day
-from rackwatt.operators.transforms import add_tags
 from rackwatt.plans.host import gauge_points
 from rackwatt.sinks.tables import KeyedTable
 
@@ -56,6 +55,7 @@ def heavy_tags(points: DataFrame, percent: float = 1) -> DataFrame:
 
     Each task shuffles one count per tag value that it saw, which is so little that the counts can be exact.
     """
-    pairs = add_tags(points, columns=SITE_TAGS).selectExpr("explode_outer(tags) AS (tag_key, tag_value)")
+    site = ", ".join(f"struct('{name}' AS key, IF({tag(name)} IS NULL, {name}, NULL) AS value)" for name in SITE_TAGS)
+    pairs = points.selectExpr(f"inline(concat(map_entries(tags), array({site}))) AS (tag_key, tag_value)")
     counts = summarize(pairs.where("tag_value != ''"), ["tag_key", "tag_value"], points="count(*)")
     return counts.where(f"points * 100 >= {percent} * {points.count()}L")

@@ -1,14 +1,16 @@
 """Tag maps and their text form. A tag whose value is null or empty counts as absent everywhere."""
 
+import re
 from collections.abc import Iterable, Mapping
 
-from rackwatt.functions.text import is_in, quote
+from rackwatt.functions.text import consists_of, is_in, quote
 
 # Characters that line protocol writes behind a backslash.
 _SPECIAL = quote(r"[\\, =]")
 _ESCAPED = quote(r"\\$0")
 # Keys made of these need no escapes, and sort the same with or without the "=" that follows them.
-_NOT_A_PLAIN_KEY = quote("[^A-Za-z_]")
+_PLAIN_KEY = "[a-z_]"
+_PLAIN_VALUE = r"[^\\, =]"
 
 
 def tag(name: str, tags: str = "tags") -> str:
@@ -69,10 +71,11 @@ def tag_text(tags: str = "tags", changes: Mapping[str, str] | None = None) -> st
     pair = f"IF(_tag.value = '', NULL, concat({escape('_tag.key')}, '=', {escape('_tag.value')}))"
     general = f"transform(sort_array(map_entries({change_tags(changes, tags)})), _tag -> {pair})"
 
-    keys = ", ".join([f"map_keys({tags})", *(quote(name) for name in changes if not name.replace("_", "").isalpha())])
+    keys = ", ".join([f"map_keys({tags})", *(quote(name) for name in changes if re.sub(_PLAIN_KEY, "", name))])
     values = ", ".join([f"map_values({tags})", *changes.values()])
-    unusual = f"concat_ws('', {keys}) RLIKE {_NOT_A_PLAIN_KEY} OR concat_ws('', {values}) RLIKE {_SPECIAL}"
-    return f"concat_ws(',', IF({unusual}, {general}, {plain}))"
+    plain_keys = consists_of(f"concat_ws('', {keys})", _PLAIN_KEY)
+    plain_values = consists_of(f"concat_ws('', {values})", _PLAIN_VALUE)
+    return f"concat_ws(',', IF({plain_keys} AND {plain_values}, {plain}, {general}))"
 
 
 def columns_as_tag_text(columns: Iterable[str]) -> str:

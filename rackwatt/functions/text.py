@@ -47,6 +47,11 @@ def matches_whole(text: str, pattern: str) -> str:
     return f"{text} RLIKE {quote(anchored)}"
 
 
+def consists_of(text: str, characters: str) -> str:
+    """True if all of ``text`` is in a regular-expression class. One greedy pass beats searching for an exception."""
+    return matches_whole(text, f"(?>{characters}*)")
+
+
 def matches_glob(text: str, globs: str | Iterable[str]) -> str:
     """True if ``text`` matches one of ``globs``, in which ``*`` is any text and ``?`` any one character."""
     likes = (

@@ -4,22 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rackwatt.frames import summarize
-from rackwatt.functions.numbers import numeric_fields
+from rackwatt.frames import summarize, with_columns
+from rackwatt.functions.numbers import is_finite
 from rackwatt.functions.tags import filling
+from rackwatt.operators.ordered import latest_by_key
 from rackwatt.operators.transforms import with_tag_text
 
 POINT_KEYS = ("measurement", "tags", "ts_ns")
 
 
 def as_writes(points: DataFrame, site_columns: Sequence[str] = ()) -> DataFrame:
-    """Points as ``measurement``, tag text, ``ts_ns`` and ``writes``: a list of ``field``, ``value`` and ``seq``.
+    """Points as ``measurement``, tag text, ``ts_ns`` and ``writes``: a list of ``field``, ``seq`` and ``value``.
 
-    ``site_columns`` fill absent tags.
+    ``site_columns`` fill absent tags. Of the rows of a point that have the same numeric fields only the last is kept,
+    so however often a point is sent, few of its rows are left to gather.
     """
-    write = "struct(_field.key AS field, _field.value AS value, seq AS seq)"
-    writes = f"transform(map_entries({numeric_fields()}), _field -> {write})"
-    return with_tag_text(points, filling(site_columns)).selectExpr(*POINT_KEYS, f"{writes} AS writes")
+    numbers = f"filter(map_entries(fields), _field -> {is_finite('_field.value')})"
+    writes = f"transform({numbers}, _field -> struct(_field.key AS field, seq AS seq, _field.value AS value))"
+    rows = with_tag_text(points, filling(site_columns)).selectExpr(*POINT_KEYS, "seq", f"{writes} AS writes")
+    rows = with_columns(rows, _names="sort_array(writes.field)")
+    return latest_by_key(rows, [*POINT_KEYS, "_names"], ["seq"]).drop("_names", "seq").where("size(writes) > 0")
 
 
 def merge_writes(points: DataFrame) -> DataFrame:
@@ -27,9 +31,10 @@ def merge_writes(points: DataFrame) -> DataFrame:
 
     Each field remembers which write it came from, so merged points can be merged again in any order.
     """
-    writes = points.selectExpr(*POINT_KEYS, "inline_outer(writes)").where("field IS NOT NULL")
-    last = summarize(writes, [*POINT_KEYS, "field"], value="max_by(value, seq)", seq="max(seq)")
-    return summarize(last, ["ts_ns", "measurement", "tags"], writes="sort_array(collect_list(struct(field, value, seq)))")
+    groups = [f"xxhash64({', '.join(POINT_KEYS)})", *POINT_KEYS]
+    gathered = summarize(points, groups, _all="sort_array(flatten(collect_list(writes)))")
+    last_per_field = "filter(_all, (_write, _at) -> NOT _write.field <=> get(_all, _at + 1).field)"
+    return gathered.selectExpr(*POINT_KEYS, f"{last_per_field} AS writes")
 
 
 def merge_points(points: DataFrame) -> DataFrame:

@@ -77,16 +77,19 @@ def time_blocks(rows: DataFrame, ts_ns: str = "ts_ns") -> str:
     return f"({ts_ns} DIV {seconds * NS_PER_SECOND})"
 
 
-def quantile_blocks(rows: DataFrame, column: str, blocks: int) -> str:
-    """The number, from 0, of each row's range when an integer column is cut into about equal ``blocks``.
+def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """Ascending values that cut an integer column into about equal ``parts``. This runs a job on that column."""
+    if parts < 2:
+        return []
+    fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
+    cuts = rows.selectExpr(f"percentile_approx({column}, array({fractions}), {max(100, 4 * parts)})").first()[0]
+    return sorted(set(cuts or ()))
 
-    This runs a job on that column.
-    """
-    if blocks < 2:
-        return "0"
-    fractions = ", ".join(f"{block / blocks}D" for block in range(1, blocks))
-    cuts = rows.selectExpr(f"percentile_approx({column}, array({fractions}), {max(100, 4 * blocks)})").first()[0]
-    return count_below(f"array({', '.join(f'{cut}L' for cut in sorted(set(cuts)))})", column) if cuts else "0"
+
+def quantile_blocks(rows: DataFrame, column: str, blocks: int) -> str:
+    """The number, from 0, of the range between ``quantile_cuts`` that each row falls in."""
+    cuts = ", ".join(f"{cut}L" for cut in quantile_cuts(rows, column, blocks))
+    return count_below(f"array({cuts})", column) if cuts else "0"
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.catalogue import DRAM_POWER, PACKAGE_POWER, POWER_SENSOR, SITE_TAGS
+from rackwatt.concurrency import side_by_side
 from rackwatt.frames import evaluate_once, with_columns
 from rackwatt.functions.tags import columns_as_tag_text, tag
 from rackwatt.functions.text import any_of, translate
@@ -61,6 +62,7 @@ def publish_joules(joules: DataFrame, output: str, token: str | None = None) ->
 
 def run_energy(spark: SparkSession, metric_lines: str, output: str) -> DataFrame:
     """Turn sensor lines into server lines of joules per interval."""
-    with cached(sensor_lines(parse_feed(read_table(spark, "metric_lines", metric_lines), "sensor"))) as lines:
-        quarantine(output, rejected_lines(lines))
+    lines = sensor_lines(parse_feed(read_table(spark, "metric_lines", metric_lines), "sensor"))
+    with cached(lines, now=True), side_by_side(spark) as submit:
+        submit(quarantine, output, rejected_lines(lines))
         return publish_joules(energy_joules(power_readings(lines), OUTPUT_KEYS, PARTS, UNITS), output)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.catalogue import METER_FIELDS
+from rackwatt.concurrency import side_by_side
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.tags import columns_as_tag_text
 from rackwatt.functions.text import quote
@@ -13,7 +14,7 @@ from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import cached, materialize
 from rackwatt.sinks.buckets import bucket_table, store_points
 from rackwatt.sinks.quarantine import quarantine, rejects, report_table
-from rackwatt.sinks.tables import KeyedTable
+from rackwatt.sinks.tables import KeyedTable, results_table
 from rackwatt.sources.grid_polls import decode_grid_polls, history_entries, read_grid_history, usable_entries
 from rackwatt.sources.item_polls import decode_item_polls, type_entries
 from rackwatt.sources.tables import read_table
@@ -114,11 +115,12 @@ def grid_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def load_grid(polls: DataFrame, facilities: DataFrame, output: str, token: str | None = None) -> None:
     """Upsert one load of grid polls. Loads may come in any order, and more than once."""
-    with cached(decode_grid_polls(polls)) as decoded:
-        quarantine(output, rejected_history(decoded), token=token)
+    spark = polls.sparkSession
+    with cached(decode_grid_polls(polls), now=True) as decoded, side_by_side(spark) as submit:
+        submit(quarantine, output, rejected_history(decoded), token=token)
         entries = usable_entries(history_entries(decoded))
         placed = with_country(entries, facilities, "field", "ts_ns", "value", "poll_id", "pos")
-        grid_table(polls.sparkSession, output).merge(placed, latest_revisions, token=token)
+        grid_table(spark, output).merge(placed, latest_revisions, token=token)
 
 
 def run_grid(spark: SparkSession, grid_polls: str, facilities: str, output: str) -> DataFrame:
@@ -127,28 +129,37 @@ def run_grid(spark: SparkSession, grid_polls: str, facilities: str, output: str)
     return grid_table(spark, output).read().drop("pos")
 
 
-def run_items(spark: SparkSession, item_polls: str, monitor_hosts: str, facilities: str, output: str) -> DataFrame:
-    """Return the new meter readings, reporting unresolved hosts and missing meters and quarantining bad answers."""
+def _checked_readings(spark: SparkSession, item_polls: str, monitor_hosts: str, facilities: str, output: str) -> DataFrame:
+    """``item_metrics``, reporting unresolved hosts and missing meters and quarantining bad answers on the way."""
     sites, hosts = read_table(spark, "facilities", facilities), read_table(spark, "monitor_hosts", monitor_hosts)
     meter_hosts = resolve_meter_hosts(sites, hosts)
     unresolved = meter_hosts.where("hosts != 1").select("facility_id", "monitor_host", "hosts")
-    report_table(spark, output, "unresolved_hosts").replace(unresolved)
-    with cached(meter_polls(read_table(spark, "item_polls", item_polls), sites, hosts)) as decoded:
+    decoded = meter_polls(read_table(spark, "item_polls", item_polls), sites, hosts)
+    with cached(decoded, now=True), side_by_side(spark) as submit:
         items = meter_items(decoded)
-        quarantine(output, rejected_items(decoded))
-        report_table(spark, output, "missing_items").replace(missing_items(items, meter_hosts))
+        submit(report_table(spark, output, "unresolved_hosts").replace, unresolved)
+        submit(quarantine, output, rejected_items(decoded))
+        submit(report_table(spark, output, "missing_items").replace, missing_items(items, meter_hosts))
         return new_readings(materialize(meter_readings(items), "meter-readings"))
 
 
+def run_items(spark: SparkSession, item_polls: str, monitor_hosts: str, facilities: str, output: str) -> DataFrame:
+    """Store every poller's new meter readings, and report unresolved meter hosts and missing meters."""
+    results = results_table(spark, output)
+    results.replace(_checked_readings(spark, item_polls, monitor_hosts, facilities, output))
+    return results.read()
+
+
 def run_facility(
     spark: SparkSession, item_polls: str, monitor_hosts: str, grid_polls: str, facilities: str, output: str
 ) -> DataFrame:
     """Store meter readings and both grid feeds as facility points in one bucket per facility."""
     sites = read_table(spark, "facilities", facilities)
     buckets = bucket_table(spark, output)
-    items = run_items(spark, item_polls, monitor_hosts, facilities, output)
-    with cached(decode_grid_polls(read_table(spark, "grid_polls", grid_polls))) as decoded:
-        quarantine(output, rejected_history(decoded))
+    items = _checked_readings(spark, item_polls, monitor_hosts, facilities, output)
+    decoded = decode_grid_polls(read_table(spark, "grid_polls", grid_polls))
+    with cached(decoded, now=True), side_by_side(spark) as submit:
+        submit(quarantine, output, rejected_history(decoded))
         store_points(facility_points(merge_readings(items, usable_entries(history_entries(decoded))), sites), buckets)
     stored = with_country(buckets.read().where("measurement = 'facility'"), sites, "field", "ts_ns", "value")
     return stored.selectExpr("'facility' AS measurement", "*")

@@ -1,6 +1,7 @@
 """The host job: what each server's own agent measures becomes standard ``server`` points."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from rackwatt.functions.times import whole_seconds
 from rackwatt.operators.counters import per_second, point_deltas
 from rackwatt.operators.dedup import dedup_values
 from rackwatt.operators.ordered import Pairing, drop_copies, is_skewed, with_previous
-from rackwatt.operators.selectors import Scope, filter_present
+from rackwatt.operators.selectors import Scope, filter_measurement, filter_present
 from rackwatt.operators.transforms import Probe, explode_fields, filter_probes, round_time, standardize, union_points, with_tag_text
 from rackwatt.sinks.buckets import bucket_table, store_points
 from rackwatt.sinks.quarantine import quarantine, rejects
@@ -75,8 +76,12 @@ def gauge_metrics(points: DataFrame, has_copies: bool = True) -> DataFrame:
     return _as_metrics(gauge_points(drop_copies(filter_probes(points, GAUGE_PROBES)) if has_copies else points))
 
 
-def counter_metrics(points: DataFrame, pair: Pairing = with_previous) -> DataFrame:
+def counter_metrics(points: DataFrame, pair: Pairing | None = None) -> DataFrame:
     """One row per network or disk point and standard field, with the increase since the device's previous poll."""
+    if pair is None:
+        # No device can be hot unless its probe is, and that can be seen without reading the maps.
+        probed = filter_measurement(points, [probe.scope.measurement for probe in COUNTER_PROBES])
+        pair = partial(with_previous, split=is_skewed(probed, ["server_id", "measurement"]))
     counters = standardize(round_time(points), COUNTER_PROBES, SITE_TAGS, ["device"])
     needed = counters.select("seq", "facility_id", "server_id", "measurement", "device", "tags", "fields", "ts_ns")
     return _as_metrics(point_deltas(needed, ["server_id", "device"], pair))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.catalogue import KEY_TAGS
+from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.functions.tags import tag, tag_text
 from rackwatt.functions.text import any_of, is_in
@@ -75,8 +76,8 @@ def write_by_measurement(parsed: DataFrame, output: str, key_spec: KeySpec = KEY
     The lines replace the tables, unless a ``token`` marks them as one more batch of a stream.
     """
     write = Table.append if token else Table.replace
-    with cached(route_lines(parsed, key_spec)) as routed:
-        quarantine(output, rejected_lines(routed), token=token)
+    with cached(route_lines(parsed, key_spec), now=True) as routed, side_by_side(parsed.sparkSession) as submit:
+        submit(quarantine, output, rejected_lines(routed), token=token)
         write(keyed_tables(parsed.sparkSession, output), accepted_lines(routed), token)
 
 

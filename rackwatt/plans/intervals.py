@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.catalogue import DEVICE_COUNTERS, POWER_GAUGE, SERVER_KWH
+from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.functions.tags import tag_text
 from rackwatt.functions.text import is_in, translate
@@ -61,6 +62,7 @@ def current_samples(samples: DataFrame) -> DataFrame:
 
 def run_intervals(spark: SparkSession, metric_lines: str, output: str) -> DataFrame:
     """Turn exporter lines into server lines of kilowatt-hours and network and disk increases."""
-    with cached(route_lines(parse_feed(read_table(spark, "metric_lines", metric_lines), "exporter"))) as routed:
-        quarantine(output, rejected_lines(routed))
+    routed = route_lines(parse_feed(read_table(spark, "metric_lines", metric_lines), "exporter")).drop("raw_fields")
+    with cached(routed, now=True), side_by_side(spark) as submit:
+        submit(quarantine, output, rejected_lines(routed))
         return publish(render_metrics(interval_metrics(accepted_lines(routed))), output).drop("error")

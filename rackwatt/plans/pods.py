@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackwatt.concurrency import side_by_side
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.tags import tag_text
 from rackwatt.operators.enrich import apply_labels, lookup_pod_labels, match_pods, unresolved_pods
@@ -16,16 +17,18 @@ from rackwatt.sources.inventory import decode_label_requests, pod_sightings, rea
 from rackwatt.sources.line_protocol import field_text
 from rackwatt.sources.tables import read_table
 
+_LABELLED_COLUMNS = ("seq", "pod_id", "measurement", "tags", "raw_fields", "ts_ns", "listing_id", "line", "error")
+
 
 def publish_labelled(matched: DataFrame, output: str, token: str | None = None) -> None:
     """Write the container points that found a pod as lines, with the pod's labels and their fields as written."""
-    kept = [name for name in ("seq", "pod_id", "measurement", "tags", "raw_fields", "ts_ns", "listing_id") if name in matched.columns]
-    publish(render_points(apply_labels(matched), "raw_fields").select(*kept, "line", "error"), output, token)
+    rendered = render_points(apply_labels(matched), literals="raw_fields")
+    publish(rendered.select(*(name for name in _LABELLED_COLUMNS if name in rendered.columns)), output, token)
 
 
 def read_labelled(spark: SparkSession, output: str) -> DataFrame:
     """The labelled points under ``output``, one row per field."""
-    points = with_columns(results_table(spark, output).read().drop("error"), tags=tag_text())
+    points = results_table(spark, output).read().drop("error")
     fields = points.selectExpr(
         *("explode(raw_fields) AS (field, raw_value)" if name == "raw_fields" else name for name in points.columns)
     )
@@ -35,10 +38,11 @@ def read_labelled(spark: SparkSession, output: str) -> DataFrame:
 def run_pod_labels(spark: SparkSession, metric_lines: str, container_listings: str, output: str) -> DataFrame:
     """Give container lines the labels of their pod, and report the control groups that have none."""
     pods = read_pod_labels(read_table(spark, "container_listings", container_listings))
-    with cached(parse_feed(read_table(spark, "metric_lines", metric_lines), "container").drop("fields")) as parsed:
+    parsed = parse_feed(read_table(spark, "metric_lines", metric_lines), "container").drop("fields")
+    with cached(parsed, now=True), side_by_side(spark) as submit:
         matched = match_pods(parsed, pods)
-        quarantine(output, rejected_lines(parsed))
-        report_table(spark, output, "unresolved_pods").replace(unresolved_pods(matched))
+        submit(quarantine, output, rejected_lines(parsed))
+        submit(report_table(spark, output, "unresolved_pods").replace, unresolved_pods(matched))
         publish_labelled(matched, output)
     return read_labelled(spark, output)
 

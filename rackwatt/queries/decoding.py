@@ -8,7 +8,6 @@ from rackwatt.catalogue import SITE_TAGS
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.tags import tag_text
 from rackwatt.operators.ordered import drop_copies
-from rackwatt.operators.transforms import add_tags
 from rackwatt.plans.host import gauge_metrics
 from rackwatt.plans.validation import run_validation
 from rackwatt.queries.inputs import load, locate
@@ -79,8 +78,8 @@ def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host points, with their site tags, as the lines that were exported."""
-    points = add_tags(drop_copies(load(spark, data_dir, "host_points")), columns=SITE_TAGS)
-    return line_protocol.write_line_protocol(points, scratch_path(spark, "export"), "host_points")
+    points = drop_copies(load(spark, data_dir, "host_points"))
+    return line_protocol.write_line_protocol(points, scratch_path(spark, "export"), SITE_TAGS, "host_points")
 
 
 def record_delivery(bucket: str, lines: list[str]) -> str:

@@ -91,8 +91,8 @@ def merge_points(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "points")
     for points in successive_loads(load(spark, data_dir, "host_points"), "seq", 2):
         store.load_points(points, output)
-    merged = store.point_table(spark, output).read()
-    return merged.selectExpr("measurement", "tags", "ts_ns", "inline(writes)", "size(writes) AS field_count")
+    fields = store.point_table(spark, output).read().selectExpr("*", "inline(writes)", "size(writes) AS field_count")
+    return fields.select("measurement", "tags", "ts_ns", "field", "value", "seq", "field_count")
 
 
 def ingest_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:

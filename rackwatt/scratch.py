@@ -32,9 +32,15 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes use them. Lost partitions are recomputed."""
+def cached(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while several writes use them. Lost partitions are recomputed.
+
+    With ``now`` they are computed at once, so that writes which run side by side do not each do it.
+    """
     try:
-        yield rows.persist()
+        rows.persist()
+        if now:
+            rows.select().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()

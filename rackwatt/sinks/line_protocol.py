@@ -1,44 +1,51 @@
 """Points as valid, escaped, key-sorted line protocol."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rackwatt.concurrency import side_by_side
 from rackwatt.frames import evaluate_once, with_columns
-from rackwatt.functions.numbers import numeric_fields
-from rackwatt.functions.tags import escape, tag_text
+from rackwatt.functions.numbers import is_finite
+from rackwatt.functions.tags import escape, filling
+from rackwatt.functions.text import consists_of
+from rackwatt.operators.transforms import with_tag_text
 from rackwatt.scratch import cached, materialize
 from rackwatt.sinks.quarantine import quarantine, rejects
 from rackwatt.sinks.tables import Table, results_table
 
-_UNWRITABLE = r"CASE WHEN startswith(line, '#') THEN 'comment' WHEN line RLIKE r'\p{Cc}' THEN 'control_character' END"
+_PRINTABLE = consists_of("line", r"\P{Cc}")
+_UNWRITABLE = f"CASE WHEN startswith(line, '#') THEN 'comment' WHEN NOT {_PRINTABLE} THEN 'control_character' END"
 
 
-def _head(measurement: str, tags: str) -> str:
-    return f"concat_ws(',', {escape(measurement)}, nullif({tags}, ''))"
+def _head(measurement: str) -> str:
+    return f"concat({escape(measurement)}, IF(tags = '', '', ','), tags)"
 
 
-def render_points(points: DataFrame, literals: str | None = None) -> DataFrame:
+def render_points(points: DataFrame, tag_changes: Mapping[str, str] | None = None, literals: str | None = None) -> DataFrame:
     """Add ``head``, ``line``, ``field_count`` and ``error`` to the points that have something to write.
 
     The numeric ``fields`` are written, each so that it reads back as the same double, or else the map column
-    ``literals`` of values as they were once written. ``error`` says why no line can carry a point.
+    ``literals`` of values as they were once written. ``tags`` becomes tag text, and ``error`` says why no line can
+    carry a point.
     """
-    rows = evaluate_once(
-        points,
-        head=_head("measurement", tag_text()),
-        _fields=f"sort_array(map_entries({literals or numeric_fields()}))",
-    )
+    entries = f"map_entries({literals})" if literals else f"filter(map_entries(fields), _field -> {is_finite('_field.value')})"
+    rows = with_columns(with_tag_text(points, tag_changes), head=_head("measurement"), _fields=f"sort_array({entries})")
     fields = f"concat_ws(',', transform(_fields, _field -> concat({escape('_field.key')}, '=', string(_field.value))))"
-    rows = evaluate_once(rows.where("size(_fields) > 0"), line=f"concat_ws(' ', head, {fields}, string(ts_ns))")
-    unnamed = "measurement = '' OR tags[''] != '' OR _fields[0].key = ''"
-    return with_columns(rows, field_count="size(_fields)", error=f"IF({unnamed}, 'empty_name', {_UNWRITABLE})").drop(
-        "_fields"
+    rows = evaluate_once(
+        rows,
+        line=f"concat_ws(' ', head, {fields}, string(ts_ns))",
+        field_count="size(_fields)",
+        _unnamed="measurement = '' OR startswith(tags, '=') OR get(_fields, 0).key = ''",
     )
+    judged = with_columns(rows.where("field_count > 0"), error=f"IF(_unnamed, 'empty_name', {_UNWRITABLE})")
+    return judged.drop("_fields", "_unnamed")
 
 
 def render_metrics(metrics: DataFrame, measurement: str = "'server'", value: str = "value") -> DataFrame:
     """Add ``line`` and ``error`` to rows of tag text, ``field``, a number and ``ts_ns``."""
     field = f"concat({escape('field')}, '=', string({value}))"
-    rows = evaluate_once(metrics, line=f"concat_ws(' ', {_head(measurement, 'tags')}, {field}, string(ts_ns))")
+    rows = evaluate_once(metrics, line=f"concat_ws(' ', {_head(measurement)}, {field}, string(ts_ns))")
     return with_columns(rows, error=_UNWRITABLE)
 
 
@@ -61,10 +68,17 @@ def publish(rendered: DataFrame, output: str, token: str | None = None) -> DataF
     return results.read()
 
 
-def write_line_protocol(points: DataFrame, output: str, source: str = "points") -> DataFrame:
-    """Export ``points`` as text under ``output``, quarantine those that no line can carry and return the others."""
-    rendered = materialize(render_points(points).select("seq", "head", "line", "field_count", "ts_ns", "error"), "lines")
+def write_line_protocol(
+    points: DataFrame, output: str, site_columns: Sequence[str] = (), source: str = "points"
+) -> DataFrame:
+    """Export ``points`` as text under ``output``, with ``site_columns`` filling absent tags, and return the lines.
+
+    Points that no line can carry are quarantined under the name ``source`` and their ``seq``.
+    """
+    rendered = render_points(points, filling(site_columns))
+    rendered = materialize(rendered.select("seq", "head", "line", "field_count", "ts_ns", "error"), "lines")
     written = rendered.where("error IS NULL").drop("error")
-    quarantine(output, rejects(rendered, source, "seq", "line"))
-    lines_table(points.sparkSession, output).replace(written.select("line"))
+    with side_by_side(points.sparkSession) as submit:
+        submit(quarantine, output, rejects(rendered, source, "seq", "line"))
+        lines_table(points.sparkSession, output).replace(written.select("line"))
     return written

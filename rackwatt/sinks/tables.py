@@ -159,9 +159,13 @@ class KeyedTable(Table):
         if not self.loads():
             self.append(combine(rows), token)
             return
-        with cached(combine(rows)) as incoming, cached(self.matching(incoming, scope or self.keys)) as stored:
-            merged = combine(stored.unionByName(incoming))
-            changes = with_columns(lookup(merged, stored, merged.columns, "left_anti"), _deleted="false")
+        shared = scope or self.keys
+        with cached(combine(rows)) as incoming, cached(self.matching(incoming, shared), now=True) as stored:
+            # Most rows of a load are new, and those need no second look.
+            new, contested = (lookup(incoming, stored.select(*shared), shared, how) for how in ("left_anti", "left_semi"))
+            merged = combine(stored.unionByName(contested))
+            changed = lookup(merged, stored, merged.columns, "left_anti")
+            changes = with_columns(new.unionByName(changed), _deleted="false")
             if scope:
                 gone = lookup(stored, merged.select(*self.keys), self.keys, "left_anti")
                 changes = changes.unionByName(with_columns(gone, _deleted="true"))

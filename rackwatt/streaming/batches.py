@@ -46,9 +46,9 @@ class MicroBatch:
         self.rows, self.token, self.output, self.spark, self.submit = rows, token, output, rows.sparkSession, submit
         self._states, self._cleanup = states, cleanup
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, now: bool = True) -> DataFrame:
         """Cache ``rows`` until the batch is over."""
-        return self._cleanup.enter_context(cached(rows))
+        return self._cleanup.enter_context(cached(rows, now))
 
     def resume(self, name: str, rows: DataFrame, arrival: str | None = None) -> DataFrame:
         """``rows`` together with those that the last batch carried over as ``name``, which get the lowest ``arrival``."""
@@ -57,7 +57,7 @@ class MicroBatch:
             carried = state.read(before=self.token)
             carried = with_columns(carried, **{arrival: CARRIED}) if arrival else carried
             rows = rows.unionByName(carried, allowMissingColumns=True)
-        return self.keep(rows)
+        return self.keep(rows, now=False)
 
     def carry_over(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` what the next batch resumes ``name`` from."""

@@ -7,16 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
-from rackwatt.operators.ordered import quantile_blocks
+from rackwatt.operators.ordered import quantile_blocks, quantile_cuts
 from rackwatt.scratch import scratch_path
 from rackwatt.sinks.files import Folder
 from rackwatt.sources.tables import arrival_column, read_table, spread
 
 
 def successive_loads(rows: DataFrame, arrival: str, loads: int) -> list[DataFrame]:
-    """Cut ``rows`` into ``loads`` ranges of the column ``arrival``, in order and of about equal size."""
-    number = quantile_blocks(rows, arrival, loads)
-    return [spread(rows, arrival).where(f"{number} = {load}") for load in range(loads)]
+    """Cut ``rows`` into at most ``loads`` ranges of the column ``arrival``, in order and of about equal size."""
+    cuts = quantile_cuts(rows, arrival, loads)
+    after = ["true", *(f"{arrival} > {cut}" for cut in cuts)]
+    up_to = [*(f"{arrival} <= {cut}" for cut in cuts), "true"]
+    return [spread(rows.where(f"{low} AND {high}"), arrival) for low, high in zip(after, up_to, strict=True)]
 
 
 def replay(
