@@ -52,10 +52,18 @@ def consists_of(text: str, characters: str) -> str:
     return matches_whole(text, f"(?>{characters}*)")
 
 
+def _matches_one_glob(text: str, glob: str) -> str:
+    # Parquet can skip data on equality and prefixes, but Spark does not find those in a LIKE that has escapes.
+    if not re.search(r"[*?]", glob):
+        return f"{text} = {quote(glob)}"
+    if re.fullmatch(r"[^*?]*\*", glob):
+        return f"startswith({text}, {quote(glob[:-1])})"
+    if re.fullmatch(r"\*[^*?]*", glob):
+        return f"endswith({text}, {quote(glob[1:])})"
+    like = re.sub(r"[\\%_]", r"\\\g<0>", glob).replace("*", "%").replace("?", "_")
+    return f"{text} LIKE {quote(like)}"
+
+
 def matches_glob(text: str, globs: str | Iterable[str]) -> str:
     """True if ``text`` matches one of ``globs``, in which ``*`` is any text and ``?`` any one character."""
-    likes = (
-        re.sub(r"[\\%_]", r"\\\g<0>", glob).replace("*", "%").replace("?", "_")
-        for glob in ([globs] if isinstance(globs, str) else globs)
-    )
-    return any_of(f"{text} LIKE {quote(like)}" for like in likes)
+    return any_of(_matches_one_glob(text, glob) for glob in ([globs] if isinstance(globs, str) else globs))

@@ -9,6 +9,7 @@ from rackwatt.functions.times import epoch_seconds
 from rackwatt.scratch import cached, materialize
 
 _HOURS = 24
+_PROFILES_PER_TASK = 100_000
 
 
 def load_profiles(readings: DataFrame) -> DataFrame:
@@ -36,12 +37,13 @@ def cluster_load_profiles(readings: DataFrame, clusters: int = 4, starts: int =
     The best of several seeded ``starts`` counts, and profiles are laid out by instance, so reruns agree.
     """
     profiles = materialize(load_profiles(readings), "load-profiles")
-    if profiles.isEmpty():
+    instances, shapes = profiles.selectExpr("count(*)", "count(DISTINCT profile)").first()
+    if min(clusters, shapes) < 2:
         return profiles.selectExpr("instance", "0 AS cluster_id", "0D AS distance", "peak_hour")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    tasks = 1 + profiles.count() // 100_000
+    tasks = 1 + instances // _PROFILES_PER_TASK
     with cached(vectors.repartition(tasks, "instance").sortWithinPartitions("instance")) as training:
-        kmeans = KMeans(k=clusters, initSteps=3, tol=0.0, maxIter=200, predictionCol="cluster_id")
+        kmeans = KMeans(k=min(clusters, shapes), initSteps=3, tol=0.0, maxIter=200, predictionCol="cluster_id")
         models = [kmeans.fit(training, {kmeans.seed: seed}) for seed in range(starts)]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     assigned = best.transform(vectors)

@@ -9,6 +9,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. All paths given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark.sparkContext._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)

@@ -153,17 +153,20 @@ class KeyedTable(Table):
 
         ``combine`` reduces new and stored rows together to one per key. It is given the stored rows with the same
         keys or, with ``scope``, all that agree in those key columns; the ones that it does not return are deleted.
+        The column ``_incoming`` tells it which rows are new.
         """
         if self.has(token):
             return
+        incoming = combine(with_columns(rows, _incoming="true")).drop("_incoming")
         if not self.loads():
-            self.append(combine(rows), token)
+            self.append(incoming, token)
             return
         shared = scope or self.keys
-        with cached(combine(rows)) as incoming, cached(self.matching(incoming, shared), now=True) as stored:
+        with cached(incoming), cached(self.matching(incoming, shared), now=True) as stored:
             # Most rows of a load are new, and those need no second look.
             new, contested = (lookup(incoming, stored.select(*shared), shared, how) for how in ("left_anti", "left_semi"))
-            merged = combine(stored.unionByName(contested))
+            both = with_columns(stored, _incoming="false").unionByName(with_columns(contested, _incoming="true"))
+            merged = combine(both).drop("_incoming")
             changed = lookup(merged, stored, merged.columns, "left_anti")
             changes = with_columns(new.unionByName(changed), _deleted="false")
             if scope:
