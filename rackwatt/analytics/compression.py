@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rackwatt.operators.arrow_rows import tuples
 from rackwatt.operators.ordered import time_blocks
 
 _BATCH_ROWS = 10000
@@ -50,7 +51,7 @@ def _join_neighbours(spans: DataFrame, max_error: float) -> DataFrame:
     schema = to_arrow_schema(spans.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in map(_Span, *(column.to_pylist() for column in batch.columns)))
+        rows = (_Span._make(row) for batch in batches for row in tuples(batch))
         joined = (span for _, group in itertools.groupby(rows, lambda row: row[:2]) for span in _grow(group, max_error))
         while chunk := list(itertools.islice(joined, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)

@@ -72,6 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
             elif parameter.name == "pace":
                 command.add_argument("--every", help="keep running with a batch this often, such as '30 seconds'")
                 command.add_argument("--max-files", type=int, help="most files to take in one batch")
+            elif default is False:
+                command.add_argument(option, action="store_true")
             elif type(default) in (int, float):
                 command.add_argument(option, type=type(default), default=default, help=f"default {default}")
     return parser

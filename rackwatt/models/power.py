@@ -31,19 +31,26 @@ _RIDGE = 1.0
 def fit_power_curves(minutes: DataFrame) -> DataFrame:
     """Each server's power without GPUs at no load, and its extra power at full load, by least squares.
 
-    The fit is null with fewer than three minutes or with a load that hardly varies.
+    The fit is null with fewer than three minutes or with a load that hardly varies. A server has one row a minute
+    however much it sends, so its window stays small.
     """
     points = minutes.dropna(subset=["server_watts", "busy_cores"]).selectExpr(
         *SERVER_KEYS, "busy_cores / cores AS x", "server_watts - coalesce(gpu_watts, 0) AS y"
     )
-    fits = {
-        "idle_watts": "regr_intercept(y, x)",
-        "load_watts": "regr_slope(y, x)",
-        "rmse": "sqrt(greatest(0D, var_pop(y) - regr_slope(y, x) * covar_pop(y, x)))",
-    }
-    enough = "count(*) >= 3 AND max(x) - min(x) >= 0.001"
+    server = "OVER (PARTITION BY facility_id, server_id)"
+    enough = f"count(*) {server} >= 3 AND max(x) {server} - min(x) {server} >= 0.001"
+    lines = with_columns(
+        points,
+        idle_watts=f"IF({enough}, regr_intercept(y, x) {server}, NULL)",
+        load_watts=f"IF({enough}, regr_slope(y, x) {server}, NULL)",
+    )
     return summarize(
-        points, SERVER_KEYS, minute_count="count(*)", **{name: f"IF({enough}, {fit}, NULL)" for name, fit in fits.items()}
+        lines,
+        SERVER_KEYS,
+        minute_count="count(*)",
+        idle_watts="max(idle_watts)",
+        load_watts="max(load_watts)",
+        rmse="sqrt(avg(pow(y - idle_watts - load_watts * x, 2)))",
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rackwatt.frames import struct_of, summarize, with_columns
-from rackwatt.functions.collections import count_below
+from rackwatt.functions.arrays import count_below
 from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import by_arrival, by_time, running, with_previous_arrival

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rackwatt.frames import struct_of, summarize, with_columns
-from rackwatt.functions.collections import count_below
+from rackwatt.functions.arrays import count_below
 from rackwatt.functions.times import HOUR, NS_PER_SECOND
 
 # "auto" counts the rows first. "always" and "never" save that pass where the answer is known.

@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from rackwatt.operators.arrow_rows import tuples
+
 Script = Callable[..., Iterable[Mapping[str, Any]] | None]
 
 
@@ -39,13 +41,14 @@ def apply_per_series(
 def _apply_to_batch(
     series: DataFrame, keys: Sequence[str], order: list[str], script: Script, schema: StructType, constants: dict
 ) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, columns = to_arrow_schema(schema), series.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, {}
         for batch in batches:
             emitted = []
-            for row in batch.to_pylist():
+            for cells in tuples(batch):
+                row = dict(zip(columns, cells, strict=True))
                 key = [row[name] for name in keys]
                 if key != current:
                     current, state = key, {}

@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rackwatt.frames import evaluate_once, with_columns
-from rackwatt.functions.collections import rename_keys
 from rackwatt.functions.numbers import double, finite, is_finite, numeric_fields, parse_number
 from rackwatt.functions.tags import change_tags, filling, overriding, renaming, tag, tag_text
-from rackwatt.functions.text import any_of, matches_glob, quote
+from rackwatt.functions.text import any_of, matches_glob, quote, translate
 from rackwatt.functions.times import NS_PER_SECOND, event_time, known_zone, local_millis_to_ns, nearest
 from rackwatt.operators.selectors import EVERYWHERE, Globs, Scope
 
@@ -64,6 +63,18 @@ def rename_tags(points: DataFrame, mapping: Mapping[str, str], where: Scope = EV
     return _rewrite(points, where, tags=change_tags(renaming(mapping)))
 
 
+def _renamed_fields(mapping: Mapping[str, str]) -> str:
+    if len(set(mapping.values())) < len(mapping):
+        raise ValueError(f"Several fields are renamed to the same name: {dict(mapping)}")
+    replaced = any_of(
+        f"_key = {quote(target)} AND {finite(f'fields[{quote(source)}]')} IS NOT NULL"
+        for source, target in mapping.items()
+        if target not in mapping
+    )
+    kept = _entries_where("fields", f"{is_finite('_held')} AND NOT {replaced}")
+    return f"transform_keys({kept}, (_key, _held) -> {translate('_key', mapping, default='_key')})"
+
+
 def rename_metric(
     points: DataFrame,
     measurement: str | None = None,
@@ -71,12 +82,15 @@ def rename_metric(
     tags: Mapping[str, str] | None = None,
     where: Scope = EVERYWHERE,
 ) -> DataFrame:
-    """Rename the measurement, fields and tags in one step, judging ``where`` on the point as it came in."""
+    """Rename the measurement, fields and tags in one step, judging ``where`` on the point as it came in.
+
+    A renamed field or tag replaces its target, unless it has no number or is absent.
+    """
     return _rewrite(
         points,
         where,
         measurement=quote(measurement) if measurement else "measurement",
-        fields=rename_keys("fields", fields or {}),
+        fields=_renamed_fields(fields) if fields else "fields",
         tags=change_tags(renaming(tags or {})),
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackwatt.catalogue import DEVICE_COUNTERS, POWER_GAUGE, SERVER_KWH
+from rackwatt.catalogue import CPU_SECONDS, DEVICE_COUNTERS, POWER_GAUGE, SERVER_KWH
 from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.functions.tags import tag_text
@@ -18,6 +18,7 @@ from rackwatt.sources.exporter_samples import SERIES_KEYS, counter_series, power
 from rackwatt.sources.tables import read_table
 
 INTERVAL_FIELDS = {POWER_GAUGE: SERVER_KWH, **DEVICE_COUNTERS}
+CPU_NOT_IDLE = "cpu_not_idle_fraction"
 
 
 def server_energy(samples: DataFrame) -> DataFrame:
@@ -26,22 +27,24 @@ def server_energy(samples: DataFrame) -> DataFrame:
     return energy_kwh(power_series(samples, site), ["instance"]).select("instance", *site, "ts_ns", "seconds", "watts", "kwh")
 
 
-def interval_metrics(samples: DataFrame, pair: Pairing = with_previous) -> DataFrame:
+def interval_metrics(samples: DataFrame, pair: Pairing = with_previous, cpu_modes: bool = False) -> DataFrame:
     """All nine interval outputs from keyed samples with a numeric ``value``.
 
     The field is part of the series key, so they share one pass over the data. Nothing is summed across devices.
+    ``cpu_modes`` adds the share of each interval that each core spent in each mode other than idle.
     """
-    series = samples.where(f"value IS NOT NULL AND {is_in('measurement', INTERVAL_FIELDS)}").selectExpr(
-        "instance",
-        f"IF(measurement = '{POWER_GAUGE}', NULL, device) AS device",
-        f"{tag_text()} AS tags",
-        f"{translate('measurement', INTERVAL_FIELDS)} AS field",
-        "ts_ns",
-        "seq",
-        "value",
+    fields = INTERVAL_FIELDS | ({CPU_SECONDS: CPU_NOT_IDLE} if cpu_modes else {})
+    keys = ["instance", "device", "field", *(["cpu", "mode"] if cpu_modes else [])]
+    wanted = f"{is_in('measurement', fields)} AND (measurement != '{CPU_SECONDS}' OR mode != 'idle')"
+    series = with_columns(
+        samples.where(f"value IS NOT NULL AND {wanted}"),
+        device=f"IF({is_in('measurement', DEVICE_COUNTERS)}, device, NULL)",
+        field=translate("measurement", fields),
+        tags=tag_text(),
     )
-    pairs = filter_valid_intervals(pair(series, ["instance", "device", "field"], ["value"]))
-    value = f"IF(field = '{SERVER_KWH}', {kwh('value')}, {increase('value')})"
+    pairs = filter_valid_intervals(pair(series.select(*keys, "tags", "ts_ns", "seq", "value"), keys, ["value"]))
+    value = f"""CASE field WHEN '{SERVER_KWH}' THEN {kwh("value")}
+        WHEN '{CPU_NOT_IDLE}' THEN try_divide({increase("value")}, seconds) ELSE {increase("value")} END"""
     return pairs.selectExpr("instance", "device", "tags", "field", "ts_ns", "seconds", f"{value} AS value")
 
 
@@ -60,9 +63,10 @@ def current_samples(samples: DataFrame) -> DataFrame:
     return with_columns(latest_by_key(rows, SERIES_KEYS), tags=tag_text())
 
 
-def run_intervals(spark: SparkSession, metric_lines: str, output: str) -> DataFrame:
+def run_intervals(spark: SparkSession, metric_lines: str, output: str, cpu_modes: bool = False) -> DataFrame:
     """Turn exporter lines into server lines of kilowatt-hours and network and disk increases."""
     routed = route_lines(parse_feed(read_table(spark, "metric_lines", metric_lines), "exporter")).drop("raw_fields")
     with cached(routed, now=True), side_by_side(spark) as submit:
         submit(quarantine, output, rejected_lines(routed))
-        return publish(render_metrics(interval_metrics(accepted_lines(routed))), output).drop("error")
+        metrics = interval_metrics(accepted_lines(routed), cpu_modes=cpu_modes)
+        return publish(render_metrics(metrics), output).drop("error")

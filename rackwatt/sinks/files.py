@@ -20,7 +20,7 @@ class Folder:
 
     def names(self, folder: str) -> list[str]:
         """The sorted plain names in a subfolder, hidden ones aside; none if it does not exist."""
-        if not self._fs.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
         # One string costs one call into the JVM, where going through the array would cost several per name.
@@ -46,14 +46,17 @@ class Folder:
             stream.close()
         self.move(draft, file)
 
-    def make(self, folder: str) -> None:
-        """Create a subfolder."""
-        self._fs.mkdirs(self._path(folder))
+    def exists(self, pattern: str) -> bool:
+        """Whether any file or folder matches a glob."""
+        return bool(self._fs.globStatus(self._path(pattern)))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder, if it exists."""
-        if self._fs.exists(self._path(source)) and not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not move {self._path(source)} to {self._path(target)}.")
+        """Rename a file or folder."""
+        parent = self._path(target).getParent()
+        if not self._fs.exists(parent):
+            self._fs.mkdirs(parent)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target} in {self.path}.")
 
     def remove(self, pattern: str) -> None:
         """Remove the files and folders that match a glob."""

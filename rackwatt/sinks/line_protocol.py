@@ -46,7 +46,7 @@ def render_metrics(metrics: DataFrame, measurement: str = "'server'", value: str
     """Add ``line`` and ``error`` to rows of tag text, ``field``, a number and ``ts_ns``."""
     field = f"concat({escape('field')}, '=', string({value}))"
     rows = evaluate_once(metrics, line=f"concat_ws(' ', {_head(measurement)}, {field}, string(ts_ns))")
-    return with_columns(rows, error=_UNWRITABLE)
+    return with_columns(rows, error=f"IF({is_finite(value)}, {_UNWRITABLE}, 'no_number')")
 
 
 def lines_table(spark: SparkSession, output: str) -> Table:

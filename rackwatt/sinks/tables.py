@@ -10,34 +10,46 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rackwatt.frames import with_columns
-from rackwatt.functions.text import is_in
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import latest_by_key
 from rackwatt.scratch import cached
 from rackwatt.sinks.files import Folder
 
+_LOAD_ID = re.compile(r"(?P<position>\d+)-(?P<kind>part|whole)-[0-9a-f]+(_(?P<low>-?\d+)_(?P<high>-?\d+))?(\.(?P<token>.+))?")
+_LOADS_BEFORE_COMPACTION = 64
 
-def within_range_of(rows: DataFrame, column: str) -> str:
-    """A condition for the span of an integer or timestamp column of ``rows``, which lets Parquet skip all else."""
-    low, high = rows.selectExpr(f"bigint(min({column}))", f"bigint(max({column}))").first()
-    if low is None:
-        return "false"
+Combine = Callable[[DataFrame], DataFrame]
+
+
+class Span(NamedTuple):
+    """The least and greatest value of an integer column, or the whole seconds of those of a timestamp column."""
+
+    low: int
+    high: int
+    condition: str
+
+
+def span_of(rows: DataFrame, column: str) -> Span:
+    """Measure the span of a column. Its ``condition`` lets Parquet skip what lies outside."""
+    low, high = rows.selectExpr(f"coalesce(bigint(min({column})), 1)", f"coalesce(bigint(max({column})), 0)").first()
     if dict(rows.dtypes)[column] == "timestamp":
-        return f"{column} >= timestamp_seconds({low}) AND {column} < timestamp_seconds({high + 1})"
-    return f"{column} >= {low} AND {column} <= {high}"
+        return Span(low, high, f"{column} >= timestamp_seconds({low}) AND {column} < timestamp_seconds({high + 1})")
+    return Span(low, high, f"{column} >= {low} AND {column} <= {high}")
 
 
-def _position(load_id: str) -> int:
-    return int(load_id.partition("-")[0])
+def _part(load_id: str, name: str) -> str | None:
+    return _LOAD_ID.fullmatch(load_id)[name]
 
 
-def _token(load_id: str) -> str:
-    return load_id.partition(".")[2]
+def _may_overlap(load_id: str, span: Span) -> bool:
+    low, high = _part(load_id, "low"), _part(load_id, "high")
+    return low is None or (int(low) <= span.high and span.low <= int(high))
 
 
 class Table:
@@ -53,65 +65,75 @@ class Table:
 
     def loads(self, before: str | None = None) -> list[str]:
         """The ids of the loads that make up the table, or that did before the load with the token ``before``."""
-        marked = list(itertools.takewhile(lambda name: _token(name) != before, self._folder.names("_loads")))
-        return marked[max((at for at, name in enumerate(marked) if name.split("-")[1] == "whole"), default=0) :]
+        marked = self._folder.names("_loads")
+        if before:
+            marked = list(itertools.takewhile(lambda name: _part(name, "token") != before, marked))
+        return marked[max((at for at, name in enumerate(marked) if _part(name, "kind") == "whole"), default=0) :]
 
     def has(self, token: str | None) -> bool:
         """Whether a load with this token has been written."""
-        return token is not None and token in map(_token, self._folder.names("_loads"))
+        return token is not None and any(_part(name, "token") == token for name in self._folder.names("_loads"))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows of the table, optionally as it stood before a load."""
-        return self._scan(self.loads(before)).drop("load")
+    def read(self, before: str | None = None, span: Span | None = None) -> DataFrame:
+        """The rows of the table, optionally as it stood before a load and only within a ``span``."""
+        return self._scan(self.loads(before), span).drop("load")
 
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add ``rows``."""
-        self._write(rows, "part", token)
+    def append(self, rows: DataFrame, token: str | None = None, span: Span | None = None) -> None:
+        """Add ``rows``. Stating their ``span`` lets later reads of other spans skip the load without listing it."""
+        self._write(rows, "part", token, span)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        self._write(rows, "whole", token)
+        self._write(rows, "whole", token, None)
 
     def compact(self) -> None:
         """Rewrite the table as one load. After that, the folders of earlier loads may be expired."""
-        self.replace(self.read())
+        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
 
     def discard_own_loads(self, keep: int) -> None:
         """Remove the loads that this object wrote and has since replaced, except for the newest ``keep``."""
         while len(self._written) > keep and self._written[0] not in self.loads():
             load_id = self._written.pop(0)
             self._folder.remove(f"_loads/{load_id}")
-            self._folder.remove(f"*/load={load_id}" if self.partition_by else f"load={load_id}")
+            self._folder.remove(self._folders_of([load_id]))
+
+    def _folders_of(self, loads: Sequence[str]) -> str:
+        return ("*/" if self.partition_by else "") + "load={" + ",".join(loads) + "}"
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, token: str | None, span: Span | None) -> None:
         if token is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", token):
             raise ValueError(f"A token consists of letters, digits, hyphens and underscores, unlike {token!r}.")
-        marked = self._folder.names("_loads")
-        if token in map(_token, marked):
+        if self.has(token):
             return
-        position = _position(marked[-1]) + 1 if marked else 0
-        load_id = f"{position:010d}-{kind}-{uuid.uuid4().hex[:8]}" + (f".{token}" if token else "")
-        folders = [self.partition_by, "load"] if self.partition_by else ["load"]
-        writer = with_columns(rows, load=f"'{load_id}'").write.format(self.file_format)
-        writer.mode("append").partitionBy(*folders).save(self.path)
+        position = max((int(_part(name, "position")) + 1 for name in self.loads()), default=0)
+        load_id = f"{position:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        load_id += (f"_{span.low}_{span.high}" if span else "") + (f".{token}" if token else "")
+        if self.partition_by:
+            writer = with_columns(rows, load=f"'{load_id}'").write.partitionBy(self.partition_by, "load")
+            writer.save(self.path, self.file_format, mode="append")
+        else:
+            rows.write.save(f"{self.path}/load={load_id}", self.file_format)
         self._folder.write_text(f"_loads/{load_id}", rows.schema.json())
         self._written.append(load_id)
 
-    def _scan(self, loads: Sequence[str]) -> DataFrame:
+    def _scan(self, loads: Sequence[str], span: Span | None) -> DataFrame:
         if not loads:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         schema = StructType.fromJson(json.loads(self._folder.read_text(f"_loads/{loads[-1]}"))).add("load", "string")
-        rows = self.spark.read.format(self.file_format).schema(schema).load(self.path).where(is_in("load", loads))
+        folders = self._folders_of([name for name in loads if span is None or _may_overlap(name, span)])
+        if not self._folder.exists(folders):
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.load(f"{self.path}/{folders}", self.file_format, schema, basePath=self.path)
         # Spark files an empty partition value under null.
-        return rows.selectExpr(
-            *(f"coalesce({name}, '') AS {name}" if name == self.partition_by else f"`{name}`" for name in schema.names)
-        )
+        columns = (f"coalesce({name}, '') AS {name}" if name == self.partition_by else f"`{name}`" for name in schema.names)
+        return rows.selectExpr(*columns).where(span.condition if span else "true")
 
 
 class KeyedTable(Table):
     """A table with one row per key. A load holds only the rows that changed, and the newest load of a key counts.
 
-    ``time_column`` names a key that loads are local in, so that a merge reads only that span of the table.
+    ``time_column`` names a key that loads are local in, so that a merge reads only that span of the table. A
+    table without one is compacted now and then instead.
     """
 
     def __init__(
@@ -125,17 +147,15 @@ class KeyedTable(Table):
         super().__init__(spark, path, partition_by)
         self.keys, self.time_column = list(keys), time_column
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current row of every key, optionally as of before a load."""
+    def read(self, before: str | None = None, span: Span | None = None) -> DataFrame:
+        """The current row of every key, optionally as of before a load and only within a ``span`` of time."""
         loads = self.loads(before)
-        return self._current(self._scan(loads), loads)
+        return self._current(self._scan(loads, span), loads)
 
-    def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def matching(self, rows: DataFrame, columns: Sequence[str], span: Span | None = None) -> DataFrame:
         """The current rows that agree with any of ``rows`` in the key ``columns``."""
         loads = self.loads()
-        versions = self._scan(loads)
-        if self.time_column in columns:
-            versions = versions.where(within_range_of(rows, self.time_column))
+        versions = self._scan(loads, span or self._span(rows, columns))
         return self._current(lookup(versions, rows.select(*columns).distinct(), columns, "left_semi"), loads)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
@@ -143,11 +163,7 @@ class KeyedTable(Table):
         self.append(rows, token)
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        scope: Sequence[str] | None = None,
-        token: str | None = None,
+        self, rows: DataFrame, combine: Combine, scope: Sequence[str] | None = None, token: str | None = None
     ) -> None:
         """Fold ``rows`` into the table, writing only what changes.
 
@@ -161,21 +177,30 @@ class KeyedTable(Table):
         if not self.loads():
             self.append(incoming, token)
             return
+        if self.time_column is None and len(self.loads()) >= _LOADS_BEFORE_COMPACTION:
+            self.compact()
         shared = scope or self.keys
-        with cached(incoming), cached(self.matching(incoming, shared), now=True) as stored:
-            # Most rows of a load are new, and those need no second look.
-            new, contested = (lookup(incoming, stored.select(*shared), shared, how) for how in ("left_anti", "left_semi"))
-            both = with_columns(stored, _incoming="false").unionByName(with_columns(contested, _incoming="true"))
-            merged = combine(both).drop("_incoming")
-            changed = lookup(merged, stored, merged.columns, "left_anti")
-            changes = with_columns(new.unionByName(changed), _deleted="false")
-            if scope:
-                gone = lookup(stored, merged.select(*self.keys), self.keys, "left_anti")
-                changes = changes.unionByName(with_columns(gone, _deleted="true"))
-            self.append(changes, token)
-
-    def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
-        super()._write(rows if "_deleted" in rows.columns else with_columns(rows, _deleted="false"), kind, token)
+        with cached(incoming):
+            span = self._span(incoming, shared)
+            with cached(self.matching(incoming, shared, span), now=True) as stored:
+                self.append(self._changes(stored, incoming, combine, shared), token, span)
+
+    def _changes(self, stored: DataFrame, incoming: DataFrame, combine: Combine, shared: Sequence[str]) -> DataFrame:
+        # Most rows of a load are new, and those need no second look.
+        new, contested = (lookup(incoming, stored.select(*shared), shared, how) for how in ("left_anti", "left_semi"))
+        both = with_columns(stored, _incoming="false").unionByName(with_columns(contested, _incoming="true"))
+        merged = combine(both).drop("_incoming")
+        changes = with_columns(new.unionByName(lookup(merged, stored, merged.columns, "left_anti")), _deleted="false")
+        if shared == self.keys:
+            return changes
+        gone = lookup(stored, merged.select(*self.keys), self.keys, "left_anti")
+        return changes.unionByName(with_columns(gone, _deleted="true"))
+
+    def _span(self, rows: DataFrame, columns: Sequence[str]) -> Span | None:
+        return span_of(rows, self.time_column) if self.time_column in columns else None
+
+    def _write(self, rows: DataFrame, kind: str, token: str | None, span: Span | None) -> None:
+        super()._write(rows if "_deleted" in rows.columns else with_columns(rows, _deleted="false"), kind, token, span)
 
     def _current(self, versions: DataFrame, loads: Sequence[str]) -> DataFrame:
         newest = latest_by_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions

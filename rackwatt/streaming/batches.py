@@ -16,7 +16,7 @@ from rackwatt.concurrency import Submit, side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.operators.joins import lookup
 from rackwatt.scratch import cached
-from rackwatt.sinks.tables import Table, results_table, within_range_of
+from rackwatt.sinks.tables import Table, results_table, span_of
 
 # The arrival number of rows carried over from earlier batches, which puts them before every new row.
 CARRIED = f"{-(2**63)}L"
@@ -71,11 +71,11 @@ class MicroBatch:
         Keys are logged in Parquet, not held in memory, and only the batch's range of the first key is read back.
         """
         log = self._state("seen")
-        fresh = self.keep(rows)
+        fresh = self.keep(rows, now=False)
+        span = span_of(fresh, keys[0])
         if log.loads(before=self.token):
-            earlier = log.read(before=self.token).where(within_range_of(fresh, keys[0]))
-            fresh = self.keep(lookup(fresh, earlier, keys, "left_anti"))
-        self.submit(log.append, fresh.select(*keys), self.token)
+            fresh = lookup(fresh, log.read(self.token, span), keys, "left_anti")
+        self.submit(log.append, fresh.select(*keys), self.token, span)
         return fresh
 
     def _state(self, name: str) -> Table:

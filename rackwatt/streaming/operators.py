@@ -1,8 +1,8 @@
 """Ordered operators that continue from one micro-batch to the next.
 
 Each takes the batch and that batch's rows, and returns the results that are new. They follow arrival order, so batch
-boundaries never show in the results, and a series that falls silent is remembered for good. ``pairing(batch)`` turns
-any operator with a ``pair`` argument into its streaming form::
+boundaries never show in the results, and a series that falls silent is remembered. ``pairing(batch)`` turns any
+operator with a ``pair`` argument into its streaming form::
 
     stream_to_table(series, lambda batch: energy_kwh(batch.rows, keys, pair=pairing(batch)), output)
 """
@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame
 
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.text import all_of
+from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators import dedup
 from rackwatt.operators.energy import first_values, integrate_readings
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import Pairing, by_arrival, by_time, latest_by_key, running, with_previous_arrival
+from rackwatt.sinks.tables import span_of
 from rackwatt.streaming.batches import CARRIED, MicroBatch
 
 
-def pairing(batch: MicroBatch, state: str = "last_sample") -> Pairing:
+def pairing(batch: MicroBatch, state: str = "last_sample", forget_after_s: int | None = None) -> Pairing:
     """A stream's ``with_previous``: it keeps the samples that are newer than all earlier arrivals of their series.
 
-    Carries over the newest sample of each series. Give each pairing of one stream its own ``state`` name.
+    Carries over the newest sample of each series. Give each pairing of one stream its own ``state`` name. Where
+    series come and go, ``forget_after_s`` drops those that fall that far behind the newest; they then start afresh.
     """
 
     def pair(
@@ -32,7 +35,10 @@ def pairing(batch: MicroBatch, state: str = "last_sample") -> Pairing:
         rows = batch.resume(state, series, arrival[0])
         paired = with_previous_arrival(rows, keys, values, arrival)
         newest_then_first = ["ts_ns", *(f"~{name}" for name in arrival)]
-        batch.carry_over(state, latest_by_key(rows.select(*keys, "ts_ns", *arrival, *values), keys, newest_then_first))
+        newest = latest_by_key(rows.select(*keys, "ts_ns", *arrival, *values), keys, newest_then_first)
+        if forget_after_s is not None:
+            newest = newest.where(f"ts_ns >= {span_of(rows, 'ts_ns').high - forget_after_s * NS_PER_SECOND}")
+        batch.carry_over(state, newest)
         return paired.where(f"{arrival[0]} != {CARRIED}")
 
     return pair

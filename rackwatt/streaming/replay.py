@@ -40,12 +40,15 @@ def replay(
         rows, arrival = read_table(spark, table, history[table]), arrival_column(table)
         parts = with_columns(spread(rows, arrival), part=quantile_blocks(rows, arrival, 1 if table in ahead else batches))
         parts.write.partitionBy("part").parquet(f"{root}/waiting/{table}")
-        folder.make(f"landed/{table}")
+        if not folder.exists(f"waiting/{table}/part=0"):
+            # An empty history still gives the job one batch, and with that its empty output tables.
+            rows.limit(0).write.parquet(f"{root}/waiting/{table}/part=0")
 
     with side_by_side(spark) as submit:
         for table in history:
             submit(stage, table)
     for part in range(batches):
         for table in history:
-            folder.move(f"waiting/{table}/part={part}", f"landed/{table}/{part}")
+            if folder.exists(f"waiting/{table}/part={part}"):
+                folder.move(f"waiting/{table}/part={part}", f"landed/{table}/{part}")
         start(**{table: f"{root}/landed/{table}" for table in history}).awaitTermination()

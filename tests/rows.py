@@ -70,7 +70,7 @@ def over_time(rows: DataFrame, value: str = "value") -> dict[float, float]:
 
 def data_files(folder: str) -> list[Path]:
     """The files under a folder that hold rows."""
-    return sorted(Path(folder).rglob("part-*"))
+    return sorted(path for path in Path(folder).rglob("part-*.parquet") if pq.read_metadata(path).num_rows)
 
 
 @contextmanager

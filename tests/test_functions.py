@@ -4,7 +4,7 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from rackwatt.functions import numbers, tags, text, times
-from rackwatt.functions.collections import count_below
+from rackwatt.functions.arrays import count_below
 from tests.rows import SECOND, frame, settings, values
 
 

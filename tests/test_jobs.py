@@ -71,6 +71,14 @@ def test_interval_lines_read_back_as_the_results(spark, odd_dir, output):
     assert values(read_back, "measurement", *columns) == values(results, "'server'", *columns) != []
 
 
+@pytest.mark.parametrize(("cpu_modes", "expected"), [(False, []), (True, [("cpu_not_idle_fraction", 0.25)])])
+def test_cpu_modes_are_an_optional_interval_output(spark, tmp_path, output, cpu_modes, expected):
+    heads = [f"node_cpu_seconds_total,instance=n,cpu=0,mode={mode}" for mode in ("user", "idle")]
+    lines = [f"{head} value={10 * step} {40 * step * SECOND}" for head in heads for step in (0, 1)]
+    results = run_intervals(spark, land_lines(tmp_path, "exporter", *lines), output, cpu_modes)
+    assert values(results, "field", "value") == expected
+
+
 def test_energy_lines_carry_only_the_site_tags(spark, tmp_path, output):
     sensor = "ipmi_sensor,name=instantaneous_power_reading"
     lines = [f"{sensor},{SITE} value=100 0", f"{sensor},{SITE} value=5 {36 * SECOND}", f"{sensor} value=1 5", "mem used=1 5"]

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from rackwatt.operators import enrich, selectors, transforms
@@ -15,7 +17,7 @@ def points(spark):
     rows = [
         (0, "cpu", {"cpu": "0"}, {"usage_active": 50.0, "usage_iowait": 2.0}, 0),
         (1, "net", {"interface": "eno1", "device": "old"}, {"sent": 7.0, "bytes": 1.0}, SECOND),
-        (2, "net", {"interface": "", "device": "kept"}, {"sent": None, "bytes": 2.0}, 3601 * SECOND),
+        (2, "net", {"interface": "", "device": "kept"}, {"sent": math.nan, "bytes": 2.0}, 3601 * SECOND),
     ]
     return frame(spark, POINTS, rows)
 

@@ -109,6 +109,13 @@ def test_a_batch_that_fails_between_its_writes_neither_loses_nor_repeats(samples
     assert over_time(failing_once(table, lambda: run_step(deltas)), "watts") == {30: 10, 60: 20}
 
 
+def test_a_series_that_fell_silent_can_be_forgotten(samples, run_step):
+    samples.land(power(1, 0, 100), {**power(2, 61, 1), "instance": "other"})
+    samples.land(power(3, 90, 130), {**power(4, 91, 3), "instance": "other"})
+    emitted = run_step(lambda batch: operators.pairing(batch, forget_after_s=60)(batch.rows, ["instance"], ["watts"]))
+    assert values(emitted, "seq", "prev_watts") == [(1, None), (2, None), (3, None), (4, 1)]
+
+
 def test_a_half_pair_waits_across_restarts(samples, run_step):
     def step(batch):
         halves = batch.rows.selectExpr("*", "IF(seq % 2 = 0, watts, NULL) AS cpu", "IF(seq % 2 = 1, watts, NULL) AS dram")

@@ -100,3 +100,20 @@ def test_scratch_space_on_a_cluster_has_to_be_shared():
 def test_a_failed_side_write_fails_the_job(spark):
     with pytest.raises(ZeroDivisionError), side_by_side(spark) as submit:
         submit(divmod, 1, 0)
+
+
+def test_a_merge_reads_only_the_loads_of_its_own_time(spark, output):
+    table = KeyedTable(spark, output, ["site", "n"], time_column="n")
+    for n in (0, -10, 20):
+        table.merge(frame(spark, ROWS, [("a", n)]), lambda both: both.select("site", "n").distinct())
+    found = table.matching(frame(spark, ROWS, [("a", -10)]), table.keys)
+    assert values(found) == [("a", -10)]
+    assert not any("_20_20" in path for path in found.inputFiles())
+
+
+def test_a_table_without_a_time_column_compacts_itself(spark, output, monkeypatch):
+    monkeypatch.setattr("rackwatt.sinks.tables._LOADS_BEFORE_COMPACTION", 2)
+    table = KeyedTable(spark, output, ["site"])
+    for token in ("a", "b", "c", "b"):
+        table.merge(frame(spark, ROWS, [("a", 1)]), lambda both: summarize(both, ["site"], n="sum(n)"), token=token)
+    assert (values(table.read()), len(table.loads())) == ([("a", 3)], 2)
