@@ -31,7 +31,9 @@ def resample_power(samples: DataFrame, step_s: int = 300, max_age_s: int = 1800)
 
     readings = with_next_time(power_series(samples, ["facility_id", "rack_id"]), ["instance"])
     readings = with_columns(readings, until_ns=f"least(next_ts_ns, try_add(ts_ns, {max_age_s * NS_PER_SECOND}))")
-    served = with_columns(readings, first=first_step_from("ts_ns"), stop=first_step_from("until_ns")).where("first < stop")
+    served = with_columns(
+        readings, first=first_step_from("ts_ns"), stop=first_step_from("until_ns")
+    ).where("first < stop")
     return served.selectExpr("*", "explode(sequence(first, stop - 1)) AS step").selectExpr(
         "instance",
         f"timestamp_seconds(step * {step_s}) AS grid_time",
@@ -91,7 +93,13 @@ def downsample(points: DataFrame, output: str, widths_s: Sequence[int] = (300, 3
     if any(wider % finer for finer, wider in zip(widths_s, widths_s[1:], strict=False)):
         raise ValueError(f"Each width must be a multiple of the one before: {widths_s}")
     tier = with_columns(
-        points, points="1L", min_value="value", max_value="value", sum_value="value", last_value="value", last_ts_ns="ts_ns"
+        points,
+        points="1L",
+        min_value="value",
+        max_value="value",
+        sum_value="value",
+        last_value="value",
+        last_ts_ns="ts_ns",
     )
     tiers = []
     for width_s in widths_s:

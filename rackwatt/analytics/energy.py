@@ -16,10 +16,12 @@ _KWH = f"sum(watt_seconds) / {JOULES_PER_KWH}"
 
 
 def _hour_slices(samples: DataFrame) -> DataFrame:
-    """Each interval cut at the hour boundaries inside it. Intervals last under a day, so there are at most 25 slices."""
+    """Each interval cut at the hour boundaries inside it. It lasts under a day, so there are at most 25 slices."""
     intervals = energy_kwh(power_series(samples, ["facility_id", "rack_id"]), ["instance"]).where("seconds > 0")
     spans = with_columns(intervals, since=epoch_seconds("prev_ts_ns"), until=epoch_seconds())
-    hours = spans.selectExpr("*", f"explode(sequence({floor_div('since', HOUR)}, {floor_div('until - 1', HOUR)})) AS hour")
+    hours = spans.selectExpr(
+        "*", f"explode(sequence({floor_div('since', HOUR)}, {floor_div('until - 1', HOUR)})) AS hour"
+    )
     covered = f"least(until, (hour + 1) * {HOUR}) - greatest(since, hour * {HOUR})"
     return hours.selectExpr(
         "facility_id",

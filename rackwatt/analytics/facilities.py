@@ -15,13 +15,16 @@ def facility_power_hourly(readings: DataFrame) -> DataFrame:
     fields = [*METER_FIELDS.values(), GRID_GRAMS, GRID_RENEWABLE]
     means = {field: f"avg(value) FILTER (WHERE field = '{field}')" for field in fields}
     hours = summarize(readings, ["facility_id", f"{window_start(HOUR)} AS hour_start"], **means)
-    hours = with_columns(hours, supply_watts=f"{_GRID_WATTS} + coalesce(total_generator_avg_watts, 0) + {_ON_SITE_WATTS}")
+    hours = with_columns(
+        hours, supply_watts=f"{_GRID_WATTS} + coalesce(total_generator_avg_watts, 0) + {_ON_SITE_WATTS}"
+    )
     return with_columns(hours, metered_pue="try_divide(supply_watts, it_power_usage_level1_avg_watts)")
 
 
 def facility_carbon_daily(hours: DataFrame) -> DataFrame:
     """Daily supply, grid emissions and renewable share, over the hours for which grid power and mix are known."""
     rated = with_columns(hours.dropna(subset=[_GRID_WATTS, GRID_GRAMS, GRID_RENEWABLE]), kwh=f"{_GRID_WATTS} / 1000")
+    renewable_kwh = f"kwh * {GRID_RENEWABLE} / 100 + {_ON_SITE_WATTS} / 1000"
     return summarize(
         rated,
         ["facility_id", f"{utc_day('hour_start')} AS utc_day"],
@@ -29,7 +32,7 @@ def facility_carbon_daily(hours: DataFrame) -> DataFrame:
         supply_kwh="sum(supply_watts / 1000)",
         grid_kwh="sum(kwh)",
         grams=f"sum(kwh * {GRID_GRAMS})",
-        renewable_share=f"try_divide(sum(kwh * {GRID_RENEWABLE} / 100 + {_ON_SITE_WATTS} / 1000), sum(supply_watts / 1000))",
+        renewable_share=f"try_divide(sum({renewable_kwh}), sum(supply_watts / 1000))",
     )
 
 
@@ -41,8 +44,11 @@ def hourly_intensity(grid_values: DataFrame) -> DataFrame:
 
 def greenest_windows(grid_values: DataFrame, hours: int = 3) -> DataFrame:
     """The consecutive ``hours`` with the cleanest power that start on each day, and that day's dirtiest such mean."""
-    ahead = f"PARTITION BY facility_id ORDER BY unix_seconds(hour_start) RANGE BETWEEN CURRENT ROW AND {(hours - 1) * HOUR} FOLLOWING"
-    windows = with_columns(hourly_intensity(grid_values), total=f"sum(grams) OVER ({ahead})", known=f"count(*) OVER ({ahead})")
+    frame = f"RANGE BETWEEN CURRENT ROW AND {(hours - 1) * HOUR} FOLLOWING"
+    ahead = f"PARTITION BY facility_id ORDER BY unix_seconds(hour_start) {frame}"
+    windows = with_columns(
+        hourly_intensity(grid_values), total=f"sum(grams) OVER ({ahead})", known=f"count(*) OVER ({ahead})"
+    )
     return summarize(
         windows.where(f"known = {hours}"),
         ["facility_id", f"{utc_day('hour_start')} AS utc_day"],

@@ -48,7 +48,9 @@ def _best_cuts(rows: DataFrame, min_readings: int, max_cost_share: float) -> Dat
     rows = running(rows, order, name="left_sum", value="watts", combine="sum", inclusive=True)
     gain = "pow(readings * left_sum - left_count * total, 2) / (readings * (left_count * (readings - left_count)))"
     allowed = rows.where(f"cost > 0 AND left_count BETWEEN {min_readings} AND readings - {min_readings}")
-    best = summarize(allowed, [*_SEGMENT, "cost"], gain=f"max({gain})", cut_ts_ns=f"min_by(ts_ns, struct(-{gain}, ts_ns))")
+    best = summarize(
+        allowed, [*_SEGMENT, "cost"], gain=f"max({gain})", cut_ts_ns=f"min_by(ts_ns, struct(-{gain}, ts_ns))"
+    )
     return best.where(f"cost - gain < {double(max_cost_share)} * cost").select(*_SEGMENT, "cut_ts_ns")
 
 

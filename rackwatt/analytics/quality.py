@@ -33,7 +33,9 @@ def reporting_gaps(points: DataFrame, poll_s: int = POLL_SECONDS) -> DataFrame:
     """The gaps in each server's probes that cost at least one poll, to the nearest poll."""
     keys = ["server_id", "measurement"]
     polls = round_time(points.select(*keys, "ts_ns")).distinct()
-    gaps = with_columns(with_previous(polls, keys, (), (), is_skewed(points, keys)), seconds=whole_seconds()).selectExpr(
+    gaps = with_columns(
+        with_previous(polls, keys, (), (), is_skewed(points, keys)), seconds=whole_seconds()
+    ).selectExpr(
         *keys,
         "prev_ts_ns AS from_ts_ns",
         "ts_ns AS to_ts_ns",
@@ -74,6 +76,11 @@ def metric_catalogue(points: DataFrame) -> DataFrame:
     )
     number = finite("value")
     fields = summarize(
-        fields, keys, points="count(*)", usable=f"count({number})", min_value=f"min({number})", max_value=f"max({number})"
+        fields,
+        keys,
+        points="count(*)",
+        usable=f"count({number})",
+        min_value=f"min({number})",
+        max_value=f"max({number})",
     )
     return tags.unionByName(fields, allowMissingColumns=True).where("name IS NOT NULL")

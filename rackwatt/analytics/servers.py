@@ -64,7 +64,7 @@ def component_energy_daily(minutes: DataFrame) -> DataFrame:
 
 
 def idle_servers(minutes: DataFrame, max_load: float = 0.05, percent: int = 95) -> DataFrame:
-    """The servers whose load is below ``max_load`` in at least ``percent`` of their minutes, and what they draw then."""
+    """The servers whose load is below ``max_load`` in at least ``percent`` of their minutes, and their power then."""
     judged = with_columns(minutes.where("busy_cores IS NOT NULL"), idle=f"round(busy_cores / cores, 9) < {max_load}")
     servers = summarize(
         judged,
@@ -78,7 +78,9 @@ def idle_servers(minutes: DataFrame, max_load: float = 0.05, percent: int = 95)
 
 def gpu_usage_daily(points: DataFrame) -> DataFrame:
     """Each GPU's daily utilisation and power, and what it draws while it does nothing."""
-    series = to_series(round_time(filter_measurement(points, "nvidia_smi")), ["index"], ["power_draw", "utilization_gpu"])
+    series = to_series(
+        round_time(filter_measurement(points, "nvidia_smi")), ["index"], ["power_draw", "utilization_gpu"]
+    )
     samples = series.selectExpr("server_id", "index AS gpu", "ts_ns", "seq", "power_draw", "utilization_gpu").dropna()
     return summarize(
         first_arrivals(samples, ["server_id", "gpu", "ts_ns"]),

@@ -47,7 +47,9 @@ def metric_quantiles(points: DataFrame, accuracy: int = 2000) -> DataFrame:
         points="count(*)",
         found=f"percentile_approx(value, array(0.5D, 0.95D, 0.99D), {accuracy})",
     )
-    return quantiles.selectExpr("facility_id", "field", "points", "found[0] AS p50", "found[1] AS p95", "found[2] AS p99")
+    return quantiles.selectExpr(
+        "facility_id", "field", "points", "found[0] AS p50", "found[1] AS p95", "found[2] AS p99"
+    )
 
 
 def heavy_tags(points: DataFrame, percent: float = 1) -> DataFrame:

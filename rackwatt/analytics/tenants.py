@@ -35,7 +35,9 @@ def namespace_energy_daily(minutes: DataFrame, fractions: DataFrame, pods: DataF
         [*SERVER_KEYS, f"{window_start(MINUTE)} AS minute_start", "namespace"],
         busy="sum(value)",
     )
-    shares = with_columns(lookup(usage, summarize(usage, MINUTE_KEYS, total="sum(busy)"), MINUTE_KEYS), share="busy / total")
+    shares = with_columns(
+        lookup(usage, summarize(usage, MINUTE_KEYS, total="sum(busy)"), MINUTE_KEYS), share="busy / total"
+    )
     return summarize(
         lookup(minutes.where("server_watts IS NOT NULL"), shares, MINUTE_KEYS),
         ["facility_id", "namespace", f"{utc_day('minute_start')} AS utc_day"],

@@ -30,13 +30,16 @@ def sensor_minutes(points: DataFrame) -> DataFrame:
         value="avg(value)",
     )
     # A minute in which a package or GPU did not report would make the total look too high.
-    complete = f"components = max(components) OVER (PARTITION BY facility_id, server_id, unix_seconds(minute_start) DIV {HOUR})"
+    same_hour = f"OVER (PARTITION BY facility_id, server_id, unix_seconds(minute_start) DIV {HOUR})"
+    complete = f"components = max(components) {same_hour}"
     activity = align_units(unit_minutes(points)).selectExpr(
         *MINUTE_KEYS,
         "busy_cores / cores AS load",
         f"IF({complete}, cpu_watts + coalesce(dram_watts, 0) + coalesce(gpu_watts, 0), NULL) AS component_watts",
     )
-    joined = with_columns(minutes.join(activity, list(MINUTE_KEYS)), activity="IF(kind = 'power', component_watts, load)")
+    joined = with_columns(
+        minutes.join(activity, list(MINUTE_KEYS)), activity="IF(kind = 'power', component_watts, load)"
+    )
     return joined.where("activity IS NOT NULL").drop("load", "component_watts")
 
 
@@ -52,7 +55,10 @@ def fit_sensor_lines(minutes: DataFrame) -> DataFrame:
         level=f"regr_intercept({alive}, activity)",
     )
     typical = summarize(
-        own.where("clear"), ["kind"], fleet_slope="percentile_approx(slope, 0.5)", fleet_level="percentile_approx(level, 0.5)"
+        own.where("clear"),
+        ["kind"],
+        fleet_slope="percentile_approx(slope, 0.5)",
+        fleet_level="percentile_approx(level, 0.5)",
     )
     slopes = lookup(own, typical, ["kind"]).selectExpr(
         *_SENSOR, "IF(clear, slope, coalesce(fleet_slope, 0D)) AS slope", "fleet_level"

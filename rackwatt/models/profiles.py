@@ -47,7 +47,9 @@ def cluster_load_profiles(readings: DataFrame, clusters: int = 4, starts: int =
         models = [kmeans.fit(training, {kmeans.seed: seed}) for seed in range(starts)]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     assigned = best.transform(vectors)
-    means = summarize(assigned, ["cluster_id"], centre=f"array({', '.join(f'avg(profile[{at}])' for at in range(_HOURS))})")
+    means = summarize(
+        assigned, ["cluster_id"], centre=f"array({', '.join(f'avg(profile[{at}])' for at in range(_HOURS))})"
+    )
     squares = "zip_with(profile, centre, (_own, _mean) -> pow(_own - _mean, 2))"
     distance = f"round(sqrt(aggregate({squares}, 0D, (_sum, _square) -> _sum + _square)), 12) AS distance"
     return assigned.join(means, "cluster_id").selectExpr("instance", "cluster_id", distance, "peak_hour")

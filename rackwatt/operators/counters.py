@@ -122,4 +122,6 @@ def non_idle_fraction(series: DataFrame, group_by: Sequence[str] = ("instance",
 def increase_across_resets(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``increase`` and ``reset``. A counter that fell has restarted at zero, so its increase is its value."""
     fell = f"{value} < prev_{value}"
-    return with_columns(intervals(series, keys, [value]), reset=fell, increase=f"IF({fell}, {value}, {increase(value)})")
+    return with_columns(
+        intervals(series, keys, [value]), reset=fell, increase=f"IF({fell}, {value}, {increase(value)})"
+    )

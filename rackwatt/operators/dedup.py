@@ -77,10 +77,9 @@ def _space_out(samples: DataFrame, keys: Sequence[str], interval_ns: int) -> Dat
     piece = f"ts_ns - pmod(ts_ns, {interval_ns * _INTERVALS_PER_PIECE}) AS _piece"
     pieces = summarize(samples, [*keys, piece], _times="sort_array(collect_list(ts_ns))")
 
-    routes = with_columns(pieces, entries=f"slice(_times, 1, {count_below('_times', f'_times[0] + {interval_ns}')} + 1)")
-    routes = with_columns(
-        routes, exits=f"transform(entries, _entry -> aggregate({steps}, _entry, (_kept, _step) -> {next_after('_kept')}))"
-    )
+    entries = f"slice(_times, 1, {count_below('_times', f'_times[0] + {interval_ns}')} + 1)"
+    exits = f"transform(entries, _entry -> aggregate({steps}, _entry, (_kept, _step) -> {next_after('_kept')}))"
+    routes = with_columns(with_columns(pieces, entries=entries), exits=exits)
     chains = summarize(routes, keys, _routes="sort_array(collect_list(struct(_piece, entries, exits)))")
     due = "element_at(_dues, -1)"
     due_after = f"coalesce(get(_route.exits, {count_below('_route.entries', due)}) + {interval_ns}, {due})"

@@ -67,7 +67,9 @@ def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
     if choice != "auto":
         return {"always": True, "never": False}[choice]
     tasks = _tasks(rows)
-    sizes = [task.size for task in summarize(rows, [f"pmod(hash({', '.join(keys)}), {tasks})"], size="count(*)").collect()]
+    sizes = [
+        task.size for task in summarize(rows, [f"pmod(hash({', '.join(keys)}), {tasks})"], size="count(*)").collect()
+    ]
     return max(sizes, default=0) > max(_TOO_FEW_TO_SPLIT, 2 * sum(sizes) / tasks)
 
 
@@ -94,7 +96,7 @@ def quantile_blocks(rows: DataFrame, column: str, blocks: int) -> str:
 
 @dataclass(frozen=True)
 class Order:
-    """A way through each series: its ``keys``, the non-null ``columns`` to sort by, and its ``blocks`` if it is split."""
+    """A way through each series: its ``keys``, the non-null ``columns`` to sort by and, if split, its ``blocks``."""
 
     keys: Sequence[str]
     columns: Sequence[str]
@@ -112,7 +114,7 @@ def by_time(
 def by_arrival(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ("seq",), split: bool | None = None
 ) -> Order:
-    """The order by ``columns``, of which the first is an arrival number. Those have no pace, so blocks are quantiles."""
+    """The order by ``columns``, the first being an arrival number. Those have no pace, so blocks are quantiles."""
     split = is_skewed(rows, keys) if split is None else split
     blocks = min(2 * _tasks(rows), _MAX_ARRIVAL_BLOCKS)
     return Order(keys, columns, quantile_blocks(rows, columns[0], blocks) if split else None)

@@ -206,5 +206,7 @@ def standardize(
 
     names = dict.fromkeys([*(name for probe in probes for name in probe.tag_changes), *key_tags])
     values = {name: per_probe((probe.tag_changes.get(name) for probe in probes), tag(name)) for name in names}
-    rows = with_columns(rows, fields=per_probe(probe.field_map for probe in probes), **{name: values[name] for name in key_tags})
+    rows = with_columns(
+        rows, fields=per_probe(probe.field_map for probe in probes), **{name: values[name] for name in key_tags}
+    )
     return with_tag_text(rows, filling(site_columns) | values).drop("_probe")

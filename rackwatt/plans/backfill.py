@@ -50,7 +50,7 @@ def load_outcomes(spark: SparkSession, output: str, token: str) -> DataFrame:
     """The energy table, with whether each row was ``inserted``, ``updated`` or ``unchanged`` from a load on."""
     energy = energy_table(spark, output)
     earlier = energy.read(before=token).selectExpr(*_KEYS, "struct(seconds, watts) AS was")
-    outcome = "CASE WHEN was IS NULL THEN 'inserted' WHEN was = struct(seconds, watts) THEN 'unchanged' ELSE 'updated' END"
+    outcome = "IF(was IS NULL, 'inserted', IF(was = struct(seconds, watts), 'unchanged', 'updated'))"
     return with_columns(energy.read().join(earlier, _KEYS, "left"), outcome=outcome).drop("was")
 
 

@@ -35,17 +35,24 @@ def sensor_lines(parsed: DataFrame) -> DataFrame:
         WHEN 'ipmi_sensor' THEN IF(tags['name'] = '{POWER_SENSOR}', fields['value'], NULL)
         WHEN 'powerstat_package' THEN fields['{PACKAGE_POWER}']
         WHEN 'nvidia_smi' THEN fields['power_draw'] END"""
+    unit = f"CASE measurement WHEN 'powerstat_package' THEN {tag('package')} WHEN 'nvidia_smi' THEN {tag('index')} END"
     rows = with_columns(parsed, main_watts=main, **{name: tag(name) for name in SITE_TAGS})
     rows = evaluate_once(
         rows,
         field=translate("measurement", JOULE_FIELDS),
-        unit=f"CASE measurement WHEN 'powerstat_package' THEN {tag('package')} WHEN 'nvidia_smi' THEN {tag('index')} END",
+        unit=unit,
         main_watts="main_watts",
         dram_watts=f"IF(measurement = 'powerstat_package', fields['{DRAM_POWER}'], IF(main_watts IS NULL, NULL, 0D))",
     )
     unsited = any_of(f"{name} IS NULL" for name in SITE_TAGS)
     return rows.where("error IS NOT NULL OR coalesce(main_watts, dram_watts) IS NOT NULL").selectExpr(
-        *OUTPUT_KEYS, *UNITS, *PARTS, "ts_ns", "seq", "line", f"coalesce(error, IF({unsited}, 'missing_site_tag', NULL)) AS error"
+        *OUTPUT_KEYS,
+        *UNITS,
+        *PARTS,
+        "ts_ns",
+        "seq",
+        "line",
+        f"coalesce(error, IF({unsited}, 'missing_site_tag', NULL)) AS error",
     )
 
 

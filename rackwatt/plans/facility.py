@@ -46,7 +46,9 @@ def new_readings(readings: DataFrame) -> DataFrame:
 
 def item_metrics(polls: DataFrame, facilities: DataFrame, hosts: DataFrame) -> DataFrame:
     """Every poller's new meter readings under their standard field names."""
-    return new_readings(materialize(meter_readings(meter_items(meter_polls(polls, facilities, hosts))), "meter-readings"))
+    return new_readings(
+        materialize(meter_readings(meter_items(meter_polls(polls, facilities, hosts))), "meter-readings")
+    )
 
 
 def missing_items(items: DataFrame, meter_hosts: DataFrame) -> DataFrame:
@@ -129,7 +131,9 @@ def run_grid(spark: SparkSession, grid_polls: str, facilities: str, output: str)
     return grid_table(spark, output).read().drop("pos")
 
 
-def _checked_readings(spark: SparkSession, item_polls: str, monitor_hosts: str, facilities: str, output: str) -> DataFrame:
+def _checked_readings(
+    spark: SparkSession, item_polls: str, monitor_hosts: str, facilities: str, output: str
+) -> DataFrame:
     """``item_metrics``, reporting unresolved hosts and missing meters and quarantining bad answers on the way."""
     sites, hosts = read_table(spark, "facilities", facilities), read_table(spark, "monitor_hosts", monitor_hosts)
     meter_hosts = resolve_meter_hosts(sites, hosts)

@@ -15,7 +15,15 @@ from rackwatt.operators.counters import per_second, point_deltas
 from rackwatt.operators.dedup import dedup_values
 from rackwatt.operators.ordered import Pairing, drop_copies, is_skewed, with_previous
 from rackwatt.operators.selectors import Scope, filter_measurement, filter_present
-from rackwatt.operators.transforms import Probe, explode_fields, filter_probes, round_time, standardize, union_points, with_tag_text
+from rackwatt.operators.transforms import (
+    Probe,
+    explode_fields,
+    filter_probes,
+    round_time,
+    standardize,
+    union_points,
+    with_tag_text,
+)
 from rackwatt.sinks.buckets import bucket_table, store_points
 from rackwatt.sinks.quarantine import quarantine, rejects
 from rackwatt.sources.scrape_pages import malformed_lines, read_scrape_pages
@@ -91,7 +99,9 @@ def container_samples(pages: DataFrame) -> DataFrame:
     """The CPU seconds on scraped pages, per control group and ``cpu``, at whole seconds."""
     samples = read_scrape_pages(pages, CONTAINER_CPU).where("field = 'counter'")
     samples = round_time(filter_present(samples, tags=["id", "cpu"]))
-    samples = with_tag_text(with_columns(samples, cgroup=tag("id"), cpu=tag("cpu"), labels=tag_text()), filling(SITE_TAGS))
+    samples = with_tag_text(
+        with_columns(samples, cgroup=tag("id"), cpu=tag("cpu"), labels=tag_text()), filling(SITE_TAGS)
+    )
     return samples.select(*PAGE_ARRIVAL, "facility_id", *LABEL_KEYS, "tags", "ts_ns", "value")
 
 

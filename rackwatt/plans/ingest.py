@@ -70,7 +70,9 @@ def read_keyed_tables(spark: SparkSession, output: str) -> DataFrame:
     return with_columns(keyed_tables(spark, output).read(), tags=tag_text()).drop("raw_fields")
 
 
-def write_by_measurement(parsed: DataFrame, output: str, key_spec: KeySpec = KEY_TAGS, token: str | None = None) -> None:
+def write_by_measurement(
+    parsed: DataFrame, output: str, key_spec: KeySpec = KEY_TAGS, token: str | None = None
+) -> None:
     """Store each parsed line in its measurement's table or in the quarantine.
 
     The lines replace the tables, unless a ``token`` marks them as one more batch of a stream.

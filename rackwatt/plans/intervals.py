@@ -24,7 +24,9 @@ CPU_NOT_IDLE = "cpu_not_idle_fraction"
 def server_energy(samples: DataFrame) -> DataFrame:
     """The energy that each instance used in each sampling interval, with where it stood at the interval's end."""
     site = ["facility_id", "rack_id", "server_id"]
-    return energy_kwh(power_series(samples, site), ["instance"]).select("instance", *site, "ts_ns", "seconds", "watts", "kwh")
+    return energy_kwh(power_series(samples, site), ["instance"]).select(
+        "instance", *site, "ts_ns", "seconds", "watts", "kwh"
+    )
 
 
 def interval_metrics(samples: DataFrame, pair: Pairing = with_previous, cpu_modes: bool = False) -> DataFrame:

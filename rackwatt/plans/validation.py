@@ -31,6 +31,9 @@ def run_validation(
     )
     quarantine(
         output,
-        *(rejects(decode(read_table(spark, table, path)), table, arrival_column(table)) for table, path, decode in checks),
+        *(
+            rejects(decode(read_table(spark, table, path)), table, arrival_column(table))
+            for table, path, decode in checks
+        ),
     )
     return quarantine_table(spark, output).read()

@@ -56,7 +56,8 @@ lists AS (
     SELECT *, try_cast(part.time AS BIGINT) AS ts_ns,
         list_transform(regexp_extract_all(part.tags, '(?s),({_NAME})=({_NAME})', 1), lambda t: {_unescape("t")}) AS tk,
         list_transform(regexp_extract_all(part.tags, '(?s),({_NAME})=({_NAME})', 2), lambda t: {_unescape("t")}) AS tv,
-        list_transform(regexp_extract_all(part.fields, '(?s)({_NAME})=({_VALUE})', 1), lambda t: {_unescape("t")}) AS fk,
+        list_transform(regexp_extract_all(part.fields, '(?s)({_NAME})=({_VALUE})', 1),
+            lambda t: {_unescape("t")}) AS fk,
         regexp_extract_all(part.fields, '(?s)({_NAME})=({_VALUE})', 2) AS fv
     FROM sections)
 SELECT seq, feed, received_at, {_unescape("part.name")} AS measurement, {_last_wins("tk", "tv")} AS tags,
@@ -82,7 +83,8 @@ FROM ({_documents("series_exports")}) WHERE {_COMPLETE_BLOCK}"""
 
 EXPORTED_SAMPLES = f"""
 WITH listed AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc ->> '$.values[*]') AS value_text, unnest(doc ->> '$.timestamps[*]') AS time_text,
+    SELECT * EXCLUDE (body, doc), unnest(doc ->> '$.values[*]') AS value_text,
+        unnest(doc ->> '$.timestamps[*]') AS time_text,
         unnest(range(CAST(json_array_length(doc, '$.values') AS BIGINT))) AS pos
     FROM ({EXPORTED_BLOCKS})),
 typed AS (
@@ -113,10 +115,12 @@ samples AS (
         regexp_extract_all(part.labels, '{_LABEL}', 1) AS names,
         list_transform(regexp_extract_all(part.labels, '{_LABEL}', 2), lambda text: array_to_string(list_transform(
             regexp_extract_all(text, '(?s)\\.|[^\\]+'),
-            lambda piece: CASE piece WHEN '\\' THEN '\' WHEN '\"' THEN '"' WHEN '\n' THEN chr(10) ELSE piece END), '')) AS texts
+            lambda piece: CASE piece WHEN '\\' THEN '\' WHEN '\"' THEN '"' WHEN '\n' THEN chr(10) ELSE piece END),
+                '')) AS texts
     FROM (SELECT *, regexp_extract(line, '{_SAMPLE}', ['name', 'labels', 'number', 'millis']) AS part FROM lines))
 SELECT scrape_id, line_no, server_id, facility_id, rack_id, country_code, measurement,
-    {_last_wins("names", "texts")} AS labels, CASE WHEN kind IN ('counter', 'gauge') THEN kind ELSE 'value' END AS field, value,
+    {_last_wins("names", "texts")} AS labels, CASE WHEN kind IN ('counter', 'gauge') THEN kind
+        ELSE 'value' END AS field, value,
     coalesce(try_cast(try_cast(part.millis AS HUGEINT) * 1000000 AS BIGINT), epoch_us(scraped_at) * 1000) AS ts_ns
 FROM samples LEFT JOIN kinds USING (scrape_id, measurement) WHERE value IS NOT NULL"""
 
@@ -144,7 +148,8 @@ WITH entries AS (
     FROM ({_elements(_documents("grid_polls"), "history")})),
 typed AS (
     SELECT *, {number("said")} AS value,
-        try_cast(stamp || CASE WHEN regexp_extract(stamp, '{_ISO_TIME}', 3) = '' THEN 'Z' ELSE '' END AS TIMESTAMPTZ) AS instant
+        try_cast(stamp || CASE WHEN regexp_extract(stamp, '{_ISO_TIME}', 3) = '' THEN 'Z' ELSE '' END
+            AS TIMESTAMPTZ) AS instant
     FROM entries WHERE regexp_full_match(stamp, '{_ISO_TIME}'))
 SELECT poll_id, CAST(pos AS INTEGER) AS pos, facility_id,
     CASE feed WHEN 'carbon-intensity' THEN 'grid_emission_factor_grams' ELSE 'grid_renewable_percentage' END AS field,

@@ -77,7 +77,9 @@ def grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility points that the facility job stores."""
-    return facility.run_facility(spark, **locate(data_dir, *_METERS, "grid_polls"), output=scratch_path(spark, "facility"))
+    return facility.run_facility(
+        spark, **locate(data_dir, *_METERS, "grid_polls"), output=scratch_path(spark, "facility")
+    )
 
 
 def load_facility_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,9 @@ def attach_pod_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_pods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control groups whose lines cannot be given pod labels."""
     points = parse_feed(load(spark, data_dir, "metric_lines"), "container")
-    return enrich.unresolved_pods(enrich.match_pods(points, read_pod_labels(load(spark, data_dir, "container_listings"))))
+    return enrich.unresolved_pods(
+        enrich.match_pods(points, read_pod_labels(load(spark, data_dir, "container_listings")))
+    )
 
 
 def lookup_pod_labels(spark: SparkSession, data_dir: str) -> DataFrame:

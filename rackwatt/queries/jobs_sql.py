@@ -67,10 +67,12 @@ def host_counters(accept: Accept) -> str:
         FROM host_points WHERE measurement = 'net' AND starts_with(tags['interface'], 'eno')
         UNION ALL
         SELECT *, {rename_tag("name", "device")},
-            MAP {{'reads': 'io_reads', 'writes': 'io_writes', 'read_bytes': 'io_bytes_read', 'write_bytes': 'io_bytes_written'}}
+            MAP {{'reads': 'io_reads', 'writes': 'io_writes',
+                'read_bytes': 'io_bytes_read', 'write_bytes': 'io_bytes_written'}}
         FROM host_points WHERE measurement = 'diskio' AND tags['name'] IN ('sda', 'sdb'))
     SELECT seq, facility_id, server_id, measurement, own['device'] AS device, {tag_text(with_site("own"))} AS tags,
-        {rounded()} AS ts_ns, fields, standard, list_filter(map_keys(standard), lambda name: isfinite(fields[name])) AS names
+        {rounded()} AS ts_ns, fields, standard,
+            list_filter(map_keys(standard), lambda name: isfinite(fields[name])) AS names
     FROM chosen"""
     return f"""
     SELECT seq, facility_id, server_id, tags, standard[name] AS field, ts_ns, fields[name] - prev_fields[name] AS value
@@ -84,10 +86,12 @@ def container_cpu(accept: Accept) -> str:
     SELECT scrape_id, line_no, facility_id, server_id, {tag("id", "labels")} AS cgroup, {tag("cpu", "labels")} AS cpu,
         {tag_text("labels")} AS own, {tag_text(with_site("labels"))} AS tags, {rounded()} AS ts_ns, value
     FROM ({PAGE_SAMPLES})
-    WHERE measurement = 'container_cpu_usage_seconds_total' AND field = 'counter' AND cgroup IS NOT NULL AND cpu IS NOT NULL"""
+    WHERE measurement = 'container_cpu_usage_seconds_total' AND field = 'counter' AND cgroup IS NOT NULL AND cpu
+        IS NOT NULL"""
     kept = thinned(accept(samples, keys, "scrape_id, line_no"), "server_id, own", "value")
     return f"""
-    SELECT scrape_id, facility_id, {keys}, tags, 'cpu_busy_fraction' AS field, ts_ns, seconds, (value - prev_value) / seconds AS value
+    SELECT scrape_id, facility_id, {keys}, tags, 'cpu_busy_fraction' AS field, ts_ns, seconds,
+        (value - prev_value) / seconds AS value
     FROM ({paired(kept, keys)}) WHERE elapsed > 0"""
 
 
@@ -110,7 +114,8 @@ SELECT *, {tag_text(_SITE_WINS)} AS tags,
     CASE WHEN measurement = {POWER} THEN 'server_energy_consumption_watts'
         WHEN measurement = 'ipmi_fan_speed_rpm' THEN 'server_fan_speed_rpm'
         WHEN measurement = 'node_cpu_seconds_total' AND labels['mode'] = 'idle' THEN 'cpu_busy_fraction'
-        WHEN starts_with(measurement, 'node_disk') OR regexp_full_match(labels['device'], 'xge[0-9]') THEN {DEVICE_FIELD}
+        WHEN starts_with(measurement, 'node_disk') OR regexp_full_match(labels['device'], 'xge[0-9]')
+            THEN {DEVICE_FIELD}
     END AS field
 FROM sited WHERE field IS NOT NULL"""
 
@@ -187,7 +192,8 @@ LOAD_FACILITY_BUCKETS = f"""
 WITH stored AS (
     SELECT facility_id, measurement, tags, field, ts_ns FROM ({HOST_METRICS})
     UNION SELECT facility_id, 'server', tags, field, ts_ns FROM ({FLEET_METRICS})
-    UNION SELECT facility_id, measurement, concat(country_code, ',', facility_id), field, ts_ns FROM ({FACILITY_METRICS}))
+    UNION SELECT facility_id, measurement, concat(country_code, ',', facility_id), field, ts_ns
+    FROM ({FACILITY_METRICS}))
 SELECT facility_id, measurement, field, {day()} AS utc_day, count(*) AS points, count(DISTINCT tags) AS series,
     min(ts_ns) AS first_ts_ns, max(ts_ns) AS last_ts_ns
 FROM stored GROUP BY ALL"""
@@ -246,7 +252,8 @@ ENERGY_METRICS = joules(SENSOR_POWER, SENSOR_KEYS)
 _ON_TIME = f"SELECT * FROM ({POWER_SAMPLES}) WHERE epoch_us(received_at) * 1000 - ts_ns <= 60000000000"
 
 BACKFILL_LATE_ENERGY = f"""
-WITH early AS (SELECT * FROM ({paired(first_per_time(_ON_TIME, "instance"), "instance", "watts")}) WHERE seconds < 86400)
+WITH early AS (SELECT * FROM ({paired(first_per_time(_ON_TIME, "instance"), "instance", "watts")})
+WHERE seconds < 86400)
 SELECT instance, ts_ns, final.seconds, final.watts, kwh,
     CASE WHEN early.watts IS NULL THEN 'inserted'
         WHEN early.watts = final.watts AND early.seconds = final.seconds THEN 'unchanged' ELSE 'updated' END AS outcome
@@ -272,7 +279,8 @@ WITH requests AS (
     SELECT request_id, CASE WHEN json_valid(body) THEN
         CASE WHEN json_type(body, '$.pod_id') = 'ARRAY' THEN body ->> '$.pod_id[*]' END END AS ids
     FROM label_requests),
-asked AS (SELECT request_id, CAST(generate_subscripts(ids, 1) - 1 AS INTEGER) AS pos, unnest(ids) AS pod_id FROM requests)
+asked AS (SELECT request_id, CAST(generate_subscripts(ids, 1) - 1 AS INTEGER) AS pos, unnest(ids) AS pod_id
+FROM requests)
 SELECT request_id, pos, pod_id, labels, bool_and(labels IS NOT NULL) OVER (PARTITION BY request_id) AS ok
 FROM asked LEFT JOIN ({READ_POD_LABELS}) USING (pod_id)
 UNION ALL

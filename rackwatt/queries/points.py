@@ -82,7 +82,9 @@ def filter_tag_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that name a package and carry its CPU or memory power."""
-    return _heads(drop_copies(selectors.filter_present(_points(spark, data_dir), ["package"], [PACKAGE_POWER, DRAM_POWER])))
+    return _heads(
+        drop_copies(selectors.filter_present(_points(spark, data_dir), ["package"], [PACKAGE_POWER, DRAM_POWER]))
+    )
 
 
 def include_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +143,9 @@ def to_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy of each interval packed into server points."""
     energy = intervals.server_energy(load(spark, data_dir, "exporter_samples")).drop("seconds")
-    points = transforms.to_points(energy, "server", ["instance", "facility_id", "rack_id", "server_id"], ["watts", "kwh"])
+    points = transforms.to_points(
+        energy, "server", ["instance", "facility_id", "rack_id", "server_id"], ["watts", "kwh"]
+    )
     return transforms.flatten_points(points).select("measurement", "tags", "field", "value", "ts_ns")
 
 
@@ -161,7 +165,9 @@ def local_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported samples that lie within the hour before their poll."""
-    samples = series_exports.read_series_export(load(spark, data_dir, "series_exports"), load(spark, data_dir, "facilities"))
+    samples = series_exports.read_series_export(
+        load(spark, data_dir, "series_exports"), load(spark, data_dir, "facilities")
+    )
     return selectors.filter_lookback(samples, "polled_at").select("export_id", "pos", "measurement", "ts_ns", "value")
 
 
@@ -179,18 +185,26 @@ def attach_server_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_host_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of the hosts that carry the facilities' meters."""
-    polls = enrich.filter_host_items(*(load(spark, data_dir, name) for name in ("item_polls", "facilities", "monitor_hosts")))
+    polls = enrich.filter_host_items(
+        *(load(spark, data_dir, name) for name in ("item_polls", "facilities", "monitor_hosts"))
+    )
     items = read_item_snapshots(polls)
     return items.select("poll_id", "facility_id", "hostid", "item_key", "value", "clock")
 
 
 def map_facility_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid meter item under its standard field name, repeats included."""
-    polls = facility.meter_polls(*(load(spark, data_dir, name) for name in ("item_polls", "facilities", "monitor_hosts")))
+    polls = facility.meter_polls(
+        *(load(spark, data_dir, name) for name in ("item_polls", "facilities", "monitor_hosts"))
+    )
     return facility.meter_readings(facility.meter_items(polls))
 
 
 def find_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pod ids that were asked for and that no listing has, with how often."""
-    asked = inventory.decode_label_requests(load(spark, data_dir, "label_requests")).selectExpr("explode(pod_ids) AS pod_id")
-    return joins.find_unmatched(asked, inventory.read_pod_labels(load(spark, data_dir, "container_listings")), ["pod_id"])
+    asked = inventory.decode_label_requests(
+        load(spark, data_dir, "label_requests")
+    ).selectExpr("explode(pod_ids) AS pod_id")
+    return joins.find_unmatched(
+        asked, inventory.read_pod_labels(load(spark, data_dir, "container_listings")), ["pod_id"]
+    )

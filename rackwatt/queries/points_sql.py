@@ -24,10 +24,15 @@ def _heads(where: str = "true", tags: str = "tags", ts_ns: str = "ts_ns", table:
 
 
 def _fields(
-    where: str = "true", measurement: str = "measurement", tags: str = "tags", field: str = "field", value: str = "value"
+    where: str = "true",
+    measurement: str = "measurement",
+    tags: str = "tags",
+    field: str = "field",
+    value: str = "value",
 ) -> str:
     return f"""
-    SELECT DISTINCT seq, {measurement} AS measurement, {tag_text(tags)} AS tags, {field} AS field, {value} AS value, ts_ns
+    SELECT DISTINCT seq, {measurement} AS measurement, {tag_text(tags)} AS tags, {field} AS field, {value} AS value,
+        ts_ns
     FROM ({_NUMBERS}) WHERE {where}"""
 
 
@@ -55,7 +60,8 @@ FILTER_TAG_PASS = _heads("tags['name'] = 'instantaneous_power_reading' OR tags['
 FILTER_TAG_DROP = _heads("tags['interface'] IS DISTINCT FROM 'all'")
 FILTER_PRESENT = _heads(
     """tags['package'] <> ''
-    AND coalesce(fields['current_power_consumption_watts'], fields['current_dram_power_consumption_watts']) IS NOT NULL"""
+    AND coalesce(fields['current_power_consumption_watts'], fields['current_dram_power_consumption_watts'])
+        IS NOT NULL"""
 )
 INCLUDE_FIELDS = _fields("field GLOB 'bytes_*' OR field GLOB 'packets_*'")
 EXCLUDE_FIELDS = _fields("NOT (field = 'status' OR field GLOB 'thermal_*')")
@@ -94,7 +100,8 @@ SELECT seq, measurement, {tag_text()}, field, value, ts_ns
 FROM ({LINE_FIELDS}) JOIN (SELECT seq FROM metric_lines) USING (seq) WHERE value IS NOT NULL"""
 
 LOCAL_TO_UTC = f"""
-SELECT DISTINCT facility_id, raw_ms, export_zone, ts_ns FROM ({EXPORTED_SAMPLES}) LEFT JOIN facilities USING (facility_id)"""
+SELECT DISTINCT facility_id, raw_ms, export_zone, ts_ns
+FROM ({EXPORTED_SAMPLES}) LEFT JOIN facilities USING (facility_id)"""
 
 FILTER_LOOKBACK = f"""
 SELECT export_id, pos, measurement, ts_ns, value FROM ({EXPORTED_SAMPLES})
@@ -113,4 +120,5 @@ FROM ({READ_ITEM_SNAPSHOTS}) SEMI JOIN ({METER_HOSTS}) USING (facility_id, hosti
 MAP_FACILITY_ITEMS = METER_READINGS
 
 FIND_UNMATCHED = f"""
-SELECT pod_id, count(*) AS row_count FROM ({LOOKUP_POD_LABELS}) WHERE pos IS NOT NULL AND labels IS NULL GROUP BY pod_id"""
+SELECT pod_id, count(*) AS row_count FROM ({LOOKUP_POD_LABELS}) WHERE pos IS NOT NULL AND labels IS NULL
+GROUP BY pod_id"""

@@ -30,7 +30,9 @@ def _pods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facility.item_metrics(*(load(spark, data_dir, name) for name in ("item_polls", "facilities", "monitor_hosts")))
+    return facility.item_metrics(
+        *(load(spark, data_dir, name) for name in ("item_polls", "facilities", "monitor_hosts"))
+    )
 
 
 def server_energy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,9 @@ def top_energy_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def server_carbon_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's daily emissions and renewable energy."""
-    return energy.server_carbon_daily(_samples(spark, data_dir), facility.grid_values(load(spark, data_dir, "grid_polls")))
+    return energy.server_carbon_daily(
+        _samples(spark, data_dir), facility.grid_values(load(spark, data_dir, "grid_polls"))
+    )
 
 
 def server_energy_with_pue(spark: SparkSession, data_dir: str) -> DataFrame:

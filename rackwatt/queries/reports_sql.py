@@ -1,6 +1,20 @@
 """What the exact reports return, in DuckDB SQL."""
 
-from rackwatt.queries.common_sql import day, first, first_per_time, floor_div, number, paired, pod_id, rounded, second, tag, tag_text, window, with_site
+from rackwatt.queries.common_sql import (
+    day,
+    first,
+    first_per_time,
+    floor_div,
+    number,
+    paired,
+    pod_id,
+    rounded,
+    second,
+    tag,
+    tag_text,
+    window,
+    with_site,
+)
 from rackwatt.queries.decoding_sql import READ_POD_LABELS
 from rackwatt.queries.jobs_sql import (
     CONTAINER_CPU_METRICS,
@@ -31,7 +45,8 @@ FROM ({_HOURS}) GROUP BY utc_day, ROLLUP (facility_id, rack_id, instance)"""
 
 TOP_ENERGY_SERVERS = f"""
 SELECT facility_id, utc_day,
-    CAST(row_number() OVER (PARTITION BY facility_id, utc_day ORDER BY round(kwh, 10) DESC, instance) AS INTEGER) AS place,
+    CAST(row_number() OVER (PARTITION BY facility_id, utc_day ORDER BY round(kwh, 10) DESC,
+        instance) AS INTEGER) AS place,
     instance, kwh, kwh / nullif(sum(kwh) OVER (PARTITION BY facility_id, utc_day), 0) AS share
 FROM (SELECT facility_id, utc_day, instance, sum(kwh) AS kwh FROM ({_HOURS}) GROUP BY ALL) QUALIFY place <= 10"""
 
@@ -66,7 +81,8 @@ WHERE step * 300000000000 - ts_ns BETWEEN 0 AND 1799999999999 {first("instance,
 
 RACK_PEAK_POWER = f"""
 WITH moments AS (
-    SELECT facility_id, rack_id, CAST(grid_time AS DATE) AS utc_day, grid_time, sum(watts) AS watts, count(*) AS instances
+    SELECT facility_id, rack_id, CAST(grid_time AS DATE) AS utc_day, grid_time, sum(watts) AS watts,
+        count(*) AS instances
     FROM ({RESAMPLE_POWER}) WHERE facility_id IS NOT NULL AND rack_id IS NOT NULL GROUP BY ALL)
 SELECT facility_id, rack_id, utc_day, watts AS peak_watts, grid_time AS peak_time, instances,
     avg(watts) OVER (PARTITION BY facility_id, rack_id, utc_day) AS mean_watts
@@ -133,7 +149,8 @@ SERVER_POWER_MINUTES = rf"""
 WITH readings AS (
     SELECT *, CASE WHEN field = 'server_energy_consumption_watts' THEN '' ELSE
         list_filter(regexp_extract_all(tags, '(?s)(?:[^\\,]|\\.)+'),
-            lambda pair: starts_with(pair, CASE WHEN starts_with(field, 'gpu') THEN 'index=' ELSE 'cpu=' END))[1] END AS unit
+            lambda pair: starts_with(pair, CASE WHEN starts_with(field, 'gpu') THEN 'index='
+                ELSE 'cpu=' END))[1] END AS unit
     FROM ({HOST_GAUGE_METRICS}) WHERE ends_with(field, '_watts') OR field = 'cpu_busy_fraction'),
 units AS (
     SELECT facility_id, server_id, {window(60)} AS minute_start, field, unit, avg(value) AS mean
@@ -184,14 +201,17 @@ WITH shares AS (
     SELECT facility_id, server_id, {window(60)} AS minute_start, namespace,
         value / sum(value) OVER (PARTITION BY facility_id, server_id, minute_start) AS share
     FROM ({_POD_USAGE}) WHERE value > 0)
-SELECT facility_id, namespace, CAST(minute_start AS DATE) AS utc_day, sum(server_watts / 60000 * coalesce(share, 1)) AS kwh
+SELECT facility_id, namespace, CAST(minute_start AS DATE) AS utc_day,
+    sum(server_watts / 60000 * coalesce(share, 1)) AS kwh
 FROM ({SERVER_POWER_MINUTES}) LEFT JOIN shares USING (facility_id, server_id, minute_start)
 WHERE server_watts IS NOT NULL GROUP BY ALL"""
 
 CONFLICTING_SAMPLES = f"""
-SELECT {SERIES}, ts_ns, count(DISTINCT seq) AS arrivals, min(seq) AS first_seq, count(DISTINCT value) AS distinct_values,
+SELECT {SERIES}, ts_ns, count(DISTINCT seq) AS arrivals, min(seq) AS first_seq,
+    count(DISTINCT value) AS distinct_values,
     min(value) AS min_value, max(value) AS max_value
-FROM (SELECT *, {number("fields['value']")} AS value FROM exporter_samples) GROUP BY {SERIES}, ts_ns HAVING arrivals > 1"""
+FROM (SELECT *, {number("fields['value']")} AS value FROM exporter_samples)
+GROUP BY {SERIES}, ts_ns HAVING arrivals > 1"""
 
 _POLL_TIMES = f"SELECT DISTINCT server_id, measurement, {rounded()} AS ts_ns, NULL AS value FROM host_points"
 

@@ -30,12 +30,16 @@ def device_series(samples: DataFrame) -> DataFrame:
 def chassis_power(points: DataFrame) -> DataFrame:
     """The ``watts`` of whole servers, at whole seconds."""
     sensors = filter_tag_pass(filter_measurement(points, "ipmi_sensor"), {"name": POWER_SENSOR})
-    return to_series(round_time(sensors), [], ["value"]).selectExpr("server_id", "ts_ns", "seq", "value AS watts").dropna()
+    return to_series(round_time(sensors), [], ["value"]).selectExpr(
+        "server_id", "ts_ns", "seq", "value AS watts"
+    ).dropna()
 
 
 def package_power(points: DataFrame) -> DataFrame:
     """The ``cpu_watts`` or ``dram_watts`` or both of processor packages, at whole seconds."""
-    series = to_series(round_time(filter_measurement(points, "powerstat_package")), ["package"], [PACKAGE_POWER, DRAM_POWER])
+    series = to_series(
+        round_time(filter_measurement(points, "powerstat_package")), ["package"], [PACKAGE_POWER, DRAM_POWER]
+    )
     return series.dropna(how="all", subset=[PACKAGE_POWER, DRAM_POWER]).selectExpr(
         "server_id", "package", "ts_ns", "seq", f"{PACKAGE_POWER} AS cpu_watts", f"{DRAM_POWER} AS dram_watts"
     )

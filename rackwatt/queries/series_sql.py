@@ -1,6 +1,17 @@
 """What the series queries return, in DuckDB SQL."""
 
-from rackwatt.queries.common_sql import DEVICE_FIELD, POWER, first, first_per_time, newer_arrivals, number, paired, rounded, tag, tag_text
+from rackwatt.queries.common_sql import (
+    DEVICE_FIELD,
+    POWER,
+    first,
+    first_per_time,
+    newer_arrivals,
+    number,
+    paired,
+    rounded,
+    tag,
+    tag_text,
+)
 from rackwatt.queries.decoding_sql import READ_ITEM_SNAPSHOTS, READ_SERIES_EXPORT
 
 SERIES = "measurement, instance, device, cpu, mode"
@@ -31,7 +42,8 @@ def joules(readings: str, keys: str) -> str:
           GROUP BY ALL HAVING count(*) = max(parts))
     GROUP BY ALL"""
     return f"""
-    SELECT {keys}, prev_ts_ns AS ts_ns, prev_watts * (elapsed / 3600) * 3600000 AS joules, prev_watts * elapsed AS si_joules
+    SELECT {keys}, prev_ts_ns AS ts_ns, prev_watts * (elapsed / 3600) * 3600000 AS joules,
+        prev_watts * elapsed AS si_joules
     FROM ({paired(totals, keys, "watts")}) WHERE prev_ts_ns IS NOT NULL"""
 
 
@@ -85,7 +97,8 @@ BUSY_FRACTION = f"""
 SELECT instance, cpu, ts_ns, seq, 1 - value AS value, prev_ts_ns FROM ({COUNTER_RATE}) WHERE mode = 'idle'"""
 
 NON_IDLE_FRACTION = f"""
-SELECT instance, cpu, prev_ts_ns, ts_ns, seconds, count(*) AS modes, sum(value - prev_value) / nullif(seconds, 0) AS fraction
+SELECT instance, cpu, prev_ts_ns, ts_ns, seconds, count(*) AS modes,
+    sum(value - prev_value) / nullif(seconds, 0) AS fraction
 FROM ({_CPU_PAIRS}) WHERE mode <> 'idle' AND seconds < 86400 GROUP BY instance, cpu, prev_ts_ns, ts_ns, seconds"""
 
 _COUNTER_SAMPLES = f"SELECT * FROM ({NUMERIC_SAMPLES}) WHERE ends_with(measurement, '_total')"
@@ -109,7 +122,9 @@ DROP_REPEATED_CLOCK = f"""
 SELECT * FROM ({_ITEM_CLOCKS})
 QUALIFY ts_ns IS DISTINCT FROM lag(ts_ns) OVER (PARTITION BY poller, {_METER} ORDER BY poll_id)"""
 
-CHASSIS_POWER = _probe_power("measurement = 'ipmi_sensor' AND tags['name'] = 'instantaneous_power_reading'", "''", "value")
+CHASSIS_POWER = _probe_power(
+    "measurement = 'ipmi_sensor' AND tags['name'] = 'instantaneous_power_reading'", "''", "value"
+)
 PACKAGE_POWER = _probe_power(
     "measurement = 'powerstat_package'",
     tag("package"),
@@ -120,7 +135,8 @@ GPU_POWER = _probe_power("measurement = 'nvidia_smi'", tag("index"), "power_draw
 
 PAIR_FIELDS = f"""
 WITH readings AS ({first_per_time(PACKAGE_POWER, "server_id, unit, part")})
-SELECT server_id, cpu.unit AS package, ts_ns, cpu.watts AS cpu_watts, dram.watts AS dram_watts, cpu.watts + dram.watts AS watts
+SELECT server_id, cpu.unit AS package, ts_ns, cpu.watts AS cpu_watts, dram.watts AS dram_watts,
+    cpu.watts + dram.watts AS watts
 FROM readings AS cpu JOIN readings AS dram USING (server_id, ts_ns)
 WHERE cpu.unit IS NOT DISTINCT FROM dram.unit AND cpu.part NOT LIKE '%dram%' AND dram.part LIKE '%dram%'"""
 
@@ -140,7 +156,8 @@ SELECT DISTINCT seq, server_id, measurement, {tag_text()} AS tags, ts_ns,
     list_sort(list_filter(map_entries(fields), lambda e: isfinite(e.value))) AS numbers
 FROM host_points WHERE len(numbers) > 0"""
 
-DEDUP_VALUES = f"SELECT * EXCLUDE (numbers) FROM ({thinned(_POINT_CONTENTS, 'server_id, measurement, tags', 'numbers', 'ts_ns, seq')})"
+DEDUP_VALUES = f"""
+SELECT * EXCLUDE (numbers) FROM ({thinned(_POINT_CONTENTS, "server_id, measurement, tags", "numbers", "ts_ns, seq")})"""
 
 DROP_STALE = f"""
 SELECT export_id, pos, facility_id, measurement, tags, ts_ns, value
@@ -153,7 +170,8 @@ WITH RECURSIVE readings AS MATERIALIZED (
 emitted AS (
     SELECT *, CAST(0 AS BIGINT) AS skipped FROM readings WHERE place = 1
     UNION ALL
-    SELECT instance, min(later.ts_ns), arg_min(later.watts, later.place), min(later.place), min(later.place - emitted.place - 1)
+    SELECT instance, min(later.ts_ns), arg_min(later.watts, later.place), min(later.place),
+        min(later.place - emitted.place - 1)
     FROM emitted JOIN readings AS later USING (instance)
     WHERE later.place > emitted.place AND abs(later.watts - emitted.watts) >= 25 GROUP BY instance)
 SELECT instance, ts_ns, watts, skipped FROM emitted"""

@@ -66,7 +66,9 @@ def stream_energy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pod_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The container lines with the labels that their pod had when they were received."""
     listings = "container_listings"
-    return read_labelled(spark, _replay(spark, data_dir, lines.start_pod_labels, "metric_lines", listings, ahead=[listings]))
+    return read_labelled(
+        spark, _replay(spark, data_dir, lines.start_pod_labels, "metric_lines", listings, ahead=[listings])
+    )
 
 
 def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,9 @@ def stream_power_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_power_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of open and cleared power alerts."""
-    return monitoring.alerts_table(spark, _replay(spark, data_dir, monitoring.start_power_alerts, "exporter_samples")).read()
+    return monitoring.alerts_table(
+        spark, _replay(spark, data_dir, monitoring.start_power_alerts, "exporter_samples")
+    ).read()
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

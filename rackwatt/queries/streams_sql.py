@@ -21,7 +21,9 @@ STREAM_ENRICH = points_sql.ATTACH_SERVER_ID
 
 STREAM_CONTAINER_CPU = jobs_sql.container_cpu(newer_arrivals)
 STREAM_FLEET_METRICS = jobs_sql.fleet(newer_arrivals)
-STREAM_INTERVAL_METRICS = jobs_sql.intervals(f"SELECT * REPLACE ({tag_text()} AS tags) FROM ({NUMERIC_SAMPLES})", newer_arrivals)
+STREAM_INTERVAL_METRICS = jobs_sql.intervals(
+    f"SELECT * REPLACE ({tag_text()} AS tags) FROM ({NUMERIC_SAMPLES})", newer_arrivals
+)
 
 STREAM_ENERGY_METRICS = _live_joules(jobs_sql.SENSOR_POWER, jobs_sql.SENSOR_KEYS)
 STREAM_SERVER_ENERGY = _live_joules(series_sql.CHASSIS_POWER, "server_id")
@@ -47,11 +49,13 @@ FROM ({paired(newer_arrivals(DEVICE_SAMPLES, DEVICE_SERIES), DEVICE_SERIES)}) WH
 _LIVE_POWER = newer_arrivals(POWER_SAMPLES, "instance")
 
 _LIVE_ENERGY = f"""
-SELECT *, seconds / 3600 * watts / 1000 AS kwh FROM ({paired(_LIVE_POWER, "instance", "watts")}) WHERE seconds < 86400"""
+SELECT *, seconds / 3600 * watts / 1000 AS kwh FROM ({paired(_LIVE_POWER, "instance", "watts")})
+WHERE seconds < 86400"""
 
 STREAM_ENERGY_KWH = f"SELECT instance, ts_ns, seq, watts, prev_ts_ns, seconds, kwh FROM ({_LIVE_ENERGY})"
 
-STREAM_DEDUP_VALUES = f"SELECT instance, ts_ns, seq, watts FROM ({series_sql.thinned(_LIVE_POWER, 'instance', 'watts')})"
+STREAM_DEDUP_VALUES = f"""
+SELECT instance, ts_ns, seq, watts FROM ({series_sql.thinned(_LIVE_POWER, "instance", "watts")})"""
 
 STREAM_CARBON_HOURLY = f"""
 SELECT facility_id, hour_start, kwh, factor AS grams_per_kwh, kwh * factor AS grams
@@ -64,7 +68,8 @@ _PROMPT_POWER = f"SELECT * FROM ({POWER_SAMPLES}) WHERE epoch_us(received_at) *
 STREAM_POWER_WINDOWS = f"""
 SELECT facility_id, rack_id, make_timestamp(step * 300000000) AS window_start, count(*) AS readings,
     avg(watts) AS mean_watts, max(watts) AS max_watts
-FROM (SELECT *, {floor_div("ts_ns", 300 * 10**9)} - unnest([0, 1, 2]) AS step FROM ({first_per_time(_PROMPT_POWER, "instance")}))
+FROM (SELECT *, {floor_div("ts_ns", 300 * 10**9)} - unnest([0, 1, 2]) AS step
+FROM ({first_per_time(_PROMPT_POWER, "instance")}))
 GROUP BY ALL"""
 
 STREAM_POWER_ALERTS = f"""

@@ -22,14 +22,17 @@ def _head(measurement: str) -> str:
     return f"concat({escape(measurement)}, IF(tags = '', '', ','), tags)"
 
 
-def render_points(points: DataFrame, tag_changes: Mapping[str, str] | None = None, literals: str | None = None) -> DataFrame:
+def render_points(
+    points: DataFrame, tag_changes: Mapping[str, str] | None = None, literals: str | None = None
+) -> DataFrame:
     """Add ``head``, ``line``, ``field_count`` and ``error`` to the points that have something to write.
 
     The numeric ``fields`` are written, each so that it reads back as the same double, or else the map column
     ``literals`` of values as they were once written. ``tags`` becomes tag text, and ``error`` says why no line can
     carry a point.
     """
-    entries = f"map_entries({literals})" if literals else f"filter(map_entries(fields), _field -> {is_finite('_field.value')})"
+    numbers = f"filter(map_entries(fields), _field -> {is_finite('_field.value')})"
+    entries = f"map_entries({literals})" if literals else numbers
     rows = with_columns(with_tag_text(points, tag_changes), head=_head("measurement"), _fields=f"sort_array({entries})")
     fields = f"concat_ws(',', transform(_fields, _field -> concat({escape('_field.key')}, '=', string(_field.value))))"
     rows = evaluate_once(

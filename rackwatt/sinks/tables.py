@@ -21,7 +21,9 @@ from rackwatt.operators.ordered import latest_by_key
 from rackwatt.scratch import cached
 from rackwatt.sinks.files import Folder
 
-_LOAD_ID = re.compile(r"(?P<position>\d+)-(?P<kind>part|whole)-[0-9a-f]+(_(?P<low>-?\d+)_(?P<high>-?\d+))?(\.(?P<token>.+))?")
+_LOAD_ID = re.compile(
+    r"(?P<position>\d+)-(?P<kind>part|whole)-[0-9a-f]+(_(?P<low>-?\d+)_(?P<high>-?\d+))?(\.(?P<token>.+))?"
+)
 _LOADS_BEFORE_COMPACTION = 64
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -125,7 +127,9 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         rows = self.spark.read.load(f"{self.path}/{folders}", self.file_format, schema, basePath=self.path)
         # Spark files an empty partition value under null.
-        columns = (f"coalesce({name}, '') AS {name}" if name == self.partition_by else f"`{name}`" for name in schema.names)
+        columns = (
+            f"coalesce({name}, '') AS {name}" if name == self.partition_by else f"`{name}`" for name in schema.names
+        )
         return rows.selectExpr(*columns).where(span.condition if span else "true")
 
 

@@ -51,7 +51,7 @@ class MicroBatch:
         return self._cleanup.enter_context(cached(rows, now))
 
     def resume(self, name: str, rows: DataFrame, arrival: str | None = None) -> DataFrame:
-        """``rows`` together with those that the last batch carried over as ``name``, which get the lowest ``arrival``."""
+        """``rows`` and those that the last batch carried over as ``name``, which get the lowest ``arrival``."""
         state = self._state(name)
         if state.loads(before=self.token):
             carried = state.read(before=self.token)
@@ -104,4 +104,6 @@ def stream_to_table(
     stream: DataFrame, step: Callable[[MicroBatch], DataFrame], output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append what ``step`` makes of every micro-batch to the results table under ``output``."""
-    return start_stream(stream, lambda batch: results_table(batch.spark, output).append(step(batch), batch.token), output, pace)
+    return start_stream(
+        stream, lambda batch: results_table(batch.spark, output).append(step(batch), batch.token), output, pace
+    )

@@ -22,12 +22,16 @@ from rackwatt.streaming.operators import pairing
 
 def follow_samples(spark: SparkSession, exporter_samples: str, measurements: Collection[str], pace: Pace) -> DataFrame:
     """The stream of some measurements. Filtering here, not in the batch, lets the scan skip the others."""
-    return read_stream(spark, "exporter_samples", exporter_samples, pace.max_files).where(is_in("measurement", measurements))
+    return read_stream(
+        spark, "exporter_samples", exporter_samples, pace.max_files
+    ).where(is_in("measurement", measurements))
 
 
 def start_intervals(spark: SparkSession, exporter_samples: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Emit kilowatt-hours and network and disk increases as samples arrive."""
-    samples = numeric_samples(read_stream(spark, "exporter_samples", exporter_samples, pace.max_files), list(INTERVAL_FIELDS))
+    samples = numeric_samples(
+        read_stream(spark, "exporter_samples", exporter_samples, pace.max_files), list(INTERVAL_FIELDS)
+    )
     return stream_to_table(samples, lambda batch: interval_metrics(batch.rows, pairing(batch)), output, pace)
 
 
@@ -52,7 +56,9 @@ def start_latest(spark: SparkSession, exporter_samples: str, output: str, pace:
 
 def device_totals_table(spark: SparkSession, output: str) -> KeyedTable:
     """Each instance's network and disk traffic per window, over all its devices."""
-    return KeyedTable(spark, f"{output}/device_totals", ["instance", "field", "window_start"], time_column="window_start")
+    return KeyedTable(
+        spark, f"{output}/device_totals", ["instance", "field", "window_start"], time_column="window_start"
+    )
 
 
 def start_device_totals(
@@ -71,7 +77,9 @@ def start_device_totals(
             token=batch.token,
         )
 
-    return start_stream(follow_samples(spark, exporter_samples, DEVICE_COUNTERS, pace).drop("tags"), process, output, pace)
+    return start_stream(
+        follow_samples(spark, exporter_samples, DEVICE_COUNTERS, pace).drop("tags"), process, output, pace
+    )
 
 
 def carbon_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -18,7 +18,9 @@ def start_items(
 
     def process(batch: MicroBatch) -> None:
         sites = read_table(batch.spark, "facilities", facilities)
-        decoded = batch.keep(facility.meter_polls(batch.rows, sites, read_table(batch.spark, "monitor_hosts", monitor_hosts)))
+        decoded = batch.keep(
+            facility.meter_polls(batch.rows, sites, read_table(batch.spark, "monitor_hosts", monitor_hosts))
+        )
         batch.submit(quarantine, output, facility.rejected_items(decoded), token=batch.token)
         readings = facility.meter_readings(facility.meter_items(decoded))
         new = operators.drop_repeated_clock(batch, readings, facility.POLLER_KEYS, ["poll_id"])
@@ -27,7 +29,9 @@ def start_items(
     return start_stream(read_stream(spark, "item_polls", item_polls, pace.max_files), process, output, pace)
 
 
-def start_grid(spark: SparkSession, grid_polls: str, facilities: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_grid(
+    spark: SparkSession, grid_polls: str, facilities: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Upsert grid histories as they are resent. No revision is too late, and arrival order does not matter."""
 
     def process(batch: MicroBatch) -> None:

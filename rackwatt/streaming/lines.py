@@ -72,7 +72,9 @@ def start_pod_labels(
 
     def process(batch: MicroBatch) -> None:
         sightings = Table(batch.spark, f"{output}/pod_sightings")
-        sightings.append(pod_sightings(batch.rows.where("listing_id IS NOT NULL").select(*listings.columns)), batch.token)
+        sightings.append(
+            pod_sightings(batch.rows.where("listing_id IS NOT NULL").select(*listings.columns)), batch.token
+        )
         new_lines = drop_copies(batch.rows.where("seq IS NOT NULL").select(*lines.columns))
         parsed = batch.keep(parse_lines(batch.unseen(new_lines, ["seq"])).drop("fields"))
         batch.submit(quarantine, output, rejected_lines(parsed), token=batch.token)

@@ -60,7 +60,9 @@ def start_power_windows(
     )
 
     def process(batch: MicroBatch) -> None:
-        late = rejects(batch.rows, "exporter_samples", "seq", "to_json(struct(instance, facility_id, rack_id, ts_ns, value))")
+        late = rejects(
+            batch.rows, "exporter_samples", "seq", "to_json(struct(instance, facility_id, rack_id, ts_ns, value))"
+        )
         batch.submit(quarantine, output, late.distinct(), token=batch.token)
         keys = ["ts_ns", "instance"]
         fresh = batch.unseen(first_arrivals(batch.rows.where("error IS NULL"), keys), keys)

@@ -44,7 +44,9 @@ def pairing(batch: MicroBatch, state: str = "last_sample", forget_after_s: int |
     return pair
 
 
-def drop_stale(batch: MicroBatch, series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",)) -> DataFrame:
+def drop_stale(
+    batch: MicroBatch, series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Keep the samples that are newer than everything seen so far for their series."""
     return pairing(batch, "newest_time")(series, keys, (), arrival).drop("prev_ts_ns")
 

@@ -38,7 +38,9 @@ def replay(
 
     def stage(table: str) -> None:
         rows, arrival = read_table(spark, table, history[table]), arrival_column(table)
-        parts = with_columns(spread(rows, arrival), part=quantile_blocks(rows, arrival, 1 if table in ahead else batches))
+        parts = with_columns(
+            spread(rows, arrival), part=quantile_blocks(rows, arrival, 1 if table in ahead else batches)
+        )
         parts.write.partitionBy("part").parquet(f"{root}/waiting/{table}")
         if not folder.exists(f"waiting/{table}/part=0"):
             # An empty history still gives the job one batch, and with that its empty output tables.

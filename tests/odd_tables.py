@@ -75,7 +75,11 @@ class _Maker(random.Random):
         measurement = self.choice([POWER_GAUGE, "node_cpu_seconds_total", "node_network_receive_bytes_total", others])
         choices = {"device": ["xge0", "xge1", "xge10"], "cpu": ["0"], "mode": ["idle", "user", "system"]}
         keys = [key for key in KEY_TAGS.get(measurement, ())[1:] if self.maybe(True)]
-        return measurement, {"instance": f"n{server}", "job": "node", **{key: self.choice(choices[key]) for key in keys}}
+        return measurement, {
+            "instance": f"n{server}",
+            "job": "node",
+            **{key: self.choice(choices[key]) for key in keys},
+        }
 
     def host_points(self) -> dict:
         (measurement, tags, fields), ts_ns = self.probe(), self.time_ns()
@@ -86,7 +90,11 @@ class _Maker(random.Random):
         server, ts_ns = self.randrange(4), self.time_ns()
         measurement, labels = self.exported(server)
         tags = labels | self.maybe(self.site(server), {"facility_id": ""}, 0.95)
-        sample = {"measurement": measurement, "tags": tags, "fields": self.maybe({"value": self.number_text()}, {}, 0.97)}
+        sample = {
+            "measurement": measurement,
+            "tags": tags,
+            "fields": self.maybe({"value": self.number_text()}, {}, 0.97),
+        }
         return {**labels, **sample, "ts_ns": ts_ns, "received_at": self.received(ts_ns)}
 
     def metric_lines(self) -> dict:
@@ -110,7 +118,9 @@ class _Maker(random.Random):
         times = [(polled + self.choice([0, 3600]) - 30 * self.randrange(8)) * 1000 for _ in range(self.randrange(6))]
         block = {
             "metric": {"__name__": self.maybe(measurement, "", 0.95), **labels, **self.maybe({}, {"rack_id": "own"})},
-            "values": self.maybe([self.maybe(self.number(), self.choice([None, "7", True])) for _ in times], "[]", 0.95),
+            "values": self.maybe(
+                [self.maybe(self.number(), self.choice([None, "7", True])) for _ in times], "[]", 0.95
+            ),
             "timestamps": self.maybe(times, times[1:], 0.95),
         }
         site = self.site(server) | ({"facility_id": "unlisted"} if server == 3 else {})
@@ -129,7 +139,10 @@ class _Maker(random.Random):
     def container_listings(self) -> dict:
         def container() -> dict:
             labels = {"io.kubernetes.pod.namespace": self.maybe("shop", ""), "app": self.maybe("web", "a b")}
-            return {"podSandboxId": self.maybe(self.choice(_PODS), ""), "labels": self.maybe(labels, self.maybe({}, []))}
+            return {
+                "podSandboxId": self.maybe(self.choice(_PODS), ""),
+                "labels": self.maybe(labels, self.maybe({}, [])),
+            }
 
         containers = [self.maybe(container(), 5) for _ in range(self.randrange(4))]
         return {"server_id": "s0", "listed_at": instant(self.poll()), "body": self.body({"containers": containers})}
@@ -164,7 +177,12 @@ class _Maker(random.Random):
 
         feed = self.maybe(self.choice(["carbon-intensity", "power-breakdown"]), "prices")
         body = self.body({"history": [entry(hour) for hour in self.choices(range(6), k=4)]})
-        return {"facility_id": self.choice([*_FACILITIES, "unlisted"]), "feed": feed, "polled_at": instant(0), "body": body}
+        return {
+            "facility_id": self.choice([*_FACILITIES, "unlisted"]),
+            "feed": feed,
+            "polled_at": instant(0),
+            "body": body,
+        }
 
 
 _SIZES = {

@@ -47,6 +47,8 @@ def test_a_lasting_failure_fails_the_job_and_leaves_no_receipts(spark, lines, ou
 
 def test_the_delivered_gauges_are_all_gauges(spark, data_dir):
     delivered = values(decoding.write_buckets(spark, data_dir))
-    gauges = summarize(jobs.host_gauge_metrics(spark, data_dir), ["facility_id"], n="count(*)", a="min(ts_ns)", z="max(ts_ns)")
+    gauges = summarize(
+        jobs.host_gauge_metrics(spark, data_dir), ["facility_id"], n="count(*)", a="min(ts_ns)", z="max(ts_ns)"
+    )
     assert [row[:4] for row in delivered] == values(gauges)
     assert all(largest <= 1000 and batches * largest >= points for _, points, _, _, batches, largest in delivered)

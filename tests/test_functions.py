@@ -23,7 +23,16 @@ def test_literals_survive_any_character(spark):
 
 
 def test_globs_treat_sql_wildcards_as_plain_characters(spark):
-    cases = {"fan": True, "fan\n2": True, "FAN1": False, "a_b": True, "axb": False, "5%": True, "50": False, "sd1": True}
+    cases = {
+        "fan": True,
+        "fan\n2": True,
+        "FAN1": False,
+        "a_b": True,
+        "axb": False,
+        "5%": True,
+        "50": False,
+        "sd1": True,
+    }
     cases |= {"n_total": True, "ntotal": False, "x_%1": True, "xy%1": False}
     check(spark, text.matches_glob("x", ["fan*", "a_b", "5%", "sd?", "*_total", "x_%?"]), "STRING", cases)
 
@@ -65,7 +74,19 @@ def test_tag_text_matches_a_plain_implementation(spark):
         return ",".join(f"{k.translate(escapes)}={v.translate(escapes)}" for k, v in sorted(entries.items()) if v)
 
     chance = random.Random(0)
-    keys, texts = ["a", "a_b", "ab", "b", "a1", "a.b", "a b", "A", "é", "😀", "ﬁ"], ["x", "y", "", None, "1,2", "\\", "ü"]
+    keys, texts = [
+        "a",
+        "a_b",
+        "ab",
+        "b",
+        "a1",
+        "a.b",
+        "a b",
+        "A",
+        "é",
+        "😀",
+        "ﬁ",
+    ], ["x", "y", "", None, "1,2", "\\", "ü"]
     maps = [{chance.choice(keys[:known]): chance.choice(texts[:known]) for _ in range(4)} for known in [4, 11] * 150]
     assert evaluate(spark, tags.tag_text("x"), "MAP<STRING,STRING>", [{}, *maps]) == ["", *map(expected, maps)]
     changed = tags.tag_text("x", {"a": "NULL", "ab": "x['b']"})

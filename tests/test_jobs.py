@@ -47,9 +47,16 @@ def test_a_rerun_of_the_host_job_leaves_the_buckets_unchanged(spark, odd_dir, ou
 def test_a_rerun_with_a_late_point_corrects_the_increase_that_spanned_it(spark, tmp_path, output):
     def run(*readings):
         site = {"server_id": "s", "facility_id": "f", "measurement": "net", "tags": {"interface": "eno1"}}
-        rows = [{**site, "seq": seq, "ts_ns": s * SECOND, "fields": {"bytes_sent": n}} for seq, (s, n) in enumerate(readings)]
+        rows = [
+            {**site, "seq": seq, "ts_ns": s * SECOND, "fields": {"bytes_sent": n}}
+            for seq, (s, n) in enumerate(readings)
+        ]
         points = land(tmp_path / f"{len(rows)}.parquet", "host_points", rows)
-        return values(host.run_host(spark, points, land(tmp_path / "pages.parquet", "scrape_pages", []), output), "ts_ns / 1e9", "value")
+        return values(
+            host.run_host(spark, points, land(tmp_path / "pages.parquet", "scrape_pages", []), output),
+            "ts_ns / 1e9",
+            "value",
+        )
 
     assert run((0, 0.0), (60, 100.0)) == [(60, 100)]
     assert run((0, 0.0), (60, 100.0), (30, 70.0)) == [(30, 70), (60, 30)]
@@ -81,24 +88,43 @@ def test_cpu_modes_are_an_optional_interval_output(spark, tmp_path, output, cpu_
 
 def test_energy_lines_carry_only_the_site_tags(spark, tmp_path, output):
     sensor = "ipmi_sensor,name=instantaneous_power_reading"
-    lines = [f"{sensor},{SITE} value=100 0", f"{sensor},{SITE} value=5 {36 * SECOND}", f"{sensor} value=1 5", "mem used=1 5"]
+    lines = [
+        f"{sensor},{SITE} value=100 0",
+        f"{sensor},{SITE} value=5 {36 * SECOND}",
+        f"{sensor} value=1 5",
+        "mem used=1 5",
+    ]
     run_energy(spark, land_lines(tmp_path, "sensor", *lines), output)
-    assert values(lines_table(spark, output).read(), "line") == [f"server,{SITE} server_energy_consumption_joules=3600000.0 0"]
+    assert values(lines_table(spark, output).read(), "line") == [
+        f"server,{SITE} server_energy_consumption_joules=3600000.0 0"
+    ]
     assert reasons(spark, output) == [(2, "missing_site_tag")]
 
 
 def test_pod_jobs_write_escaped_lines_reports_and_ordered_responses(spark, tmp_path, output):
     containers = [{"podSandboxId": "a", "labels": {"team": "x, y"}}, {"podSandboxId": "b", "labels": {}}]
-    listings = land(tmp_path / "pods.parquet", "container_listings", [{"listing_id": 1, "body": json.dumps({"containers": containers})}])
+    listings = land(
+        tmp_path / "pods.parquet",
+        "container_listings",
+        [{"listing_id": 1, "body": json.dumps({"containers": containers})}],
+    )
     lines = land_lines(tmp_path, "container", 'm,id=cri-containerd-a.scope n=1i,note="a b" 5', "m,id=/ n=1 5")
     pods.run_pod_labels(spark, lines, listings, output)
-    assert values(lines_table(spark, output).read(), "line") == [r'm,id=cri-containerd-a.scope,team=x\,\ y n=1i,note="a b" 5']
+    assert values(lines_table(spark, output).read(), "line") == [
+        r'm,id=cri-containerd-a.scope,team=x\,\ y n=1i,note="a b" 5'
+    ]
     assert values(report_table(spark, output, "unresolved_pods").read(), "cgroup", "reason") == [("/", "no_scope")]
 
-    asked = [{"request_id": at, "body": json.dumps({"pod_id": ids})} for at, ids in enumerate([["b", "a", "b"], ["a", "z"], []])]
+    asked = [
+        {"request_id": at, "body": json.dumps({"pod_id": ids})}
+        for at, ids in enumerate([["b", "a", "b"], ["a", "z"], []])
+    ]
     pods.run_label_lookup(spark, land(tmp_path / "asked.parquet", "label_requests", asked), listings, output)
     responses = values(Table(spark, f"{output}/responses", file_format="text").read(), "response")
-    assert list(map(json.loads, responses)) == [{"request_id": 0, "result": [{}, {"team": "x, y"}, {}]}, {"request_id": 2, "result": []}]
+    assert list(map(json.loads, responses)) == [
+        {"request_id": 0, "result": [{}, {"team": "x, y"}, {}]},
+        {"request_id": 2, "result": []},
+    ]
 
 
 def test_the_meter_job_reports_hosts_and_items_that_need_attention(spark, odd_dir, output):
@@ -144,8 +170,12 @@ def test_the_command_line_runs_a_job_with_selectors_from_a_file(spark, odd_dir,
     selectors = tmp_path / "selectors.json"
     selectors.write_text(json.dumps([{"measurement": POWER_GAUGE, "equal": {"instance": "n0"}}]))
     cli.main(["fleet", "--input", odd_dir, "--output", output, "--selectors", str(selectors)])
-    assert set(values(bucket_table(spark, output).read(), "facility_id", "field")) == {("east", "server_energy_consumption_watts")}
-    assert_same_rows(report_table(spark, output, "unknown_instances").read(), run_sql(jobs_sql.UNKNOWN_INSTANCES, odd_dir))
+    assert set(values(bucket_table(spark, output).read(), "facility_id", "field")) == {
+        ("east", "server_energy_consumption_watts")
+    }
+    assert_same_rows(
+        report_table(spark, output, "unknown_instances").read(), run_sql(jobs_sql.UNKNOWN_INSTANCES, odd_dir)
+    )
 
 
 def test_the_command_line_names_missing_inputs(capsys):

@@ -64,7 +64,13 @@ def test_level_shifts_match_an_exact_search(spark, task_rows):
     for name, raw in WATTS.items():
         bounds = itertools.pairwise(itertools.accumulate(sizes(list(map(Fraction, raw))), initial=0))
         assert [row[1:] for row in found if row[0] == name] == [
-            (number, start * 300 * SECOND, (stop - 1) * 300 * SECOND, stop - start, pytest.approx(np.mean(raw[start:stop])))
+            (
+                number,
+                start * 300 * SECOND,
+                (stop - 1) * 300 * SECOND,
+                stop - start,
+                pytest.approx(np.mean(raw[start:stop])),
+            )
             for number, (start, stop) in enumerate(bounds, 1)
         ]
 
@@ -97,7 +103,10 @@ def test_no_server_is_predicted_from_its_own_sensor(spark, data_dir):
     minutes = materialize(reports.server_power_minutes(spark, data_dir), "minutes")
     own = f"server_id = '{min(values(minutes.dropna(subset='server_watts'), 'server_id'))}'"
     altered = with_columns(minutes, server_watts=f"IF({own}, 50 * server_watts, server_watts)")
-    before, after = (values(power.predict_power(rows, power.fit_power_model(rows)).where(own), "predicted_watts") for rows in (minutes, altered))
+    before, after = (
+        values(power.predict_power(rows, power.fit_power_model(rows)).where(own), "predicted_watts")
+        for rows in (minutes, altered)
+    )
     assert before == after
 
 
@@ -111,12 +120,17 @@ def test_forecasts_beat_the_training_mean_on_the_last_day(spark, data_dir):
         rows = forecast(spark, data_dir).toPandas()
         means = history[history.hour_start < rows.hour_start.min()].groupby(key)[value].mean()
         assert len(rows) > 100 and np.isfinite(rows[f"predicted_{value}"]).all()
-        assert (rows[f"predicted_{value}"] - rows[value]).abs().mean() <= 0.6 * (rows[key].map(means) - rows[value]).abs().mean()
+        assert (
+            rows[f"predicted_{value}"] - rows[value]
+        ).abs().mean() <= 0.6 * (rows[key].map(means) - rows[value]).abs().mean()
 
 
 def test_a_forecast_never_sees_the_hours_it_predicts_and_needs_enough_history(spark):
     def predictions(last_day: float):
-        rows = [("a", instant(hour * 3600), 100 + 50 * math.sin(hour * math.pi / 12) if hour < 72 else last_day) for hour in range(96)]
+        rows = [
+            ("a", instant(hour * 3600), 100 + 50 * math.sin(hour * math.pi / 12) if hour < 72 else last_day)
+            for hour in range(96)
+        ]
         rows += [("short", instant(hour * 3600), 1.0) for hour in range(70, 96)]
         hours = frame(spark, "k STRING, hour_start TIMESTAMP, v DOUBLE", rows)
         forecast = forecasts.daily_cycle_forecast(hours, "k", "v", "unix_seconds(hour_start) < 72 * 3600", 12)
@@ -141,7 +155,13 @@ def test_clusters_are_tight_stable_and_repeatable(spark, data_dir):
 
 def test_fewer_shapes_give_fewer_clusters(spark):
     day = [1.0] * 12 + [3.0] * 12
-    watts = {"day": day, "day twice": [2 * level for level in day], "night": day[::-1], "off": [0.0] * 24, "new": day[:23]}
+    watts = {
+        "day": day,
+        "day twice": [2 * level for level in day],
+        "night": day[::-1],
+        "off": [0.0] * 24,
+        "new": day[:23],
+    }
     found = dict(values(profiles.cluster_load_profiles(readings_of(spark, watts, 3600)), "instance", "cluster_id"))
     assert found in ({"day": 0, "day twice": 0, "night": 1}, {"day": 1, "day twice": 1, "night": 0})
 
@@ -156,11 +176,17 @@ def test_planted_sensor_faults_are_found_and_nothing_else(spark):
             ("cpu", {"cpu": "0"}, {"usage_active": busy}),
             ("powerstat_package", {"package": "0"}, {PACKAGE_POWER: 30 + 2 * busy}),
             ("ipmi_sensor", {"name": POWER_SENSOR}, {"value": total}),
-            ("ipmi_sensor", {"name": "fan1", "unit": "rpm"}, {"value": 3600 + 50 * busy + chance.gauss(0, 60) if fan is None else fan}),
+            (
+                "ipmi_sensor",
+                {"name": "fan1", "unit": "rpm"},
+                {"value": 3600 + 50 * busy + chance.gauss(0, 60) if fan is None else fan},
+            ),
             ("ipmi_sensor", {"name": "inlet", "unit": "degrees_c"}, {"value": 22 if minute else math.nan}),
         ]:
             rows.append((len(rows), server, "f", None, None, measurement, tags, fields, minute * 60 * SECOND, None))
-    assert values(faults.detect_sensor_faults(frame(spark, "host_points", rows)), "server_id", "kind", "fault", "minute_count") == [
+    assert values(
+        faults.detect_sensor_faults(frame(spark, "host_points", rows)), "server_id", "kind", "fault", "minute_count"
+    ) == [
         ("dead", "fan", "stalled_fan", 60),
         ("spike", "power", "implausible_reading", 1),
         ("stalled", "fan", "stalled_fan", 15),

@@ -9,7 +9,9 @@ from rackwatt.sinks.quarantine import quarantine_table
 from rackwatt.sources.line_protocol import field_text, parse_lines, read_line_files, read_line_protocol
 from tests.rows import frame, values
 
-POINTS = "seq BIGINT, rack_id STRING, measurement STRING, tags MAP<STRING,STRING>, fields MAP<STRING,DOUBLE>, ts_ns BIGINT"
+POINTS = (
+    "seq BIGINT, rack_id STRING, measurement STRING, tags MAP<STRING,STRING>, fields MAP<STRING,DOUBLE>, ts_ns BIGINT"
+)
 
 
 def parse(spark, *lines):
@@ -17,7 +19,9 @@ def parse(spark, *lines):
 
 
 def test_escapes_quotes_and_suffixes(spark):
-    parsed = parse(spark, r' m\,1,h=a\ b,z=x\,y\\,q="t   v=12i,u=3u,f=1.5i,s="a \"b\", c=d",n="5",b=true,e=-1e2  -17' "\r")
+    parsed = parse(
+        spark, r' m\,1,h=a\ b,z=x\,y\\,q="t   v=12i,u=3u,f=1.5i,s="a \"b\", c=d",n="5",b=true,e=-1e2  -17' "\r"
+    )
     point = parsed.selectExpr("*", f"transform_values(raw_fields, (k, v) -> {field_text('v')}) AS texts").first()
     assert (point.measurement, point.ts_ns, point.error) == ("m,1", -17, None)
     assert point.tags == {"h": "a b", "z": "x,y\\", "q": '"t'}

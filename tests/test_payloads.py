@@ -36,7 +36,8 @@ def test_only_one_complete_object_is_readable(spark):
 
 def test_an_items_last_entry_counts_even_if_it_is_worse(spark):
     body = """{"result":[{"key_":"a","lastclock":"1","lastvalue":"2"},{"key_":"a","lastclock":"3","lastvalue":"1,5"},
-        {"key_":"A","lastclock":"+4","lastvalue":"2"},{"lastclock":"1"},{"key_":"b","lastclock":"05","lastvalue":"-1"}]}"""
+        {"key_":"A","lastclock":"+4","lastvalue":"2"},{"lastclock":"1"},
+        {"key_":"b","lastclock":"05","lastvalue":"-1"}]}"""
     items = read_item_snapshots(payloads(spark, "item_polls", body))
     expected = [("A", 2.0, None, False), ("a", None, 3, False), ("b", -1.0, 5, True)]
     assert values(items, "item_key", "value", "clock", "valid") == expected
@@ -54,7 +55,9 @@ def test_exported_samples_keep_their_position_and_move_to_utc(spark):
 
 def test_grid_feeds_can_be_configured(spark):
     body = '{"history":[5,{"datetime":"1970-01-01T00:01:00Z","price":7},{"datetime":"soon","price":8}]}'
-    entries = read_grid_history(payloads(spark, "grid_polls", body, "{}", feed="prices"), {"prices": ("price", "cents")})
+    entries = read_grid_history(
+        payloads(spark, "grid_polls", body, "{}", feed="prices"), {"prices": ("price", "cents")}
+    )
     assert values(entries, "pos", "field", "value", "ts_ns") == [(1, "cents", 7.0, 60 * SECOND)]
 
 

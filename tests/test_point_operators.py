@@ -34,7 +34,9 @@ def test_selectors_match_whole_values_and_read_absent_labels_as_empty(points):
 
     assert selected(Selector("net", matching={"interface": "eno"})) == []
     assert selected(Selector("net", matching={"interface": "x|eno[0-9]"})) == [1]
-    assert selected(Selector("net", not_matching={"interface": ".+"}), Selector("cpu", not_equal={"mode": "idle"})) == [0, 2]
+    assert selected(
+        Selector("net", not_matching={"interface": ".+"}), Selector("cpu", not_equal={"mode": "idle"})
+    ) == [0, 2]
     assert selected() == []
 
 
@@ -63,7 +65,12 @@ def test_added_tags_fill_or_overwrite(points, overwrite, expected):
 
 def test_rules_apply_in_order_and_see_earlier_renames(points):
     rules = [
-        {"step": "rename_metric", "measurement": "server", "fields": {"usage_active": "busy"}, "where": {"measurement": "c*"}},
+        {
+            "step": "rename_metric",
+            "measurement": "server",
+            "fields": {"usage_active": "busy"},
+            "where": {"measurement": "c*"},
+        },
         {"step": "scale_fields", "globs": "busy", "factor": 0.01, "where": {"measurement": "server"}},
         {"step": "include_fields", "globs": ["busy"]},
     ]
@@ -91,14 +98,18 @@ def test_merged_points_unite_fields_and_a_later_null_erases_nothing(spark):
 
 def test_pod_labels_win_and_points_without_a_known_pod_are_dropped(spark):
     cgroups = ["/a/cri-containerd-abc.scope/cri-containerd-x.scope", "/a/cri-containerd-x.scope", "/", None]
-    points = frame(spark, POINTS, [(at, "m", {"id": path, "app": "old", "k": "own"}, {}, 0) for at, path in enumerate(cgroups)])
+    points = frame(
+        spark, POINTS, [(at, "m", {"id": path, "app": "old", "k": "own"}, {}, 0) for at, path in enumerate(cgroups)]
+    )
     labelled = enrich.attach_pod_labels(points, frame(spark, PODS, [("abc", {"app": "web", "k": ""})]))
     assert values(labelled, "tags") == [{"id": cgroups[0], "app": "web", "k": "own"}]
 
 
 @pytest.mark.parametrize("strict", [True, False])
 def test_an_unknown_pod_fails_only_a_strict_request(spark, strict):
-    requests = spark.sql("VALUES (1, array('a', 'x', 'a')), (2, array('a')), (3, array()), (4, NULL) AS t(request_id, pod_ids)")
+    requests = spark.sql(
+        "VALUES (1, array('a', 'x', 'a')), (2, array('a')), (3, array()), (4, NULL) AS t(request_id, pod_ids)"
+    )
     answers = enrich.lookup_pod_labels(requests, frame(spark, PODS, [("a", {})]), strict)
     lenient = not strict
     assert values(answers, "request_id", "pos", "labels", "ok") == [

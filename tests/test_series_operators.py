@@ -17,7 +17,12 @@ def random_samples(seed: int, size: int, span_s: int, levels: list[float]) -> li
     """Shuffled samples around the epoch, with a null key, shared instants and copies."""
     chance = random.Random(seed)
     rows = [
-        (chance.choice(["a", "a", "b", None]), chance.randrange(-span_s, span_s) * SECOND, 7 * seq - 50, chance.choice(levels))
+        (
+            chance.choice(["a", "a", "b", None]),
+            chance.randrange(-span_s, span_s) * SECOND,
+            7 * seq - 50,
+            chance.choice(levels),
+        )
         for seq in range(size)
     ]
     return chance.sample(rows + rows[::9], len(rows) + len(rows[::9]))
@@ -106,7 +111,9 @@ def test_joules_use_the_earlier_reading_in_both_units(spark):
 def test_cpu_energy_skips_a_time_with_half_a_pair(spark):
     readings = [(0, 80.0, None), (0, None, 20.0), (36, 90.0, None), (72, 70.0, 10.0), (0, 999.0, 999.0)]
     rows = [("a", None, seconds * SECOND, seq, cpu, dram) for seq, (seconds, cpu, dram) in enumerate(readings)]
-    packages = frame(spark, "k STRING, package STRING, ts_ns BIGINT, seq BIGINT, cpu_watts DOUBLE, dram_watts DOUBLE", rows)
+    packages = frame(
+        spark, "k STRING, package STRING, ts_ns BIGINT, seq BIGINT, cpu_watts DOUBLE, dram_watts DOUBLE", rows
+    )
     assert over_time(energy.cpu_energy_joules(packages, ["k"]), "joules") == {0: 7_200_000}
 
 
@@ -123,14 +130,20 @@ def test_asof_join_matches_a_search(spark):
         known = [(seq, value) for other, since, seq, value in changes if other == key and since <= ts_ns]
         return max(known)[1] if known else None
 
-    joined = asof_join(frame(spark, SERIES, rows).drop("value"), frame(spark, SERIES, changes), ["k"], ["value"], version=["seq"])
+    joined = asof_join(
+        frame(spark, SERIES, rows).drop("value"), frame(spark, SERIES, changes), ["k"], ["value"], version=["seq"]
+    )
     assert values(joined, "seq", "value") == [(seq, in_force(key, ts_ns)) for key, ts_ns, seq, _ in rows]
 
 
 @pytest.mark.parametrize(("percent", "accuracy"), [(95, 10000), (95, 20), (50, 10), (1, 10), (100, 50)])
 def test_percentiles_are_exact_however_coarse_the_sketch(spark, percent, accuracy):
     chance = random.Random(5)
-    groups = {None: [chance.random() for _ in range(4000)], "one": [7.0], "ties": chance.choices([1.0, 2.0, 3.0], k=999)}
+    groups = {
+        None: [chance.random() for _ in range(4000)],
+        "one": [7.0],
+        "ties": chance.choices([1.0, 2.0, 3.0], k=999),
+    }
     rows = frame(spark, "k STRING, value DOUBLE", [(key, value) for key, found in groups.items() for value in found])
     expected = {key: sorted(found)[-(-percent * len(found) // 100) - 1] for key, found in groups.items()}
     assert dict(values(exact_percentile(rows, ["k"], "value", percent, accuracy), "k", "percentile")) == expected
@@ -139,7 +152,11 @@ def test_percentiles_are_exact_however_coarse_the_sketch(spark, percent, accurac
 def test_sessions_include_a_gap_of_exactly_the_limit(spark):
     points = series(spark, *((seconds, 0) for seconds in (-1, 299, 599, 899.001, 900, 2000)))
     sessions = merge_spans(point_spans(points, ["k"]), ["k"], 300)
-    assert values(sessions, "first_ts_ns / 1e9", "last_ts_ns / 1e9", "points") == [(-1, 599, 3), (899.001, 900, 2), (2000, 2000, 1)]
+    assert values(sessions, "first_ts_ns / 1e9", "last_ts_ns / 1e9", "points") == [
+        (-1, 599, 3),
+        (899.001, 900, 2),
+        (2000, 2000, 1),
+    ]
 
 
 def test_a_script_keeps_state_per_series_across_arrow_batches(spark):

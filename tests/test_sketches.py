@@ -12,7 +12,8 @@ from tests.rows import values
 def test_series_estimates_are_close_per_day_and_overall(spark, odd_dir):
     exact = run_sql(
         f"""SELECT facility_id, utc_day, count(DISTINCT (server_id, measurement, text)) AS series
-        FROM (SELECT *, {day()} AS utc_day, {tag_text()} AS text FROM host_points) GROUP BY facility_id, ROLLUP (utc_day)""",
+        FROM (SELECT *, {day()} AS utc_day, {tag_text()} AS text FROM host_points)
+        GROUP BY facility_id, ROLLUP (utc_day)""",
         odd_dir,
     )
     expected = {(row["facility_id"], row["utc_day"]): pytest.approx(row["series"], 0.02) for row in exact.to_pylist()}
@@ -22,7 +23,11 @@ def test_series_estimates_are_close_per_day_and_overall(spark, odd_dir):
 def test_overlapping_loads_of_many_series_are_counted_once(spark, output):
     for start in (0, 20_000):
         points = spark.range(start, start + 40_000).selectExpr(
-            "'f' AS facility_id", "'s' AS server_id", "'m' AS measurement", "map('n', string(id)) AS tags", "0L AS ts_ns"
+            "'f' AS facility_id",
+            "'s' AS server_id",
+            "'m' AS measurement",
+            "map('n', string(id)) AS tags",
+            "0L AS ts_ns",
         )
         sketches.load_series_sketches(points, output)
     estimate = sketches.count_series(sketches.series_sketch_table(spark, output).read(), ["facility_id"])

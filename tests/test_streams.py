@@ -118,7 +118,9 @@ def test_a_series_that_fell_silent_can_be_forgotten(samples, run_step):
 
 def test_a_half_pair_waits_across_restarts(samples, run_step):
     def step(batch):
-        halves = batch.rows.selectExpr("*", "IF(seq % 2 = 0, watts, NULL) AS cpu", "IF(seq % 2 = 1, watts, NULL) AS dram")
+        halves = batch.rows.selectExpr(
+            "*", "IF(seq % 2 = 0, watts, NULL) AS cpu", "IF(seq % 2 = 1, watts, NULL) AS dram"
+        )
         return operators.energy_joules(batch, halves.drop("watts"), ["instance"], ["cpu", "dram"])
 
     samples.land(power(0, 0, 80))
@@ -138,7 +140,9 @@ def test_thinning_counts_from_a_sample_kept_batches_ago(samples, run_step):
 def test_an_alert_is_stored_while_open_and_cleared_later(spark, samples, output):
     def alerts(*rows):
         samples.land(*rows)
-        cli.main(["stream-power-alerts", "--exporter-samples", samples.path, "--output", output, "--limit-watts", "200"])
+        cli.main(
+            ["stream-power-alerts", "--exporter-samples", samples.path, "--output", output, "--limit-watts", "200"]
+        )
         table = monitoring.alerts_table(spark, output).read()
         return values(table, "start_ts_ns / 1e9", "cleared_ts_ns / 1e9", "readings", "peak_watts")
 
@@ -150,9 +154,16 @@ def test_an_alert_is_stored_while_open_and_cleared_later(spark, samples, output)
 def test_windows_count_a_replayed_batch_once_and_set_late_rows_aside(spark, samples, output, failing_once):
     samples.land(power(1, 10, 100), power(2, 20, 999, delay_s=601))
     samples.land(power(3, 10, 777), power(4, 20, 300, delay_s=600))
-    failing_once("seen", lambda: monitoring.start_power_windows(spark, samples.path, output, pace=FILE_BY_FILE).awaitTermination())
+    failing_once(
+        "seen",
+        lambda: monitoring.start_power_windows(spark, samples.path, output, pace=FILE_BY_FILE).awaitTermination(),
+    )
     windows = monitoring.power_windows_table(spark, output).read()
-    assert values(windows, "unix_seconds(window_start)", "readings", "mean_watts") == [(-600, 2, 200), (-300, 2, 200), (0, 2, 200)]
+    assert values(windows, "unix_seconds(window_start)", "readings", "mean_watts") == [
+        (-600, 2, 200),
+        (-300, 2, 200),
+        (0, 2, 200),
+    ]
     assert values(quarantine_table(spark, output).read(), "payload_id", "reason") == [(2, "too_late")]
 
 
@@ -234,4 +245,6 @@ def test_decoding_rules_and_lookups_work_on_a_stream_as_they_are(spark, tmp_path
     points = read_line_protocol(read_stream(spark, inbox.table, inbox.path))
     scaled = apply_point_rules(points, [{"step": "scale_fields", "globs": "v", "factor": 0.01}])
     pods = frame(spark, "pod_id STRING, labels MAP<STRING,STRING>", [("p", {"app": "web"})])
-    assert values(collect_stream(spark, attach_pod_labels(scaled, pods), output), "tags.app", "fields.v") == [("web", 0.5)]
+    assert values(
+        collect_stream(spark, attach_pod_labels(scaled, pods), output), "tags.app", "fields.v"
+    ) == [("web", 0.5)]

@@ -92,7 +92,9 @@ def test_scratch_space_on_a_cluster_has_to_be_shared():
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf=conf)
 
-    assert scratch_path(cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/rackwatt-app/x-")
+    assert scratch_path(
+        cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"}), "x"
+    ).startswith("hdfs:///shared/rackwatt-app/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster(), "x")
 
