@@ -6,6 +6,7 @@ with a dict that it may fill and that no other series sees. It returns or yields
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import pandas as pd
@@ -31,15 +32,19 @@ def apply_per_series(
 
     Nothing is known about a script's state, so this is the one operator that cannot split a series. In batch, Spark
     sorts each series on disk and the rows flow through in Arrow batches, so memory does not grow with its length.
-    On a stream the state lives in the query's checkpoint, and a row that is not newer than the last one is skipped.
+
+    On a stream the state lives in the query's checkpoint. Rows are taken by ``seq``, and one that is not newer than
+    the last is skipped. A series' rows of one micro-batch are held in memory, so limit the files per batch.
     """
     order = ["ts_ns", "seq"] if "seq" in series.columns else ["ts_ns"]
-    apply = _apply_to_stream if series.isStreaming else _apply_to_batch
-    return apply(series, keys, order, script, StructType.fromDDL(schema), dict(constants or {}))
+    bound, emits = partial(script, **(constants or {})), StructType.fromDDL(schema)
+    if series.isStreaming:
+        return _apply_to_stream(series, keys, order[::-1], bound, emits)
+    return _apply_to_batch(series, keys, order, bound, emits)
 
 
 def _apply_to_batch(
-    series: DataFrame, keys: Sequence[str], order: list[str], script: Script, schema: StructType, constants: dict
+    series: DataFrame, keys: Sequence[str], order: list[str], script: Script, schema: StructType
 ) -> DataFrame:
     arrow_schema, columns = to_arrow_schema(schema), series.columns
 
@@ -52,14 +57,14 @@ def _apply_to_batch(
                 key = [row[name] for name in keys]
                 if key != current:
                     current, state = key, {}
-                emitted.extend(script(row, state, **constants) or ())
+                emitted.extend(script(row, state) or ())
             yield pa.RecordBatch.from_pylist(emitted, arrow_schema)
 
     return series.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def _apply_to_stream(
-    series: DataFrame, keys: Sequence[str], order: list[str], script: Script, schema: StructType, constants: dict
+    series: DataFrame, keys: Sequence[str], order: list[str], script: Script, schema: StructType
 ) -> DataFrame:
     input_schema = to_arrow_schema(series.schema)
 
@@ -69,7 +74,7 @@ def _apply_to_stream(
         for row in pa.Table.from_pandas(pd.concat(chunks).sort_values(order), input_schema).to_pylist():
             if newest is None or row["ts_ns"] > newest:
                 newest = row["ts_ns"]
-                emitted.extend(script(row, state, **constants) or ())
+                emitted.extend(script(row, state) or ())
         saved.update((newest, pickle.dumps(state)))
         if emitted:
             yield pd.DataFrame(emitted, columns=schema.names, dtype=object)

@@ -149,5 +149,5 @@ def run_host(
     buckets = bucket_table(spark, output, per_server)
     with side_by_side(spark) as submit:
         submit(quarantine, output, rejected_page_lines(pages))
-        store_points(server_points(spread(read_table(spark, "host_points", host_points), "seq"), pages), buckets)
+        store_points(server_points(spread(read_table(spark, "host_points", host_points)), pages), buckets)
     return buckets.read().drop("seq")

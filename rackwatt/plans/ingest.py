@@ -15,14 +15,14 @@ from rackwatt.scratch import cached
 from rackwatt.sinks.quarantine import quarantine, rejects
 from rackwatt.sinks.tables import Table
 from rackwatt.sources.line_protocol import parse_lines
-from rackwatt.sources.tables import read_table
+from rackwatt.sources.tables import read_table, spread
 
 KeySpec = Mapping[str, Sequence[str]]
 
 
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     """The parsed lines of one feed, copies counted once."""
-    return parse_lines(drop_copies(lines.where(is_in("feed", [feed])).drop("feed")))
+    return parse_lines(spread(drop_copies(lines.where(is_in("feed", [feed])).drop("feed"))))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

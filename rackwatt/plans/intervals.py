@@ -14,7 +14,7 @@ from rackwatt.plans.ingest import accepted_lines, parse_feed, rejected_lines, ro
 from rackwatt.scratch import cached
 from rackwatt.sinks.line_protocol import publish, render_metrics
 from rackwatt.sinks.quarantine import quarantine
-from rackwatt.sources.exporter_samples import SERIES_KEYS, counter_series, power_series
+from rackwatt.sources.exporter_samples import SERIES_KEYS, device_series, power_series
 from rackwatt.sources.tables import read_table
 
 INTERVAL_FIELDS = {POWER_GAUGE: SERVER_KWH, **DEVICE_COUNTERS}
@@ -52,7 +52,7 @@ def interval_metrics(samples: DataFrame, pair: Pairing = with_previous, cpu_mode
 
 def device_increases(samples: DataFrame, pair: Pairing = with_previous) -> DataFrame:
     """Each instance's network and disk increases per interval, as the ``total`` over its count of ``devices``."""
-    series = counter_series(samples, list(DEVICE_COUNTERS)).selectExpr(
+    series = device_series(samples).selectExpr(
         "instance", f"{translate('measurement', DEVICE_COUNTERS)} AS field", "device", "ts_ns", "seq", "value"
     )
     totals = sum_interval_deltas(series, ["instance", "field", "device"], "value", ["instance", "field"], pair)

@@ -16,11 +16,12 @@ from rackwatt.sinks import buckets, line_protocol
 from rackwatt.sources import grid_polls, inventory, item_polls, scrape_pages
 from rackwatt.sources.line_protocol import field_number, field_text, parse_lines
 from rackwatt.sources.series_exports import block_samples, decode_exports, valid_blocks
+from rackwatt.sources.tables import spread
 
 
 def read_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field of every valid line, and one flagged as ``rejected`` for every other line."""
-    points = with_columns(parse_lines(drop_copies(load(spark, data_dir, "metric_lines"))), tags=tag_text())
+    points = with_columns(parse_lines(spread(drop_copies(load(spark, data_dir, "metric_lines")))), tags=tag_text())
     return points.selectExpr("*", "explode_outer(raw_fields) AS (field, literal)").selectExpr(
         "seq",
         "measurement",

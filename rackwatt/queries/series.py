@@ -2,58 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackwatt.catalogue import CPU_SECONDS, DEVICE_COUNTERS, DRAM_POWER, PACKAGE_POWER, POWER_SENSOR
+from rackwatt.catalogue import CPU_SECONDS
 from rackwatt.frames import evaluate_once, with_columns
 from rackwatt.functions.numbers import numeric_fields
 from rackwatt.functions.tags import tag_text
 from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators import counters, dedup, energy, ordered, scripts
-from rackwatt.operators.selectors import filter_measurement, filter_tag_pass
-from rackwatt.operators.transforms import round_time, to_series
 from rackwatt.plans import intervals
 from rackwatt.queries.decoding import read_series_export
 from rackwatt.queries.inputs import load
 from rackwatt.scratch import materialize
-from rackwatt.sources.exporter_samples import SERIES_KEYS, counter_series, power_readings, power_series
-from rackwatt.sources.item_polls import read_item_snapshots
+from rackwatt.sources.exporter_samples import (
+    DEVICE_KEYS,
+    SERIES_KEYS,
+    counter_series,
+    device_series,
+    power_readings,
+    power_series,
+)
+from rackwatt.sources.host_points import chassis_power, gpu_power, package_power
+from rackwatt.sources.item_polls import ITEM_KEYS, item_series
 
-DEVICE_KEYS = ("measurement", "instance", "device")
 CORE_KEYS = ("instance", "cpu")
-ITEM_KEYS = ("facility_id", "poller", "hostid", "item_key")
-
-
-def device_series(samples: DataFrame) -> DataFrame:
-    """The network and disk counters."""
-    return counter_series(samples, list(DEVICE_COUNTERS)).drop("cpu", "mode")
-
-
-def chassis_power(points: DataFrame) -> DataFrame:
-    """The ``watts`` of whole servers, at whole seconds."""
-    sensors = filter_tag_pass(filter_measurement(points, "ipmi_sensor"), {"name": POWER_SENSOR})
-    return to_series(round_time(sensors), [], ["value"]).selectExpr(
-        "server_id", "ts_ns", "seq", "value AS watts"
-    ).dropna()
-
-
-def package_power(points: DataFrame) -> DataFrame:
-    """The ``cpu_watts`` or ``dram_watts`` or both of processor packages, at whole seconds."""
-    series = to_series(
-        round_time(filter_measurement(points, "powerstat_package")), ["package"], [PACKAGE_POWER, DRAM_POWER]
-    )
-    return series.dropna(how="all", subset=[PACKAGE_POWER, DRAM_POWER]).selectExpr(
-        "server_id", "package", "ts_ns", "seq", f"{PACKAGE_POWER} AS cpu_watts", f"{DRAM_POWER} AS dram_watts"
-    )
-
-
-def gpu_power(points: DataFrame) -> DataFrame:
-    """The ``watts`` of GPUs, at whole seconds."""
-    series = to_series(round_time(filter_measurement(points, "nvidia_smi")), ["index"], ["power_draw"])
-    return series.selectExpr("server_id", "index AS gpu", "ts_ns", "seq", "power_draw AS watts").dropna(subset="watts")
-
-
-def item_clocks(polls: DataFrame) -> DataFrame:
-    """The valid items of all monitored hosts."""
-    return read_item_snapshots(polls).where("valid").select("poll_id", *ITEM_KEYS, "ts_ns", "value")
 
 
 def energy_kwh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +79,7 @@ def non_idle_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean power between the readings of each facility energy meter."""
     keys = ["facility_id", "hostid", "item_key"]
-    meters = item_clocks(load(spark, data_dir, "item_polls")).where("endswith(item_key, '_Energy_Meter_Wh')")
+    meters = item_series(load(spark, data_dir, "item_polls")).where("endswith(item_key, '_Energy_Meter_Wh')")
     readings = materialize(meters.selectExpr(*keys, "ts_ns", "poll_id AS seq", "value"), "energy-meters")
     rates = counters.hourly_rate(readings, keys, "value")
     return rates.selectExpr(*keys, f"ts_ns DIV {NS_PER_SECOND} AS clock", "amount AS delta_wh", "per_hour AS avg_watts")
@@ -161,7 +131,7 @@ def drop_repeated_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose clock has changed since the same poller last saw them."""
     polls = load(spark, data_dir, "item_polls")
     split = ordered.is_skewed(polls, ["facility_id", "poller", "hostid"])
-    return dedup.drop_repeated_clock(item_clocks(polls), ITEM_KEYS, ["poll_id"], split)
+    return dedup.drop_repeated_clock(item_series(polls), ITEM_KEYS, ["poll_id"], split)
 
 
 def drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from rackwatt.operators.enrich import attach_server_id
 from rackwatt.plans.facility import grid_table
 from rackwatt.plans.ingest import read_keyed_tables
 from rackwatt.plans.pods import read_labelled
-from rackwatt.queries import series
 from rackwatt.queries.inputs import load, locate
 from rackwatt.scratch import scratch_path
 from rackwatt.sinks.buckets import live_buckets
 from rackwatt.sinks.tables import results_table
-from rackwatt.sources.exporter_samples import power_series
+from rackwatt.sources.exporter_samples import DEVICE_KEYS, device_series, power_series
+from rackwatt.sources.host_points import chassis_power, gpu_power, package_power
 from rackwatt.sources.inventory import read_server_map
+from rackwatt.sources.item_polls import ITEM_KEYS, item_series
 from rackwatt.sources.series_exports import decode_exports, valid_blocks
 from rackwatt.sources.tables import read_stream
 from rackwatt.streaming import exporters, facilities, lines, monitoring, operators, servers
@@ -138,9 +139,9 @@ def stream_counter_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates per second of the network and disk counters, as their samples arrive."""
 
     def step(batch: MicroBatch) -> DataFrame:
-        return counter_diff(batch.rows, series.DEVICE_KEYS, ["value"], ratio=True, pair=operators.pairing(batch))
+        return counter_diff(batch.rows, DEVICE_KEYS, ["value"], ratio=True, pair=operators.pairing(batch))
 
-    return _replay_step(spark, data_dir, "exporter_samples", series.device_series, step)
+    return _replay_step(spark, data_dir, "exporter_samples", device_series, step)
 
 
 def stream_energy_kwh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def stream_server_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     def step(batch: MicroBatch) -> DataFrame:
         return operators.energy_joules(batch, batch.rows, ["server_id"], ["watts"])
 
-    return _replay_step(spark, data_dir, "host_points", series.chassis_power, step)
+    return _replay_step(spark, data_dir, "host_points", chassis_power, step)
 
 
 def stream_cpu_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def stream_cpu_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     def step(batch: MicroBatch) -> DataFrame:
         return operators.energy_joules(batch, batch.rows, ["server_id"], ["cpu_watts", "dram_watts"], ["package"])
 
-    return _replay_step(spark, data_dir, "host_points", series.package_power, step)
+    return _replay_step(spark, data_dir, "host_points", package_power, step)
 
 
 def stream_gpu_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def stream_gpu_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     def step(batch: MicroBatch) -> DataFrame:
         return operators.energy_joules(batch, batch.rows, ["server_id"], ["watts"], ["gpu"])
 
-    return _replay_step(spark, data_dir, "host_points", series.gpu_power, step)
+    return _replay_step(spark, data_dir, "host_points", gpu_power, step)
 
 
 def stream_dedup_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +194,9 @@ def stream_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of all monitored hosts, whenever a poller finds their clock changed."""
 
     def step(batch: MicroBatch) -> DataFrame:
-        return operators.drop_repeated_clock(batch, batch.rows, series.ITEM_KEYS, ["poll_id"])
+        return operators.drop_repeated_clock(batch, batch.rows, ITEM_KEYS, ["poll_id"])
 
-    return _replay_step(spark, data_dir, "item_polls", series.item_clocks, step)
+    return _replay_step(spark, data_dir, "item_polls", item_series, step)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

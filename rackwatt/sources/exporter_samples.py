@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rackwatt.catalogue import POWER_GAUGE
+from rackwatt.catalogue import DEVICE_COUNTERS, POWER_GAUGE
 from rackwatt.frames import evaluate_once
 from rackwatt.functions.numbers import parse_number
 from rackwatt.functions.tags import tag
@@ -12,6 +12,7 @@ from rackwatt.functions.text import matches_glob
 from rackwatt.operators.ordered import first_arrivals
 
 SERIES_KEYS = ("measurement", "instance", "device", "cpu", "mode")
+DEVICE_KEYS = ("measurement", "instance", "device")
 
 
 def numeric_samples(samples: DataFrame, measurements: Sequence[str]) -> DataFrame:
@@ -25,6 +26,11 @@ def counter_series(samples: DataFrame, measurements: Sequence[str] = ("*_total",
     return numeric_samples(samples, measurements).select(*SERIES_KEYS, "ts_ns", "seq", "value")
 
 
+def device_series(samples: DataFrame) -> DataFrame:
+    """``counter_series`` of the network and disk counters."""
+    return counter_series(samples, list(DEVICE_COUNTERS)).drop("cpu", "mode")
+
+
 def power_series(samples: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
     """Power samples as ``instance``, a column per tag in ``tags``, ``ts_ns``, ``seq`` and ``watts``."""
     return numeric_samples(samples, [POWER_GAUGE]).selectExpr(

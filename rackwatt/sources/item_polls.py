@@ -8,6 +8,8 @@ from rackwatt.functions.text import matches_whole
 from rackwatt.functions.times import NS_PER_SECOND, seconds_to_ns
 from rackwatt.sources.json_bodies import decode_bodies
 
+ITEM_KEYS = ("facility_id", "poller", "hostid", "item_key")
+
 _ANSWER = "STRUCT<result: ARRAY<STRUCT<key_: STRING, lastclock: STRING, lastvalue: STRING>>, error: STRING>"
 
 
@@ -31,3 +33,8 @@ def read_item_snapshots(polls: DataFrame) -> DataFrame:
     good = decode_item_polls(polls).where("error IS NULL")
     items = type_entries(good.selectExpr(*landing, "explode(items) AS (item_key, entry)"))
     return with_columns(items, clock=f"ts_ns DIV {NS_PER_SECOND}").drop("entry")
+
+
+def item_series(polls: DataFrame) -> DataFrame:
+    """The valid items as each poller saw them, with ``poll_id`` as their arrival number."""
+    return read_item_snapshots(polls).where("valid").select("poll_id", *ITEM_KEYS, "ts_ns", "value")

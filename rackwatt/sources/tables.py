@@ -30,7 +30,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows cost far more to decode than to read.
-_COSTLY = {"metric_lines", "series_exports", "scrape_pages", "item_polls", "grid_polls"}
+_COSTLY = {"series_exports", "scrape_pages", "item_polls", "grid_polls"}
 _SMALL_BYTES_PER_CORE = 2 << 20
 
 
@@ -39,17 +39,17 @@ def arrival_column(table: str) -> str:
     return SCHEMAS[table].split()[0]
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores, since it may be a single row group. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read the input ``table`` from a Parquet file or folder."""
     apply_defaults(spark)
     rows = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
-    return spread(rows, arrival_column(table)) if table in _COSTLY else rows
+    return spread(rows) if table in _COSTLY else rows
 
 
 def read_stream(spark: SparkSession, table: str, path: str, max_files: int | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ def successive_loads(rows: DataFrame, arrival: str, loads: int) -> list[DataFram
     cuts = quantile_cuts(rows, arrival, loads)
     after = ["true", *(f"{arrival} > {cut}" for cut in cuts)]
     up_to = [*(f"{arrival} <= {cut}" for cut in cuts), "true"]
-    return [spread(rows.where(f"{low} AND {high}"), arrival) for low, high in zip(after, up_to, strict=True)]
+    return [spread(rows.where(f"{low} AND {high}")) for low, high in zip(after, up_to, strict=True)]
 
 
 def replay(
@@ -39,7 +39,7 @@ def replay(
     def stage(table: str) -> None:
         rows, arrival = read_table(spark, table, history[table]), arrival_column(table)
         parts = with_columns(
-            spread(rows, arrival), part=quantile_blocks(rows, arrival, 1 if table in ahead else batches)
+            spread(rows), part=quantile_blocks(rows, arrival, 1 if table in ahead else batches)
         )
         parts.write.partitionBy("part").parquet(f"{root}/waiting/{table}")
         if not folder.exists(f"waiting/{table}/part=0"):
