@@ -16,7 +16,7 @@ _SCHEMA = "instance STRING, readings BIGINT, kept BIGINT, rounds INT, mean_watts
 _SLACK = 1 + 1e-12
 
 
-def power_baseline(readings: DataFrame, deviations: float = 3.0, task_rows: int = 1_000_000) -> DataFrame:
+def power_baseline(readings: DataFrame, deviations: float = 3.0, task_rows: int = 200_000) -> DataFrame:
     """The mean and spread of each instance's ``watts`` after discarding those over ``deviations`` from the mean.
 
     Order does not matter, so readings are first counted per level. An instance with at most ``task_rows`` levels is

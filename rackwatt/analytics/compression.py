@@ -8,11 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rackwatt.operators.arrow_rows import tuples
+from rackwatt.operators.arrow_rows import from_tuples, tuples
 from rackwatt.operators.ordered import time_blocks
 
-_BATCH_ROWS = 10000
-
 
 class _Span(NamedTuple):
     instance: str
@@ -51,10 +49,9 @@ def _join_neighbours(spans: DataFrame, max_error: float) -> DataFrame:
     schema = to_arrow_schema(spans.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_Span._make(row) for batch in batches for row in tuples(batch))
+        rows = map(_Span._make, tuples(batches))
         joined = (span for _, group in itertools.groupby(rows, lambda row: row[:2]) for span in _grow(group, max_error))
-        while chunk := list(itertools.islice(joined, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
+        return from_tuples(joined, schema)
 
     in_order = spans.repartition("instance", "block").sortWithinPartitions("instance", "block", "first_ts_ns")
     return in_order.mapInArrow(run, spans.schema)

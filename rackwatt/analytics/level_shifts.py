@@ -17,7 +17,7 @@ _SUMMARY = {"first_ts_ns": "min(ts_ns)", "last_ts_ns": "max(ts_ns)", "readings":
 
 
 def power_level_shifts(
-    readings: DataFrame, min_readings: int = 24, max_cost_share: float = 0.8, task_rows: int = 1_000_000
+    readings: DataFrame, min_readings: int = 24, max_cost_share: float = 0.8, task_rows: int = 200_000
 ) -> DataFrame:
     """Split each instance's readings (one per time) into numbered segments of steady ``watts``.
 

@@ -56,7 +56,8 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str] =
     return _pick(rows, keys, version, "max_by")
 
 
-def _tasks(rows: DataFrame) -> int:
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the work on ``rows`` should be spread over."""
     spark = rows.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
@@ -66,7 +67,7 @@ def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
     choice = rows.sparkSession.conf.get(SPLIT_SETTING, "auto")
     if choice != "auto":
         return {"always": True, "never": False}[choice]
-    tasks = _tasks(rows)
+    tasks = task_count(rows)
     sizes = [
         task.size for task in summarize(rows, [f"pmod(hash({', '.join(keys)}), {tasks})"], size="count(*)").collect()
     ]
@@ -116,7 +117,7 @@ def by_arrival(
 ) -> Order:
     """The order by ``columns``, the first being an arrival number. Those have no pace, so blocks are quantiles."""
     split = is_skewed(rows, keys) if split is None else split
-    blocks = min(2 * _tasks(rows), _MAX_ARRIVAL_BLOCKS)
+    blocks = min(2 * task_count(rows), _MAX_ARRIVAL_BLOCKS)
     return Order(keys, columns, quantile_blocks(rows, columns[0], blocks) if split else None)
 
 

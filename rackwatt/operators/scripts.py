@@ -1,12 +1,15 @@
 """A hook for a caller's own stateful logic per series.
 
 A script is a function ``script(row, state, **constants)``. It gets each row of a series as a dict, in time order,
-with a dict that it may fill and that no other series sees. It returns or yields any number of dicts to emit.
+with a dict that it may fill and that no other series sees. It returns or yields any number of dicts to emit. Like any
+Spark function it may be run more than once, so it must depend on its arguments alone, and its state must pickle.
 """
 
+import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
@@ -16,10 +19,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from rackwatt.operators.arrow_rows import tuples
+from rackwatt.frames import summarize, with_columns
+from rackwatt.operators.arrow_rows import from_tuples, tuples
+from rackwatt.operators.joins import lookup
+from rackwatt.operators.ordered import first_arrivals, is_skewed, latest_by_key, quantile_blocks, task_count
+from rackwatt.operators.transforms import union_points
+from rackwatt.scratch import materialize, scratch_path
 
 Script = Callable[..., Iterable[Mapping[str, Any]] | None]
 
+_PARALLEL_PASSES = 3
+
 
 def apply_per_series(
     series: DataFrame,
@@ -27,11 +37,12 @@ def apply_per_series(
     script: Script,
     schema: str,
     constants: Mapping[str, Any] | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """Run ``script`` over each series and return what it emits, as rows of ``schema``.
 
-    Nothing is known about a script's state, so this is the one operator that cannot split a series. In batch, Spark
-    sorts each series on disk and the rows flow through in Arrow batches, so memory does not grow with its length.
+    In batch, Spark sorts the series and their rows flow through in Arrow batches, so memory does not grow with their
+    length. Hot series are run in blocks; ``split`` says whether there are any, and is measured unless given.
 
     On a stream the state lives in the query's checkpoint. Rows are taken by ``seq``, and one that is not newer than
     the last is skipped. A series' rows of one micro-batch are held in memory, so limit the files per batch.
@@ -40,27 +51,69 @@ def apply_per_series(
     bound, emits = partial(script, **(constants or {})), StructType.fromDDL(schema)
     if series.isStreaming:
         return _apply_to_stream(series, keys, order[::-1], bound, emits)
-    return _apply_to_batch(series, keys, order, bound, emits)
+    run = partial(_run_blocks, keys=keys, order=order, script=bound, emits=emits)
+    rows = with_columns(series, _block="0", _start="CAST(NULL AS BINARY)")
+    results = _run_split(rows, keys, run) if (is_skewed(series, keys) if split is None else split) else run(rows)
+    return results.where("_end IS NULL").select("_emitted.*")
 
 
-def _apply_to_batch(
-    series: DataFrame, keys: Sequence[str], order: list[str], script: Script, schema: StructType
-) -> DataFrame:
-    arrow_schema, columns = to_arrow_schema(schema), series.columns
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state = None, {}
-        for batch in batches:
-            emitted = []
-            for cells in tuples(batch):
-                row = dict(zip(columns, cells, strict=True))
-                key = [row[name] for name in keys]
-                if key != current:
-                    current, state = key, {}
-                emitted.extend(script(row, state) or ())
-            yield pa.RecordBatch.from_pylist(emitted, arrow_schema)
+def _run_blocks(rows: DataFrame, keys: Sequence[str], order: list[str], script: Script, emits: StructType) -> DataFrame:
+    """Run each ``_block`` of each series, from the pickled ``_start`` state in a row ahead of it or else from none.
 
-    return series.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    Gives a row for everything ``_emitted``, and one per block with its ``_start`` and ``_end`` state.
+    """
+    block, columns = [*keys, "_block"], rows.columns
+    schema = rows.select(*block).schema.add("_emitted", emits).add("_start", "binary").add("_end", "binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        records = (dict(zip(columns, cells, strict=True)) for cells in tuples(batches))
+        for group, members in itertools.groupby(records, itemgetter(*block)):
+            start, state = None, {}
+            for row in members:
+                del row["_block"]
+                if given := row.pop("_start"):
+                    start, state = given, pickle.loads(given)
+                else:
+                    yield from ((*group, dict(emitted), None, None) for emitted in script(row, state) or ())
+            yield *group, None, start, pickle.dumps(state)
+
+    in_order = rows.repartition(*block).sortWithinPartitions(*block, *order)
+    return in_order.mapInArrow(lambda batches: from_tuples(results(batches), arrow_schema), schema)
+
+
+def _run_split(rows: DataFrame, keys: Sequence[str], run: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cut the hot series into blocks, and rerun blocks until each has started from the state that the last ended in.
+
+    At first all blocks start from no state. Most scripts forget the distant past, so the blocks still *end* in the
+    right state and a second parallel pass settles them. For a script that never forgets, the blocks are run one
+    after the other instead, which is no faster than one task but keeps every task small. The result is exact.
+    """
+    spark, block, tasks = rows.sparkSession, [*keys, "_block"], task_count(rows)
+    rows = materialize(rows, "script-input")
+    hot = materialize(summarize(rows, keys, _size="count(*)").where(f"_size > {rows.count() // tasks}"), "hot-series")
+    hot_rows = lookup(rows, hot, keys, "left_semi")
+    hot_rows = with_columns(hot_rows, _block=quantile_blocks(hot_rows, "ts_ns", tasks))
+    # Sorted by block, so that a pass over a few blocks skips the files of the others.
+    hot_rows = materialize(hot_rows.repartitionByRange(tasks, "_block").sortWithinPartitions("_block"), "hot-blocks")
+
+    path, pending = scratch_path(spark, "script-passes"), hot_rows
+    for number in itertools.count(1):
+        with_columns(run(pending), _pass=str(number)).write.mode("append").parquet(path)
+        passes = spark.read.parquet(path)
+        latest = latest_by_key(passes.where("_end IS NOT NULL").drop("_emitted"), block, ["_pass"])
+        due = f"lag(_end) OVER (PARTITION BY {', '.join(keys)} ORDER BY _block)"
+        stale = with_columns(latest, _due=due).where("NOT _due <=> _start").selectExpr(*block, "_due AS _start")
+        stale = stale if number < _PARALLEL_PASSES else first_arrivals(stale, keys, ["_block"])
+        stale = materialize(stale, "block-starts")
+        first, last = stale.selectExpr("min(_block)", "max(_block)").first()
+        if first is None:
+            break
+        pending = union_points(
+            lookup(hot_rows.where(f"_block BETWEEN {first} AND {last}"), stale, block, "left_semi"), stale
+        )
+    settled = lookup(passes, latest.select(*block, "_pass"), [*block, "_pass"], "left_semi")
+    return run(lookup(rows, hot, keys, "left_anti")).unionByName(settled.drop("_pass"))
 
 
 def _apply_to_stream(

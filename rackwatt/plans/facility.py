@@ -1,5 +1,8 @@
 """The facility job: power meters and the grid's carbon mix become standard ``facility`` points."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.catalogue import METER_FIELDS
@@ -9,9 +12,9 @@ from rackwatt.functions.tags import columns_as_tag_text
 from rackwatt.functions.text import quote
 from rackwatt.operators.dedup import drop_repeated_clock
 from rackwatt.operators.enrich import filter_host_items, map_facility_items, resolve_meter_hosts
-from rackwatt.operators.ordered import latest_by_key
+from rackwatt.operators.ordered import is_skewed, latest_by_key
 from rackwatt.operators.transforms import union_points
-from rackwatt.scratch import cached, materialize
+from rackwatt.scratch import cached
 from rackwatt.sinks.buckets import bucket_table, store_points
 from rackwatt.sinks.quarantine import quarantine, rejects, report_table
 from rackwatt.sinks.tables import KeyedTable, results_table
@@ -39,22 +42,25 @@ def meter_readings(items: DataFrame) -> DataFrame:
     return items.where("valid").select(*ITEM_COLUMNS, "poller")
 
 
-def new_readings(readings: DataFrame) -> DataFrame:
-    """Skip the readings that a poller saw in its previous poll; meters refresh more slowly than they are polled."""
-    return drop_repeated_clock(readings, POLLER_KEYS, ["poll_id"]).drop("poller")
+def new_readings(items: DataFrame, polls: DataFrame) -> DataFrame:
+    """The valid ``items`` that their poller did not see in its previous poll; meters refresh slower than it asks."""
+    # A series has at most one reading per poll, so counting the ``polls`` shows whether any is hot.
+    split = is_skewed(polls, ["facility_id", "poller"])
+    return drop_repeated_clock(meter_readings(items), POLLER_KEYS, ["poll_id"], split).drop("poller")
 
 
 def item_metrics(polls: DataFrame, facilities: DataFrame, hosts: DataFrame) -> DataFrame:
     """Every poller's new meter readings under their standard field names."""
-    return new_readings(
-        materialize(meter_readings(meter_items(meter_polls(polls, facilities, hosts))), "meter-readings")
-    )
+    return new_readings(meter_items(meter_polls(polls, facilities, hosts)), polls)
 
 
 def missing_items(items: DataFrame, meter_hosts: DataFrame) -> DataFrame:
     """How often each meter of each resolved facility was missing from a good poll, or unusable."""
-    counts = {"polls": "count(*)", "missing_polls": "count_if(entry IS NULL)"}
-    counts["invalid_polls"] = "count_if(entry IS NOT NULL AND NOT valid)"
+    counts = {
+        "polls": "count(*)",
+        "missing_polls": "count_if(entry IS NULL)",
+        "invalid_polls": "count_if(entry IS NOT NULL AND NOT valid)",
+    }
     fields = ", ".join(map(quote, METER_FIELDS.values()))
     expected = meter_hosts.where("hosts = 1").selectExpr("facility_id", f"explode(array({fields})) AS field")
     found = expected.join(summarize(items, expected.columns, **counts), expected.columns, "left")
@@ -131,10 +137,11 @@ def run_grid(spark: SparkSession, grid_polls: str, facilities: str, output: str)
     return grid_table(spark, output).read().drop("pos")
 
 
-def _checked_readings(
+@contextmanager
+def meter_job(
     spark: SparkSession, item_polls: str, monitor_hosts: str, facilities: str, output: str
-) -> DataFrame:
-    """``item_metrics``, reporting unresolved hosts and missing meters and quarantining bad answers on the way."""
+) -> Iterator[DataFrame]:
+    """Yield ``item_metrics`` for storing, while unresolved hosts, missing meters and bad answers are written out."""
     sites, hosts = read_table(spark, "facilities", facilities), read_table(spark, "monitor_hosts", monitor_hosts)
     meter_hosts = resolve_meter_hosts(sites, hosts)
     unresolved = meter_hosts.where("hosts != 1").select("facility_id", "monitor_host", "hosts")
@@ -144,26 +151,40 @@ def _checked_readings(
         submit(report_table(spark, output, "unresolved_hosts").replace, unresolved)
         submit(quarantine, output, rejected_items(decoded))
         submit(report_table(spark, output, "missing_items").replace, missing_items(items, meter_hosts))
-        return new_readings(materialize(meter_readings(items), "meter-readings"))
+        yield new_readings(items, decoded)
 
 
 def run_items(spark: SparkSession, item_polls: str, monitor_hosts: str, facilities: str, output: str) -> DataFrame:
     """Store every poller's new meter readings, and report unresolved meter hosts and missing meters."""
     results = results_table(spark, output)
-    results.replace(_checked_readings(spark, item_polls, monitor_hosts, facilities, output))
+    with meter_job(spark, item_polls, monitor_hosts, facilities, output) as readings:
+        results.replace(readings)
     return results.read()
 
 
+@contextmanager
+def facility_job(
+    spark: SparkSession, item_polls: str, monitor_hosts: str, grid_polls: str, facilities: str, output: str
+) -> Iterator[DataFrame]:
+    """Yield the job's standard points for storing, while rejected payloads and the meter reports are written out."""
+    decoded = decode_grid_polls(read_table(spark, "grid_polls", grid_polls))
+    with (
+        meter_job(spark, item_polls, monitor_hosts, facilities, output) as items,
+        cached(decoded, now=True),
+        side_by_side(spark) as submit,
+    ):
+        submit(quarantine, output, rejected_history(decoded))
+        readings = merge_readings(items, usable_entries(history_entries(decoded)))
+        yield facility_points(readings, read_table(spark, "facilities", facilities))
+
+
 def run_facility(
     spark: SparkSession, item_polls: str, monitor_hosts: str, grid_polls: str, facilities: str, output: str
 ) -> DataFrame:
     """Store meter readings and both grid feeds as facility points in one bucket per facility."""
-    sites = read_table(spark, "facilities", facilities)
     buckets = bucket_table(spark, output)
-    items = _checked_readings(spark, item_polls, monitor_hosts, facilities, output)
-    decoded = decode_grid_polls(read_table(spark, "grid_polls", grid_polls))
-    with cached(decoded, now=True), side_by_side(spark) as submit:
-        submit(quarantine, output, rejected_history(decoded))
-        store_points(facility_points(merge_readings(items, usable_entries(history_entries(decoded))), sites), buckets)
-    stored = with_country(buckets.read().where("measurement = 'facility'"), sites, "field", "ts_ns", "value")
-    return stored.selectExpr("'facility' AS measurement", "*")
+    with facility_job(spark, item_polls, monitor_hosts, grid_polls, facilities, output) as points:
+        store_points(points, buckets)
+    stored = buckets.read().where("measurement = 'facility'")
+    placed = with_country(stored, read_table(spark, "facilities", facilities), "field", "ts_ns", "value")
+    return placed.selectExpr("'facility' AS measurement", "*")

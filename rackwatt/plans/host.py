@@ -1,6 +1,7 @@
 """The host job: what each server's own agent measures becomes standard ``server`` points."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +100,8 @@ def container_samples(pages: DataFrame) -> DataFrame:
     """The CPU seconds on scraped pages, per control group and ``cpu``, at whole seconds."""
     samples = read_scrape_pages(pages, CONTAINER_CPU).where("field = 'counter'")
     samples = round_time(filter_present(samples, tags=["id", "cpu"]))
-    samples = with_tag_text(
-        with_columns(samples, cgroup=tag("id"), cpu=tag("cpu"), labels=tag_text()), filling(SITE_TAGS)
-    )
+    samples = with_columns(samples, cgroup=tag("id"), cpu=tag("cpu"), labels=tag_text())
+    samples = with_tag_text(samples, filling(SITE_TAGS))
     return samples.select(*PAGE_ARRIVAL, "facility_id", *LABEL_KEYS, "tags", "ts_ns", "value")
 
 
@@ -136,18 +136,25 @@ def rejected_page_lines(pages: DataFrame) -> DataFrame:
 
 def server_points(points: DataFrame, pages: DataFrame) -> DataFrame:
     """All three branches as standard points. Copies of gauge points are left for the store to merge."""
-    containers = container_cpu_metrics(pages).withColumnRenamed("scrape_id", "seq")
-    metrics = union_points(gauge_metrics(points, has_copies=False), counter_metrics(points), containers)
+    with side_by_side(points.sparkSession) as submit:
+        containers = submit(container_cpu_metrics, pages)
+        probes = union_points(gauge_metrics(spread(points), has_copies=False), counter_metrics(points))
+    metrics = union_points(probes, containers.result().withColumnRenamed("scrape_id", "seq"))
     return with_columns(metrics, measurement="'server'")
 
 
-def run_host(
-    spark: SparkSession, host_points: str, scrape_pages: str, output: str, per_server: bool = True
-) -> DataFrame:
-    """Store probe points and container pages as server points in one bucket per facility."""
+@contextmanager
+def host_job(spark: SparkSession, host_points: str, scrape_pages: str, output: str) -> Iterator[DataFrame]:
+    """Yield the job's standard points for storing, while malformed page lines are quarantined."""
     pages = read_table(spark, "scrape_pages", scrape_pages)
-    buckets = bucket_table(spark, output, per_server)
     with side_by_side(spark) as submit:
         submit(quarantine, output, rejected_page_lines(pages))
-        store_points(server_points(spread(read_table(spark, "host_points", host_points)), pages), buckets)
+        yield server_points(read_table(spark, "host_points", host_points), pages)
+
+
+def run_host(spark: SparkSession, host_points: str, scrape_pages: str, output: str) -> DataFrame:
+    """Store probe points and container pages as server points in one bucket per facility."""
+    buckets = bucket_table(spark, output, per_server=True)
+    with host_job(spark, host_points, scrape_pages, output) as points:
+        store_points(points, buckets)
     return buckets.read().drop("seq")

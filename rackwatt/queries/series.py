@@ -143,6 +143,9 @@ def drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power readings that pass a dead band of 25 watts, run as a caller's script."""
-    readings = power_readings(load(spark, data_dir, "exporter_samples"))
+    samples = load(spark, data_dir, "exporter_samples")
+    split = ordered.is_skewed(power_series(samples), ["instance"])
     schema = "instance STRING, ts_ns BIGINT, watts DOUBLE, skipped BIGINT"
-    return scripts.apply_per_series(readings, ["instance"], scripts.dead_band, schema, {"band": 25})
+    return scripts.apply_per_series(
+        power_readings(samples), ["instance"], scripts.dead_band, schema, {"band": 25}, split
+    )

@@ -1,8 +1,8 @@
 """Output folders that a job can write again after a stop without losing or repeating rows.
 
 Every write is a plain Spark append into a new ``load=<id>`` partition, followed by a small marker file in ``_loads``.
-Readers only select marked loads, so a write that was cut short is invisible and nothing has to be overwritten. A
-table has one writer at a time.
+Readers only select marked loads, so a write that was cut short is invisible and nothing has to be overwritten.
+Appends to a table without ``partition_by`` may overlap; otherwise a table has one writer at a time.
 """
 
 import itertools
@@ -160,7 +160,8 @@ class KeyedTable(Table):
         """The current rows that agree with any of ``rows`` in the key ``columns``."""
         loads = self.loads()
         versions = self._scan(loads, span or self._span(rows, columns))
-        return self._current(lookup(versions, rows.select(*columns).distinct(), columns, "left_semi"), loads)
+        wanted = rows.select(*columns) if set(columns) == set(self.keys) else rows.select(*columns).distinct()
+        return self._current(lookup(versions, wanted, columns, "left_semi"), loads)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Store ``rows``, which are unique by key, in place of the rows with the same keys."""
@@ -186,8 +187,9 @@ class KeyedTable(Table):
         shared = scope or self.keys
         with cached(incoming):
             span = self._span(incoming, shared)
-            with cached(self.matching(incoming, shared, span), now=True) as stored:
-                self.append(self._changes(stored, incoming, combine, shared), token, span)
+            with cached(self.matching(incoming, shared, span)) as stored:
+                changes = self._changes(stored, incoming, combine, shared) if stored.count() else incoming
+                self.append(changes, token, span)
 
     def _changes(self, stored: DataFrame, incoming: DataFrame, combine: Combine, shared: Sequence[str]) -> DataFrame:
         # Most rows of a load are new, and those need no second look.

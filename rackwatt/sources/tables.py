@@ -48,12 +48,15 @@ def spread(rows: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read the input ``table`` from a Parquet file or folder."""
     apply_defaults(spark)
-    rows = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
     return spread(rows) if table in _COSTLY else rows
 
 
 def read_stream(spark: SparkSession, table: str, path: str, max_files: int | None = None) -> DataFrame:
-    """Follow a folder under which Parquet files of the input ``table`` land, taking ``max_files`` per batch."""
+    """Follow a folder under which Parquet files of the input ``table`` land, taking ``max_files`` per batch.
+
+    Files may land in subfolders of any name, and have to hold all their columns themselves.
+    """
     apply_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)

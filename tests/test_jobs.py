@@ -62,6 +62,15 @@ def test_a_rerun_with_a_late_point_corrects_the_increase_that_spanned_it(spark,
     assert run((0, 0.0), (60, 100.0), (30, 70.0)) == [(30, 70), (60, 30)]
 
 
+def test_jobs_run_one_by_one_and_then_together_fill_the_same_store(spark, odd_dir, output):
+    for job in ("fleet", "facility", "buckets"):
+        cli.main([job, "--input", odd_dir, "--output", output])
+    contents = store.bucket_contents(bucket_table(spark, output).read())
+    assert_same_rows(contents, run_sql(jobs_sql.LOAD_FACILITY_BUCKETS, odd_dir))
+    sources = set(values(quarantine_table(spark, output).read(), "source"))
+    assert sources == {"scrape_pages", "series_exports", "item_polls", "grid_polls"}
+
+
 def test_ingest_quarantines_with_reasons_and_a_rerun_replaces_the_tables(spark, tmp_path, output):
     good = f"{POWER_GAUGE},instance=n value=5i 1"
     lines = land_lines(tmp_path, "exporter", good, "cut off", "other,instance=n value=1 1", f"{POWER_GAUGE} value=1 1")

@@ -5,7 +5,7 @@ import pytest
 from rackwatt.operators import counters, dedup, energy, ordered
 from rackwatt.operators.joins import asof_join
 from rackwatt.operators.ranks import exact_percentile
-from rackwatt.operators.scripts import apply_per_series
+from rackwatt.operators.scripts import apply_per_series, dead_band
 from rackwatt.operators.sessions import merge_spans, point_spans
 from tests.rows import SECOND, frame, over_time, series, settings, values
 
@@ -159,7 +159,8 @@ def test_sessions_include_a_gap_of_exactly_the_limit(spark):
     ]
 
 
-def test_a_script_keeps_state_per_series_across_arrow_batches(spark):
+@both_ways
+def test_a_script_that_never_forgets_keeps_its_state_across_batches_and_blocks(spark):
     def every_nth_twice(row, state, n):
         state["seen"] = state.get("seen", 0) + 1
         return [row, row] if state["seen"] % n == 0 else None
@@ -169,3 +170,17 @@ def test_a_script_keeps_state_per_series_across_arrow_batches(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         emitted = apply_per_series(frame(spark, SERIES, rows[::-1]), ["k"], every_nth_twice, "seq BIGINT", {"n": 3})
         assert values(emitted, "seq") == sorted(expected * 2)
+
+
+@both_ways
+def test_the_dead_band_matches_a_loop(spark):
+    rows = in_order(random_samples(7, 400, 400, [100.0, 110.0, 125.0, 140.0, 400.0]), 1, 2)
+    last, expected = {}, []
+    for key, _, seq, watts in rows:
+        level, skipped = last.get(key, (None, 0))
+        moved = level is None or abs(watts - level) >= 25
+        last[key] = (watts, 0) if moved else (level, skipped + 1)
+        expected += [(seq, skipped)] if moved else []
+    readings = frame(spark, SERIES, rows).withColumnRenamed("value", "watts")
+    emitted = apply_per_series(readings, ["k"], dead_band, "seq BIGINT, skipped BIGINT", {"band": 25})
+    assert values(emitted) == sorted(expected)
