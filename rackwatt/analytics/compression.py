@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rackwatt.operators.arrow_rows import from_tuples, tuples
-from rackwatt.operators.ordered import time_blocks
+from rackwatt.operators.ordered import Cuts, block_number, hot_cuts
 
 
 class _Span(NamedTuple):
@@ -23,16 +23,17 @@ class _Span(NamedTuple):
     joinable: bool
 
 
-def compress_power_series(readings: DataFrame, max_error: float = 10.0) -> DataFrame:
+def compress_power_series(readings: DataFrame, max_error: float = 10.0, cuts: Cuts | None = None) -> DataFrame:
     """Segments of consecutive readings (one per instance and time) that all lie within ``max_error`` of one level.
 
-    Each time block is segmented on its own, greedily. A second pass, over just the first and last segment of each
-    block, joins across block boundaries. After it no two neighbours could be joined, so there are fewer than twice
-    as many segments as the fewest possible.
+    Growing each segment as far as it goes gives the fewest possible. Where series are cut into blocks, each block is
+    segmented on its own, and a second pass over just their first and last segments joins across the cuts. After it no
+    two neighbours could be joined, so there are fewer than twice the fewest.
     """
+    cuts = hot_cuts(readings, ["instance"]) if cuts is None else cuts
     spans = readings.selectExpr(
         "instance",
-        f"{time_blocks(readings)} AS block",
+        f"{block_number(cuts, 'ts_ns')} AS block",
         "ts_ns AS first_ts_ns",
         "ts_ns AS last_ts_ns",
         "1L AS readings",
@@ -40,7 +41,9 @@ def compress_power_series(readings: DataFrame, max_error: float = 10.0) -> DataF
         "watts AS high",
         "true AS joinable",
     )
-    segments = _join_neighbours(_join_neighbours(spans, max_error), max_error)
+    segments = _join_neighbours(spans, max_error)
+    if cuts:
+        segments = _join_neighbours(segments, max_error)
     return segments.selectExpr("instance", "first_ts_ns", "last_ts_ns", "readings", "low / 2 + high / 2 AS watts")
 
 

@@ -9,6 +9,7 @@ from rackwatt.functions.numbers import floor_div
 from rackwatt.functions.times import HOUR, epoch_seconds, event_time, on_the_hour, utc_day
 from rackwatt.operators.energy import JOULES_PER_KWH, energy_kwh
 from rackwatt.operators.joins import asof_join, lookup
+from rackwatt.operators.ordered import hot_cuts
 from rackwatt.sources.exporter_samples import power_series
 
 _DAY = f"{utc_day('hour_start')} AS utc_day"
@@ -88,10 +89,11 @@ def server_energy_with_pue(samples: DataFrame, meter_readings: DataFrame, ratio:
 
     ``unrated_kwh`` is the energy from before the facility's first PUE reading.
     """
-    intervals = energy_kwh(power_series(samples, ["facility_id"]), ["instance"])
+    readings = power_series(samples, ["facility_id"])
+    intervals, cuts = energy_kwh(readings, ["instance"]), hot_cuts(readings, ["facility_id"])
     ratios = meter_readings.where(f"field = '{ratio}'").selectExpr("facility_id", "ts_ns", "poll_id", "value AS pue")
     return summarize(
-        asof_join(intervals, ratios, ["facility_id"], ["pue"], version=["ts_ns", "poll_id"], split=True),
+        asof_join(intervals, ratios, ["facility_id"], ["pue"], version=["ts_ns", "poll_id"], cuts=cuts),
         ["facility_id", "instance", f"{utc_day(event_time())} AS utc_day"],
         kwh="sum(kwh)",
         gross_kwh="sum(kwh * pue)",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import double
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import by_time, running
+from rackwatt.operators.ordered import Order, quantile_cuts, running, task_count
 from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import materialize
 
@@ -43,7 +43,7 @@ def power_level_shifts(
 
 
 def _best_cuts(rows: DataFrame, min_readings: int, max_cost_share: float) -> DataFrame:
-    order = by_time(rows, _SEGMENT, split=True)
+    order = Order(_SEGMENT, ["ts_ns"], quantile_cuts(rows, "ts_ns", 2 * task_count(rows)))
     rows = running(rows, order, name="left_count", value="1D", combine="sum", inclusive=True)
     rows = running(rows, order, name="left_sum", value="watts", combine="sum", inclusive=True)
     gain = "pow(readings * left_sum - left_count * total, 2) / (readings * (left_count * (readings - left_count)))"

@@ -7,7 +7,7 @@ from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import finite, floor_div, parse_number
 from rackwatt.functions.tags import tag_text
 from rackwatt.functions.times import DAY, utc_day, whole_seconds
-from rackwatt.operators.ordered import by_arrival, drop_copies, is_skewed, running, with_previous
+from rackwatt.operators.ordered import Order, drop_copies, hot_cuts, running, with_previous
 from rackwatt.operators.transforms import round_time
 from rackwatt.sources.exporter_samples import SERIES_KEYS
 
@@ -34,7 +34,7 @@ def reporting_gaps(points: DataFrame, poll_s: int = POLL_SECONDS) -> DataFrame:
     keys = ["server_id", "measurement"]
     polls = round_time(points.select(*keys, "ts_ns")).distinct()
     gaps = with_columns(
-        with_previous(polls, keys, (), (), is_skewed(points, keys)), seconds=whole_seconds()
+        with_previous(polls, keys, (), (), hot_cuts(points, keys)), seconds=whole_seconds()
     ).selectExpr(
         *keys,
         "prev_ts_ns AS from_ts_ns",
@@ -48,7 +48,7 @@ def reporting_gaps(points: DataFrame, poll_s: int = POLL_SECONDS) -> DataFrame:
 def arrival_lag(points: DataFrame) -> DataFrame:
     """How late each server's points arrive per day, and how many arrive after a newer point of their series."""
     keys = ["server_id", "measurement", "tags"]
-    order = by_arrival(points, keys, split=is_skewed(points, ["server_id", "measurement"]))
+    order = Order(keys, ["seq"], hot_cuts(points, ["server_id", "measurement"], "seq"))
     judged = running(with_columns(drop_copies(points), tags=tag_text()), order, name="newest", value="ts_ns")
     lag = f"(unix_micros(received_at) - {floor_div('ts_ns', 1000)}) / 1000000"
     return summarize(

@@ -8,7 +8,7 @@ from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.arrays import count_below
 from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import by_arrival, by_time, running, with_previous_arrival
+from rackwatt.operators.ordered import Cuts, order_of, running, with_previous_arrival
 from rackwatt.scratch import materialize
 
 _INTERVALS_PER_PIECE = 36
@@ -16,17 +16,17 @@ _ALWAYS_DUE = f"{-(2**63)}L"
 
 
 def drop_stale(
-    series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",), split: bool | None = None
+    series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",), cuts: Cuts | None = None
 ) -> DataFrame:
     """Keep the samples that are newer than every earlier arrival of their series."""
-    return with_previous_arrival(series, keys, (), arrival, split).drop("prev_ts_ns")
+    return with_previous_arrival(series, keys, (), arrival, cuts).drop("prev_ts_ns")
 
 
 def drop_repeated_clock(
-    series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",), split: bool | None = None
+    series: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("seq",), cuts: Cuts | None = None
 ) -> DataFrame:
     """Drop a sample whose time equals that of the arrival before it, even if its value changed. Older times pass."""
-    order = by_arrival(series, keys, arrival, split)
+    order = order_of(series, keys, arrival, cuts)
     compared = running(series, order, name="_before", value=struct_of([*arrival, "ts_ns"]))
     return compared.where("NOT _before.ts_ns <=> ts_ns").drop("_before")
 
@@ -37,7 +37,7 @@ def dedup_values(
     values: Sequence[str],
     interval_s: int = 600,
     arrival: Sequence[str] = ("seq",),
-    split: bool | None = None,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Drop a sample that repeats the ``values`` of the last *kept* one, unless that is ``interval_s`` or more older.
 
@@ -46,13 +46,13 @@ def dedup_values(
     outlasts the interval depend on which ones were kept.
     """
     interval_ns, content = interval_s * NS_PER_SECOND, struct_of(values)
-    order = by_time(series, keys, ["ts_ns", *arrival], split)
-    if order.blocks and arrival:
+    order = order_of(series, keys, ["ts_ns", *arrival], cuts)
+    if order.cuts and arrival:
         series = series.dropDuplicates([*order.columns, *keys])
     compared = running(series, order, name="_before", value=struct_of([*order.columns, f"{content} AS content"]))
     repeats = f"_before.content = {content} AND try_subtract(ts_ns, _before.ts_ns) < {interval_ns}"
     marked = with_columns(compared, _starts=f"({repeats}) IS NOT TRUE").where("_starts OR ts_ns > _before.ts_ns")
-    marked = materialize(marked.drop("_before"), "marked-samples") if order.blocks else marked.drop("_before")
+    marked = materialize(marked.drop("_before"), "marked-samples") if order.cuts else marked.drop("_before")
     runs = running(marked, order, name="_run", value="IF(_starts, ts_ns, NULL)", inclusive=True)
     candidates = materialize(runs.where(f"_starts OR ts_ns - _run >= {interval_ns}"), "value-runs")
     reminders = _space_out(candidates.where("NOT _starts"), [*keys, "_run"], interval_ns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.times import HOUR, elapsed_seconds
 from rackwatt.operators.counters import filter_valid_intervals
-from rackwatt.operators.ordered import Pairing, is_skewed, with_previous
+from rackwatt.operators.ordered import Cuts, Pairing, hot_cuts, with_previous
 
 JOULES_PER_KWH = 3600000
 
@@ -49,7 +49,7 @@ def sum_by_time(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def integrate_readings(
-    readings: DataFrame, keys: Sequence[str], parts: Sequence[str], split: bool | None = None
+    readings: DataFrame, keys: Sequence[str], parts: Sequence[str], cuts: Cuts | None = None
 ) -> DataFrame:
     """Joules from the result of ``first_values``, held from each time with a complete reading to the next.
 
@@ -57,7 +57,7 @@ def integrate_readings(
     which is 1000 times the physical value. ``si_joules`` is the physical value.
     """
     totals = sum_by_time(_with_total(readings, parts), keys, "watts")
-    pairs = with_previous(totals, keys, ["watts"], arrival=(), split=split).where("prev_ts_ns IS NOT NULL")
+    pairs = with_previous(totals, keys, ["watts"], arrival=(), cuts=cuts).where("prev_ts_ns IS NOT NULL")
     return with_columns(pairs, _seconds=elapsed_seconds()).selectExpr(
         *keys,
         "prev_ts_ns AS ts_ns",
@@ -68,7 +68,7 @@ def integrate_readings(
 
 def energy_joules(series: DataFrame, keys: Sequence[str], parts: Sequence[str], units: Sequence[str] = ()) -> DataFrame:
     """Joules per key and interval, where power is the sum of ``parts`` over the ``units`` that have all of them."""
-    return integrate_readings(first_values(series, [*keys, *units], parts), keys, parts, is_skewed(series, keys))
+    return integrate_readings(first_values(series, [*keys, *units], parts), keys, parts, hot_cuts(series, keys))
 
 
 def server_energy_joules(series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.text import all_of
-from rackwatt.operators.ordered import by_time, running
+from rackwatt.operators.ordered import Cuts, order_of, running
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,7 +36,7 @@ def asof_join(
     *,
     time: str = "ts_ns",
     version: Sequence[str] = ("ts_ns",),
-    split: bool | None = None,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add the ``values`` that were in force at each row's ``time`` (nanoseconds), null if none were yet.
 
@@ -45,7 +45,7 @@ def asof_join(
     """
     state = struct_of(list(dict.fromkeys([*version, *values])))
     both = rows.unionByName(summarize(changes, [time, *keys], _change=f"max({state})"), allowMissingColumns=True)
-    order = by_time(both, keys, [time, "_change IS NULL"], split)
+    order = order_of(both, keys, [time, "_change IS NULL"], cuts)
     filled = running(both, order, name="_in_force", value="_change", inclusive=True)
     matched = with_columns(filled.where("_change IS NULL"), **{name: f"_in_force.{name}" for name in values})
     return matched.drop("_change", "_in_force")

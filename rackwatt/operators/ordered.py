@@ -1,9 +1,12 @@
 """Going through each series in order, without letting a hot series hold up the job.
 
 A window partitioned by series puts all of a series on one core. So the operators first count how the rows would be
-spread over tasks. If evenly, one shuffle and one window do. If not, every series is cut into blocks: each block is
-reduced to one value before the shuffle, a small window over those values finds what each block inherits from the
-ones before it, and the rows are sorted per series *and block*. Both ways give the same rows.
+spread over tasks. If evenly, one shuffle and one window do. If not, every series is cut into blocks at quantiles of
+its order: each block is reduced to one value before the shuffle, a small window over those values finds what each
+block inherits from the ones before it, and the rows are sorted per series *and block*.
+
+Where the ``cuts`` fall never changes a result. A caller can therefore take ``hot_cuts`` of any frame that is cheaper
+to read, such as payloads before they are decoded, and pass them in place of the operator's own count.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,16 +16,16 @@ from pyspark.sql import DataFrame
 
 from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.arrays import count_below
-from rackwatt.functions.times import HOUR, NS_PER_SECOND
 
 # "auto" counts the rows first. "always" and "never" save that pass where the answer is known.
 SPLIT_SETTING = "spark.rackwatt.splitSeries"
-# The width of a time block. Lower it if one series writes more in an hour than a task should sort.
-BLOCK_SECONDS_SETTING = "spark.rackwatt.blockSeconds"
 
 _TOO_FEW_TO_SPLIT = 100_000
-_MAX_ARRIVAL_BLOCKS = 4096
+_BLOCKS_PER_TASK = 4
+_MAX_BLOCKS = 4096
 
+# Ascending values at which series are cut into blocks; none leaves them whole.
+Cuts = Sequence[int]
 # Takes (series, keys, values[, arrival]) and adds prev_ts_ns and prev_<value>: with_previous, or a stream's own.
 Pairing = Callable[..., DataFrame]
 
@@ -74,12 +77,6 @@ def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
     return max(sizes, default=0) > max(_TOO_FEW_TO_SPLIT, 2 * sum(sizes) / tasks)
 
 
-def time_blocks(rows: DataFrame, ts_ns: str = "ts_ns") -> str:
-    """The number of the time block that each row falls in."""
-    seconds = int(rows.sparkSession.conf.get(BLOCK_SECONDS_SETTING, str(HOUR)))
-    return f"({ts_ns} DIV {seconds * NS_PER_SECOND})"
-
-
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
     """Ascending values that cut an integer column into about equal ``parts``. This runs a job on that column."""
     if parts < 2:
@@ -89,36 +86,29 @@ def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
     return sorted(set(cuts or ()))
 
 
-def quantile_blocks(rows: DataFrame, column: str, blocks: int) -> str:
-    """The number, from 0, of the range between ``quantile_cuts`` that each row falls in."""
-    cuts = ", ".join(f"{cut}L" for cut in quantile_cuts(rows, column, blocks))
-    return count_below(f"array({cuts})", column) if cuts else "0"
+def hot_cuts(rows: DataFrame, keys: Sequence[str], column: str = "ts_ns") -> Cuts:
+    """Cuts along ``column`` that leave no block more than a part of one task's share, or none if no key is hot."""
+    blocks = min(_BLOCKS_PER_TASK * task_count(rows), _MAX_BLOCKS)
+    return quantile_cuts(rows, column, blocks) if is_skewed(rows, keys) else []
+
+
+def block_number(cuts: Cuts, column: str) -> str:
+    """The number, from 0, of the block between ``cuts`` that a row falls in."""
+    return count_below(f"array({', '.join(f'{cut}L' for cut in cuts)})", column) if cuts else "0"
 
 
 @dataclass(frozen=True)
 class Order:
-    """A way through each series: its ``keys``, the non-null ``columns`` to sort by and, if split, its ``blocks``."""
+    """A way through each series: its ``keys``, the non-null ``columns`` to sort by, and ``cuts`` along the first."""
 
     keys: Sequence[str]
     columns: Sequence[str]
-    blocks: str | None
-
-
-def by_time(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ("ts_ns",), split: bool | None = None
-) -> Order:
-    """The order by ``columns``, of which the first is a time in nanoseconds. ``split`` is measured unless given."""
-    split = is_skewed(rows, keys) if split is None else split
-    return Order(keys, columns, time_blocks(rows, columns[0]) if split else None)
+    cuts: Cuts
 
 
-def by_arrival(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ("seq",), split: bool | None = None
-) -> Order:
-    """The order by ``columns``, the first being an arrival number. Those have no pace, so blocks are quantiles."""
-    split = is_skewed(rows, keys) if split is None else split
-    blocks = min(2 * task_count(rows), _MAX_ARRIVAL_BLOCKS)
-    return Order(keys, columns, quantile_blocks(rows, columns[0], blocks) if split else None)
+def order_of(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], cuts: Cuts | None = None) -> Order:
+    """The order of each series by ``columns``, the first being an integer. ``cuts`` are measured unless given."""
+    return Order(keys, columns, hot_cuts(rows, keys, columns[0]) if cuts is None else cuts)
 
 
 def running(
@@ -134,9 +124,9 @@ def running(
         frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if itself else '1 PRECEDING'}"
         return f"{combine}({values}) OVER (PARTITION BY {', '.join(within)} ORDER BY {', '.join(columns)} {frame})"
 
-    if order.blocks is None:
+    if not order.cuts:
         return with_columns(rows, **{name: so_far(value, order.keys, order.columns, inclusive)})
-    marked = with_columns(rows, _block=order.blocks, _value=value)
+    marked = with_columns(rows, _block=block_number(order.cuts, order.columns[0]), _value=value)
     totals = summarize(marked, ["_block", *order.keys], _value=f"{combine}(_value)")
     inherited = with_columns(totals, _value=so_far("_value", order.keys, ["_block"], False), _inherited="true")
     # An inherited value has null order columns, so it sorts ahead of the rows of its block.
@@ -147,7 +137,7 @@ def running(
 
 def _with_newest_earlier(series: DataFrame, order: Order, values: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """Keep the rows that are newer than all before them in ``order``, and add the newest of those."""
-    if order.blocks and arrival:
+    if order.cuts and arrival:
         # No block can separate the copies of one sample, so they are combined before the shuffle.
         series = first_arrivals(series, [*order.keys, "ts_ns"], arrival)
     newest_then_first = struct_of(["ts_ns", *(f"~{name}" for name in arrival), *values])
@@ -161,14 +151,14 @@ def with_previous(
     keys: Sequence[str],
     values: Sequence[str] = (),
     arrival: Sequence[str] = ("seq",),
-    split: bool | None = None,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add ``prev_ts_ns`` and ``prev_<value>`` from the sample before in time, null for the first of a series.
 
     Late samples take their place in time, and of several samples for one instant only the first arrival stays.
     Pass no ``arrival`` columns if there is one sample per instant already.
     """
-    return _with_newest_earlier(series, by_time(series, keys, ["ts_ns", *arrival], split), values, arrival)
+    return _with_newest_earlier(series, order_of(series, keys, ["ts_ns", *arrival], cuts), values, arrival)
 
 
 def with_previous_arrival(
@@ -176,10 +166,10 @@ def with_previous_arrival(
     keys: Sequence[str],
     values: Sequence[str] = (),
     arrival: Sequence[str] = ("seq",),
-    split: bool | None = None,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """``with_previous`` as a live consumer sees it: a sample stays only if it is newer than all earlier arrivals."""
-    return _with_newest_earlier(series, by_arrival(series, keys, arrival, split), values, arrival)
+    return _with_newest_earlier(series, order_of(series, keys, arrival, cuts), values, arrival)
 
 
 def with_next_time(series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from rackwatt.frames import summarize, with_columns
 from rackwatt.operators.arrow_rows import from_tuples, tuples
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import first_arrivals, is_skewed, latest_by_key, quantile_blocks, task_count
+from rackwatt.operators.ordered import block_number, first_arrivals, is_skewed, latest_by_key, quantile_cuts, task_count
 from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import materialize, scratch_path
 
@@ -93,7 +93,7 @@ def _run_split(rows: DataFrame, keys: Sequence[str], run: Callable[[DataFrame],
     rows = materialize(rows, "script-input")
     hot = materialize(summarize(rows, keys, _size="count(*)").where(f"_size > {rows.count() // tasks}"), "hot-series")
     hot_rows = lookup(rows, hot, keys, "left_semi")
-    hot_rows = with_columns(hot_rows, _block=quantile_blocks(hot_rows, "ts_ns", tasks))
+    hot_rows = with_columns(hot_rows, _block=block_number(quantile_cuts(hot_rows, "ts_ns", tasks), "ts_ns"))
     # Sorted by block, so that a pass over a few blocks skips the files of the others.
     hot_rows = materialize(hot_rows.repartitionByRange(tasks, "_block").sortWithinPartitions("_block"), "hot-blocks")
 

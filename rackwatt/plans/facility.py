@@ -12,7 +12,7 @@ from rackwatt.functions.tags import columns_as_tag_text
 from rackwatt.functions.text import quote
 from rackwatt.operators.dedup import drop_repeated_clock
 from rackwatt.operators.enrich import filter_host_items, map_facility_items, resolve_meter_hosts
-from rackwatt.operators.ordered import is_skewed, latest_by_key
+from rackwatt.operators.ordered import hot_cuts, latest_by_key
 from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import cached
 from rackwatt.sinks.buckets import bucket_table, store_points
@@ -45,8 +45,8 @@ def meter_readings(items: DataFrame) -> DataFrame:
 def new_readings(items: DataFrame, polls: DataFrame) -> DataFrame:
     """The valid ``items`` that their poller did not see in its previous poll; meters refresh slower than it asks."""
     # A series has at most one reading per poll, so counting the ``polls`` shows whether any is hot.
-    split = is_skewed(polls, ["facility_id", "poller"])
-    return drop_repeated_clock(meter_readings(items), POLLER_KEYS, ["poll_id"], split).drop("poller")
+    cuts = hot_cuts(polls, ["facility_id", "poller"], "poll_id")
+    return drop_repeated_clock(meter_readings(items), POLLER_KEYS, ["poll_id"], cuts).drop("poller")
 
 
 def item_metrics(polls: DataFrame, facilities: DataFrame, hosts: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from rackwatt.catalogue import CPU_BUSY, SITE_TAGS
 from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.functions.tags import filling, tag, tag_text
-from rackwatt.functions.times import whole_seconds
+from rackwatt.functions.times import timestamp_to_ns, whole_seconds
 from rackwatt.operators.counters import per_second, point_deltas
 from rackwatt.operators.dedup import dedup_values
-from rackwatt.operators.ordered import Pairing, drop_copies, is_skewed, with_previous
+from rackwatt.operators.ordered import Cuts, Pairing, drop_copies, hot_cuts, with_previous
 from rackwatt.operators.selectors import Scope, filter_measurement, filter_present
 from rackwatt.operators.transforms import (
     Probe,
@@ -90,7 +90,7 @@ def counter_metrics(points: DataFrame, pair: Pairing | None = None) -> DataFrame
     if pair is None:
         # No device can be hot unless its probe is, and that can be seen without reading the maps.
         probed = filter_measurement(points, [probe.scope.measurement for probe in COUNTER_PROBES])
-        pair = partial(with_previous, split=is_skewed(probed, ["server_id", "measurement"]))
+        pair = partial(with_previous, cuts=hot_cuts(probed, ["server_id", "measurement"]))
     counters = standardize(round_time(points), COUNTER_PROBES, SITE_TAGS, ["device"])
     needed = counters.select("seq", "facility_id", "server_id", "measurement", "device", "tags", "fields", "ts_ns")
     return _as_metrics(point_deltas(needed, ["server_id", "device"], pair))
@@ -105,9 +105,9 @@ def container_samples(pages: DataFrame) -> DataFrame:
     return samples.select(*PAGE_ARRIVAL, "facility_id", *LABEL_KEYS, "tags", "ts_ns", "value")
 
 
-def container_fractions(kept: DataFrame, emit: str = "true", split: bool | None = None) -> DataFrame:
+def container_fractions(kept: DataFrame, emit: str = "true", cuts: Cuts | None = None) -> DataFrame:
     """Busy fractions up to those thinned container samples for which ``emit`` holds. Several busy cores exceed one."""
-    pairs = with_previous(kept.drop("labels"), CONTAINER_KEYS, ["value"], arrival=(), split=split)
+    pairs = with_previous(kept.drop("labels"), CONTAINER_KEYS, ["value"], arrival=(), cuts=cuts)
     return pairs.where(f"prev_ts_ns IS NOT NULL AND {emit}").selectExpr(
         "scrape_id",
         "facility_id",
@@ -123,9 +123,10 @@ def container_fractions(kept: DataFrame, emit: str = "true", split: bool | None
 def container_cpu_metrics(pages: DataFrame) -> DataFrame:
     """Each container's busy fraction. Pages often serve a counter unchanged, so repeats are thinned out first."""
     # No series can be hot unless its server is, and that can be seen without decoding the pages.
-    split = is_skewed(pages.selectExpr("server_id", r"explode(split(body, '\n'))"), ["server_id"])
-    samples = with_previous(container_samples(pages), CONTAINER_KEYS, (), PAGE_ARRIVAL, split).drop("prev_ts_ns")
-    return container_fractions(dedup_values(samples, LABEL_KEYS, ["value"], arrival=(), split=split), split=split)
+    lines = pages.selectExpr("server_id", "scraped_at", r"explode(split(body, '\n'))")
+    cuts = hot_cuts(lines, ["server_id"], timestamp_to_ns("scraped_at"))
+    samples = with_previous(container_samples(pages), CONTAINER_KEYS, (), PAGE_ARRIVAL, cuts).drop("prev_ts_ns")
+    return container_fractions(dedup_values(samples, LABEL_KEYS, ["value"], arrival=(), cuts=cuts), cuts=cuts)
 
 
 def rejected_page_lines(pages: DataFrame) -> DataFrame:

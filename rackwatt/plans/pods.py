@@ -7,7 +7,7 @@ from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.tags import tag_text
 from rackwatt.operators.enrich import apply_labels, lookup_pod_labels, match_pods, unresolved_pods
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import by_arrival, running
+from rackwatt.operators.ordered import order_of, running
 from rackwatt.plans.ingest import parse_feed, rejected_lines
 from rackwatt.scratch import cached
 from rackwatt.sinks.line_protocol import publish, render_points
@@ -78,7 +78,7 @@ def history_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def _label_versions(sightings: DataFrame) -> DataFrame:
     """Versions from sightings. A pod's first sighting opens the version numbered ``opens``, a later change the next."""
-    order = by_arrival(sightings, ["pod_id"], ["listing_id"])
+    order = order_of(sightings, ["pod_id"], ["listing_id"])
     rows = running(sightings, order, name="before", value="struct(listing_id, labels)")
     rows = with_columns(rows, step="IF(before IS NULL, opens, IF(before.labels = labels, 0, 1))")
     rows = running(rows, order, name="current", value="bigint(step)", combine="sum", inclusive=True)

@@ -123,15 +123,15 @@ def dedup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     points = load(spark, data_dir, "host_points")
     series = evaluate_once(points, tags=tag_text(), numbers=f"sort_array(map_entries({numeric_fields()}))")
     series = series.where("size(numbers) > 0").select("seq", *keys, "ts_ns", "numbers")
-    split = ordered.is_skewed(points, ["server_id", "measurement"])
-    return dedup.dedup_values(series, keys, ["numbers"], split=split).drop("numbers")
+    cuts = ordered.hot_cuts(points, ["server_id", "measurement"])
+    return dedup.dedup_values(series, keys, ["numbers"], cuts=cuts).drop("numbers")
 
 
 def drop_repeated_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose clock has changed since the same poller last saw them."""
     polls = load(spark, data_dir, "item_polls")
-    split = ordered.is_skewed(polls, ["facility_id", "poller", "hostid"])
-    return dedup.drop_repeated_clock(item_series(polls), ITEM_KEYS, ["poll_id"], split)
+    cuts = ordered.hot_cuts(polls, ["facility_id", "poller", "hostid"], "poll_id")
+    return dedup.drop_repeated_clock(item_series(polls), ITEM_KEYS, ["poll_id"], cuts)
 
 
 def drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators import dedup
 from rackwatt.operators.energy import first_values, integrate_readings
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import Pairing, by_arrival, by_time, latest_by_key, running, with_previous_arrival
+from rackwatt.operators.ordered import Pairing, latest_by_key, order_of, running, with_previous_arrival
 from rackwatt.sinks.tables import span_of
 from rackwatt.streaming.batches import CARRIED, MicroBatch
 
@@ -84,7 +84,7 @@ def energy_joules(
     comes. Carries over those open readings, and the ones that start the interval in progress.
     """
     rows = batch.resume("open_readings", series.distinct(), "seq")
-    rows = running(rows, by_arrival(rows, keys, ["seq", "ts_ns"]), name="_newest", value="ts_ns", inclusive=True)
+    rows = running(rows, order_of(rows, keys, ["seq", "ts_ns"]), name="_newest", value="ts_ns", inclusive=True)
     readings = batch.keep(first_values(rows.where("ts_ns = _newest"), [*keys, *units], parts))
     complete = all_of(f"{part} IS NOT NULL" for part in parts)
     edges = summarize(readings, keys, _open="max(ts_ns)", _start=f"max(ts_ns) FILTER (WHERE {complete})")
@@ -110,7 +110,7 @@ def runs_above(batch: MicroBatch, series: DataFrame, keys: Sequence[str], limit:
         "IF(high, watts, NULL) AS peak_watts",
     )
     steps = batch.resume("open_runs", steps)
-    steps = running(steps, by_time(steps, keys), name="start_ts_ns", value="start_ts_ns", inclusive=True)
+    steps = running(steps, order_of(steps, keys, ["ts_ns"]), name="start_ts_ns", value="start_ts_ns", inclusive=True)
     runs = summarize(
         steps,
         [*keys, "start_ts_ns"],

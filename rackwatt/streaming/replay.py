@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
-from rackwatt.operators.ordered import quantile_blocks, quantile_cuts
+from rackwatt.operators.ordered import block_number, quantile_cuts
 from rackwatt.scratch import scratch_path
 from rackwatt.sinks.files import Folder
 from rackwatt.sources.tables import arrival_column, read_table, spread
@@ -38,9 +38,8 @@ def replay(
 
     def stage(table: str) -> None:
         rows, arrival = read_table(spark, table, history[table]), arrival_column(table)
-        parts = with_columns(
-            spread(rows), part=quantile_blocks(rows, arrival, 1 if table in ahead else batches)
-        )
+        cuts = quantile_cuts(rows, arrival, 1 if table in ahead else batches)
+        parts = with_columns(spread(rows), part=block_number(cuts, arrival))
         parts.write.partitionBy("part").parquet(f"{root}/waiting/{table}")
         if not folder.exists(f"waiting/{table}/part=0"):
             # An empty history still gives the job one batch, and with that its empty output tables.

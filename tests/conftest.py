@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from rackwatt.operators.ordered import BLOCK_SECONDS_SETTING, SPLIT_SETTING
+from rackwatt.operators.ordered import SPLIT_SETTING
 from rackwatt.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.rows import settings
@@ -45,6 +45,6 @@ def output(tmp_path) -> str:
 
 @pytest.fixture(params=["never", "always"])
 def either_split(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test with whole series, and again with every series cut into blocks of a minute."""
-    with settings(spark, {SPLIT_SETTING: request.param, BLOCK_SECONDS_SETTING: "60"}):
+    """Run a test with whole series, and again with every series cut into blocks."""
+    with settings(spark, {SPLIT_SETTING: request.param}):
         yield
