@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_NEW_SESSION = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+
 _RUNTIME_DEFAULTS = {
     # Telemetry compresses to about ten bytes a row, so even a small file is worth splitting over tasks.
     "spark.sql.files.openCostInBytes": "131072",
@@ -34,9 +36,7 @@ def let_last_key_win(spark: SparkSession) -> None:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master`` the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("rackwatt").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("rackwatt").config(map={**_NEW_SESSION, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark

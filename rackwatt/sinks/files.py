@@ -46,9 +46,13 @@ class Folder:
             stream.close()
         self.move(draft, file)
 
-    def exists(self, pattern: str) -> bool:
-        """Whether any file or folder matches a glob."""
-        return bool(self._fs.globStatus(self._path(pattern)))
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._path(name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The full paths of the files and folders that match a glob."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder."""
@@ -60,5 +64,5 @@ class Folder:
 
     def remove(self, pattern: str) -> None:
         """Remove the files and folders that match a glob."""
-        for status in self._fs.globStatus(self._path(pattern)) or ():
-            self._fs.delete(status.getPath(), True)
+        for path in self.find(pattern):
+            self._fs.delete(self._new_path(path), True)

@@ -122,10 +122,11 @@ class Table:
         if not loads:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         schema = StructType.fromJson(json.loads(self._folder.read_text(f"_loads/{loads[-1]}"))).add("load", "string")
-        folders = self._folders_of([name for name in loads if span is None or _may_overlap(name, span)])
-        if not self._folder.exists(folders):
+        needed = [name for name in loads if span is None or _may_overlap(name, span)]
+        folders = self._folder.find(self._folders_of(needed))
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.load(f"{self.path}/{folders}", self.file_format, schema, basePath=self.path)
+        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
         # Spark files an empty partition value under null.
         columns = (
             f"coalesce({name}, '') AS {name}" if name == self.partition_by else f"`{name}`" for name in schema.names

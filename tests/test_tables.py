@@ -15,7 +15,7 @@ ROWS = "site STRING, n BIGINT"
 
 
 def test_partition_values_of_any_spelling_read_back(spark, output):
-    rows = [("", 1), ("007", 2), ("a/b=c,d %", 3), ("sähkö", 4)]
+    rows = [("", 1), ("007", 2), ("a/b=c,d %", 3), ("sähkö", 4), ("x*?[{y}]:", 5), ("y}", 6)]
     Table(spark, output, partition_by="site").append(frame(spark, ROWS, rows))
     assert values(Table(spark, output, partition_by="site").read()) == rows
     assert Path(output, "site=007").is_dir()
