@@ -49,15 +49,16 @@ def compress_power_series(readings: DataFrame, max_error: float = 10.0, cuts: Cu
 
 def _join_neighbours(spans: DataFrame, max_error: float) -> DataFrame:
     """Join spans within each instance and block. The first and last results move to the null block for a next pass."""
-    schema = to_arrow_schema(spans.schema)
+    schema = spans.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = map(_Span._make, tuples(batches))
         joined = (span for _, group in itertools.groupby(rows, lambda row: row[:2]) for span in _grow(group, max_error))
-        return from_tuples(joined, schema)
+        return from_tuples(joined, arrow_schema)
 
     in_order = spans.repartition("instance", "block").sortWithinPartitions("instance", "block", "first_ts_ns")
-    return in_order.mapInArrow(run, spans.schema)
+    return in_order.mapInArrow(run, schema)
 
 
 def _grow(spans: Iterable[_Span], max_error: float) -> Iterator[_Span]:
