@@ -31,10 +31,9 @@ def resample_power(samples: DataFrame, step_s: int = 300, max_age_s: int = 1800)
 
     readings = with_next_time(power_series(samples, ["facility_id", "rack_id"]), ["instance"])
     readings = with_columns(readings, until_ns=f"least(next_ts_ns, try_add(ts_ns, {max_age_s * NS_PER_SECOND}))")
-    served = with_columns(
-        readings, first=first_step_from("ts_ns"), stop=first_step_from("until_ns")
-    ).where("first < stop")
-    return served.selectExpr("*", "explode(sequence(first, stop - 1)) AS step").selectExpr(
+    readings = with_columns(readings, first=first_step_from("ts_ns"), stop=first_step_from("until_ns"))
+    served = readings.where("first < stop").selectExpr("*", "explode(sequence(first, stop - 1)) AS step")
+    return served.selectExpr(
         "instance",
         f"timestamp_seconds(step * {step_s}) AS grid_time",
         "facility_id",

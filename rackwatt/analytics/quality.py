@@ -33,9 +33,8 @@ def reporting_gaps(points: DataFrame, poll_s: int = POLL_SECONDS) -> DataFrame:
     """The gaps in each server's probes that cost at least one poll, to the nearest poll."""
     keys = ["server_id", "measurement"]
     polls = round_time(points.select(*keys, "ts_ns")).distinct()
-    gaps = with_columns(
-        with_previous(polls, keys, (), (), hot_cuts(points, keys)), seconds=whole_seconds()
-    ).selectExpr(
+    pairs = with_previous(polls, keys, arrival=(), cuts=hot_cuts(points, keys))
+    gaps = with_columns(pairs, seconds=whole_seconds()).selectExpr(
         *keys,
         "prev_ts_ns AS from_ts_ns",
         "ts_ns AS to_ts_ns",

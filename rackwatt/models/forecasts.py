@@ -12,6 +12,28 @@ _LEVEL_HOURS = 12
 _RIDGE = 0.01
 
 
+def _with_daily_wave(rows: DataFrame, series: str) -> DataFrame:
+    """Add ``wave``: the ridge regression of the known ``y`` on the cosine ``c`` and sine ``s`` of the time of day."""
+    rows = with_columns(rows, c="cos(hour_of_day * pi() / 12)", s="sin(hour_of_day * pi() / 12)")
+
+    def covariance(left: str, right: str) -> str:
+        return f"covar_pop(IF(y IS NULL, NULL, {left}), {right}) {series}"
+
+    moments = with_columns(
+        rows,
+        mean=f"avg(y) {series}",
+        centred_c=f"c - regr_avgx(y, c) {series}",
+        centred_s=f"s - regr_avgx(y, s) {series}",
+        cc=f"{covariance('c', 'c')} + {_RIDGE}",
+        ss=f"{covariance('s', 's')} + {_RIDGE}",
+        cs=covariance("c", "s"),
+        cy=covariance("c", "y"),
+        sy=covariance("s", "y"),
+    )
+    wave = "mean + (centred_c * (cy * ss - sy * cs) + centred_s * (sy * cc - cy * cs)) / (cc * ss - cs * cs)"
+    return with_columns(moments, wave=wave)
+
+
 def daily_cycle_forecast(hours: DataFrame, key: str, value: str, known: str, min_known: int) -> DataFrame:
     """Add ``predicted_<value>`` to the hours for which the condition ``known`` fails, from those for which it holds.
 
@@ -20,28 +42,15 @@ def daily_cycle_forecast(hours: DataFrame, key: str, value: str, known: str, min
     left out. ``hours`` has one row per key and ``hour_start``, so a key's window is small however dense its samples.
     """
     series = f"OVER (PARTITION BY {key})"
-    hour_of_day = f"pmod(unix_seconds(hour_start), {DAY}) DIV {HOUR}"
     rows = with_columns(
-        hours,
-        y=f"IF({known}, {value}, NULL)",
-        hour_of_day=hour_of_day,
-        c=f"cos(({hour_of_day}) * pi() / 12)",
-        s=f"sin(({hour_of_day}) * pi() / 12)",
+        hours, y=f"IF({known}, {value}, NULL)", hour_of_day=f"pmod(unix_seconds(hour_start), {DAY}) DIV {HOUR}"
     )
     rows = with_columns(
         rows,
         known_hours=f"count(y) {series}",
         age=f"row_number() OVER (PARTITION BY {key} ORDER BY y IS NULL, hour_start DESC)",
-        mean=f"avg(y) {series}",
-        dc=f"c - regr_avgx(y, c) {series}",
-        ds=f"s - regr_avgx(y, s) {series}",
-        cc=f"var_pop(c + 0 * y) {series} + {_RIDGE}",
-        ss=f"var_pop(s + 0 * y) {series} + {_RIDGE}",
-        cs=f"covar_pop(c + 0 * y, s) {series}",
-        cy=f"covar_pop(c, y) {series}",
-        sy=f"covar_pop(s, y) {series}",
-    ).where(f"known_hours >= {min_known}")
-    rows = with_columns(rows, wave="mean + (dc * (cy * ss - sy * cs) + ds * (sy * cc - cy * cs)) / (cc * ss - cs * cs)")
+    )
+    rows = _with_daily_wave(rows.where(f"known_hours >= {min_known}"), series)
     same_hour = f"OVER (PARTITION BY {key}, hour_of_day)"
     trust = f"count(y) {same_hour} / (count(y) {same_hour} + 3)"
     rows = with_columns(rows, usual=f"wave + coalesce(median(y - wave) {same_hour} * {trust}, 0)")

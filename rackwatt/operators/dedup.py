@@ -1,6 +1,7 @@
 """Dropping samples that say nothing new."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.arrays import count_below
 from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import Cuts, order_of, running, with_previous_arrival
+from rackwatt.operators.ordered import Cuts, hot_cuts, order_of, running, with_previous_arrival
 from rackwatt.scratch import materialize
 
 _INTERVALS_PER_PIECE = 36
@@ -48,7 +49,9 @@ def dedup_values(
     interval_ns, content = interval_s * NS_PER_SECOND, struct_of(values)
     order = order_of(series, keys, ["ts_ns", *arrival], cuts)
     if order.cuts and arrival:
-        series = series.dropDuplicates([*order.columns, *keys])
+        # Resends of one instant all count here, so they cannot be combined and may need cutting by arrival.
+        series = materialize(series.dropDuplicates([*order.columns, *keys]), "unique-samples")
+        order = replace(order, tie_cuts=hot_cuts(series.where(order.on_a_cut), [*keys, "ts_ns"], arrival[0]))
     compared = running(series, order, name="_before", value=struct_of([*order.columns, f"{content} AS content"]))
     repeats = f"_before.content = {content} AND try_subtract(ts_ns, _before.ts_ns) < {interval_ns}"
     marked = with_columns(compared, _starts=f"({repeats}) IS NOT TRUE").where("_starts OR ts_ns > _before.ts_ns")

@@ -92,18 +92,40 @@ def hot_cuts(rows: DataFrame, keys: Sequence[str], column: str = "ts_ns") -> Cut
     return quantile_cuts(rows, column, blocks) if is_skewed(rows, keys) else []
 
 
+def _longs(cuts: Cuts) -> str:
+    return ", ".join(f"{cut}L" for cut in cuts)
+
+
 def block_number(cuts: Cuts, column: str) -> str:
     """The number, from 0, of the block between ``cuts`` that a row falls in."""
-    return count_below(f"array({', '.join(f'{cut}L' for cut in cuts)})", column) if cuts else "0"
+    return count_below(f"array({_longs(cuts)})", column) if cuts else "0"
 
 
 @dataclass(frozen=True)
 class Order:
-    """A way through each series: its ``keys``, the non-null ``columns`` to sort by, and ``cuts`` along the first."""
+    """A way through each series: its ``keys``, the non-null ``columns`` to sort by, and ``cuts`` along the first.
+
+    A value of the first column that very many rows share is one of the cuts. ``tie_cuts`` along the second column
+    divide those rows further.
+    """
 
     keys: Sequence[str]
     columns: Sequence[str]
     cuts: Cuts
+    tie_cuts: Cuts = ()
+
+    @property
+    def on_a_cut(self) -> str:
+        """True for the rows that lie exactly on one of the cuts."""
+        return f"{self.columns[0]} IN ({_longs(self.cuts)})"
+
+    @property
+    def block(self) -> str:
+        """The block of a row, which never decreases along the order."""
+        number = block_number(self.cuts, self.columns[0])
+        if not self.tie_cuts:
+            return number
+        return f"struct({number}, IF({self.on_a_cut}, 1 + {block_number(self.tie_cuts, self.columns[1])}, 0))"
 
 
 def order_of(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], cuts: Cuts | None = None) -> Order:
@@ -126,7 +148,7 @@ def running(
 
     if not order.cuts:
         return with_columns(rows, **{name: so_far(value, order.keys, order.columns, inclusive)})
-    marked = with_columns(rows, _block=block_number(order.cuts, order.columns[0]), _value=value)
+    marked = with_columns(rows, _block=order.block, _value=value)
     totals = summarize(marked, ["_block", *order.keys], _value=f"{combine}(_value)")
     inherited = with_columns(totals, _value=so_far("_value", order.keys, ["_block"], False), _inherited="true")
     # An inherited value has null order columns, so it sorts ahead of the rows of its block.

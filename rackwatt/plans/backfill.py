@@ -9,7 +9,7 @@ from rackwatt.operators.energy import energy_kwh
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import first_arrivals
 from rackwatt.scratch import cached
-from rackwatt.sinks.tables import KeyedTable
+from rackwatt.sinks.tables import KeyedTable, span_of
 from rackwatt.sources.exporter_samples import power_series
 from rackwatt.sources.tables import read_table
 
@@ -42,8 +42,9 @@ def load_energy(samples: DataFrame, output: str, token: str | None = None) -> No
         days = load.select("instance", "day").distinct().selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
         around = with_columns(days, day=f"timestamp_seconds(unix_seconds(day) + shift * {MAX_GAP_SECONDS})")
         with cached(_intervals(readings.matching(around, ["instance", "day"]))) as recomputed:
-            stored = energy.matching(recomputed, _KEYS)
-            energy.upsert(lookup(recomputed, stored, recomputed.columns, "left_anti"), token)
+            span = span_of(recomputed, "ts_ns")
+            stored = energy.matching(recomputed, _KEYS, span)
+            energy.upsert(lookup(recomputed, stored, recomputed.columns, "left_anti"), token, span)
 
 
 def load_outcomes(spark: SparkSession, output: str, token: str) -> DataFrame:

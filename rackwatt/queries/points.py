@@ -202,9 +202,8 @@ def map_facility_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pod ids that were asked for and that no listing has, with how often."""
-    asked = inventory.decode_label_requests(
-        load(spark, data_dir, "label_requests")
-    ).selectExpr("explode(pod_ids) AS pod_id")
+    requests = inventory.decode_label_requests(load(spark, data_dir, "label_requests"))
+    asked = requests.selectExpr("explode(pod_ids) AS pod_id")
     return joins.find_unmatched(
         asked, inventory.read_pod_labels(load(spark, data_dir, "container_listings")), ["pod_id"]
     )

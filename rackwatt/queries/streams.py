@@ -125,9 +125,8 @@ def stream_power_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_power_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of open and cleared power alerts."""
-    return monitoring.alerts_table(
-        spark, _replay(spark, data_dir, monitoring.start_power_alerts, "exporter_samples")
-    ).read()
+    output = _replay(spark, data_dir, monitoring.start_power_alerts, "exporter_samples")
+    return monitoring.alerts_table(spark, output).read()
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

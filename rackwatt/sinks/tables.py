@@ -24,7 +24,8 @@ from rackwatt.sinks.files import Folder
 _LOAD_ID = re.compile(
     r"(?P<position>\d+)-(?P<kind>part|whole)-[0-9a-f]+(_(?P<low>-?\d+)_(?P<high>-?\d+))?(\.(?P<token>.+))?"
 )
-_LOADS_BEFORE_COMPACTION = 64
+# A table that is read whole for every load is compacted when it has this many.
+MANY_LOADS = 64
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -88,9 +89,10 @@ class Table:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
         self._write(rows, "whole", token, None)
 
-    def compact(self) -> None:
-        """Rewrite the table as one load. After that, the folders of earlier loads may be expired."""
-        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
+    def compact(self, min_loads: int = 2) -> None:
+        """Rewrite a table of ``min_loads`` or more as one. After that, the earlier folders may be expired."""
+        if len(self.loads()) >= min_loads:
+            self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
 
     def discard_own_loads(self, keep: int) -> None:
         """Remove the loads that this object wrote and has since replaced, except for the newest ``keep``."""
@@ -159,14 +161,16 @@ class KeyedTable(Table):
 
     def matching(self, rows: DataFrame, columns: Sequence[str], span: Span | None = None) -> DataFrame:
         """The current rows that agree with any of ``rows`` in the key ``columns``."""
+        if self.time_column is None:
+            self.compact(MANY_LOADS)
         loads = self.loads()
         versions = self._scan(loads, span or self._span(rows, columns))
         wanted = rows.select(*columns) if set(columns) == set(self.keys) else rows.select(*columns).distinct()
         return self._current(lookup(versions, wanted, columns, "left_semi"), loads)
 
-    def upsert(self, rows: DataFrame, token: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, token: str | None = None, span: Span | None = None) -> None:
         """Store ``rows``, which are unique by key, in place of the rows with the same keys."""
-        self.append(rows, token)
+        self.append(rows, token, span)
 
     def merge(
         self, rows: DataFrame, combine: Combine, scope: Sequence[str] | None = None, token: str | None = None
@@ -183,8 +187,6 @@ class KeyedTable(Table):
         if not self.loads():
             self.append(incoming, token)
             return
-        if self.time_column is None and len(self.loads()) >= _LOADS_BEFORE_COMPACTION:
-            self.compact()
         shared = scope or self.keys
         with cached(incoming):
             span = self._span(incoming, shared)

@@ -10,9 +10,8 @@ from rackwatt.operators.transforms import round_time, to_series
 def chassis_power(points: DataFrame) -> DataFrame:
     """The ``watts`` of whole servers, at whole seconds."""
     sensors = filter_tag_pass(filter_measurement(points, "ipmi_sensor"), {"name": POWER_SENSOR})
-    return to_series(round_time(sensors), [], ["value"]).selectExpr(
-        "server_id", "ts_ns", "seq", "value AS watts"
-    ).dropna()
+    series = to_series(round_time(sensors), [], ["value"])
+    return series.selectExpr("server_id", "ts_ns", "seq", "value AS watts").dropna()
 
 
 def package_power(points: DataFrame) -> DataFrame:

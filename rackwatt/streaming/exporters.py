@@ -22,17 +22,15 @@ from rackwatt.streaming.operators import pairing
 
 def follow_samples(spark: SparkSession, exporter_samples: str, measurements: Collection[str], pace: Pace) -> DataFrame:
     """The stream of some measurements. Filtering here, not in the batch, lets the scan skip the others."""
-    return read_stream(
-        spark, "exporter_samples", exporter_samples, pace.max_files
-    ).where(is_in("measurement", measurements))
+    samples = read_stream(spark, "exporter_samples", exporter_samples, pace.max_files)
+    return samples.where(is_in("measurement", measurements))
 
 
 def start_intervals(spark: SparkSession, exporter_samples: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Emit kilowatt-hours and network and disk increases as samples arrive."""
-    samples = numeric_samples(
-        read_stream(spark, "exporter_samples", exporter_samples, pace.max_files), list(INTERVAL_FIELDS)
-    )
-    return stream_to_table(samples, lambda batch: interval_metrics(batch.rows, pairing(batch)), output, pace)
+    samples = read_stream(spark, "exporter_samples", exporter_samples, pace.max_files)
+    numbers = numeric_samples(samples, list(INTERVAL_FIELDS))
+    return stream_to_table(numbers, lambda batch: interval_metrics(batch.rows, pairing(batch)), output, pace)
 
 
 def latest_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -77,9 +75,8 @@ def start_device_totals(
             token=batch.token,
         )
 
-    return start_stream(
-        follow_samples(spark, exporter_samples, DEVICE_COUNTERS, pace).drop("tags"), process, output, pace
-    )
+    counters = follow_samples(spark, exporter_samples, DEVICE_COUNTERS, pace).drop("tags")
+    return start_stream(counters, process, output, pace)
 
 
 def carbon_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -18,9 +18,8 @@ def start_items(
 
     def process(batch: MicroBatch) -> None:
         sites = read_table(batch.spark, "facilities", facilities)
-        decoded = batch.keep(
-            facility.meter_polls(batch.rows, sites, read_table(batch.spark, "monitor_hosts", monitor_hosts))
-        )
+        hosts = read_table(batch.spark, "monitor_hosts", monitor_hosts)
+        decoded = batch.keep(facility.meter_polls(batch.rows, sites, hosts))
         batch.submit(quarantine, output, facility.rejected_items(decoded), token=batch.token)
         readings = facility.meter_readings(facility.meter_items(decoded))
         new = operators.drop_repeated_clock(batch, readings, facility.POLLER_KEYS, ["poll_id"])

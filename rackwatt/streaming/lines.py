@@ -15,7 +15,7 @@ from rackwatt.plans import energy
 from rackwatt.plans.ingest import KeySpec, rejected_lines, write_by_measurement
 from rackwatt.plans.pods import publish_labelled
 from rackwatt.sinks.quarantine import quarantine, report_table
-from rackwatt.sinks.tables import Table
+from rackwatt.sinks.tables import MANY_LOADS, Table
 from rackwatt.sources.inventory import pod_sightings
 from rackwatt.sources.line_protocol import parse_lines
 from rackwatt.sources.tables import read_stream
@@ -72,9 +72,9 @@ def start_pod_labels(
 
     def process(batch: MicroBatch) -> None:
         sightings = Table(batch.spark, f"{output}/pod_sightings")
-        sightings.append(
-            pod_sightings(batch.rows.where("listing_id IS NOT NULL").select(*listings.columns)), batch.token
-        )
+        sightings.compact(MANY_LOADS)
+        new_listings = batch.rows.where("listing_id IS NOT NULL").select(*listings.columns)
+        sightings.append(pod_sightings(new_listings), batch.token)
         new_lines = drop_copies(batch.rows.where("seq IS NOT NULL").select(*lines.columns))
         parsed = batch.keep(parse_lines(batch.unseen(new_lines, ["seq"])).drop("fields"))
         batch.submit(quarantine, output, rejected_lines(parsed), token=batch.token)

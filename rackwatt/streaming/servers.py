@@ -36,10 +36,9 @@ def start_container_cpu(spark: SparkSession, scrape_pages: str, output: str, pac
 
     def process(batch: MicroBatch) -> None:
         batch.submit(quarantine, output, host.rejected_page_lines(batch.rows), token=batch.token)
-        samples = operators.drop_stale(
-            batch, host.container_samples(batch.rows), host.CONTAINER_KEYS, host.PAGE_ARRIVAL
-        )
-        kept = operators.dedup_values(batch, samples, host.LABEL_KEYS, ["value"])
+        samples = host.container_samples(batch.rows)
+        newer = operators.drop_stale(batch, samples, host.CONTAINER_KEYS, host.PAGE_ARRIVAL)
+        kept = operators.dedup_values(batch, newer, host.LABEL_KEYS, ["value"])
         live_buckets(batch.spark, output).append(host.container_fractions(kept, emit="fresh"), batch.token)
 
     return start_stream(read_stream(spark, "scrape_pages", scrape_pages, pace.max_files), process, output, pace)

@@ -121,9 +121,8 @@ def test_forecasts_beat_the_training_mean_on_the_last_day(spark, data_dir):
         rows = forecast(spark, data_dir).toPandas()
         means = history[history.hour_start < rows.hour_start.min()].groupby(key)[value].mean()
         assert len(rows) > 100 and np.isfinite(rows[f"predicted_{value}"]).all()
-        assert (
-            rows[f"predicted_{value}"] - rows[value]
-        ).abs().mean() <= 0.6 * (rows[key].map(means) - rows[value]).abs().mean()
+        error = (rows[f"predicted_{value}"] - rows[value]).abs().mean()
+        assert error <= 0.6 * (rows[key].map(means) - rows[value]).abs().mean()
 
 
 def test_a_forecast_never_sees_the_hours_it_predicts_and_needs_enough_history(spark):

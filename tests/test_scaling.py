@@ -31,9 +31,9 @@ def test_evenly_spread_series_take_one_shuffle(spark):
 @pytest.mark.parametrize("pair", [with_previous, with_previous_arrival])
 def test_a_series_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, pair):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        paired = pair(
-            samples(spark, "IF(id % 3 = 0, -1, id % 1000)"), ["k"]
-        ).selectExpr("*", "spark_partition_id() AS task")
+        # All samples lie within a millisecond, so no fixed span of time could divide them.
+        rows = samples(spark, "IF(id % 3 = 0, -1, id % 1000)", ts_ns="id")
+        paired = pair(rows, ["k"]).selectExpr("*", "spark_partition_id() AS task")
         tasks = values(
             summarize(paired, ["task"], hot="count_if(k = -1)", firsts="count_if(prev_ts_ns IS NULL)"), "hot", "firsts"
         )

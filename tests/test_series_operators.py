@@ -48,7 +48,8 @@ def test_pairs_in_time_and_in_arrival_order_match_a_loop(spark):
 @both_ways
 @pytest.mark.parametrize("levels", [[5.0], [5.0] * 300 + [6.0], [5.0, 5.0, 6.0]], ids=["flat", "steady", "restless"])
 def test_thinning_matches_a_loop(spark, levels):
-    rows = random_samples(2, 3000, 2000, levels)
+    resends = [("a", 90 * SECOND, 10**6 + number, levels[-(number % 3) // 2]) for number in range(300)]
+    rows = random_samples(2, 3000, 2000, levels) + resends
     last, expected = {}, []
     for key, ts_ns, seq, value in in_order(rows, 1, 2):
         if key not in last or value != last[key][1] or ts_ns - last[key][0] >= 30 * SECOND:

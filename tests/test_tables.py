@@ -92,9 +92,8 @@ def test_scratch_space_on_a_cluster_has_to_be_shared():
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf=conf)
 
-    assert scratch_path(
-        cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"}), "x"
-    ).startswith("hdfs:///shared/rackwatt-app/x-")
+    configured = cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_path(configured, "x").startswith("hdfs:///shared/rackwatt-app/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster(), "x")
 
@@ -114,7 +113,7 @@ def test_a_merge_reads_only_the_loads_of_its_own_time(spark, output):
 
 
 def test_a_table_without_a_time_column_compacts_itself(spark, output, monkeypatch):
-    monkeypatch.setattr("rackwatt.sinks.tables._LOADS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr("rackwatt.sinks.tables.MANY_LOADS", 2)
     table = KeyedTable(spark, output, ["site"])
     for token in ("a", "b", "c", "b"):
         table.merge(frame(spark, ROWS, [("a", 1)]), lambda both: summarize(both, ["site"], n="sum(n)"), token=token)
