@@ -1,16 +1,27 @@
 """Each server's normal power level, found by discarding spikes until none are left (sigma clipping)."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import double
+from rackwatt.operators.arrow_rows import table_of
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import materialize
 
-_SCHEMA = "instance STRING, readings BIGINT, kept BIGINT, rounds INT, mean_watts DOUBLE, stddev_watts DOUBLE"
+_SCHEMA = pa.schema(
+    {
+        "instance": pa.string(),
+        "readings": pa.int64(),
+        "kept": pa.int64(),
+        "rounds": pa.int32(),
+        "mean_watts": pa.float64(),
+        "stddev_watts": pa.float64(),
+    }
+)
 
 # A reading exactly on the limit stays, as one among nine equal ones is. This keeps rounding from tipping it over.
 _SLACK = 1 + 1e-12
@@ -26,14 +37,14 @@ def power_baseline(readings: DataFrame, deviations: float = 3.0, task_rows: int
     levels = materialize(summarize(readings, ["instance", "watts"], weight="count(*)"), "power-levels")
     large = summarize(levels, ["instance"], size="count(*)").where(f"size > {task_rows}")
     small = lookup(levels, large, ["instance"], "left_anti").groupBy("instance")
-    settled = small.applyInPandas(lambda group: _clip_in_task(group, reach), _SCHEMA)
+    settled = small.applyInArrow(lambda group: _clip_in_task(group, reach), from_arrow_schema(_SCHEMA))
     if large.isEmpty():
         return settled
     return settled.unionByName(_clip_in_passes(lookup(levels, large, ["instance"], "left_semi"), reach))
 
 
-def _clip_in_task(levels: pd.DataFrame, reach: float) -> pd.DataFrame:
-    levels = levels.sort_values("watts")
+def _clip_in_task(levels: pa.Table, reach: float) -> pa.Table:
+    levels = levels.sort_by("watts")
     watts, weight = levels["watts"].to_numpy(), levels["weight"].to_numpy()
     readings, rounds = weight.sum(), 0
     while True:
@@ -41,7 +52,7 @@ def _clip_in_task(levels: pd.DataFrame, reach: float) -> pd.DataFrame:
         stddev = np.sqrt(np.average((watts - mean) ** 2, weights=weight))
         spike = np.abs(watts - mean) > reach * stddev
         if not spike.any():
-            return pd.DataFrame([(levels["instance"].iloc[0], readings, weight.sum(), rounds, mean, stddev)])
+            return table_of([(levels["instance"][0].as_py(), readings, weight.sum(), rounds, mean, stddev)], _SCHEMA)
         watts, weight, rounds = watts[~spike], weight[~spike], rounds + 1
 
 

@@ -1,4 +1,4 @@
-"""Figures for capacity planning and dashboards: simultaneous rack power, network percentiles and coarser tiers."""
+"""Figures for capacity planning and dashboards: rack power, traffic totals and percentiles, and coarser tiers."""
 
 from collections.abc import Sequence
 
@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import floor_div
 from rackwatt.functions.text import translate
-from rackwatt.functions.times import NS_PER_SECOND, utc_day, window_start
-from rackwatt.operators.counters import filter_valid_intervals, per_second
-from rackwatt.operators.ordered import with_next_time, with_previous
+from rackwatt.functions.times import NS_PER_SECOND, event_time, utc_day, window_start
+from rackwatt.operators.counters import filter_valid_intervals, increase_across_resets, per_second
+from rackwatt.operators.ordered import with_next_time
 from rackwatt.operators.ranks import exact_percentile
 from rackwatt.operators.transforms import union_points
 from rackwatt.sinks.tables import Table
-from rackwatt.sources.exporter_samples import counter_series, power_series
+from rackwatt.sources.exporter_samples import ALL_COUNTERS, SERIES_KEYS, counter_series, power_series, sample_pairing
 
 _DIRECTIONS = {"node_network_transmit_bytes_total": "transmit", "node_network_receive_bytes_total": "receive"}
 _TIER_KEYS = ("facility_id", "server_id", "tags", "field")
@@ -59,11 +59,24 @@ def rack_peak_power(resampled: DataFrame) -> DataFrame:
     )
 
 
+def counter_increase_daily(samples: DataFrame) -> DataFrame:
+    """Every counter's daily increase, correct across reboots. An interval counts on the day of its end."""
+    pair = sample_pairing(samples, ALL_COUNTERS)
+    return summarize(
+        increase_across_resets(counter_series(samples), SERIES_KEYS, "value", pair),
+        [*SERIES_KEYS, f"{utc_day(event_time())} AS utc_day"],
+        increase="sum(increase)",
+        intervals="count(*)",
+        resets="count_if(reset)",
+    )
+
+
 def network_p95(samples: DataFrame) -> DataFrame:
     """The exact 95th-percentile and peak bits per second of each interface and direction, leaving out resets."""
     keys = ["instance", "device", "direction"]
     series = with_columns(counter_series(samples, list(_DIRECTIONS)), direction=translate("measurement", _DIRECTIONS))
-    pairs = filter_valid_intervals(with_previous(series.select(*keys, "ts_ns", "seq", "value"), keys, ["value"]))
+    pair = sample_pairing(samples, list(_DIRECTIONS))
+    pairs = filter_valid_intervals(pair(series.select(*keys, "ts_ns", "seq", "value"), keys, ["value"]))
     throughput = pairs.where("value >= prev_value").selectExpr(*keys, f"8 * {per_second('value')} AS bps")
     return exact_percentile(throughput, keys, "bps", 95).selectExpr(
         *keys, "n AS intervals", "percentile AS p95_bps", "maximum AS peak_bps"

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackwatt.catalogue import GRID_GRAMS, GRID_RENEWABLE
+from rackwatt.catalogue import GRID_GRAMS, GRID_RENEWABLE, POWER_GAUGE
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import floor_div
+from rackwatt.functions.tags import tag
 from rackwatt.functions.times import HOUR, epoch_seconds, event_time, on_the_hour, utc_day
-from rackwatt.operators.energy import JOULES_PER_KWH, energy_kwh
+from rackwatt.operators.energy import JOULES_PER_KWH
 from rackwatt.operators.joins import asof_join, lookup
 from rackwatt.operators.ordered import hot_cuts
-from rackwatt.sources.exporter_samples import power_series
+from rackwatt.operators.selectors import filter_measurement
+from rackwatt.plans.intervals import power_intervals
 
 _DAY = f"{utc_day('hour_start')} AS utc_day"
 _KWH = f"sum(watt_seconds) / {JOULES_PER_KWH}"
@@ -18,7 +20,7 @@ _KWH = f"sum(watt_seconds) / {JOULES_PER_KWH}"
 
 def _hour_slices(samples: DataFrame) -> DataFrame:
     """Each interval cut at the hour boundaries inside it. It lasts under a day, so there are at most 25 slices."""
-    intervals = energy_kwh(power_series(samples, ["facility_id", "rack_id"]), ["instance"]).where("seconds > 0")
+    intervals = power_intervals(samples, ["facility_id", "rack_id"]).where("seconds > 0")
     spans = with_columns(intervals, since=epoch_seconds("prev_ts_ns"), until=epoch_seconds())
     hours = spans.selectExpr(
         "*", f"explode(sequence({floor_div('since', HOUR)}, {floor_div('until - 1', HOUR)})) AS hour"
@@ -89,8 +91,8 @@ def server_energy_with_pue(samples: DataFrame, meter_readings: DataFrame, ratio:
 
     ``unrated_kwh`` is the energy from before the facility's first PUE reading.
     """
-    readings = power_series(samples, ["facility_id"])
-    intervals, cuts = energy_kwh(readings, ["instance"]), hot_cuts(readings, ["facility_id"])
+    intervals = power_intervals(samples, ["facility_id"])
+    cuts = hot_cuts(filter_measurement(samples, POWER_GAUGE), [tag("facility_id")])
     ratios = meter_readings.where(f"field = '{ratio}'").selectExpr("facility_id", "ts_ns", "poll_id", "value AS pue")
     return summarize(
         asof_join(intervals, ratios, ["facility_id"], ["pue"], version=["ts_ns", "poll_id"], cuts=cuts),

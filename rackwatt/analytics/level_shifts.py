@@ -1,18 +1,28 @@
 """Lasting changes in a server's power level, found by binary segmentation on the squared error."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import double
+from rackwatt.operators.arrow_rows import table_of
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import Order, quantile_cuts, running, task_count
 from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import materialize
 
 _SEGMENT = ["instance", "path"]
-_SCHEMA = "instance STRING, first_ts_ns BIGINT, last_ts_ns BIGINT, readings BIGINT, mean_watts DOUBLE"
+_SCHEMA = pa.schema(
+    {
+        "instance": pa.string(),
+        "first_ts_ns": pa.int64(),
+        "last_ts_ns": pa.int64(),
+        "readings": pa.int64(),
+        "mean_watts": pa.float64(),
+    }
+)
 _SUMMARY = {"first_ts_ns": "min(ts_ns)", "last_ts_ns": "max(ts_ns)", "readings": "count(*)", "mean_watts": "avg(watts)"}
 
 
@@ -26,12 +36,13 @@ def power_level_shifts(
     distributed prefix sums, and each part is finished within one task as soon as it is small enough.
     """
     pending, finished = readings.selectExpr("instance", "'' AS path", "ts_ns", "watts"), []
+    schema = from_arrow_schema(_SCHEMA)
     while True:
         pending = materialize(pending, "segments")
         sizes = summarize(pending, _SEGMENT, **_SUMMARY, cost="var_pop(watts) * count(*)", total="sum(watts)")
         large = sizes.where(f"readings > {task_rows}")
         small = lookup(pending, large.select(*_SEGMENT), _SEGMENT, "left_anti").groupBy(*_SEGMENT)
-        finished.append(small.applyInPandas(lambda rows: _cut_in_task(rows, min_readings, max_cost_share), _SCHEMA))
+        finished.append(small.applyInArrow(lambda rows: _cut_in_task(rows, min_readings, max_cost_share), schema))
         if large.isEmpty():
             break
         cuts = materialize(_best_cuts(lookup(pending, large, _SEGMENT, "inner"), min_readings, max_cost_share), "cuts")
@@ -54,9 +65,9 @@ def _best_cuts(rows: DataFrame, min_readings: int, max_cost_share: float) -> Dat
     return best.where(f"cost - gain < {double(max_cost_share)} * cost").select(*_SEGMENT, "cut_ts_ns")
 
 
-def _cut_in_task(rows: pd.DataFrame, min_readings: int, max_cost_share: float) -> pd.DataFrame:
-    rows = rows.sort_values("ts_ns")
-    instance, segments = rows["instance"].iloc[0], []
+def _cut_in_task(rows: pa.Table, min_readings: int, max_cost_share: float) -> pa.Table:
+    rows = rows.sort_by("ts_ns")
+    instance, segments = rows["instance"][0].as_py(), []
     pending = [(rows["ts_ns"].to_numpy(), rows["watts"].to_numpy())]
     while pending:
         times, watts = pending.pop()
@@ -69,4 +80,4 @@ def _cut_in_task(rows: pd.DataFrame, min_readings: int, max_cost_share: float) -
             pending += [(times[:cut], watts[:cut]), (times[cut:], watts[cut:])]
         else:
             segments.append((instance, times[0], times[-1], size, watts.mean()))
-    return pd.DataFrame(segments)
+    return table_of(segments, _SCHEMA)

@@ -111,17 +111,21 @@ def sum_interval_deltas(
     return summarize(pairs, groups, total=f"sum({increase(value)})", parts="count(*)")
 
 
-def non_idle_fraction(series: DataFrame, group_by: Sequence[str] = ("instance", "cpu")) -> DataFrame:
+def non_idle_fraction(
+    series: DataFrame, group_by: Sequence[str] = ("instance", "cpu"), pair: Pairing = with_previous
+) -> DataFrame:
     """The ``fraction`` of each interval spent outside mode idle, from CPU seconds per instance, cpu and mode."""
-    totals = sum_interval_deltas(series.where("mode != 'idle'"), ["instance", "cpu", "mode"], "value", group_by)
+    totals = sum_interval_deltas(series.where("mode != 'idle'"), ["instance", "cpu", "mode"], "value", group_by, pair)
     return totals.selectExpr(
         *group_by, "prev_ts_ns", "ts_ns", "seconds", "parts AS modes", "try_divide(total, seconds) AS fraction"
     )
 
 
-def increase_across_resets(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def increase_across_resets(
+    series: DataFrame, keys: Sequence[str], value: str, pair: Pairing = with_previous
+) -> DataFrame:
     """Add ``increase`` and ``reset``. A counter that fell has restarted at zero, so its increase is its value."""
     fell = f"{value} < prev_{value}"
     return with_columns(
-        intervals(series, keys, [value]), reset=fell, increase=f"IF({fell}, {value}, {increase(value)})"
+        intervals(series, keys, [value], pair), reset=fell, increase=f"IF({fell}, {value}, {increase(value)})"
     )

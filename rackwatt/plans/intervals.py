@@ -1,5 +1,7 @@
 """The interval job: kilowatt-hours and network and disk increases between neighbouring exporter samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.catalogue import CPU_SECONDS, DEVICE_COUNTERS, POWER_GAUGE, SERVER_KWH
@@ -14,19 +16,22 @@ from rackwatt.plans.ingest import accepted_lines, parse_feed, rejected_lines, ro
 from rackwatt.scratch import cached
 from rackwatt.sinks.line_protocol import publish, render_metrics
 from rackwatt.sinks.quarantine import quarantine
-from rackwatt.sources.exporter_samples import SERIES_KEYS, device_series, power_series
+from rackwatt.sources.exporter_samples import SERIES_KEYS, device_series, power_series, sample_pairing
 from rackwatt.sources.tables import read_table
 
 INTERVAL_FIELDS = {POWER_GAUGE: SERVER_KWH, **DEVICE_COUNTERS}
 CPU_NOT_IDLE = "cpu_not_idle_fraction"
 
 
+def power_intervals(samples: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """``energy_kwh`` of each instance's power samples, with ``tags`` as they were at each interval's end."""
+    return energy_kwh(power_series(samples, tags), ["instance"], pair=sample_pairing(samples, [POWER_GAUGE]))
+
+
 def server_energy(samples: DataFrame) -> DataFrame:
-    """The energy that each instance used in each sampling interval, with where it stood at the interval's end."""
+    """The energy that each instance used in each sampling interval, and where it stood."""
     site = ["facility_id", "rack_id", "server_id"]
-    return energy_kwh(power_series(samples, site), ["instance"]).select(
-        "instance", *site, "ts_ns", "seconds", "watts", "kwh"
-    )
+    return power_intervals(samples, site).select("instance", *site, "ts_ns", "seconds", "watts", "kwh")
 
 
 def interval_metrics(samples: DataFrame, pair: Pairing = with_previous, cpu_modes: bool = False) -> DataFrame:
@@ -50,11 +55,12 @@ def interval_metrics(samples: DataFrame, pair: Pairing = with_previous, cpu_mode
     return pairs.selectExpr("instance", "device", "tags", "field", "ts_ns", "seconds", f"{value} AS value")
 
 
-def device_increases(samples: DataFrame, pair: Pairing = with_previous) -> DataFrame:
+def device_increases(samples: DataFrame, pair: Pairing | None = None) -> DataFrame:
     """Each instance's network and disk increases per interval, as the ``total`` over its count of ``devices``."""
     series = device_series(samples).selectExpr(
         "instance", f"{translate('measurement', DEVICE_COUNTERS)} AS field", "device", "ts_ns", "seq", "value"
     )
+    pair = pair or sample_pairing(samples, list(DEVICE_COUNTERS))
     totals = sum_interval_deltas(series, ["instance", "field", "device"], "value", ["instance", "field"], pair)
     return totals.drop("seconds").withColumnRenamed("parts", "devices")
 

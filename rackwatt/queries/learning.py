@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.analytics import baselines, compression, level_shifts
+from rackwatt.catalogue import POWER_GAUGE
 from rackwatt.models import faults, forecasts, power, profiles
 from rackwatt.operators.ordered import hot_cuts
+from rackwatt.operators.selectors import filter_measurement
 from rackwatt.plans.facility import grid_values
 from rackwatt.queries.inputs import load
 from rackwatt.queries.reports import server_energy_hourly, server_power_minutes
 from rackwatt.scratch import materialize, scratch_path
-from rackwatt.sources.exporter_samples import power_readings, power_series
+from rackwatt.sources.exporter_samples import power_readings
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +21,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def compress_power_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each power series as constant segments that are off by at most ten watts."""
     samples = load(spark, data_dir, "exporter_samples")
-    cuts = hot_cuts(power_series(samples), ["instance"])
+    cuts = hot_cuts(filter_measurement(samples, POWER_GAUGE), ["instance"])
     return compression.compress_power_series(power_readings(samples), cuts=cuts)
 
 

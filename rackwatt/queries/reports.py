@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.analytics import capacity, energy, facilities, quality, servers, sketches, tenants
-from rackwatt.frames import summarize
-from rackwatt.functions.times import event_time, utc_day
-from rackwatt.operators.counters import increase_across_resets
 from rackwatt.operators.transforms import union_points
 from rackwatt.plans import facility, host
 from rackwatt.queries.inputs import load
 from rackwatt.queries.jobs import container_cpu_metrics
 from rackwatt.scratch import scratch_path
 from rackwatt.sinks.buckets import VALUE_KEYS, last_writes
-from rackwatt.sources.exporter_samples import SERIES_KEYS, counter_series
 from rackwatt.sources.grid_polls import read_grid_history
 from rackwatt.sources.inventory import read_pod_labels
 
@@ -64,13 +60,7 @@ def server_energy_with_pue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_increase_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's daily increase, correct across reboots, and how often it was reset."""
-    return summarize(
-        increase_across_resets(counter_series(_samples(spark, data_dir)), SERIES_KEYS, "value"),
-        [*SERIES_KEYS, f"{utc_day(event_time())} AS utc_day"],
-        increase="sum(increase)",
-        intervals="count(*)",
-        resets="count_if(reset)",
-    )
+    return capacity.counter_increase_daily(_samples(spark, data_dir))
 
 
 def resample_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,23 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackwatt.catalogue import CPU_SECONDS
+from rackwatt.catalogue import CPU_SECONDS, POWER_GAUGE
 from rackwatt.frames import evaluate_once, with_columns
 from rackwatt.functions.numbers import numeric_fields
 from rackwatt.functions.tags import tag_text
 from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators import counters, dedup, energy, ordered, scripts
+from rackwatt.operators.selectors import filter_measurement
 from rackwatt.plans import intervals
 from rackwatt.queries.decoding import read_series_export
 from rackwatt.queries.inputs import load
 from rackwatt.scratch import materialize
 from rackwatt.sources.exporter_samples import (
+    ALL_COUNTERS,
     DEVICE_KEYS,
     SERIES_KEYS,
     counter_series,
     device_series,
     power_readings,
     power_series,
+    sample_pairing,
 )
 from rackwatt.sources.host_points import chassis_power, gpu_power, package_power
 from rackwatt.sources.item_polls import ITEM_KEYS, item_series
@@ -60,7 +63,8 @@ def busy_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's value, increase and rate per second between neighbouring samples."""
-    pairs = counters.intervals(counter_series(load(spark, data_dir, "exporter_samples")), SERIES_KEYS, ["value"])
+    samples = load(spark, data_dir, "exporter_samples")
+    pairs = counters.intervals(counter_series(samples), SERIES_KEYS, ["value"], sample_pairing(samples, ALL_COUNTERS))
     changes = with_columns(pairs, delta=counters.increase("value"), rate=counters.per_second("value"))
     return changes.select(*SERIES_KEYS, "ts_ns", "prev_ts_ns", "value", "delta", "rate")
 
@@ -72,8 +76,9 @@ def sum_interval_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_idle_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each interval that a core spent in modes other than idle."""
-    seconds = counter_series(load(spark, data_dir, "exporter_samples"), [CPU_SECONDS])
-    return counters.non_idle_fraction(seconds.drop("measurement", "device"))
+    samples = load(spark, data_dir, "exporter_samples")
+    seconds = counter_series(samples, [CPU_SECONDS]).drop("measurement", "device")
+    return counters.non_idle_fraction(seconds, pair=sample_pairing(samples, [CPU_SECONDS]))
 
 
 def hourly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +149,7 @@ def drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power readings that pass a dead band of 25 watts, run as a caller's script."""
     samples = load(spark, data_dir, "exporter_samples")
-    split = ordered.is_skewed(power_series(samples), ["instance"])
+    split = ordered.is_skewed(filter_measurement(samples, POWER_GAUGE), ["instance"])
     schema = "instance STRING, ts_ns BIGINT, watts DOUBLE, skipped BIGINT"
     return scripts.apply_per_series(
         power_readings(samples), ["instance"], scripts.dead_band, schema, {"band": 25}, split

@@ -9,10 +9,11 @@ from rackwatt.frames import evaluate_once
 from rackwatt.functions.numbers import parse_number
 from rackwatt.functions.tags import tag
 from rackwatt.functions.text import matches_glob
-from rackwatt.operators.ordered import first_arrivals
+from rackwatt.operators.ordered import Pairing, first_arrivals, hot_cuts, with_previous
 
 SERIES_KEYS = ("measurement", "instance", "device", "cpu", "mode")
 DEVICE_KEYS = ("measurement", "instance", "device")
+ALL_COUNTERS = ("*_total",)
 
 
 def numeric_samples(samples: DataFrame, measurements: Sequence[str]) -> DataFrame:
@@ -21,7 +22,18 @@ def numeric_samples(samples: DataFrame, measurements: Sequence[str]) -> DataFram
     return evaluate_once(chosen, value=parse_number("fields['value']")).where("value IS NOT NULL").drop("fields")
 
 
-def counter_series(samples: DataFrame, measurements: Sequence[str] = ("*_total",)) -> DataFrame:
+def sample_pairing(samples: DataFrame, measurements: Sequence[str]) -> Pairing:
+    """``with_previous`` for series taken from these samples. It looks for hot ones without reading the maps."""
+    chosen = samples.where(matches_glob("measurement", measurements))
+
+    def pair(series: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+        stored_keys = [name for name in SERIES_KEYS if name == "measurement" or name in keys]
+        return with_previous(series, keys, values, cuts=hot_cuts(chosen, stored_keys))
+
+    return pair
+
+
+def counter_series(samples: DataFrame, measurements: Sequence[str] = ALL_COUNTERS) -> DataFrame:
     """Counter samples as series keys, ``ts_ns``, ``seq`` and ``value``."""
     return numeric_samples(samples, measurements).select(*SERIES_KEYS, "ts_ns", "seq", "value")
 
