@@ -11,7 +11,7 @@ from rackwatt.operators.energy import energy_joules
 from rackwatt.plans.ingest import parse_feed, rejected_lines
 from rackwatt.scratch import cached
 from rackwatt.sinks.line_protocol import publish, render_metrics
-from rackwatt.sinks.quarantine import quarantine
+from rackwatt.sinks.quarantine import quarantine, shed_payloads
 from rackwatt.sources.tables import read_table
 
 # The output field for each probe's power.
@@ -45,15 +45,9 @@ def sensor_lines(parsed: DataFrame) -> DataFrame:
         dram_watts=f"IF(measurement = 'powerstat_package', fields['{DRAM_POWER}'], IF(main_watts IS NULL, NULL, 0D))",
     )
     unsited = any_of(f"{name} IS NULL" for name in SITE_TAGS)
-    return rows.where("error IS NOT NULL OR coalesce(main_watts, dram_watts) IS NOT NULL").selectExpr(
-        *OUTPUT_KEYS,
-        *UNITS,
-        *PARTS,
-        "ts_ns",
-        "seq",
-        "line",
-        f"coalesce(error, IF({unsited}, 'missing_site_tag', NULL)) AS error",
-    )
+    relevant = rows.where("error IS NOT NULL OR coalesce(main_watts, dram_watts) IS NOT NULL")
+    judged = with_columns(relevant, error=f"coalesce(error, IF({unsited}, 'missing_site_tag', NULL))")
+    return shed_payloads(judged, "line").select(*OUTPUT_KEYS, *UNITS, *PARTS, "ts_ns", "seq", "line", "error")
 
 
 def power_readings(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from rackwatt.operators.ordered import hot_cuts, latest_by_key
 from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import cached
 from rackwatt.sinks.buckets import bucket_table, store_points
-from rackwatt.sinks.quarantine import quarantine, rejects, report_table
+from rackwatt.sinks.quarantine import quarantine, rejects, report_table, shed_payloads
 from rackwatt.sinks.tables import KeyedTable, results_table
 from rackwatt.sources.grid_polls import decode_grid_polls, history_entries, read_grid_history, usable_entries
 from rackwatt.sources.item_polls import decode_item_polls, type_entries
@@ -29,7 +29,7 @@ ITEM_COLUMNS = ("poll_id", "facility_id", "country_code", "field", "ts_ns", "val
 
 def meter_polls(polls: DataFrame, facilities: DataFrame, hosts: DataFrame) -> DataFrame:
     """The decoded polls of each facility's meter host. Polls of other hosts are dropped before they are decoded."""
-    return decode_item_polls(filter_host_items(polls, facilities, hosts))
+    return shed_payloads(decode_item_polls(filter_host_items(polls, facilities, hosts)))
 
 
 def meter_items(decoded: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def grid_table(spark: SparkSession, output: str) -> KeyedTable:
 def load_grid(polls: DataFrame, facilities: DataFrame, output: str, token: str | None = None) -> None:
     """Upsert one load of grid polls. Loads may come in any order, and more than once."""
     spark = polls.sparkSession
-    with cached(decode_grid_polls(polls), now=True) as decoded, side_by_side(spark) as submit:
+    with cached(shed_payloads(decode_grid_polls(polls)), now=True) as decoded, side_by_side(spark) as submit:
         submit(quarantine, output, rejected_history(decoded), token=token)
         entries = usable_entries(history_entries(decoded))
         placed = with_country(entries, facilities, "field", "ts_ns", "value", "poll_id", "pos")
@@ -167,7 +167,7 @@ def facility_job(
     spark: SparkSession, item_polls: str, monitor_hosts: str, grid_polls: str, facilities: str, output: str
 ) -> Iterator[DataFrame]:
     """Yield the job's standard points for storing, while rejected payloads and the meter reports are written out."""
-    decoded = decode_grid_polls(read_table(spark, "grid_polls", grid_polls))
+    decoded = shed_payloads(decode_grid_polls(read_table(spark, "grid_polls", grid_polls)))
     with (
         meter_job(spark, item_polls, monitor_hosts, facilities, output) as items,
         cached(decoded, now=True),

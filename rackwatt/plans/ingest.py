@@ -12,7 +12,7 @@ from rackwatt.functions.text import any_of, is_in
 from rackwatt.functions.times import event_time
 from rackwatt.operators.ordered import drop_copies
 from rackwatt.scratch import cached
-from rackwatt.sinks.quarantine import quarantine, rejects
+from rackwatt.sinks.quarantine import quarantine, rejects, shed_payloads
 from rackwatt.sinks.tables import Table
 from rackwatt.sources.line_protocol import parse_lines
 from rackwatt.sources.tables import read_table, spread
@@ -41,7 +41,7 @@ def route_lines(parsed: DataFrame, key_spec: KeySpec = KEY_TAGS) -> DataFrame:
     error = f"""CASE WHEN error IS NOT NULL THEN error
         WHEN NOT {is_in("measurement", key_spec)} THEN 'unknown_measurement'
         WHEN {any_of(f"{needed} AND {name} IS NULL" for name, needed in needs.items())} THEN 'missing_key' END"""
-    return keyed.selectExpr(
+    routed = keyed.selectExpr(
         "seq",
         "measurement",
         *names,
@@ -53,6 +53,7 @@ def route_lines(parsed: DataFrame, key_spec: KeySpec = KEY_TAGS) -> DataFrame:
         "line",
         f"{error} AS error",
     )
+    return shed_payloads(routed, "line")
 
 
 def accepted_lines(routed: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ WHERE step * 300000000000 - ts_ns BETWEEN 0 AND 1799999999999 {first("instance,
 
 RACK_PEAK_POWER = f"""
 WITH moments AS (
-    SELECT facility_id, rack_id, CAST(grid_time AS DATE) AS utc_day, grid_time, sum(watts) AS watts,
+    SELECT facility_id, rack_id, CAST(grid_time AS DATE) AS utc_day, grid_time, sum(watts ORDER BY watts) AS watts,
         count(*) AS instances
     FROM ({RESAMPLE_POWER}) WHERE facility_id IS NOT NULL AND rack_id IS NOT NULL GROUP BY ALL)
 SELECT facility_id, rack_id, utc_day, watts AS peak_watts, grid_time AS peak_time, instances,

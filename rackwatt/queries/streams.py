@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rackwatt.operators.counters import counter_diff
+from rackwatt.operators.counters import counter_diff, sum_interval_deltas
 from rackwatt.operators.energy import energy_kwh
 from rackwatt.operators.enrich import attach_server_id
 from rackwatt.plans.facility import grid_table
@@ -152,6 +152,15 @@ def stream_energy_kwh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_step(spark, data_dir, "exporter_samples", power_series, step)
 
 
+def stream_interval_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The increase of each network and disk counter over intervals of under a day, as its samples arrive."""
+
+    def step(batch: MicroBatch) -> DataFrame:
+        return sum_interval_deltas(batch.rows, DEVICE_KEYS, "value", pair=operators.pairing(batch)).drop("parts")
+
+    return _replay_step(spark, data_dir, "exporter_samples", device_series, step)
+
+
 def stream_server_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joules of whole servers, as their agents' points arrive."""
 

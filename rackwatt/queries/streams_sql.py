@@ -42,9 +42,15 @@ STREAM_DEVICE_TOTALS = f"""
 SELECT instance, field, {window(300)} AS window_start, sum(value) AS total, count(*) AS intervals
 FROM ({STREAM_INTERVAL_METRICS}) WHERE field <> 'server_energy_consumption_kwh' GROUP BY ALL"""
 
+_LIVE_DEVICE_PAIRS = paired(newer_arrivals(DEVICE_SAMPLES, DEVICE_SERIES), DEVICE_SERIES)
+
+STREAM_INTERVAL_DELTAS = f"""
+SELECT {DEVICE_SERIES}, prev_ts_ns, ts_ns, seconds, value - prev_value AS total
+FROM ({_LIVE_DEVICE_PAIRS}) WHERE seconds < 86400"""
+
 STREAM_COUNTER_DIFF = f"""
 SELECT {DEVICE_SERIES}, ts_ns, seq, (value - prev_value) / elapsed AS value, prev_ts_ns
-FROM ({paired(newer_arrivals(DEVICE_SAMPLES, DEVICE_SERIES), DEVICE_SERIES)}) WHERE elapsed > 0"""
+FROM ({_LIVE_DEVICE_PAIRS}) WHERE elapsed > 0"""
 
 _LIVE_POWER = newer_arrivals(POWER_SAMPLES, "instance")
 

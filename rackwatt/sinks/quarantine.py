@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackwatt.frames import with_columns
 from rackwatt.functions.text import quote
 from rackwatt.operators.transforms import union_points
 from rackwatt.sinks.tables import KeyedTable, Table
@@ -21,6 +22,11 @@ def rejects(rows: DataFrame, source: str, payload_id: str, body: str = "body", p
     )
 
 
+def shed_payloads(rows: DataFrame, body: str = "body") -> DataFrame:
+    """Null the original text of the rows without an ``error``. Only rejects need it, so caches are spared the rest."""
+    return with_columns(rows, **{body: f"IF(error IS NULL, NULL, {body})"})
+
+
 def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
     """The quarantine of the jobs that write to ``output``."""
     return KeyedTable(spark, f"{output}/quarantine", ["source", "payload_id", "part"])

@@ -5,6 +5,8 @@ boundaries never show in the results, and a series that falls silent is remember
 operator with a ``pair`` argument into its streaming form::
 
     stream_to_table(series, lambda batch: energy_kwh(batch.rows, keys, pair=pairing(batch)), output)
+
+A sum over several series then covers one batch only, and has to be merged into a table to be complete.
 """
 
 from collections.abc import Sequence

@@ -10,7 +10,7 @@ from rackwatt.operators.selectors import Selector
 from rackwatt.operators.transforms import filter_probes, union_points
 from rackwatt.plans import fleet, host
 from rackwatt.sinks.buckets import live_buckets
-from rackwatt.sinks.quarantine import quarantine, report_table
+from rackwatt.sinks.quarantine import quarantine, report_table, shed_payloads
 from rackwatt.sources.inventory import read_server_map
 from rackwatt.sources.series_exports import decode_exports
 from rackwatt.sources.tables import read_stream, read_table
@@ -58,7 +58,7 @@ def start_fleet(
     def process(batch: MicroBatch) -> None:
         sites = read_table(batch.spark, "facilities", facilities)
         servers = read_server_map(read_table(batch.spark, "server_maps", server_maps))
-        blocks = batch.keep(decode_exports(batch.rows))
+        blocks = batch.keep(shed_payloads(decode_exports(batch.rows)))
         batch.submit(quarantine, output, fleet.rejected_blocks(blocks), token=batch.token)
         unknown = fleet.unknown_instances(blocks, servers, sites)
         batch.submit(report_table(batch.spark, output, "unknown_instances").append, unknown, batch.token)

@@ -77,3 +77,10 @@ def test_a_body_is_parsed_once_however_often_it_is_filtered_on(spark, odd_dir):
 )
 def test_plans_stay_in_the_jvm_and_never_pair_all_rows(spark, odd_dir, query):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", final_plan(query(spark, odd_dir)))
+
+
+@pytest.mark.parametrize("query", [jobs.energy_metrics, series.dedup_values])
+def test_a_result_depends_on_nothing_that_only_executors_hold(spark, odd_dir, query):
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert not re.search("InMemoryTableScan|ExistingRDD", final_plan(query(spark, odd_dir)))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
