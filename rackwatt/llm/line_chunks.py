@@ -96,4 +96,4 @@ def _without_removed(rows: DataFrame) -> DataFrame:
     row = F.col("row").withField("text", F.expr(text))
     row = row.withField("n_removed_chunks", F.expr("bigint(coalesce(array_size(removed), 0))"))
     row = row.withField("n_removed_lines", F.expr("bigint(coalesce(array_size(gone), 0))"))
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")
