@@ -94,8 +94,8 @@ def fit_term_vectors(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray,
 
     With ``A`` the passages' unit TF-IDF rows, subspace iteration from a random start (Halko, Martinsson and Tropp,
     2011) finds the leading right singular vectors. Executors compute each product with ``A`` and its transpose, and
-    only matrices of terms by ``rank`` are collected. The axes are scaled to equal variance, so that the few that
-    stand for a language's commonest words do not decide every cosine.
+    only matrices of terms by ``rank`` are collected. Axes that weigh more than one passage are scaled down to that,
+    so that the few that stand for a language's commonest words do not decide every cosine.
     """
     product = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING))
     for _ in range(_POWER_ITERATIONS + 1):
@@ -103,7 +103,8 @@ def fit_term_vectors(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray,
         product = _gram_product(texts, vocabulary, idf, basis)
     variances, rotation = np.linalg.eigh(basis.T @ product)
     leading = np.flatnonzero(variances > 1e-6 * max(variances[-1], 1e-6))[::-1][:rank]
-    return (idf[:, None] * (basis @ rotation[:, leading]) / np.sqrt(variances[leading])).astype(np.float32)
+    axes = basis @ rotation[:, leading] / np.sqrt(np.maximum(variances[leading], 1))
+    return (idf[:, None] * axes).astype(np.float32)
 
 
 def _gram_product(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
