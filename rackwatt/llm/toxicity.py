@@ -19,7 +19,7 @@ from rackwatt.sources.tables import spread
 _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 # An n-gram is a feature if it leans to one class by this many standard deviations.
-_LEAST_LEANING = 3.0
+_LEAST_LEANING = 2.5
 _SPARSE_ROWS = "doc_id long, toxic int, columns binary, values binary"
 
 
@@ -38,7 +38,7 @@ def train_toxicity(
     lengths: tuple[int, ...] = (4, 5, 6),
     max_examples: int = 20_000,
     max_features: int = 2048,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
 ) -> ToxicityModel:
     """Fit the classifier to the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 1 or 0.
 
