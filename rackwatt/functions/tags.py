@@ -78,6 +78,13 @@ def tag_text(tags: str = "tags", changes: Mapping[str, str] | None = None) -> st
     return f"concat_ws(',', IF({plain_keys} AND {plain_values}, {plain}, {general}))"
 
 
+def tag_in_text(name: str, text: str = "tags") -> str:
+    """The value of one tag in tag text, null if it is absent."""
+    up_to_a_comma = r"(?:[^\\,]+|\\.)*+"
+    pattern = quote(rf"(?s)\A(?:(?!{re.escape(name)}=){up_to_a_comma},)*+{re.escape(name)}=({up_to_a_comma})")
+    return unescape(f"nullif(regexp_extract({text}, {pattern}, 1), '')")
+
+
 def columns_as_tag_text(columns: Iterable[str]) -> str:
     """The tag text of tags that are held in string columns of the same names."""
     pairs = (f"IF({name} = '', NULL, concat('{name}=', {escape(name)}))" for name in sorted(columns))

@@ -67,9 +67,9 @@ def select_series(points: DataFrame, selectors: Iterable[Selector]) -> DataFrame
     return points.where(any_of(selector.condition for selector in selectors))
 
 
-def filter_measurement(points: DataFrame, globs: Globs) -> DataFrame:
+def filter_measurement(points: DataFrame, globs: Globs, where: Scope = EVERYWHERE) -> DataFrame:
     """Keep the points whose measurement matches one of ``globs``."""
-    return points.where(matches_glob("measurement", globs))
+    return points.where(f"NOT {where.condition} OR {matches_glob('measurement', globs)}")
 
 
 def filter_tag_pass(points: DataFrame, tags: Mapping[str, Globs], where: Scope = EVERYWHERE) -> DataFrame:
@@ -82,12 +82,14 @@ def filter_tag_drop(points: DataFrame, tags: Mapping[str, Globs], where: Scope =
     return points.where(f"NOT ({where.condition} AND {_any_tag_matches(tags)})")
 
 
-def filter_present(points: DataFrame, tags: Sequence[str] = (), any_field: Sequence[str] = ()) -> DataFrame:
+def filter_present(
+    points: DataFrame, tags: Sequence[str] = (), any_field: Sequence[str] = (), where: Scope = EVERYWHERE
+) -> DataFrame:
     """Keep the points that have all of ``tags`` and, if any are named, a value in one of ``any_field``."""
     conditions = [f"{tag(name)} IS NOT NULL" for name in tags]
     if any_field:
         conditions.append(any_of(f"fields[{quote(name)}] IS NOT NULL" for name in any_field))
-    return points.where(all_of(conditions))
+    return points.where(f"NOT {where.condition} OR {all_of(conditions)}")
 
 
 def filter_lookback(points: DataFrame, as_of: str, seconds: int = HOUR) -> DataFrame:

@@ -46,7 +46,11 @@ def exclude_tags(points: DataFrame, globs: Globs, where: Scope = EVERYWHERE) ->
 
 
 def add_tags(
-    points: DataFrame, tags: Mapping[str, str] | None = None, columns: Sequence[str] = (), overwrite: bool = False
+    points: DataFrame,
+    tags: Mapping[str, str] | None = None,
+    columns: Sequence[str] = (),
+    overwrite: bool = False,
+    where: Scope = EVERYWHERE,
 ) -> DataFrame:
     """Add constant ``tags`` and a tag for each of ``columns``.
 
@@ -55,7 +59,7 @@ def add_tags(
     changes = (overriding if overwrite else filling)(columns)
     for name, text in (tags or {}).items():
         changes[name] = quote(text) if overwrite else f"coalesce({tag(name)}, {quote(text)})"
-    return with_columns(points, tags=change_tags(changes))
+    return with_columns(points, tags=f"IF({where.condition}, {change_tags(changes)}, tags)")
 
 
 def rename_tags(points: DataFrame, mapping: Mapping[str, str], where: Scope = EVERYWHERE) -> DataFrame:
@@ -101,9 +105,10 @@ def scale_fields(points: DataFrame, globs: Globs, factor: float, where: Scope =
     return _rewrite(points, where, fields=f"transform_values(fields, (_key, _held) -> {scaled})")
 
 
-def round_time(points: DataFrame, precision_ns: int = NS_PER_SECOND) -> DataFrame:
+def round_time(points: DataFrame, precision_ns: int = NS_PER_SECOND, where: Scope = EVERYWHERE) -> DataFrame:
     """Move ``ts_ns`` to the nearest multiple of the precision, so that the readings of one poll share a time."""
-    return with_columns(points, ts_ns=nearest("ts_ns", precision_ns)).where("ts_ns IS NOT NULL")
+    rounded = f"IF({where.condition}, {nearest('ts_ns', precision_ns)}, ts_ns)"
+    return with_columns(points, ts_ns=rounded).where("ts_ns IS NOT NULL")
 
 
 def local_to_utc(rows: DataFrame, millis: str, zone: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackwatt.sinks.files import Folder
+
+# Takes rows and a name for them, and returns them as read back from storage: materialize, or a stream batch's own.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``.
@@ -23,12 +28,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/rackwatt-{context.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _through(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and read them back, which computes them once and cuts lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through(rows, scratch_path(rows.sparkSession, name))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for as long as the block lasts. The folder that this call made is removed afterwards."""
+    path = scratch_path(rows.sparkSession, "staged")
+    parent, _, own = path.rpartition("/")
+    written = _through(rows, path)
+    try:
+        yield written
+    finally:
+        Folder(rows.sparkSession, parent).remove(own)
 
 
 @contextmanager

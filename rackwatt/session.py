@@ -25,12 +25,8 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def let_last_key_win(spark: SparkSession) -> None:
-    """Make maps and JSON objects keep the last of a repeated key, where Spark would fail or give null by default.
-
-    The decoders call this, since that is the rule in every format that they read.
-    """
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+def allow_repeated_json_names(spark: SparkSession) -> None:
+    """Make ``parse_json`` keep the last of a repeated name. Spark has only a session setting for that."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 

@@ -1,7 +1,5 @@
 """Small files on whatever file system Spark writes to."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +20,8 @@ class Folder:
         """The sorted plain names in a subfolder, hidden ones aside; none if it does not exist."""
         if not self.exists(folder):
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
-        # One string costs one call into the JVM, where going through the array would cost several per name.
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(re.findall(rf"/{re.escape(folder)}/(\w[\w.-]*)[,}}]", listing))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith("."))
 
     def read_text(self, file: str) -> str:
         """The content of a UTF-8 file."""

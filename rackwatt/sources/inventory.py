@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rackwatt.catalogue import NAMESPACE_LABEL
 from rackwatt.frames import with_columns
+from rackwatt.functions.arrays import last_wins
 from rackwatt.functions.tags import tag
 from rackwatt.operators.ordered import latest_by_key
 from rackwatt.sources.json_bodies import decode_bodies
@@ -31,7 +32,7 @@ def pod_sightings(listings: DataFrame) -> DataFrame:
     """One row per listing and ``pod_id`` in it, with the ``labels`` of the pod's last container there."""
     usable = "filter(doc.containers, _container -> _container.podSandboxId != '' AND _container.labels IS NOT NULL)"
     rows = with_columns(decode_listings(listings), _containers=usable)
-    pods = "explode(map_from_arrays(_containers.podSandboxId, _containers.labels)) AS (pod_id, labels)"
+    pods = f"explode({last_wins('_containers.podSandboxId', '_containers.labels')}) AS (pod_id, labels)"
     return rows.selectExpr("listing_id", "server_id", "listed_at", pods)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rackwatt.frames import evaluate_once, with_columns
+from rackwatt.functions.arrays import last_wins
 from rackwatt.functions.numbers import parse_number
 from rackwatt.functions.text import matches_whole
 from rackwatt.functions.times import NS_PER_SECOND, seconds_to_ns
@@ -17,7 +18,7 @@ def decode_item_polls(polls: DataFrame) -> DataFrame:
     """One row per poll with ``items``, a map from item key to its last entry, and ``error``."""
     answers = decode_bodies(polls, _ANSWER, {"error": "doc.error IS NOT NULL", "incomplete": "doc.result IS NULL"})
     answers = with_columns(answers, _entries="filter(doc.result, _entry -> _entry.key_ IS NOT NULL)")
-    return evaluate_once(answers, items="map_from_arrays(_entries.key_, _entries)").drop("doc", "_entries")
+    return evaluate_once(answers, items=last_wins("_entries.key_", "_entries")).drop("doc", "_entries")
 
 
 def type_entries(entries: DataFrame) -> DataFrame:

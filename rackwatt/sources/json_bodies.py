@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from rackwatt.frames import evaluate_once, with_columns
-from rackwatt.session import let_last_key_win
+from rackwatt.session import allow_repeated_json_names
 
 _END = "~end of body~"
 
@@ -17,7 +17,7 @@ def decode_bodies(payloads: DataFrame, shape: str, faults: Mapping[str, str] | N
     ``empty``, ``unreadable`` (anything but one complete object), the first of ``faults`` whose condition holds, or
     null.
     """
-    let_last_key_win(payloads.sparkSession)
+    allow_repeated_json_names(payloads.sparkSession)
     # The parser ignores whatever follows the first value, so a marker behind the body proves that nothing does.
     parsed = evaluate_once(payloads, _json=f"""try_parse_json(concat('[', body, ',"{_END}"]'))""")
     decoded = evaluate_once(

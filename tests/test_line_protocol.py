@@ -6,8 +6,9 @@ import pytest
 
 from rackwatt.sinks.line_protocol import lines_table, write_line_protocol
 from rackwatt.sinks.quarantine import quarantine_table
-from rackwatt.sources.line_protocol import field_text, parse_lines, read_line_files, read_line_protocol
-from tests.rows import frame, values
+from rackwatt.sources.line_files import read_line_files
+from rackwatt.sources.line_protocol import field_text, parse_lines, read_line_protocol
+from tests.rows import frame, settings, values
 
 POINTS = (
     "seq BIGINT, rack_id STRING, measurement STRING, tags MAP<STRING,STRING>, fields MAP<STRING,DOUBLE>, ts_ns BIGINT"
@@ -83,3 +84,16 @@ def test_lines_are_sorted_and_unwritable_points_quarantined(spark, output):
     assert values(lines_table(spark, output).read(), "line") == ["m,rack_id=r1,z=1 a=1.0,b=2.0 5"]
     reasons = {2: "empty_name", 3: "empty_name", 4: "empty_name", 5: "comment", 6: "control_character"}
     assert dict(values(quarantine_table(spark, output).read(), "payload_id", "reason")) == reasons
+
+
+def test_repeated_keys_are_resolved_without_changing_the_session(spark):
+    points = parse(spark, "m,a=1,a=2 v=1,v=3 1", r'm,a=1,\a=2 v="x",w=0,v=3 1')
+    assert values(points, "tags.a", "fields.v") == [("2", 3), ("2", 3)]
+    assert spark.conf.get("spark.sql.mapKeyDedupPolicy") == "EXCEPTION"
+
+
+def test_text_lines_are_numbered_by_file_and_place_however_files_are_split(spark, tmp_path):
+    for name, numbers in {"b.txt": range(300, 2000), "a.txt": range(300), "c.txt": range(2000, 2010)}.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        assert values(read_line_files(spark, str(tmp_path)), "seq", "int(line)") == [(n, n) for n in range(2010)]

@@ -120,3 +120,16 @@ def test_an_unknown_pod_fails_only_a_strict_request(spark, strict):
         (3, None, None, True),
         (4, None, None, False),
     ]
+
+
+def test_every_rule_can_be_scoped(spark):
+    schema = "measurement STRING, tags MAP<STRING,STRING>, fields MAP<STRING,DOUBLE>, ts_ns BIGINT"
+    rows = frame(spark, schema, [("in", {"a": "1"}, {}, 14), ("in", {}, {}, 14), ("out", {}, {}, 14)])
+    steps = [
+        {"step": "filter_present", "tags": ["a"]},
+        {"step": "filter_measurement", "globs": "i*"},
+        {"step": "add_tags", "tags": {"b": "2"}},
+        {"step": "round_time", "precision_ns": 10},
+    ]
+    changed = apply_point_rules(rows, [step | {"where": {"measurement": "in"}} for step in steps])
+    assert values(changed, "measurement", "tags.b", "ts_ns") == [("in", "2", 10), ("out", None, 14)]
