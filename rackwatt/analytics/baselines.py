@@ -31,7 +31,8 @@ def power_baseline(readings: DataFrame, deviations: float = 3.0, task_rows: int
     """The mean and spread of each instance's ``watts`` after discarding those over ``deviations`` from the mean.
 
     Order does not matter, so readings are first counted per level. An instance with at most ``task_rows`` levels is
-    then settled within one task, and any larger one by distributed passes that give the same answer.
+    then settled within one task, and any larger one by distributed passes. Both measure every level from the lowest
+    one that is kept, and judge it by the same formula.
     """
     reach = deviations * _SLACK
     levels = materialize(summarize(readings, ["instance", "watts"], weight="count(*)"), "power-levels")
@@ -48,9 +49,10 @@ def _clip_in_task(levels: pa.Table, reach: float) -> pa.Table:
     watts, weight = levels["watts"].to_numpy(), levels["weight"].to_numpy()
     readings, rounds = weight.sum(), 0
     while True:
-        mean = watts[0] + np.average(watts - watts[0], weights=weight)
-        stddev = np.sqrt(np.average((watts - mean) ** 2, weights=weight))
-        spike = np.abs(watts - mean) > reach * stddev
+        centre = np.average(watts - watts[0], weights=weight)
+        distance = np.abs(watts - watts[0] - centre)
+        mean, stddev = watts[0] + centre, np.sqrt(np.average(distance * distance, weights=weight))
+        spike = distance > reach * stddev
         if not spike.any():
             return table_of([(levels["instance"][0].as_py(), readings, weight.sum(), rounds, mean, stddev)], _SCHEMA)
         watts, weight, rounds = watts[~spike], weight[~spike], rounds + 1
@@ -62,25 +64,20 @@ def _clip_in_passes(levels: DataFrame, reach: float) -> DataFrame:
     finished = []
     while not bounds.isEmpty():
         kept = lookup(levels, bounds, ["instance"], "inner").where("watts BETWEEN low AND high")
-        means = summarize(
-            kept, ["instance"], mean_watts="least(max(watts), greatest(min(watts), sum(watts * weight) / sum(weight)))"
-        )
-        spreads = summarize(
-            lookup(kept, means, ["instance"], "inner"),
-            ["instance", "readings", "mean_watts"],
+        centres = summarize(kept, ["instance"], centre="sum((watts - low) * weight) / sum(weight)")
+        kept = lookup(kept, materialize(centres, "centres"), ["instance"], "inner")
+        kept = with_columns(kept, distance="abs(watts - low - centre)")
+        spreads = summarize(kept, ["instance"], stddev_watts="sqrt(sum(distance * distance * weight) / sum(weight))")
+        stays = f"distance <= {double(reach)} * stddev_watts"
+        outcome = summarize(
+            lookup(kept, spreads, ["instance"], "inner"),
+            ["instance", "readings", "low + centre AS mean_watts", "stddev_watts"],
             kept="sum(weight)",
-            stddev_watts="sqrt(sum(pow(watts - mean_watts, 2) * weight) / sum(weight))",
-            lowest="min(watts)",
-            highest="max(watts)",
-        )
-        radius = f"{double(reach)} * stddev_watts"
-        outcome = with_columns(
-            materialize(spreads, "clipping-pass"),
-            rounds=str(len(finished)),
-            low=f"greatest(lowest, mean_watts - {radius})",
-            high=f"least(highest, mean_watts + {radius})",
+            stable=f"every({stays})",
+            low=f"min(watts) FILTER (WHERE {stays})",
+            high=f"max(watts) FILTER (WHERE {stays})",
         )
-        stable = "low = lowest AND high = highest"
-        finished.append(outcome.where(stable).drop("lowest", "highest", "low", "high"))
-        bounds = outcome.where(f"NOT ({stable})").select("instance", "readings", "low", "high")
+        outcome = with_columns(materialize(outcome, "clipping-pass"), rounds=str(len(finished)))
+        finished.append(outcome.where("stable").drop("stable", "low", "high"))
+        bounds = outcome.where("NOT stable").select("instance", "readings", "low", "high")
     return union_points(*finished)

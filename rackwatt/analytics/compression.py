@@ -1,26 +1,15 @@
 """Power series as constant segments with a guaranteed error, for archiving."""
 
-import itertools
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from rackwatt.operators.arrow_rows import from_tuples, tuples
-from rackwatt.operators.ordered import Cuts, block_number, hot_cuts
+from rackwatt.operators.ordered import Cuts, hot_cuts
 
-
-class _Span(NamedTuple):
-    instance: str
-    block: int | None
-    first_ts_ns: int
-    last_ts_ns: int
-    readings: int
-    low: float
-    high: float
-    joinable: bool
+# The block in which the first and last segments of a series' blocks meet.
+_SEAMS = -1
 
 
 def compress_power_series(readings: DataFrame, max_error: float = 10.0, cuts: Cuts | None = None) -> DataFrame:
@@ -33,7 +22,7 @@ def compress_power_series(readings: DataFrame, max_error: float = 10.0, cuts: Cu
     cuts = hot_cuts(readings, ["instance"]) if cuts is None else cuts
     spans = readings.selectExpr(
         "instance",
-        f"{block_number(cuts, 'ts_ns')} AS block",
+        f"{cuts.block('ts_ns')} AS block",
         "ts_ns AS first_ts_ns",
         "ts_ns AS last_ts_ns",
         "1L AS readings",
@@ -48,30 +37,55 @@ def compress_power_series(readings: DataFrame, max_error: float = 10.0, cuts: Cu
 
 
 def _join_neighbours(spans: DataFrame, max_error: float) -> DataFrame:
-    """Join spans within each instance and block. The first and last results move to the null block for a next pass."""
-    schema = spans.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    """Join spans within each instance and block. The first and last results move to the seams for a next pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = map(_Span._make, tuples(batches))
-        joined = (span for _, group in itertools.groupby(rows, lambda row: row[:2]) for span in _grow(group, max_error))
-        return from_tuples(joined, arrow_schema)
+        # The last segment so far may go on in the next batch. It is ``joinable`` if it is the first of its block.
+        unfinished = None
+        for batch in filter(len, batches):
+            leading = unfinished is None or unfinished["joinable"][0].as_py()
+            rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+            segments = _grow(rows, leading, max_error)
+            firsts = segments["joinable"].to_numpy(zero_copy_only=False)
+            yield _to_seams(segments[:-1], firsts[:-1] | firsts[1:])
+            unfinished = segments[-1:]
+        if unfinished is not None:
+            yield _to_seams(unfinished, np.array([True]))
 
     in_order = spans.repartition("instance", "block").sortWithinPartitions("instance", "block", "first_ts_ns")
-    return in_order.mapInArrow(run, schema)
+    return in_order.mapInArrow(run, spans.schema.toNullable())
+
+
+def _to_seams(segments: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
+    return segments.set_column(1, "block", pa.array(np.where(chosen, _SEAMS, segments["block"].to_numpy())))
 
 
-def _grow(spans: Iterable[_Span], max_error: float) -> Iterator[_Span]:
-    spans = iter(spans)
-    instance, block, start, end, readings, low, high, _ = next(spans)
-    leading = True
-    for span in spans:
-        lower, higher = min(low, span.low), max(high, span.high)
+def _grow(spans: pa.RecordBatch, leading: bool, max_error: float) -> pa.RecordBatch:
+    """Greedy segments of a batch. How far one would reach is found for all spans at once, by halving steps."""
+    instances = spans["instance"].dictionary_encode("encode").indices.to_numpy()
+    blocks, lows, highs = (spans[name].to_numpy() for name in ("block", "low", "high"))
+    opens_block = np.append(leading, (instances[1:] != instances[:-1]) | (blocks[1:] != blocks[:-1]))
+    barred = opens_block | ~spans["joinable"].to_numpy(zero_copy_only=False)
+    # The extremes of the next 1, 2, 4, ... spans from each one on, or NaN if they cannot all be taken in.
+    ahead = [tuple(np.append(np.where(barred, np.nan, values), np.nan) for values in (lows, highs))]
+    for power in range(len(spans).bit_length()):
+        later, (low, high) = np.minimum(np.arange(len(spans) + 1) + 2**power, len(spans)), ahead[-1]
+        ahead.append((np.minimum(low, low[later]), np.maximum(high, high[later])))
+    ends = np.arange(len(spans)) + 1
+    for power, (low, high) in reversed(list(enumerate(ahead))):
+        lower, higher = np.minimum(lows, low[ends]), np.maximum(highs, high[ends])
         level = lower / 2 + higher / 2
-        if span.joinable and level - lower <= max_error and higher - level <= max_error:
-            end, readings, low, high = span.last_ts_ns, readings + span.readings, lower, higher
-        else:
-            yield _Span(instance, None if leading else block, start, end, readings, low, high, leading)
-            _, _, start, end, readings, low, high, _ = span
-            leading = False
-    yield _Span(instance, None, start, end, readings, low, high, leading)
+        fits = (level - lower <= max_error) & (higher - level <= max_error)
+        lows, highs, ends = np.where(fits, lower, lows), np.where(fits, higher, highs), ends + fits * 2**power
+    starts, following = [0], ends.tolist()
+    while following[starts[-1]] < len(spans):
+        starts.append(following[starts[-1]])
+    grown = {
+        "last_ts_ns": spans["last_ts_ns"].take(ends[starts] - 1),
+        "readings": np.add.reduceat(spans["readings"].to_numpy(), starts),
+        "low": lows[starts],
+        "high": highs[starts],
+        "joinable": opens_block[starts],
+    }
+    kept = {name: spans[name].take(starts) for name in ("instance", "block", "first_ts_ns")}
+    return pa.record_batch(kept | grown, schema=spans.schema)

@@ -92,7 +92,8 @@ def server_energy_with_pue(samples: DataFrame, meter_readings: DataFrame, ratio:
     ``unrated_kwh`` is the energy from before the facility's first PUE reading.
     """
     intervals = power_intervals(samples, ["facility_id"])
-    cuts = hot_cuts(filter_measurement(samples, POWER_GAUGE), [tag("facility_id")])
+    sited = with_columns(filter_measurement(samples, POWER_GAUGE), facility_id=tag("facility_id"))
+    cuts = hot_cuts(sited, ["facility_id"])
     ratios = meter_readings.where(f"field = '{ratio}'").selectExpr("facility_id", "ts_ns", "poll_id", "value AS pue")
     return summarize(
         asof_join(intervals, ratios, ["facility_id"], ["pue"], version=["ts_ns", "poll_id"], cuts=cuts),

@@ -1,4 +1,9 @@
-"""Lasting changes in a server's power level, found by binary segmentation on the squared error."""
+"""Lasting changes in a server's power level, found by binary segmentation on the squared error.
+
+Large segments are cut by distributed prefix sums and small ones inside a task. Both count a reading as a whole number
+of steps across its segment's range, so their sums are exact and the same, and both turn them into gains by the same
+floating-point operations. Which of the two is taken therefore never shows in the result.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +14,7 @@ from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import double
 from rackwatt.operators.arrow_rows import table_of
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import Order, quantile_cuts, running, task_count
+from rackwatt.operators.ordered import Cuts, Order, quantile_cuts, running, task_count
 from rackwatt.operators.transforms import union_points
 from rackwatt.scratch import materialize
 
@@ -24,6 +29,11 @@ _SCHEMA = pa.schema(
     }
 )
 _SUMMARY = {"first_ts_ns": "min(ts_ns)", "last_ts_ns": "max(ts_ns)", "readings": "count(*)", "mean_watts": "avg(watts)"}
+_STEPS = 2**40
+# With more rows, their steps could overflow a 64-bit sum.
+_MAX_TASK_ROWS = 2**22
+# Costs that differ by less than this share count as equal, so that rounding does not decide a tie.
+_TIE = 1e-10
 
 
 def power_level_shifts(
@@ -32,15 +42,15 @@ def power_level_shifts(
     """Split each instance's readings (one per time) into numbered segments of steady ``watts``.
 
     A segment is cut where that leaves the least squared error and ``min_readings`` on each side, provided the error
-    falls below ``max_cost_share`` of what it was. Segments of more than ``task_rows`` readings are cut by
-    distributed prefix sums, and each part is finished within one task as soon as it is small enough.
+    falls below ``max_cost_share`` of what it was. Of equally good cuts the earliest is made. Each part is finished
+    within one task as soon as it has no more than ``task_rows`` readings.
     """
     pending, finished = readings.selectExpr("instance", "'' AS path", "ts_ns", "watts"), []
     schema = from_arrow_schema(_SCHEMA)
     while True:
         pending = materialize(pending, "segments")
-        sizes = summarize(pending, _SEGMENT, **_SUMMARY, cost="var_pop(watts) * count(*)", total="sum(watts)")
-        large = sizes.where(f"readings > {task_rows}")
+        sizes = summarize(pending, _SEGMENT, **_SUMMARY, low="min(watts)", high="max(watts)")
+        large = sizes.where(f"readings > {min(task_rows, _MAX_TASK_ROWS)}")
         small = lookup(pending, large.select(*_SEGMENT), _SEGMENT, "left_anti").groupBy(*_SEGMENT)
         finished.append(small.applyInArrow(lambda rows: _cut_in_task(rows, min_readings, max_cost_share), schema))
         if large.isEmpty():
@@ -54,15 +64,33 @@ def power_level_shifts(
 
 
 def _best_cuts(rows: DataFrame, min_readings: int, max_cost_share: float) -> DataFrame:
-    order = Order(_SEGMENT, ["ts_ns"], quantile_cuts(rows, "ts_ns", 2 * task_count(rows)))
+    steps = f"CAST(bigint(rint((watts - low) / (high - low) * {_STEPS})) AS DECIMAL(28))"
+    rows = with_columns(rows.where("high > low"), steps=steps)
+    totals = summarize(rows, _SEGMENT, mean="double(sum(steps)) / count(*)", cost="var_pop(steps) * count(*)")
+    order = Order(_SEGMENT, ["ts_ns"], Cuts(quantile_cuts(rows, "ts_ns", 2 * task_count(rows))))
     rows = running(rows, order, name="left_count", value="1D", combine="sum", inclusive=True)
-    rows = running(rows, order, name="left_sum", value="watts", combine="sum", inclusive=True)
-    gain = "pow(readings * left_sum - left_count * total, 2) / (readings * (left_count * (readings - left_count)))"
-    allowed = rows.where(f"cost > 0 AND left_count BETWEEN {min_readings} AND readings - {min_readings}")
-    best = summarize(
-        allowed, [*_SEGMENT, "cost"], gain=f"max({gain})", cut_ts_ns=f"min_by(ts_ns, struct(-{gain}, ts_ns))"
-    )
-    return best.where(f"cost - gain < {double(max_cost_share)} * cost").select(*_SEGMENT, "cut_ts_ns")
+    rows = running(rows, order, name="left_sum", value="steps", combine="sum", inclusive=True)
+    allowed = lookup(rows.where(f"left_count BETWEEN {min_readings} AND readings - {min_readings}"), totals, _SEGMENT)
+    allowed = with_columns(allowed, excess="double(left_sum) - left_count * mean")
+    gain = "excess * excess * readings / (left_count * (readings - left_count)) AS gain"
+    gains = materialize(allowed.selectExpr(*_SEGMENT, "ts_ns", "cost", gain), "gains")
+    best = summarize(gains, _SEGMENT, best="max(gain)", cost="max(cost)")
+    worthwhile = best.where(f"best > {double(1 - max_cost_share + _TIE)} * cost").drop("cost")
+    tied = lookup(gains, worthwhile, _SEGMENT, "inner").where(f"gain >= best * {double(1 - _TIE)}")
+    return summarize(tied, _SEGMENT, cut_ts_ns="min(ts_ns)")
+
+
+def _best_cut(watts: np.ndarray, min_readings: int, max_cost_share: float) -> int | None:
+    size, low, high = len(watts), watts.min(), watts.max()
+    if size < 2 * min_readings or high == low:
+        return None
+    steps = np.rint((watts - low) / (high - low) * _STEPS).astype(np.int64)
+    left = np.arange(min_readings, size - min_readings + 1)
+    excess = steps.cumsum()[left - 1] - left * (float(steps.sum()) / size)
+    gains = excess * excess * size / (left * (size - left))
+    if gains.max() <= (1 - max_cost_share + _TIE) * (steps.var() * size):
+        return None
+    return left[np.argmax(gains >= gains.max() * (1 - _TIE))]
 
 
 def _cut_in_task(rows: pa.Table, min_readings: int, max_cost_share: float) -> pa.Table:
@@ -71,13 +99,8 @@ def _cut_in_task(rows: pa.Table, min_readings: int, max_cost_share: float) -> pa
     pending = [(rows["ts_ns"].to_numpy(), rows["watts"].to_numpy())]
     while pending:
         times, watts = pending.pop()
-        size, excess = len(watts), watts - watts.min()
-        left = np.arange(min_readings, size - min_readings + 1)
-        gains = (size * excess.cumsum()[left - 1] - left * excess.sum()) ** 2 / (size * (left * (size - 1.0 * left)))
-        cost = excess.var() * size
-        if left.size and cost - gains.max() < max_cost_share * cost:
-            cut = left[gains.argmax()]
+        if cut := _best_cut(watts, min_readings, max_cost_share):
             pending += [(times[:cut], watts[:cut]), (times[cut:], watts[cut:])]
         else:
-            segments.append((instance, times[0], times[-1], size, watts.mean()))
+            segments.append((instance, times[0], times[-1], len(watts), watts.mean()))
     return table_of(segments, _SCHEMA)

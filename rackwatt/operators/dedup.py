@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.arrays import count_below
 from rackwatt.functions.times import NS_PER_SECOND
-from rackwatt.operators.joins import lookup
+from rackwatt.operators.joins import asof_join, lookup
 from rackwatt.operators.ordered import Cuts, hot_cuts, order_of, running, with_previous_arrival
-from rackwatt.scratch import materialize
+from rackwatt.scratch import Store, materialize
 
-_INTERVALS_PER_PIECE = 36
-_ALWAYS_DUE = f"{-(2**63)}L"
+# No array holds more sample times than this, whatever the sampling rate and however long a value stays.
+_PIECE_ROWS = 1024
 
 
 def drop_stale(
@@ -39,58 +39,95 @@ def dedup_values(
     interval_s: int = 600,
     arrival: Sequence[str] = ("seq",),
     cuts: Cuts | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Drop a sample that repeats the ``values`` of the last *kept* one, unless that is ``interval_s`` or more older.
 
     Samples are taken by time, then arrival, and copies count once. A sample that differs from its neighbour, or
     follows it after a long gap, is kept whatever came before and starts a run. Only the samples of a run that
-    outlasts the interval depend on which ones were kept.
+    outlasts the interval depend on which ones were kept. Intermediate results are written with ``store``.
     """
     interval_ns, content = interval_s * NS_PER_SECOND, struct_of(values)
     order = order_of(series, keys, ["ts_ns", *arrival], cuts)
     if order.cuts and arrival:
         # Resends of one instant all count here, so they cannot be combined and may need cutting by arrival.
-        series = materialize(series.dropDuplicates([*order.columns, *keys]), "unique-samples")
-        order = replace(order, tie_cuts=hot_cuts(series.where(order.on_a_cut), [*keys, "ts_ns"], arrival[0]))
+        series = store(order.where_hot(series, lambda hot: hot.dropDuplicates([*order.columns, *keys])), "samples")
+        order = replace(order, tie_cuts=hot_cuts(series.where(order.on_a_cut), [*keys, "ts_ns"], arrival[0]).points)
     compared = running(series, order, name="_before", value=struct_of([*order.columns, f"{content} AS content"]))
     repeats = f"_before.content = {content} AND try_subtract(ts_ns, _before.ts_ns) < {interval_ns}"
-    marked = with_columns(compared, _starts=f"({repeats}) IS NOT TRUE").where("_starts OR ts_ns > _before.ts_ns")
-    marked = materialize(marked.drop("_before"), "marked-samples") if order.cuts else marked.drop("_before")
+    marked = with_columns(compared, _starts=f"({repeats}) IS NOT TRUE", _before="_before.ts_ns")
+    marked = marked.where("_starts OR ts_ns > _before")
+    marked = store(marked, "marked-samples") if order.cuts else marked
     runs = running(marked, order, name="_run", value="IF(_starts, ts_ns, NULL)", inclusive=True)
-    candidates = materialize(runs.where(f"_starts OR ts_ns - _run >= {interval_ns}"), "value-runs")
-    reminders = _space_out(candidates.where("NOT _starts"), [*keys, "_run"], interval_ns)
-    return candidates.where("_starts").unionByName(reminders).drop("_starts", "_run")
-
-
-def _space_out(samples: DataFrame, keys: Sequence[str], interval_ns: int) -> DataFrame:
-    """Keep each key's first sample and then every first one that is at least ``interval_ns`` after the last kept.
-
-    Each choice depends on the one before, but a piece of the series can only be entered within its first interval.
-    So each piece works out in parallel where every possible entry leads, one short pass chains the pieces, and each
-    piece then lists its kept times from the entry it really got.
+    block = order.cuts.block("ts_ns")
+    candidates = with_columns(
+        runs.where(f"_starts OR ts_ns - _run >= {interval_ns}"),
+        _block=block,
+        _place=f"row_number() OVER (PARTITION BY {', '.join(keys)}, _run, _starts, {block} ORDER BY ts_ns) - 1",
+        _entered=f"NOT _starts AND _before - _run < {interval_ns}",
+    )
+    candidates = store(candidates.drop("_before"), "value-runs")
+    reminders = _space_out(candidates.where("NOT _starts"), [*keys, "_run"], interval_ns, store)
+    return candidates.where("_starts").unionByName(reminders).select(*series.columns)
+
+
+def _pieces(samples: DataFrame, run: Sequence[str]) -> DataFrame:
+    """The ``_times`` of at most ``_PIECE_ROWS`` consecutive samples each, and the ``_entry`` known to be kept."""
+    return summarize(
+        samples,
+        [*run, "_block", f"_place DIV {_PIECE_ROWS}"],
+        _times="sort_array(collect_list(ts_ns))",
+        _entry="min(ts_ns) FILTER (WHERE _entered)",
+    )
+
+
+def _walk(interval_ns: int) -> str:
+    """The times of a piece that are kept if ``_entry`` is, the last perhaps several times."""
+    last = "element_at(_kept, -1)"
+    following = f"coalesce(get(_times, {count_below('_times', f'{last} + {interval_ns}')}), {last})"
+    steps = f"int(least(size(_times), (element_at(_times, -1) - _entry) DIV {max(interval_ns, 1)}))"
+    return f"aggregate(array_repeat(0, {steps}), array(_entry), (_kept, _step) -> array_append(_kept, {following}))"
+
+
+def _space_out(samples: DataFrame, run: Sequence[str], interval_ns: int, store: Store) -> DataFrame:
+    """Keep each run's first sample and then every first one that is at least ``interval_ns`` after the last kept.
+
+    Each choice depends on the one before, but once it is known where a piece of the run is entered, the pieces can be
+    walked side by side. Most runs are one piece, entered at its first sample.
     """
-
-    def first_from(due: str) -> str:
-        return f"get(_times, {count_below('_times', due)})"
-
-    def next_after(kept: str) -> str:
-        return f"coalesce({first_from(f'{kept} + {interval_ns}')}, {kept})"
-
-    steps = f"sequence(1, {_INTERVALS_PER_PIECE})"
-    piece = f"ts_ns - pmod(ts_ns, {interval_ns * _INTERVALS_PER_PIECE}) AS _piece"
-    pieces = summarize(samples, [*keys, piece], _times="sort_array(collect_list(ts_ns))")
-
-    entries = f"slice(_times, 1, {count_below('_times', f'_times[0] + {interval_ns}')} + 1)"
-    exits = f"transform(entries, _entry -> aggregate({steps}, _entry, (_kept, _step) -> {next_after('_kept')}))"
-    routes = with_columns(with_columns(pieces, entries=entries), exits=exits)
-    chains = summarize(routes, keys, _routes="sort_array(collect_list(struct(_piece, entries, exits)))")
-    due = "element_at(_dues, -1)"
-    due_after = f"coalesce(get(_route.exits, {count_below('_route.entries', due)}) + {interval_ns}, {due})"
-    dues = f"aggregate(_routes, array({_ALWAYS_DUE}), (_dues, _route) -> array_append(_dues, {due_after}))"
-    entered = chains.selectExpr(*keys, f"inline(arrays_zip(_routes._piece, {dues})) AS (_piece, _due)")
-
-    last_kept = "element_at(_kept, -1)"
-    walk = f"aggregate({steps}, array(_first), (_kept, _step) -> array_append(_kept, {next_after(last_kept)}))"
-    starts = with_columns(lookup(pieces, entered, [*keys, "_piece"], "inner"), _first=first_from("_due"))
-    kept = starts.where("_first IS NOT NULL").selectExpr(*keys, f"explode(array_distinct({walk})) AS ts_ns")
-    return lookup(samples, kept, [*keys, "ts_ns"], "left_semi")
+    marked = samples
+    long_runs = samples.where(f"_place % {_PIECE_ROWS} = 0 AND NOT _entered").select(*run)
+    if not long_runs.isEmpty():
+        pieces = _pieces(lookup(samples, long_runs.distinct(), run, "left_semi"), run)
+        entries = with_columns(_entries(pieces, run, interval_ns, store), _reached="true")
+        marked = with_columns(lookup(samples, entries, [*run, "ts_ns"]), _entered="_entered OR _reached")
+    walked = _pieces(marked, run).where("_entry IS NOT NULL")
+    kept = walked.selectExpr(*run, f"explode(array_distinct({_walk(interval_ns)})) AS ts_ns")
+    return lookup(samples, kept, [*run, "ts_ns"], "left_semi")
+
+
+def _entries(pieces: DataFrame, run: Sequence[str], interval_ns: int, store: Store) -> DataFrame:
+    """The first kept time of each piece that has one.
+
+    A piece can only be entered within its first interval, and each such entry leads to one entry of a later piece.
+    Following these hops while doubling their length takes as many passes as the logarithm of the pieces visited.
+    """
+    sample = [*run, "ts_ns"]
+    possible = f"explode(filter(_times, _time -> _time - _times[0] <= {interval_ns} OR _time = _beyond)) AS _entry"
+    rows = with_columns(pieces, _beyond=f"get(_times, {count_below('_times', f'_times[0] + {interval_ns}')})")
+    rows = rows.selectExpr(*run, "_times", "_entry AS _first", possible)
+    # Time runs backwards here, so that the as-of join finds the first entry at or after the time that is due.
+    due = f"~(element_at({_walk(interval_ns)}, -1) + {interval_ns}) AS _time"
+    exits = store(rows.selectExpr(*run, "_entry AS ts_ns", "_entry = _first AS _opens", due), "piece-exits")
+    targets = exits.selectExpr(*run, "~ts_ns AS _time", "ts_ns AS _next")
+    hops = asof_join(exits, targets, run, ["_next"], time="_time", version=["_time"])
+
+    reached = exits.where("_opens").select(*sample)
+    while True:
+        hops = store(hops.where("_next IS NOT NULL").select(*sample, "_next"), "hops")
+        further = store(lookup(reached, hops, sample, "inner").selectExpr(*run, "_next AS ts_ns"), "entries")
+        if further.isEmpty():
+            return reached
+        reached = reached.unionByName(further)
+        halfway = hops.selectExpr(*run, "ts_ns AS _from", "_next AS ts_ns")
+        hops = with_columns(lookup(halfway, hops, sample, "inner"), ts_ns="_from")

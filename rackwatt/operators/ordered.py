@@ -1,9 +1,9 @@
 """Going through each series in order, without letting a hot series hold up the job.
 
-A window partitioned by series puts all of a series on one core. So the operators first count how the rows would be
-spread over tasks. If evenly, one shuffle and one window do. If not, every series is cut into blocks at quantiles of
-its order: each block is reduced to one value before the shuffle, a small window over those values finds what each
-block inherits from the ones before it, and the rows are sorted per series *and block*.
+A window partitioned by series puts all of a series on one core. So the operators first count the rows per series. The
+few that are hot are cut into blocks at quantiles of their order: each block is reduced to one value before the
+shuffle, a small window over those values finds what each block inherits from the ones before it, and the rows are
+sorted per series *and block*. All other series stay whole, and pass through one shuffle and one window.
 
 Where the ``cuts`` fall never changes a result. A caller can therefore take ``hot_cuts`` of any frame that is cheaper
 to read, such as payloads before they are decoded, and pass them in place of the operator's own count.
@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.arrays import count_below
 
-# "auto" counts the rows first. "always" and "never" save that pass where the answer is known.
+# "auto" counts the rows first. "always" cuts every series and "never" none, which saves that pass.
 SPLIT_SETTING = "spark.rackwatt.splitSeries"
 
 _TOO_FEW_TO_SPLIT = 100_000
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 4096
+# Series are counted by hash, in so many cells per task that a hot one shares its cell with few others.
+_CELLS_PER_TASK = 16
 
-# Ascending values at which series are cut into blocks; none leaves them whole.
-Cuts = Sequence[int]
 # Takes (series, keys, values[, arrival]) and adds prev_ts_ns and prev_<value>: with_previous, or a stream's own.
 Pairing = Callable[..., DataFrame]
 
@@ -65,18 +65,6 @@ def task_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether shuffling by ``keys`` would give some task over twice its share of rows. This runs a job on the keys."""
-    choice = rows.sparkSession.conf.get(SPLIT_SETTING, "auto")
-    if choice != "auto":
-        return {"always": True, "never": False}[choice]
-    tasks = task_count(rows)
-    sizes = [
-        task.size for task in summarize(rows, [f"pmod(hash({', '.join(keys)}), {tasks})"], size="count(*)").collect()
-    ]
-    return max(sizes, default=0) > max(_TOO_FEW_TO_SPLIT, 2 * sum(sizes) / tasks)
-
-
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
     """Ascending values that cut an integer column into about equal ``parts``. This runs a job on that column."""
     if parts < 2:
@@ -86,19 +74,54 @@ def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
     return sorted(set(cuts or ()))
 
 
-def hot_cuts(rows: DataFrame, keys: Sequence[str], column: str = "ts_ns") -> Cuts:
-    """Cuts along ``column`` that leave no block more than a part of one task's share, or none if no key is hot."""
-    blocks = min(_BLOCKS_PER_TASK * task_count(rows), _MAX_BLOCKS)
-    return quantile_cuts(rows, column, blocks) if is_skewed(rows, keys) else []
+def _longs(values: Sequence[int]) -> str:
+    return ", ".join(f"{value}L" for value in values)
 
 
-def _longs(cuts: Cuts) -> str:
-    return ", ".join(f"{cut}L" for cut in cuts)
+def block_number(cuts: Sequence[int], column: str) -> str:
+    """The number, from 0, of the block between ascending ``cuts`` that a row falls in."""
+    return count_below(f"array({_longs(cuts)})", column) if cuts else "0"
 
 
-def block_number(cuts: Cuts, column: str) -> str:
-    """The number, from 0, of the block between ``cuts`` that a row falls in."""
-    return count_below(f"array({_longs(cuts)})", column) if cuts else "0"
+@dataclass(frozen=True)
+class Cuts:
+    """The ascending ``points`` at which to cut the series for which ``hot``, a condition on their ``keys``, holds."""
+
+    points: Sequence[int] = ()
+    hot: str = "true"
+    keys: Sequence[str] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.points)
+
+    def block(self, column: str) -> str:
+        """The number of a row's block. A series that is not hot is one block."""
+        return f"IF({self.hot}, {block_number(self.points, column)}, 0)" if self else "0"
+
+
+def hot_series(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> str | None:
+    """A condition on the columns ``keys`` that holds for the series with more than one task's share of the rows.
+
+    None if there are none. A row that stands for several counts ``weight`` times. This runs a job on the keys.
+    """
+    choice = rows.sparkSession.conf.get(SPLIT_SETTING, "auto")
+    if choice != "auto":
+        return {"always": "true", "never": None}[choice]
+    tasks = task_count(rows)
+    cell = f"pmod(xxhash64({', '.join(keys)}), {_CELLS_PER_TASK * tasks})"
+    sizes = dict(summarize(rows, [cell], size=f"coalesce(sum({weight}), 0)").collect())
+    limit = max(_TOO_FEW_TO_SPLIT, sum(sizes.values()) / tasks)
+    hot = sorted(number for number, size in sizes.items() if size > limit)
+    return f"({cell} IN ({_longs(hot)}))" if hot else None
+
+
+def hot_cuts(rows: DataFrame, keys: Sequence[str], column: str = "ts_ns", weight: str = "1") -> Cuts:
+    """Cuts along ``column`` that leave no block of the ``hot_series`` more than a part of one task's share."""
+    hot = hot_series(rows, keys, weight)
+    if hot is None:
+        return Cuts()
+    blocks = min(_BLOCKS_PER_TASK * task_count(rows), _MAX_BLOCKS)
+    return Cuts(quantile_cuts(rows.where(hot), column, blocks), hot, keys)
 
 
 @dataclass(frozen=True)
@@ -112,21 +135,30 @@ class Order:
     keys: Sequence[str]
     columns: Sequence[str]
     cuts: Cuts
-    tie_cuts: Cuts = ()
+    tie_cuts: Sequence[int] = ()
+
+    def __post_init__(self) -> None:
+        if not set(self.cuts.keys) <= set(self.keys):
+            raise ValueError(f"Cuts found by {list(self.cuts.keys)} do not fit series keyed by {list(self.keys)}.")
 
     @property
     def on_a_cut(self) -> str:
-        """True for the rows that lie exactly on one of the cuts."""
-        return f"{self.columns[0]} IN ({_longs(self.cuts)})"
+        """True for the rows that lie exactly on one of their series' cuts."""
+        return f"{self.cuts.hot} AND {self.columns[0]} IN ({_longs(self.cuts.points)})"
 
     @property
     def block(self) -> str:
         """The block of a row, which never decreases along the order."""
-        number = block_number(self.cuts, self.columns[0])
+        number = self.cuts.block(self.columns[0])
         if not self.tie_cuts:
             return number
         return f"struct({number}, IF({self.on_a_cut}, 1 + {block_number(self.tie_cuts, self.columns[1])}, 0))"
 
+    def where_hot(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``change`` to the rows of the series that are cut, and leave the others as they are."""
+        hot = self.cuts.hot
+        return rows.where(f"NOT {hot}").unionByName(change(rows.where(hot))) if self.cuts else rows
+
 
 def order_of(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], cuts: Cuts | None = None) -> Order:
     """The order of each series by ``columns``, the first being an integer. ``cuts`` are measured unless given."""
@@ -149,7 +181,7 @@ def running(
     if not order.cuts:
         return with_columns(rows, **{name: so_far(value, order.keys, order.columns, inclusive)})
     marked = with_columns(rows, _block=order.block, _value=value)
-    totals = summarize(marked, ["_block", *order.keys], _value=f"{combine}(_value)")
+    totals = summarize(marked.where(order.cuts.hot), ["_block", *order.keys], _value=f"{combine}(_value)")
     inherited = with_columns(totals, _value=so_far("_value", order.keys, ["_block"], False), _inherited="true")
     # An inherited value has null order columns, so it sorts ahead of the rows of its block.
     both = marked.unionByName(inherited, allowMissingColumns=True)
@@ -159,9 +191,9 @@ def running(
 
 def _with_newest_earlier(series: DataFrame, order: Order, values: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """Keep the rows that are newer than all before them in ``order``, and add the newest of those."""
-    if order.cuts and arrival:
+    if arrival:
         # No block can separate the copies of one sample, so they are combined before the shuffle.
-        series = first_arrivals(series, [*order.keys, "ts_ns"], arrival)
+        series = order.where_hot(series, lambda hot: first_arrivals(hot, [*order.keys, "ts_ns"], arrival))
     newest_then_first = struct_of(["ts_ns", *(f"~{name}" for name in arrival), *values])
     paired = running(series, order, name="_previous", value=newest_then_first)
     newer = paired.where("_previous IS NULL OR ts_ns > _previous.ts_ns")

@@ -12,24 +12,20 @@ from functools import partial
 from operator import itemgetter
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from rackwatt.frames import summarize, with_columns
+from rackwatt.frames import with_columns
 from rackwatt.operators.arrow_rows import from_tuples, tuples
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import block_number, first_arrivals, is_skewed, latest_by_key, quantile_cuts, task_count
+from rackwatt.operators.ordered import Cuts, first_arrivals, hot_cuts
 from rackwatt.operators.transforms import union_points
-from rackwatt.scratch import materialize, scratch_path
+from rackwatt.scratch import materialize
 
 Script = Callable[..., Iterable[Mapping[str, Any]] | None]
 
-_PARALLEL_PASSES = 3
-
 
 def apply_per_series(
     series: DataFrame,
@@ -37,34 +33,44 @@ def apply_per_series(
     script: Script,
     schema: str,
     constants: Mapping[str, Any] | None = None,
-    split: bool | None = None,
+    may_start_cold: bool = False,
 ) -> DataFrame:
-    """Run ``script`` over each series and return what it emits, as rows of ``schema``.
+    """Run ``script`` over each series, from its first row on, and return what it emits as rows of ``schema``.
 
-    In batch, Spark sorts the series and their rows flow through in Arrow batches, so memory does not grow with their
-    length. Hot series are run in blocks; ``split`` says whether there are any, and is measured unless given.
+    Spark sorts the series and their rows flow through in Arrow batches, so memory does not grow with their length.
+    A series takes one task. Set ``may_start_cold`` if the script does no harm when it is tried on the middle of a
+    series with an empty state: hot series are then spread over all tasks, with the same result.
 
-    On a stream the state lives in the query's checkpoint. Rows are taken by ``seq``, and one that is not newer than
-    the last is skipped. A series' rows of one micro-batch are held in memory, so limit the files per batch.
+    ``rackwatt.streaming.operators.apply_per_series`` runs the same script on a stream.
     """
-    order = ["ts_ns", "seq"] if "seq" in series.columns else ["ts_ns"]
-    bound, emits = partial(script, **(constants or {})), StructType.fromDDL(schema)
-    if series.isStreaming:
-        return _apply_to_stream(series, keys, order[::-1], bound, emits)
-    run = partial(_run_blocks, keys=keys, order=order, script=bound, emits=emits)
-    rows = with_columns(series, _block="0", _start="CAST(NULL AS BINARY)")
-    results = _run_split(rows, keys, run) if (is_skewed(series, keys) if split is None else split) else run(rows)
+    run = partial(run_blocks, keys=keys, script=partial(script, **(constants or {})), schema=schema)
+    rows = as_one_block(series)
+    cuts = hot_cuts(series, keys) if may_start_cold else Cuts()
+    if not cuts:
+        return emitted_by(run(rows))
+    hot_rows = materialize(with_columns(rows.where(cuts.hot), _block=cuts.block("ts_ns")), "hot-blocks")
+    return emitted_by(run(rows.where(f"NOT {cuts.hot}")).unionByName(_run_split(hot_rows, keys, run)))
+
+
+def as_one_block(series: DataFrame) -> DataFrame:
+    """The rows of whole series as ``run_blocks`` takes them."""
+    return with_columns(series, _block="0", _start="CAST(NULL AS BINARY)")
+
+
+def emitted_by(results: DataFrame) -> DataFrame:
+    """What the script emitted, out of the results of ``run_blocks``."""
     return results.where("_end IS NULL").select("_emitted.*")
 
 
-def _run_blocks(rows: DataFrame, keys: Sequence[str], order: list[str], script: Script, emits: StructType) -> DataFrame:
+def run_blocks(rows: DataFrame, keys: Sequence[str], script: Script, schema: str) -> DataFrame:
     """Run each ``_block`` of each series, from the pickled ``_start`` state in a row ahead of it or else from none.
 
     Gives a row for everything ``_emitted``, and one per block with its ``_start`` and ``_end`` state.
     """
     block, columns = [*keys, "_block"], rows.columns
-    schema = rows.select(*block).schema.add("_emitted", emits).add("_start", "binary").add("_end", "binary")
-    arrow_schema = to_arrow_schema(schema)
+    returned = rows.select(*block).schema.add("_emitted", StructType.fromDDL(schema))
+    returned = returned.add("_start", "binary").add("_end", "binary")
+    arrow_schema = to_arrow_schema(returned)
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         records = (dict(zip(columns, cells, strict=True)) for cells in tuples(batches))
@@ -78,63 +84,33 @@ def _run_blocks(rows: DataFrame, keys: Sequence[str], order: list[str], script:
                     yield from ((*group, dict(emitted), None, None) for emitted in script(row, state) or ())
             yield *group, None, start, pickle.dumps(state)
 
+    order = ["ts_ns", "seq"] if "seq" in columns else ["ts_ns"]
     in_order = rows.repartition(*block).sortWithinPartitions(*block, *order)
-    return in_order.mapInArrow(lambda batches: from_tuples(results(batches), arrow_schema), schema)
+    return in_order.mapInArrow(lambda batches: from_tuples(results(batches), arrow_schema), returned)
 
 
 def _run_split(rows: DataFrame, keys: Sequence[str], run: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Cut the hot series into blocks, and rerun blocks until each has started from the state that the last ended in.
+    """Run the blocks of hot series in at most three passes, keeping only what follows from the true state.
 
     At first all blocks start from no state. Most scripts forget the distant past, so the blocks still *end* in the
-    right state and a second parallel pass settles them. For a script that never forgets, the blocks are run one
-    after the other instead, which is no faster than one task but keeps every task small. The result is exact.
+    right state, and a second parallel pass from those states settles them. Where it does not, the rest of that series
+    is run in one piece.
     """
-    spark, block, tasks = rows.sparkSession, [*keys, "_block"], task_count(rows)
-    rows = materialize(rows, "script-input")
-    hot = materialize(summarize(rows, keys, _size="count(*)").where(f"_size > {rows.count() // tasks}"), "hot-series")
-    hot_rows = lookup(rows, hot, keys, "left_semi")
-    hot_rows = with_columns(hot_rows, _block=block_number(quantile_cuts(hot_rows, "ts_ns", tasks), "ts_ns"))
-    # Sorted by block, so that a pass over a few blocks skips the files of the others.
-    hot_rows = materialize(hot_rows.repartitionByRange(tasks, "_block").sortWithinPartitions("_block"), "hot-blocks")
-
-    path, pending = scratch_path(spark, "script-passes"), hot_rows
-    for number in itertools.count(1):
-        with_columns(run(pending), _pass=str(number)).write.mode("append").parquet(path)
-        passes = spark.read.parquet(path)
-        latest = latest_by_key(passes.where("_end IS NOT NULL").drop("_emitted"), block, ["_pass"])
+
+    def with_due(results: DataFrame) -> DataFrame:
         due = f"lag(_end) OVER (PARTITION BY {', '.join(keys)} ORDER BY _block)"
-        stale = with_columns(latest, _due=due).where("NOT _due <=> _start").selectExpr(*block, "_due AS _start")
-        stale = stale if number < _PARALLEL_PASSES else first_arrivals(stale, keys, ["_block"])
-        stale = materialize(stale, "block-starts")
-        first, last = stale.selectExpr("min(_block)", "max(_block)").first()
-        if first is None:
-            break
-        pending = union_points(
-            lookup(hot_rows.where(f"_block BETWEEN {first} AND {last}"), stale, block, "left_semi"), stale
-        )
-    settled = lookup(passes, latest.select(*block, "_pass"), [*block, "_pass"], "left_semi")
-    return run(lookup(rows, hot, keys, "left_anti")).unionByName(settled.drop("_pass"))
-
-
-def _apply_to_stream(
-    series: DataFrame, keys: Sequence[str], order: list[str], script: Script, schema: StructType
-) -> DataFrame:
-    input_schema = to_arrow_schema(series.schema)
-
-    def run(_key: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
-        newest, state = (saved.get[0], pickle.loads(saved.get[1])) if saved.exists else (None, {})
-        emitted = []
-        for row in pa.Table.from_pandas(pd.concat(chunks).sort_values(order), input_schema).to_pylist():
-            if newest is None or row["ts_ns"] > newest:
-                newest = row["ts_ns"]
-                emitted.extend(script(row, state) or ())
-        saved.update((newest, pickle.dumps(state)))
-        if emitted:
-            yield pd.DataFrame(emitted, columns=schema.names, dtype=object)
-
-    return series.groupBy(*keys).applyInPandasWithState(
-        run, schema, "newest BIGINT, state BINARY", "append", GroupStateTimeout.NoTimeout
-    )
+        return with_columns(results.where("_end IS NOT NULL").drop("_emitted"), _due=due)
+
+    def as_starts(blocks: DataFrame) -> DataFrame:
+        return blocks.where("_due IS NOT NULL").selectExpr(*keys, "_block", "_due AS _start")
+
+    second = materialize(run(union_points(rows, as_starts(with_due(run(rows))))), "script-results")
+    stale = as_starts(with_due(second).where("NOT _due <=> _start"))
+    restarts = materialize(first_arrivals(stale, keys, ["_block"]), "script-restarts")
+    limits = restarts.selectExpr(*keys, "_block AS _restart")
+    settled = lookup(second, limits, keys).where("(_block >= _restart) IS NOT TRUE").drop("_restart")
+    rest = with_columns(lookup(rows, limits, keys, "inner").where("_block >= _restart"), _block="_restart")
+    return settled.unionByName(run(union_points(rest.drop("_restart"), restarts)))
 
 
 def dead_band(row: dict, state: dict, band: float) -> Iterator[dict]:

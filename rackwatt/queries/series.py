@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackwatt.catalogue import CPU_SECONDS, POWER_GAUGE
+from rackwatt.catalogue import CPU_SECONDS
 from rackwatt.frames import evaluate_once, with_columns
 from rackwatt.functions.numbers import numeric_fields
 from rackwatt.functions.tags import tag_text
 from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators import counters, dedup, energy, ordered, scripts
-from rackwatt.operators.selectors import filter_measurement
 from rackwatt.plans import intervals
 from rackwatt.queries.decoding import read_series_export
 from rackwatt.queries.inputs import load
@@ -148,9 +147,7 @@ def drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power readings that pass a dead band of 25 watts, run as a caller's script."""
-    samples = load(spark, data_dir, "exporter_samples")
-    split = ordered.is_skewed(filter_measurement(samples, POWER_GAUGE), ["instance"])
+    readings = power_readings(load(spark, data_dir, "exporter_samples"))
     schema = "instance STRING, ts_ns BIGINT, watts DOUBLE, skipped BIGINT"
-    return scripts.apply_per_series(
-        power_readings(samples), ["instance"], scripts.dead_band, schema, {"band": 25}, split
-    )
+    constants = {"band": 25}
+    return scripts.apply_per_series(readings, ["instance"], scripts.dead_band, schema, constants, may_start_cold=True)

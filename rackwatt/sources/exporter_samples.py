@@ -27,7 +27,7 @@ def sample_pairing(samples: DataFrame, measurements: Sequence[str]) -> Pairing:
     chosen = samples.where(matches_glob("measurement", measurements))
 
     def pair(series: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
-        stored_keys = [name for name in SERIES_KEYS if name == "measurement" or name in keys]
+        stored_keys = [name for name in SERIES_KEYS if name in keys]
         return with_previous(series, keys, values, cuts=hot_cuts(chosen, stored_keys))
 
     return pair

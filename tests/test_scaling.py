@@ -5,8 +5,9 @@ import re
 import pytest
 
 from rackwatt.frames import summarize
+from rackwatt.operators import dedup
 from rackwatt.operators.joins import lookup
-from rackwatt.operators.ordered import drop_copies, is_skewed, with_previous, with_previous_arrival
+from rackwatt.operators.ordered import drop_copies, hot_series, with_previous, with_previous_arrival
 from rackwatt.queries import decoding, jobs, reports, series
 from tests.rows import settings, values
 
@@ -24,7 +25,7 @@ def samples(spark, key: str, ts_ns: str = "id * 1000000000"):
 
 def test_evenly_spread_series_take_one_shuffle(spark):
     rows = samples(spark, "id % 1000")
-    assert not is_skewed(rows, ["k"])
+    assert hot_series(rows, ["k"]) is None
     assert final_plan(with_previous(rows, ["k"]).where("prev_ts_ns IS NULL")).count("Exchange") == 1
 
 
@@ -41,6 +42,28 @@ def test_a_series_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, pair)
     assert sum(firsts for _, firsts in tasks) == 1001
 
 
+def test_only_the_hot_series_is_cut(spark):
+    rows = samples(spark, "IF(id % 3 = 0, -1, id % 1000)")
+    cut = values(rows.where(hot_series(rows, ["k"])).select("k").distinct(), "k")
+    assert cut[0] == -1 and len(cut) < 25
+    # One branch leads from a scan straight to the last shuffle, and it holds all other series.
+    plan = final_plan(with_previous(rows, ["k"]).where("prev_ts_ns IS NULL"))
+    assert plan[: plan.index("Filter NOT")].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("step_ns", [10**7, 30 * 10**9], ids=["dense", "long"])
+def test_a_flat_series_with_a_third_of_the_rows_is_thinned_in_small_pieces(spark, monkeypatch, step_ns):
+    made, cut_pieces = [], dedup._pieces
+    monkeypatch.setattr(dedup, "_pieces", lambda *given: made.append(cut_pieces(*given)) or made[-1])
+    rows = samples(spark, "IF(id % 3 = 0, -1, id % 1000)", f"id DIV 3 * {step_ns}")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        kept = dedup.dedup_values(rows.selectExpr("*", "IF(k = -1, 0, seq) AS value"), ["k"], ["value"])
+        assert values(kept.where("k = -1"), "ts_ns") == list(range(0, ROWS // 3 * step_ns, 600 * 10**9))
+        pieces = made[-1].selectExpr("size(_times) AS size", "spark_partition_id() AS task")
+        tasks = values(summarize(pieces, ["task"], rows="sum(size)", largest="max(size)"), "rows", "largest")
+    assert all(rows < ROWS / 3 / 3 and largest <= 1024 for rows, largest in tasks)
+
+
 def test_resends_and_copies_are_combined_before_the_shuffle(spark):
     resent = with_previous(samples(spark, "0", "id % 3"), ["k"])
     assert "partial_min_by" in final_plan(resent)

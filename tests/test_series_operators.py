@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from rackwatt.operators import counters, dedup, energy, ordered
+from rackwatt.operators import counters, dedup, energy, ordered, scripts
 from rackwatt.operators.joins import asof_join
 from rackwatt.operators.ranks import exact_percentile
 from rackwatt.operators.scripts import apply_per_series, dead_band
@@ -47,7 +47,8 @@ def test_pairs_in_time_and_in_arrival_order_match_a_loop(spark):
 
 @both_ways
 @pytest.mark.parametrize("levels", [[5.0], [5.0] * 300 + [6.0], [5.0, 5.0, 6.0]], ids=["flat", "steady", "restless"])
-def test_thinning_matches_a_loop(spark, levels):
+def test_thinning_matches_a_loop(spark, levels, monkeypatch):
+    monkeypatch.setattr(dedup, "_PIECE_ROWS", 64)
     resends = [("a", 90 * SECOND, 10**6 + number, levels[-(number % 3) // 2]) for number in range(300)]
     rows = random_samples(2, 3000, 2000, levels) + resends
     last, expected = {}, []
@@ -169,7 +170,8 @@ def test_a_script_that_never_forgets_keeps_its_state_across_batches_and_blocks(s
     rows = in_order(random_samples(6, 200, 400, [1.0]), 1, 2)
     expected = [row[2] for key in ("a", "b", None) for row in [row for row in rows if row[0] == key][2::3]]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        emitted = apply_per_series(frame(spark, SERIES, rows[::-1]), ["k"], every_nth_twice, "seq BIGINT", {"n": 3})
+        samples = frame(spark, SERIES, rows[::-1])
+        emitted = apply_per_series(samples, ["k"], every_nth_twice, "seq BIGINT", {"n": 3}, may_start_cold=True)
         assert values(emitted, "seq") == sorted(expected * 2)
 
 
@@ -183,5 +185,32 @@ def test_the_dead_band_matches_a_loop(spark):
         last[key] = (watts, 0) if moved else (level, skipped + 1)
         expected += [(seq, skipped)] if moved else []
     readings = frame(spark, SERIES, rows).withColumnRenamed("value", "watts")
-    emitted = apply_per_series(readings, ["k"], dead_band, "seq BIGINT, skipped BIGINT", {"band": 25})
+    schema = "seq BIGINT, skipped BIGINT"
+    emitted = apply_per_series(readings, ["k"], dead_band, schema, {"band": 25}, may_start_cold=True)
     assert values(emitted) == sorted(expected)
+
+
+@both_ways
+def test_a_script_that_needs_its_first_row_always_gets_it(spark):
+    def above_opening(row, state):
+        if row["seq"] == 0:
+            state["opening"] = row["value"]
+        yield {"excess": row["value"] - state["opening"]}
+
+    samples = series(spark, *((second, 7 + second) for second in range(400)))
+    assert values(apply_per_series(samples, ["k"], above_opening, "excess DOUBLE"), "excess") == list(range(400))
+
+
+def test_a_steady_hot_series_takes_a_fixed_number_of_passes(spark, monkeypatch):
+    passes, run_blocks = [], scripts.run_blocks
+    monkeypatch.setattr(scripts, "run_blocks", lambda rows, **given: passes.append(rows) or run_blocks(rows, **given))
+    steady = series(spark, *((second, 100) for second in range(400)), (400, 200), value="watts")
+    with settings(spark, {ordered.SPLIT_SETTING: "always"}):
+        emitted = apply_per_series(steady, ["k"], dead_band, "skipped BIGINT", {"band": 25}, may_start_cold=True)
+    assert values(emitted, "skipped") == [0, 399]
+    assert len(passes) == 4
+
+
+def test_cuts_found_by_other_keys_are_refused(spark):
+    with pytest.raises(ValueError, match="do not fit"):
+        ordered.with_previous(series(spark), ["k"], cuts=ordered.Cuts([5], "seq = 1", ["seq"]))
