@@ -1,7 +1,8 @@
 """Sensors that no longer follow what their server is doing.
 
 Total power follows the power of the components, and fans and temperatures follow CPU load. Each sensor gets a line
-for that from its own history, with the fleet's typical slope standing in where its own is unclear.
+against either from its own history, with the fleet's typical slope standing in where its own is unclear. A minute is
+judged by the best of these that the server reported, or else by the range that the sensor usually keeps to.
 """
 
 from pyspark.sql import DataFrame
@@ -11,23 +12,33 @@ from rackwatt.catalogue import POWER_SENSOR
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.times import HOUR, MINUTE, window_start
 from rackwatt.operators.joins import lookup
+from rackwatt.operators.ordered import first_arrivals, order_of, running
 from rackwatt.operators.selectors import filter_measurement
 from rackwatt.operators.transforms import round_time, to_series
 from rackwatt.scratch import materialize
 
 _SENSOR = (*SERVER_KEYS, "sensor", "kind")
+_LINE = (*_SENSOR, "basis")
+# Readings above these are no measurements, whatever the sensor's history: watts, turns a minute and degrees Celsius.
+_CEILING = "CASE kind WHEN 'power' THEN 20000 WHEN 'fan' THEN 40000 ELSE 150 END"
+_POSSIBLE = f"lowest > 0 AND highest <= {_CEILING}"
+_USUAL = "lowest >= usual[0] / 2 AND highest <= usual[2] * 2"
 
 
 def sensor_minutes(points: DataFrame) -> DataFrame:
-    """Each power, fan and temperature sensor's mean ``value`` per minute, beside the ``activity`` it should follow."""
+    """Each power, fan and temperature sensor's readings per minute, beside any ``load`` and ``component_watts``."""
     kind = f"""CASE WHEN name = '{POWER_SENSOR}' THEN 'power'
-        WHEN unit = 'rpm' THEN 'fan' WHEN unit = 'degrees_c' THEN 'temperature' END AS kind"""
+        WHEN coalesce(unit = 'rpm', name ILIKE '%fan%') THEN 'fan'
+        WHEN coalesce(unit = 'degrees_c', name ILIKE '%temp%') THEN 'temperature' END AS kind"""
     series = to_series(round_time(filter_measurement(points, "ipmi_sensor")), ["name", "unit"], ["value"])
     readings = series.selectExpr("seq", *SERVER_KEYS, "name AS sensor", kind, "ts_ns", "value").dropna().distinct()
     minutes = summarize(
         readings,
-        [*_SENSOR, f"{window_start(HOUR)} AS hour_start", f"{window_start(MINUTE)} AS minute_start"],
+        [*_SENSOR, f"{window_start(MINUTE)} AS minute_start"],
+        ts_ns="min(ts_ns)",
         value="avg(value)",
+        lowest="min(value)",
+        highest="max(value)",
     )
     # A minute in which a package or GPU did not report would make the total look too high.
     same_hour = f"OVER (PARTITION BY facility_id, server_id, unix_seconds(minute_start) DIV {HOUR})"
@@ -37,58 +48,82 @@ def sensor_minutes(points: DataFrame) -> DataFrame:
         "busy_cores / cores AS load",
         f"IF({complete}, cpu_watts + coalesce(dram_watts, 0) + coalesce(gpu_watts, 0), NULL) AS component_watts",
     )
-    joined = with_columns(
-        minutes.join(activity, list(MINUTE_KEYS)), activity="IF(kind = 'power', component_watts, load)"
+    return minutes.join(activity, list(MINUTE_KEYS), "left")
+
+
+def _with_history(minutes: DataFrame) -> DataFrame:
+    """Add the ``run`` of one value that a minute is in, its ``run_minutes``, and what is normal for the sensor.
+
+    That is its ``usual`` low, middle and high value, and the share of its runs that are ``brief``. A run counts once
+    however long it lasts, so a sensor that is stuck most of the time still shows how it behaves when it is not.
+    """
+    order = order_of(minutes, _SENSOR, ["ts_ns"])
+    rows = running(minutes, order, name="before", value="struct(ts_ns, lowest, highest)")
+    unchanged = "least(lowest, before.lowest) = greatest(highest, before.highest) AND before IS NOT NULL"
+    rows = running(rows, order, name="run", value=f"IF({unchanged}, NULL, ts_ns)", inclusive=True).drop("before")
+    runs = summarize(rows, [*_SENSOR, "run"], run_minutes="count(*)", shown=f"max(value) FILTER (WHERE {_POSSIBLE})")
+    habits = summarize(
+        runs,
+        _SENSOR,
+        usual="percentile_approx(shown, array(0.1D, 0.5D, 0.9D))",
+        brief="count_if(run_minutes = 1) / (count(*) + 1)",
     )
-    return joined.where("activity IS NOT NULL").drop("load", "component_watts")
+    return lookup(lookup(rows, runs.drop("shown"), [*_SENSOR, "run"]), habits, _SENSOR)
+
+
+def _per_basis(minutes: DataFrame) -> DataFrame:
+    """Each minute once for every ``basis`` that it can be judged on, with that ``activity`` and its ``preference``."""
+    options = """stack(3, 'components', component_watts, IF(kind = 'power', 0, 2), 'load', load, 1, 'own', 0D, 3)
+        AS (basis, activity, preference)"""
+    return minutes.selectExpr("*", options).where("activity IS NOT NULL").drop("load", "component_watts")
 
 
 def fit_sensor_lines(minutes: DataFrame) -> DataFrame:
-    """Each sensor's normal ``level`` and ``slope`` against activity. Readings of zero are not learned from."""
-    alive = "IF(value > 0, value, NULL)"
+    """Each sensor's normal ``level`` and ``slope`` against the activity of each basis, and its ``noise``.
+
+    They are learned from the ``healthy`` minutes. A sensor without any gets the fleet's slope through what it shows.
+    """
+    sound, activity = "IF(healthy, value, NULL)", "IF(healthy, activity, NULL)"
+    explained = f"try_divide(pow(covar_pop({sound}, activity), 2), var_pop({sound}) * var_pop({activity}))"
     own = summarize(
-        minutes,
-        _SENSOR,
-        clear=f"count({alive}) >= 10 AND try_divide(pow(covar_pop({alive}, activity), 2), "
-        f"var_pop({alive}) * var_pop(activity + 0 * {alive})) >= 0.8",
-        slope=f"regr_slope({alive}, activity)",
-        level=f"regr_intercept({alive}, activity)",
+        minutes, _LINE, clear=f"count({sound}) >= 10 AND {explained} >= 0.8", slope=f"regr_slope({sound}, activity)"
     )
-    typical = summarize(
-        own.where("clear"),
-        ["kind"],
-        fleet_slope="percentile_approx(slope, 0.5)",
-        fleet_level="percentile_approx(level, 0.5)",
-    )
-    slopes = lookup(own, typical, ["kind"]).selectExpr(
-        *_SENSOR, "IF(clear, slope, coalesce(fleet_slope, 0D)) AS slope", "fleet_level"
-    )
-    return summarize(
-        lookup(minutes, slopes, _SENSOR),
-        [*_SENSOR, "slope"],
-        level=f"coalesce(percentile_approx({alive} - slope * activity, 0.5), max(fleet_level))",
+    typical = summarize(own.where("clear"), ["kind", "basis"], fleet_slope="percentile_approx(slope, 0.5)")
+    slopes = lookup(own, typical, ["kind", "basis"]).selectExpr(*_LINE, "IF(clear, slope, fleet_slope) AS slope")
+    quartiles = (f"percentile_approx({y} - slope * activity, array(0.25D, 0.5D, 0.75D))" for y in (sound, "value"))
+    lines = summarize(
+        lookup(minutes, slopes.dropna(), _LINE, "inner"), [*_LINE, "slope"], found=f"coalesce({', '.join(quartiles)})"
     )
+    return lines.selectExpr(*_LINE, "slope", "found[1] AS level", "(found[2] - found[0]) / 2 AS noise")
 
 
-def detect_sensor_faults(points: DataFrame, tolerance: float = 0.25, min_stuck_minutes: int = 10) -> DataFrame:
+def detect_sensor_faults(points: DataFrame, tolerance: float = 0.25, min_stuck_minutes: int = 5) -> DataFrame:
     """One row per sensor, hour and ``fault``, with the minutes affected and their observed and expected means.
 
-    A ``stalled_fan`` turns at under a tenth of its expected speed. A ``stuck_sensor`` shows one value for a whole
-    hour in which it should have moved by more than ``tolerance`` of its level. An ``implausible_reading`` is off by
-    more than that share, and by far more than the sensor usually is.
+    A ``stalled_fan`` turns at under a tenth of its expected speed. A ``stuck_sensor`` shows one value for
+    ``min_stuck_minutes`` or more, although it otherwise changes nearly every minute or should have moved by more than
+    ``tolerance`` of its level. An ``implausible_reading`` is off by more than that share and by far more than the
+    sensor usually is, or cannot be a measurement at all. Where the server reports nothing to compare with, it is
+    one of under half or over twice what is usual for the sensor. Every minute of every such sensor is judged.
     """
     minutes = materialize(sensor_minutes(points), "sensor-minutes")
-    judged = with_columns(lookup(minutes, fit_sensor_lines(minutes), _SENSOR), expected="level + slope * activity")
-    noise = summarize(judged, _SENSOR, noise="percentile_approx(IF(value > 0, abs(value - expected), NULL), 0.5)")
-    hour = f"OVER (PARTITION BY {', '.join(_SENSOR)}, hour_start)"
+    options = _per_basis(materialize(_with_history(minutes), "sensor-history"))
+    measured = options.where(f"basis != 'own' AND {_POSSIBLE}")
+    lines = fit_sensor_lines(with_columns(measured, healthy=f"{_USUAL} AND run_minutes < {min_stuck_minutes}"))
+    options = lookup(options, lines, _LINE)
+    usable = options.where("basis = 'own' OR slope IS NOT NULL")
+    judged = first_arrivals(usable, [*_SENSOR, "minute_start"], ["preference"])
+    judged = materialize(with_columns(judged, expected="coalesce(level + slope * activity, usual[1])"), "judged")
+    moves = f"max(expected) - min(expected) > {tolerance} * avg(expected)"
+    long_runs = summarize(judged.where(f"run_minutes >= {min_stuck_minutes}"), [*_SENSOR, "run"], should_move=moves)
+    far_off = f"IF(basis = 'own', NOT ({_USUAL}), abs(value - expected) > greatest({tolerance} * expected, 8 * noise))"
     fault = f"""CASE
-        WHEN kind = 'fan' AND (value <= 0 OR value < 0.1 * expected) THEN 'stalled_fan'
-        WHEN count(*) {hour} >= {min_stuck_minutes} AND min(value) {hour} = max(value) {hour}
-            AND max(expected) {hour} - min(expected) {hour} > {tolerance} * avg(expected) {hour} THEN 'stuck_sensor'
-        WHEN abs(value - expected) > greatest({tolerance} * abs(expected), 8 * noise) THEN 'implausible_reading' END"""
+        WHEN kind = 'fan' AND lowest >= 0 AND (lowest = 0 OR lowest < 0.1 * expected) THEN 'stalled_fan'
+        WHEN should_move OR should_move IS NOT NULL AND kind != 'temperature' AND brief >= 0.85 THEN 'stuck_sensor'
+        WHEN NOT ({_POSSIBLE}) OR {far_off} THEN 'implausible_reading' END"""
     return summarize(
-        with_columns(lookup(judged, noise, _SENSOR), fault=fault).where("fault IS NOT NULL"),
-        [*_SENSOR, "hour_start", "fault"],
+        with_columns(lookup(judged, long_runs, [*_SENSOR, "run"]), fault=fault).where("fault IS NOT NULL"),
+        [*_SENSOR, f"{window_start(HOUR)} AS hour_start", "fault"],
         first_minute="min(minute_start)",
         last_minute="max(minute_start)",
         minute_count="count(*)",

@@ -12,6 +12,7 @@ from rackwatt.queries.inputs import load
 from rackwatt.queries.reports import server_energy_hourly, server_power_minutes
 from rackwatt.scratch import materialize, scratch_path
 from rackwatt.sources.exporter_samples import power_readings
+from rackwatt.sources.tables import read_table
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,8 @@ def cluster_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stalled fans, stuck sensors and implausible readings, per sensor and hour."""
     return faults.detect_sensor_faults(load(spark, data_dir, "host_points"))
+
+
+def worn_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same faults on the older servers, many of which report neither CPU load nor package power."""
+    return faults.detect_sensor_faults(read_table(spark, "host_points", f"{data_dir}/aged_host_points.parquet"))

@@ -28,6 +28,11 @@ WATTS = {
     "spiky": [_CHANCE.gauss(200, 5) + _CHANCE.choice([0] * 30 + [40, 900, -200]) for _ in range(200)],
     "stepped": [level + _CHANCE.randrange(5) for level in [100.0] * 40 + [180.0] * 50 + [130.0] * 30 + [400.0] * 10],
     "symmetric": [0.0] * 30 + [50.0] * 30 + [0.0] * 30,
+    **{
+        f"tied {low} {high}": [low] * 24 + [high] * 23 + [low] * 24
+        for low, high in itertools.product([106.3, 0.7, 1e6 + 0.1, 99.9], [302.7, 110.1, 1e6 + 0.3])
+    },
+    "on a high limit": [1e6 + 0.1] * 9 + [1e6 + 0.8],
     "ramp": [-0.5 * step for step in range(150)],
 }
 in_task_and_distributed = pytest.mark.parametrize("task_rows", [1_000_000, 1])
@@ -192,3 +197,24 @@ def test_planted_sensor_faults_are_found_and_nothing_else(spark):
         ("stalled", "fan", "stalled_fan", 15),
         ("stuck", "fan", "stuck_sensor", 60),
     ]
+
+
+def test_sensors_are_judged_without_load_package_power_or_units(spark):
+    chance, rows = random.Random(9), []
+    for server, minute in itertools.product(["bare", "load only", "sound"], range(60)):
+        busy = 50 + 40 * math.sin(minute / 6)
+        readings = {"FAN3": 3600 + 50 * busy + chance.gauss(0, 60), POWER_SENSOR: 120 + 2.2 * busy + chance.gauss(0, 2)}
+        # The faults are made up for the test.
+        if server != "sound":
+            readings |= {"FAN3": 0} if 10 <= minute < 40 else {}
+            readings |= {POWER_SENSOR: 65535} if minute == 5 else {POWER_SENSOR: 900} if minute == 50 else {}
+            readings |= {POWER_SENSOR: 231} if 25 <= minute < 33 else {}
+        points = [("ipmi_sensor", {"name": name}, {"value": value}) for name, value in readings.items()]
+        points += [("cpu", {"cpu": "0"}, {"usage_active": busy})] * (server == "load only" and minute > 15)
+        for point in points:
+            rows.append((len(rows), server, "f", None, None, *point, minute * 60 * SECOND, None))
+    found = faults.detect_sensor_faults(frame(spark, "host_points", rows))
+    planted = [("fan", "stalled_fan", 30), ("power", "implausible_reading", 2), ("power", "stuck_sensor", 8)]
+    assert values(found, "server_id", "kind", "fault", "minute_count") == [
+        (server, *fault) for server in ("bare", "load only") for fault in planted
+    ]
