@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from rackwatt.analytics.servers import MINUTE_KEYS, SERVER_KEYS, WATT_MINUTES_PER_KWH
+from rackwatt.catalogue import GRID_GRAMS, GRID_RENEWABLE
 from rackwatt.frames import evaluate_once, summarize, with_columns
-from rackwatt.functions.times import MINUTE, event_time, utc_day, window_start
+from rackwatt.functions.times import HOUR, MINUTE, event_time, timestamp_to_ns, utc_day, window_start
 from rackwatt.operators.enrich import pod_id
-from rackwatt.operators.joins import lookup
+from rackwatt.operators.joins import asof_join, lookup
 
 
 def _of_pods(fractions: DataFrame) -> DataFrame:
@@ -28,18 +29,46 @@ def namespace_cpu_daily(fractions: DataFrame, pods: DataFrame) -> DataFrame:
     return summarize(_with_namespace(per_pod, pods), keys, cpu_seconds="sum(cpu_seconds)", pods="count(*)")
 
 
-def namespace_energy_daily(minutes: DataFrame, fractions: DataFrame, pods: DataFrame) -> DataFrame:
-    """Each metered minute's energy, shared among the server's namespaces in proportion to their CPU use."""
+def _pod_minutes(minutes: DataFrame, fractions: DataFrame) -> DataFrame:
+    """Each metered minute's ``kwh``, shared among the server's pods by their CPU use, or else left to a null pod."""
     usage = summarize(
-        _with_namespace(_of_pods(fractions.where("value > 0")), pods),
-        [*SERVER_KEYS, f"{window_start(MINUTE)} AS minute_start", "namespace"],
+        _of_pods(fractions.where("value > 0")),
+        [*SERVER_KEYS, f"{window_start(MINUTE)} AS minute_start", "pod_id"],
         busy="sum(value)",
     )
     shares = with_columns(
         lookup(usage, summarize(usage, MINUTE_KEYS, total="sum(busy)"), MINUTE_KEYS), share="busy / total"
     )
-    return summarize(
-        lookup(minutes.where("server_watts IS NOT NULL"), shares, MINUTE_KEYS),
-        ["facility_id", "namespace", f"{utc_day('minute_start')} AS utc_day"],
-        kwh=f"sum(server_watts / {WATT_MINUTES_PER_KWH} * coalesce(share, 1))",
+    shared = lookup(minutes.where("server_watts IS NOT NULL"), shares, MINUTE_KEYS)
+    return with_columns(shared, kwh=f"server_watts / {WATT_MINUTES_PER_KWH} * coalesce(share, 1)")
+
+
+def pod_energy_hourly(minutes: DataFrame, fractions: DataFrame, pods: DataFrame) -> DataFrame:
+    """Each pod's share of its server's metered energy per hour, with its namespace. A server's shares add up."""
+    hour = f"{window_start(HOUR, timestamp_to_ns('minute_start'))} AS hour_start"
+    hours = summarize(_pod_minutes(minutes, fractions), [*SERVER_KEYS, "pod_id", hour], kwh="sum(kwh)")
+    return _with_namespace(hours, pods).select(*SERVER_KEYS, "pod_id", "hour_start", "namespace", "kwh")
+
+
+def namespace_energy_daily(minutes: DataFrame, fractions: DataFrame, pods: DataFrame) -> DataFrame:
+    """Each metered minute's energy, shared among the server's namespaces in proportion to their CPU use."""
+    keys = ["facility_id", "namespace", f"{utc_day('hour_start')} AS utc_day"]
+    return summarize(pod_energy_hourly(minutes, fractions, pods), keys, kwh="sum(kwh)")
+
+
+def with_footprint(energy: DataFrame, facility_hours: DataFrame) -> DataFrame:
+    """Add ``gross_kwh``, ``grams`` and ``renewable_kwh`` to hourly ``kwh``. A missing factor makes its products null.
+
+    Overhead goes by the PUE of the facility's latest hour that has one, and the grid mix by the hour itself.
+    """
+    keys, start = ["facility_id", "hour_start"], timestamp_to_ns("hour_start")
+    ratios = with_columns(facility_hours.where("pue_1_ratio IS NOT NULL"), ts_ns=start)
+    hours = with_columns(energy.select(*keys).distinct(), ts_ns=start)
+    mix = facility_hours.select(*keys, GRID_GRAMS, GRID_RENEWABLE)
+    factors = lookup(asof_join(hours, ratios, ["facility_id"], ["pue_1_ratio"]), mix, keys)
+    return with_columns(lookup(energy, factors, keys), gross_kwh="kwh * pue_1_ratio").selectExpr(
+        *energy.columns,
+        "gross_kwh",
+        f"gross_kwh * {GRID_GRAMS} AS grams",
+        f"gross_kwh * {GRID_RENEWABLE} / 100 AS renewable_kwh",
     )

@@ -3,16 +3,20 @@
 import argparse
 import inspect
 import json
+import pkgutil
 from collections.abc import Sequence
 from pathlib import Path
 
 from rackwatt.operators.selectors import Selector
 from rackwatt.plans import backfill, energy, facility, fleet, host, ingest, intervals, pods, store, validation
+from rackwatt.plans.footprint import run_footprint
 from rackwatt.queries.inputs import locate
 from rackwatt.session import build_session
+from rackwatt.sinks.buckets import Delivery
 from rackwatt.sources.tables import SCHEMAS
 from rackwatt.streaming import exporters, facilities, lines, monitoring, servers
 from rackwatt.streaming.batches import Pace
+from rackwatt.streaming.delivery import start_line_delivery
 
 JOBS = {
     "host": host.run_host,
@@ -30,6 +34,7 @@ JOBS = {
     "pod-labels": pods.run_pod_labels,
     "label-lookup": pods.run_label_lookup,
     "label-history": pods.run_label_history,
+    "footprint": run_footprint,
     "validate": validation.run_validation,
     "stream-host": servers.start_host,
     "stream-container-cpu": servers.start_container_cpu,
@@ -39,9 +44,11 @@ JOBS = {
     "stream-ingest": lines.start_ingest,
     "stream-energy": lines.start_energy,
     "stream-pod-labels": lines.start_pod_labels,
+    "stream-lines": start_line_delivery,
     "stream-intervals": exporters.start_intervals,
     "stream-latest": exporters.start_latest,
     "stream-device-totals": exporters.start_device_totals,
+    "stream-interval-totals": exporters.start_interval_totals,
     "stream-carbon": exporters.start_carbon,
     "stream-power-windows": monitoring.start_power_windows,
     "stream-power-alerts": monitoring.start_power_alerts,
@@ -53,8 +60,13 @@ def _read_selectors(path: str) -> list[Selector]:
     return [Selector(**entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
 
 
+def _read_probe_lists(path: str) -> dict[str, host.ProbeLists]:
+    entries = json.loads(Path(path).read_text(encoding="utf-8"))
+    return {facility_id: host.ProbeLists(**lists) for facility_id, lists in entries.items()}
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, with an option for each of its input tables and numeric settings."""
+    """A subcommand per job, with an option for each of its inputs and settings."""
     parser = argparse.ArgumentParser(prog="rackwatt", description="Data-centre telemetry, energy and carbon jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -69,6 +81,16 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(option, metavar="PATH", help="location of this table, if not under --input")
             elif parameter.name == "selectors":
                 command.add_argument(option, type=_read_selectors, default=default, metavar="FILE", help="JSON list")
+            elif parameter.name == "probe_lists":
+                command.add_argument(option, type=_read_probe_lists, metavar="FILE", help="JSON object by facility")
+            elif parameter.name == "delivery":
+                required = default is parameter.empty
+                command.add_argument("--sender", type=pkgutil.resolve_name, required=required, metavar="MODULE:NAME")
+                command.add_argument("--batch-size", type=int, default=1000, help="most lines per call of the sender")
+            elif parameter.name.endswith("_text"):
+                command.add_argument(option, metavar="FOLDER", required=True, help="folder of line-protocol files")
+            elif type(default) is tuple:
+                command.add_argument(option, nargs="+", default=default, metavar="COLUMN")
             elif parameter.name == "pace":
                 command.add_argument("--every", help="keep running with a batch this often, such as '30 seconds'")
                 command.add_argument("--max-files", type=int, help="most files to take in one batch")
@@ -88,6 +110,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if missing and folder is None:
         parser.error(f"give --input, or the location of {' and '.join(missing)}")
     options |= locate(folder, *missing)
+    if "sender" in options:
+        sender, batch_size = options.pop("sender"), options.pop("batch_size")
+        options["delivery"] = sender and Delivery(sender, batch_size)
     if "every" in options:
         pace = Pace(options.pop("every"), options.pop("max_files"))
         job(build_session(master), pace=pace, **options).awaitTermination()

@@ -8,11 +8,10 @@ from rackwatt.frames import evaluate_once, with_columns
 from rackwatt.functions.tags import columns_as_tag_text, tag
 from rackwatt.functions.text import any_of, translate
 from rackwatt.operators.energy import energy_joules
-from rackwatt.plans.ingest import parse_feed, rejected_lines
-from rackwatt.scratch import cached
+from rackwatt.plans.ingest import read_feed, rejected_lines
+from rackwatt.scratch import staged
 from rackwatt.sinks.line_protocol import publish, render_metrics
 from rackwatt.sinks.quarantine import quarantine, shed_payloads
-from rackwatt.sources.tables import read_table
 
 # The output field for each probe's power.
 JOULE_FIELDS = {
@@ -55,15 +54,18 @@ def power_readings(lines: DataFrame) -> DataFrame:
     return lines.where("error IS NULL").drop("line", "error")
 
 
+def render_joules(joules: DataFrame) -> DataFrame:
+    """Add the ``tags``, ``line`` and ``error`` of server lines that carry only the site tags."""
+    return render_metrics(with_columns(joules, tags=columns_as_tag_text(SITE_TAGS)), value="joules")
+
+
 def publish_joules(joules: DataFrame, output: str, token: str | None = None) -> DataFrame:
-    """Write joules as server lines that carry only the site tags."""
-    rendered = render_metrics(with_columns(joules, tags=columns_as_tag_text(SITE_TAGS)), value="joules")
-    return publish(rendered.drop("tags"), output, token).drop("error")
+    """Write joules as a table and as server lines."""
+    return publish(render_joules(joules).drop("tags"), output, token).drop("error")
 
 
-def run_energy(spark: SparkSession, metric_lines: str, output: str) -> DataFrame:
+def run_energy(spark: SparkSession, metric_lines: str, output: str, text: bool = False) -> DataFrame:
     """Turn sensor lines into server lines of joules per interval."""
-    lines = sensor_lines(parse_feed(read_table(spark, "metric_lines", metric_lines), "sensor"))
-    with cached(lines, now=True), side_by_side(spark) as submit:
+    with staged(sensor_lines(read_feed(spark, metric_lines, "sensor", text))) as lines, side_by_side(spark) as submit:
         submit(quarantine, output, rejected_lines(lines))
         return publish_joules(energy_joules(power_readings(lines), OUTPUT_KEYS, PARTS, UNITS), output)

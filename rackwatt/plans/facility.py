@@ -14,8 +14,8 @@ from rackwatt.operators.dedup import drop_repeated_clock
 from rackwatt.operators.enrich import filter_host_items, map_facility_items, resolve_meter_hosts
 from rackwatt.operators.ordered import hot_cuts, latest_by_key
 from rackwatt.operators.transforms import union_points
-from rackwatt.scratch import cached
-from rackwatt.sinks.buckets import bucket_table, store_points
+from rackwatt.scratch import staged
+from rackwatt.sinks.buckets import Delivery, bucket_table, store_points
 from rackwatt.sinks.quarantine import quarantine, rejects, report_table, shed_payloads
 from rackwatt.sinks.tables import KeyedTable, results_table
 from rackwatt.sources.grid_polls import decode_grid_polls, history_entries, read_grid_history, usable_entries
@@ -124,7 +124,7 @@ def grid_table(spark: SparkSession, output: str) -> KeyedTable:
 def load_grid(polls: DataFrame, facilities: DataFrame, output: str, token: str | None = None) -> None:
     """Upsert one load of grid polls. Loads may come in any order, and more than once."""
     spark = polls.sparkSession
-    with cached(shed_payloads(decode_grid_polls(polls)), now=True) as decoded, side_by_side(spark) as submit:
+    with staged(shed_payloads(decode_grid_polls(polls))) as decoded, side_by_side(spark) as submit:
         submit(quarantine, output, rejected_history(decoded), token=token)
         entries = usable_entries(history_entries(decoded))
         placed = with_country(entries, facilities, "field", "ts_ns", "value", "poll_id", "pos")
@@ -145,8 +145,8 @@ def meter_job(
     sites, hosts = read_table(spark, "facilities", facilities), read_table(spark, "monitor_hosts", monitor_hosts)
     meter_hosts = resolve_meter_hosts(sites, hosts)
     unresolved = meter_hosts.where("hosts != 1").select("facility_id", "monitor_host", "hosts")
-    decoded = meter_polls(read_table(spark, "item_polls", item_polls), sites, hosts)
-    with cached(decoded, now=True), side_by_side(spark) as submit:
+    polls = read_table(spark, "item_polls", item_polls)
+    with staged(meter_polls(polls, sites, hosts)) as decoded, side_by_side(spark) as submit:
         items = meter_items(decoded)
         submit(report_table(spark, output, "unresolved_hosts").replace, unresolved)
         submit(quarantine, output, rejected_items(decoded))
@@ -167,10 +167,9 @@ def facility_job(
     spark: SparkSession, item_polls: str, monitor_hosts: str, grid_polls: str, facilities: str, output: str
 ) -> Iterator[DataFrame]:
     """Yield the job's standard points for storing, while rejected payloads and the meter reports are written out."""
-    decoded = shed_payloads(decode_grid_polls(read_table(spark, "grid_polls", grid_polls)))
     with (
         meter_job(spark, item_polls, monitor_hosts, facilities, output) as items,
-        cached(decoded, now=True),
+        staged(shed_payloads(decode_grid_polls(read_table(spark, "grid_polls", grid_polls)))) as decoded,
         side_by_side(spark) as submit,
     ):
         submit(quarantine, output, rejected_history(decoded))
@@ -179,12 +178,17 @@ def facility_job(
 
 
 def run_facility(
-    spark: SparkSession, item_polls: str, monitor_hosts: str, grid_polls: str, facilities: str, output: str
+    spark: SparkSession,
+    item_polls: str,
+    monitor_hosts: str,
+    grid_polls: str,
+    facilities: str,
+    output: str,
+    delivery: Delivery | None = None,
 ) -> DataFrame:
     """Store meter readings and both grid feeds as facility points in one bucket per facility."""
-    buckets = bucket_table(spark, output)
     with facility_job(spark, item_polls, monitor_hosts, grid_polls, facilities, output) as points:
-        store_points(points, buckets)
-    stored = buckets.read().where("measurement = 'facility'")
+        store_points(points, output, delivery)
+    stored = bucket_table(spark, output).read().where("measurement = 'facility'")
     placed = with_country(stored, read_table(spark, "facilities", facilities), "field", "ts_ns", "value")
     return placed.selectExpr("'facility' AS measurement", "*")

@@ -1,7 +1,8 @@
 """The host job: what each server's own agent measures becomes standard ``server`` points."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from rackwatt.catalogue import CPU_BUSY, SITE_TAGS
 from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.functions.tags import filling, tag, tag_text
+from rackwatt.functions.text import quote
 from rackwatt.functions.times import timestamp_to_ns, whole_seconds
 from rackwatt.operators.counters import per_second, point_deltas
 from rackwatt.operators.dedup import dedup_values
@@ -25,7 +27,7 @@ from rackwatt.operators.transforms import (
     union_points,
     with_tag_text,
 )
-from rackwatt.sinks.buckets import bucket_table, store_points
+from rackwatt.sinks.buckets import Delivery, bucket_table, store_points
 from rackwatt.sinks.quarantine import quarantine, rejects
 from rackwatt.sources.scrape_pages import malformed_lines, read_scrape_pages
 from rackwatt.sources.tables import read_table, spread
@@ -49,7 +51,7 @@ GAUGE_PROBES = (
 )
 COUNTER_PROBES = (
     Probe(
-        Scope("net", {"interface": "eno*"}),
+        Scope("net"),
         {
             "bytes_sent": "network_transmit_bytes",
             "bytes_recv": "network_received_bytes",
@@ -59,7 +61,7 @@ COUNTER_PROBES = (
         rename_tags={"interface": "device"},
     ),
     Probe(
-        Scope("diskio", {"name": ["sda", "sdb"]}),
+        Scope("diskio"),
         {"reads": "io_reads", "writes": "io_writes", "read_bytes": "io_bytes_read", "write_bytes": "io_bytes_written"},
         rename_tags={"name": "device"},
     ),
@@ -69,6 +71,22 @@ CONTAINER_CPU = "container_cpu_usage_seconds_total"
 CONTAINER_KEYS = ("server_id", "cgroup", "cpu")
 LABEL_KEYS = (*CONTAINER_KEYS, "labels")
 PAGE_ARRIVAL = ("scrape_id", "line_no")
+# A line of a page is rarely shorter.
+_LINE_BYTES = 100
+
+
+@dataclass(frozen=True)
+class ProbeLists:
+    """The network interfaces and disks, as globs, whose counters a facility keeps."""
+
+    interfaces: Sequence[str] = ("eno*",)
+    disks: Sequence[str] = ("sda", "sdb")
+
+    @property
+    def condition(self) -> str:
+        """True for the points of those devices. The interface ``all`` is the sum of the others, and never counts."""
+        interfaces, disks = Scope("net", {"interface": self.interfaces}), Scope("diskio", {"name": self.disks})
+        return f"({interfaces.condition} AND tags['interface'] != 'all' OR {disks.condition})"
 
 
 def _as_metrics(points: DataFrame) -> DataFrame:
@@ -85,13 +103,20 @@ def gauge_metrics(points: DataFrame, has_copies: bool = True) -> DataFrame:
     return _as_metrics(gauge_points(drop_copies(filter_probes(points, GAUGE_PROBES)) if has_copies else points))
 
 
-def counter_metrics(points: DataFrame, pair: Pairing | None = None) -> DataFrame:
-    """One row per network or disk point and standard field, with the increase since the device's previous poll."""
+def counter_metrics(
+    points: DataFrame, pair: Pairing | None = None, probe_lists: Mapping[str, ProbeLists] | None = None
+) -> DataFrame:
+    """One row per network or disk point and standard field, with the increase since the device's previous poll.
+
+    ``probe_lists`` gives facilities their own choice of devices.
+    """
+    probed = filter_measurement(points, [probe.scope.measurement for probe in COUNTER_PROBES])
     if pair is None:
         # No device can be hot unless its probe is, and that can be seen without reading the maps.
-        probed = filter_measurement(points, [probe.scope.measurement for probe in COUNTER_PROBES])
         pair = partial(with_previous, cuts=hot_cuts(probed, ["server_id", "measurement"]))
-    counters = standardize(round_time(points), COUNTER_PROBES, SITE_TAGS, ["device"])
+    own = "".join(f"WHEN {quote(name)} THEN {lists.condition} " for name, lists in (probe_lists or {}).items())
+    listed = f"CASE facility_id {own} ELSE {ProbeLists().condition} END" if own else ProbeLists().condition
+    counters = standardize(round_time(probed.where(listed)), COUNTER_PROBES, SITE_TAGS, ["device"])
     needed = counters.select("seq", "facility_id", "server_id", "measurement", "device", "tags", "fields", "ts_ns")
     return _as_metrics(point_deltas(needed, ["server_id", "device"], pair))
 
@@ -123,8 +148,7 @@ def container_fractions(kept: DataFrame, emit: str = "true", cuts: Cuts | None =
 def container_cpu_metrics(pages: DataFrame) -> DataFrame:
     """Each container's busy fraction. Pages often serve a counter unchanged, so repeats are thinned out first."""
     # No series can be hot unless its server is, and that can be seen without decoding the pages.
-    lines = pages.selectExpr("server_id", "scraped_at", r"explode(split(body, '\n'))")
-    cuts = hot_cuts(lines, ["server_id"], timestamp_to_ns("scraped_at"))
+    cuts = hot_cuts(pages, ["server_id"], timestamp_to_ns("scraped_at"), f"octet_length(body) DIV {_LINE_BYTES}")
     samples = with_previous(container_samples(pages), CONTAINER_KEYS, (), PAGE_ARRIVAL, cuts).drop("prev_ts_ns")
     return container_fractions(dedup_values(samples, LABEL_KEYS, ["value"], arrival=(), cuts=cuts), cuts=cuts)
 
@@ -135,27 +159,42 @@ def rejected_page_lines(pages: DataFrame) -> DataFrame:
     return rejects(lines, "scrape_pages", "scrape_id", "line", "line_no")
 
 
-def server_points(points: DataFrame, pages: DataFrame) -> DataFrame:
+def server_points(
+    points: DataFrame, pages: DataFrame, probe_lists: Mapping[str, ProbeLists] | None = None
+) -> DataFrame:
     """All three branches as standard points. Copies of gauge points are left for the store to merge."""
     with side_by_side(points.sparkSession) as submit:
         containers = submit(container_cpu_metrics, pages)
-        probes = union_points(gauge_metrics(spread(points), has_copies=False), counter_metrics(points))
+        counters = counter_metrics(points, probe_lists=probe_lists)
+        probes = union_points(gauge_metrics(spread(points), has_copies=False), counters)
     metrics = union_points(probes, containers.result().withColumnRenamed("scrape_id", "seq"))
     return with_columns(metrics, measurement="'server'")
 
 
 @contextmanager
-def host_job(spark: SparkSession, host_points: str, scrape_pages: str, output: str) -> Iterator[DataFrame]:
+def host_job(
+    spark: SparkSession,
+    host_points: str,
+    scrape_pages: str,
+    output: str,
+    probe_lists: Mapping[str, ProbeLists] | None = None,
+) -> Iterator[DataFrame]:
     """Yield the job's standard points for storing, while malformed page lines are quarantined."""
     pages = read_table(spark, "scrape_pages", scrape_pages)
     with side_by_side(spark) as submit:
         submit(quarantine, output, rejected_page_lines(pages))
-        yield server_points(read_table(spark, "host_points", host_points), pages)
+        yield server_points(read_table(spark, "host_points", host_points), pages, probe_lists)
 
 
-def run_host(spark: SparkSession, host_points: str, scrape_pages: str, output: str) -> DataFrame:
+def run_host(
+    spark: SparkSession,
+    host_points: str,
+    scrape_pages: str,
+    output: str,
+    probe_lists: Mapping[str, ProbeLists] | None = None,
+    delivery: Delivery | None = None,
+) -> DataFrame:
     """Store probe points and container pages as server points in one bucket per facility."""
-    buckets = bucket_table(spark, output, per_server=True)
-    with host_job(spark, host_points, scrape_pages, output) as points:
-        store_points(points, buckets)
-    return buckets.read().drop("seq")
+    with host_job(spark, host_points, scrape_pages, output, probe_lists) as points:
+        store_points(points, output, delivery)
+    return bucket_table(spark, output).read().drop("seq")

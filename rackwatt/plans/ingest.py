@@ -11,9 +11,10 @@ from rackwatt.functions.tags import tag, tag_text
 from rackwatt.functions.text import any_of, is_in
 from rackwatt.functions.times import event_time
 from rackwatt.operators.ordered import drop_copies
-from rackwatt.scratch import cached
+from rackwatt.scratch import staged
 from rackwatt.sinks.quarantine import quarantine, rejects, shed_payloads
 from rackwatt.sinks.tables import Table
+from rackwatt.sources.line_files import read_line_files
 from rackwatt.sources.line_protocol import parse_lines
 from rackwatt.sources.tables import read_table, spread
 
@@ -25,6 +26,13 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     return parse_lines(spread(drop_copies(lines.where(is_in("feed", [feed])).drop("feed"))))
 
 
+def read_feed(spark: SparkSession, metric_lines: str, feed: str, text: bool = False) -> DataFrame:
+    """``parse_feed`` of the stored lines or, with ``text``, the parsed lines of the text files at that location."""
+    if text:
+        return parse_lines(read_line_files(spark, metric_lines))
+    return parse_feed(read_table(spark, "metric_lines", metric_lines), feed)
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that have an error, for the quarantine."""
     return rejects(parsed, "metric_lines", "seq", "line")
@@ -79,12 +87,14 @@ def write_by_measurement(
     The lines replace the tables, unless a ``token`` marks them as one more batch of a stream.
     """
     write = Table.append if token else Table.replace
-    with cached(route_lines(parsed, key_spec), now=True) as routed, side_by_side(parsed.sparkSession) as submit:
+    with staged(route_lines(parsed, key_spec)) as routed, side_by_side(parsed.sparkSession) as submit:
         submit(quarantine, output, rejected_lines(routed), token=token)
         write(keyed_tables(parsed.sparkSession, output), accepted_lines(routed), token)
 
 
-def run_ingest(spark: SparkSession, metric_lines: str, output: str, key_spec: KeySpec = KEY_TAGS) -> DataFrame:
+def run_ingest(
+    spark: SparkSession, metric_lines: str, output: str, key_spec: KeySpec = KEY_TAGS, text: bool = False
+) -> DataFrame:
     """Route the exporter lines into one keyed table per measurement. A rerun replaces the tables."""
-    write_by_measurement(parse_feed(read_table(spark, "metric_lines", metric_lines), "exporter"), output, key_spec)
+    write_by_measurement(read_feed(spark, metric_lines, "exporter", text), output, key_spec)
     return read_keyed_tables(spark, output)

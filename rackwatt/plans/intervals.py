@@ -12,12 +12,11 @@ from rackwatt.functions.text import is_in, translate
 from rackwatt.operators.counters import filter_valid_intervals, increase, sum_interval_deltas
 from rackwatt.operators.energy import energy_kwh, kwh
 from rackwatt.operators.ordered import Pairing, latest_by_key, with_previous
-from rackwatt.plans.ingest import accepted_lines, parse_feed, rejected_lines, route_lines
-from rackwatt.scratch import cached
+from rackwatt.plans.ingest import accepted_lines, read_feed, rejected_lines, route_lines
+from rackwatt.scratch import staged
 from rackwatt.sinks.line_protocol import publish, render_metrics
 from rackwatt.sinks.quarantine import quarantine
 from rackwatt.sources.exporter_samples import SERIES_KEYS, device_series, power_series, sample_pairing
-from rackwatt.sources.tables import read_table
 
 INTERVAL_FIELDS = {POWER_GAUGE: SERVER_KWH, **DEVICE_COUNTERS}
 CPU_NOT_IDLE = "cpu_not_idle_fraction"
@@ -55,11 +54,16 @@ def interval_metrics(samples: DataFrame, pair: Pairing = with_previous, cpu_mode
     return pairs.selectExpr("instance", "device", "tags", "field", "ts_ns", "seconds", f"{value} AS value")
 
 
-def device_increases(samples: DataFrame, pair: Pairing | None = None) -> DataFrame:
-    """Each instance's network and disk increases per interval, as the ``total`` over its count of ``devices``."""
-    series = device_series(samples).selectExpr(
+def device_fields(samples: DataFrame) -> DataFrame:
+    """The network and disk counters as series of ``instance``, standard ``field`` and ``device``."""
+    return device_series(samples).selectExpr(
         "instance", f"{translate('measurement', DEVICE_COUNTERS)} AS field", "device", "ts_ns", "seq", "value"
     )
+
+
+def device_increases(samples: DataFrame, pair: Pairing | None = None) -> DataFrame:
+    """Each instance's network and disk increases per interval, as the ``total`` over its count of ``devices``."""
+    series = device_fields(samples)
     pair = pair or sample_pairing(samples, list(DEVICE_COUNTERS))
     totals = sum_interval_deltas(series, ["instance", "field", "device"], "value", ["instance", "field"], pair)
     return totals.drop("seconds").withColumnRenamed("parts", "devices")
@@ -71,10 +75,12 @@ def current_samples(samples: DataFrame) -> DataFrame:
     return with_columns(latest_by_key(rows, SERIES_KEYS), tags=tag_text())
 
 
-def run_intervals(spark: SparkSession, metric_lines: str, output: str, cpu_modes: bool = False) -> DataFrame:
+def run_intervals(
+    spark: SparkSession, metric_lines: str, output: str, cpu_modes: bool = False, text: bool = False
+) -> DataFrame:
     """Turn exporter lines into server lines of kilowatt-hours and network and disk increases."""
-    routed = route_lines(parse_feed(read_table(spark, "metric_lines", metric_lines), "exporter")).drop("raw_fields")
-    with cached(routed, now=True), side_by_side(spark) as submit:
+    lines = read_feed(spark, metric_lines, "exporter", text)
+    with staged(route_lines(lines).drop("raw_fields", "event_time")) as routed, side_by_side(spark) as submit:
         submit(quarantine, output, rejected_lines(routed))
         metrics = interval_metrics(accepted_lines(routed), cpu_modes=cpu_modes)
         return publish(render_metrics(metrics), output).drop("error")

@@ -8,10 +8,10 @@ from rackwatt.functions.tags import tag_text
 from rackwatt.operators.enrich import apply_labels, lookup_pod_labels, match_pods, unresolved_pods
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import order_of, running
-from rackwatt.plans.ingest import parse_feed, rejected_lines
-from rackwatt.scratch import cached
+from rackwatt.plans.ingest import read_feed, rejected_lines
+from rackwatt.scratch import cached, staged
 from rackwatt.sinks.line_protocol import publish, render_points
-from rackwatt.sinks.quarantine import quarantine, report_table
+from rackwatt.sinks.quarantine import quarantine, report_table, shed_payloads
 from rackwatt.sinks.tables import KeyedTable, Table, results_table
 from rackwatt.sources.inventory import decode_label_requests, pod_sightings, read_pod_labels
 from rackwatt.sources.line_protocol import field_text
@@ -20,26 +20,33 @@ from rackwatt.sources.tables import read_table
 _LABELLED_COLUMNS = ("seq", "pod_id", "measurement", "tags", "raw_fields", "ts_ns", "listing_id", "line", "error")
 
 
+def render_labelled(matched: DataFrame) -> DataFrame:
+    """The container points that found a pod as lines, with the pod's labels and their fields as written."""
+    return render_points(apply_labels(matched), literals="raw_fields")
+
+
 def publish_labelled(matched: DataFrame, output: str, token: str | None = None) -> None:
-    """Write the container points that found a pod as lines, with the pod's labels and their fields as written."""
-    rendered = render_points(apply_labels(matched), literals="raw_fields")
+    """Write the rows of ``render_labelled`` as a table and as text."""
+    rendered = render_labelled(matched)
     publish(rendered.select(*(name for name in _LABELLED_COLUMNS if name in rendered.columns)), output, token)
 
 
 def read_labelled(spark: SparkSession, output: str) -> DataFrame:
     """The labelled points under ``output``, one row per field."""
-    points = results_table(spark, output).read().drop("error")
+    points = results_table(spark, output).read().drop("line", "error")
     fields = points.selectExpr(
         *("explode(raw_fields) AS (field, raw_value)" if name == "raw_fields" else name for name in points.columns)
     )
     return with_columns(fields, raw_value=field_text("raw_value"))
 
 
-def run_pod_labels(spark: SparkSession, metric_lines: str, container_listings: str, output: str) -> DataFrame:
+def run_pod_labels(
+    spark: SparkSession, metric_lines: str, container_listings: str, output: str, text: bool = False
+) -> DataFrame:
     """Give container lines the labels of their pod, and report the control groups that have none."""
     pods = read_pod_labels(read_table(spark, "container_listings", container_listings))
-    parsed = parse_feed(read_table(spark, "metric_lines", metric_lines), "container").drop("fields")
-    with cached(parsed, now=True), side_by_side(spark) as submit:
+    lines = shed_payloads(read_feed(spark, metric_lines, "container", text), "line")
+    with staged(lines.drop("fields")) as parsed, side_by_side(spark) as submit:
         matched = match_pods(parsed, pods)
         submit(quarantine, output, rejected_lines(parsed))
         submit(report_table(spark, output, "unresolved_pods").replace, unresolved_pods(matched))
@@ -97,25 +104,34 @@ def _label_versions(sightings: DataFrame) -> DataFrame:
 
 
 def load_label_history(listings: DataFrame, output: str) -> None:
-    """Merge the next load of listings into the history, closing the versions that it replaces.
+    """Merge one load of listings into the history, closing the versions that it replaces.
 
-    Only each pod's open version is read back. Loads come in arrival order; listings seen before change nothing.
+    Loads may come in any order, and more than once. Usually only each pod's open version is read back. A pod that is
+    in a listing older than its last one has its versions worked out again, from the sightings kept beside the history.
+    That can only add versions, so none has to be removed.
     """
-    history = history_table(listings.sparkSession, output)
-    sightings = pod_sightings(listings).selectExpr(
+    spark = listings.sparkSession
+    history, log = history_table(spark, output), Table(spark, f"{output}/label_sightings")
+    decoded = pod_sightings(listings).selectExpr(
         "pod_id", "listing_id", "listed_at", f"{tag_text('labels')} AS labels", "1 AS opens"
     )
-    with cached(sightings):
-        if not history.loads():
-            history.upsert(_label_versions(sightings))
-            return
-        current = history.matching(sightings, ["pod_id"]).where("valid_to IS NULL")
+    log.limit_loads()
+    log.append(decoded)
+    sightings = log.last_load()
+    if not history.loads():
+        history.upsert(_label_versions(sightings))
+        return
+    with cached(history.matching(sightings, ["pod_id"]).where("valid_to IS NULL")) as current:
         resumed = current.selectExpr(
             "pod_id", "last_listing_id AS listing_id", "valid_from AS listed_at", "labels", "version AS opens"
         )
-        unseen = lookup(sightings, current.select("pod_id", "last_listing_id"), ["pod_id"])
-        unseen = unseen.where("(listing_id <= last_listing_id) IS NOT TRUE").drop("last_listing_id")
-        with cached(resumed.unionByName(unseen)) as continued:
+        rows = resumed.unionByName(sightings)
+        known = lookup(sightings, current.select("pod_id", "last_listing_id"), ["pod_id"], "inner")
+        reopened = known.where("listing_id <= last_listing_id").select("pod_id").distinct()
+        if not reopened.isEmpty():
+            past = lookup(log.read(), reopened, ["pod_id"], "left_semi").distinct()
+            rows = lookup(rows, reopened, ["pod_id"], "left_anti").unionByName(past)
+        with staged(rows) as continued:
             history.upsert(_label_versions(continued))
 
 

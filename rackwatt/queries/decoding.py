@@ -92,7 +92,7 @@ def record_delivery(bucket: str, lines: list[str]) -> str:
 def write_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each facility's bucket received when the host gauges were delivered in batches."""
     lines = line_protocol.render_metrics(gauge_metrics(load(spark, data_dir, "host_points")))
-    receipts = buckets.write_buckets(lines, record_delivery, scratch_path(spark, "delivery"))
+    receipts = buckets.deliver(lines, buckets.Delivery(record_delivery), scratch_path(spark, "delivery"))
     records = receipts.selectExpr(
         "from_json(acknowledgement, 'bucket STRING, lines LONG, first LONG, last LONG') AS got"
     )

@@ -56,7 +56,11 @@ SELECT DISTINCT seq, facility_id, server_id, {tag_text(with_site("own"))} AS tag
 FROM renamed"""
 
 
-def host_counters(accept: Accept) -> str:
+def host_counters(
+    accept: Accept,
+    interfaces: str = "starts_with(tags['interface'], 'eno')",
+    disks: str = "tags['name'] IN ('sda', 'sdb')",
+) -> str:
     """The increases of the host job's network and disk counters."""
     keys = "server_id, measurement, device, names"
     points = f"""
@@ -64,12 +68,12 @@ def host_counters(accept: Accept) -> str:
         SELECT *, {rename_tag("interface", "device")} AS own,
             MAP {{'bytes_sent': 'network_transmit_bytes', 'bytes_recv': 'network_received_bytes',
                 'packets_sent': 'network_transmit_packets', 'packets_recv': 'network_received_packets'}} AS standard
-        FROM host_points WHERE measurement = 'net' AND starts_with(tags['interface'], 'eno')
+        FROM host_points WHERE measurement = 'net' AND {interfaces}
         UNION ALL
         SELECT *, {rename_tag("name", "device")},
             MAP {{'reads': 'io_reads', 'writes': 'io_writes',
                 'read_bytes': 'io_bytes_read', 'write_bytes': 'io_bytes_written'}}
-        FROM host_points WHERE measurement = 'diskio' AND tags['name'] IN ('sda', 'sdb'))
+        FROM host_points WHERE measurement = 'diskio' AND {disks})
     SELECT seq, facility_id, server_id, measurement, own['device'] AS device, {tag_text(with_site("own"))} AS tags,
         {rounded()} AS ts_ns, fields, standard,
             list_filter(map_keys(standard), lambda name: isfinite(fields[name])) AS names
@@ -98,11 +102,17 @@ def container_cpu(accept: Accept) -> str:
 HOST_COUNTER_METRICS = host_counters(first_per_time)
 CONTAINER_CPU_METRICS = container_cpu(first_per_time)
 
-HOST_METRICS = f"""
-SELECT 'server' AS measurement, facility_id, server_id, tags, field, ts_ns, value
-FROM (SELECT * FROM ({HOST_GAUGE_METRICS}) UNION ALL SELECT * FROM ({HOST_COUNTER_METRICS})
-      UNION ALL SELECT scrape_id, facility_id, server_id, tags, field, ts_ns, value FROM ({CONTAINER_CPU_METRICS}))
-{first("facility_id, server_id, tags, field, ts_ns", "seq DESC, value DESC")}"""
+
+def host(counters: str) -> str:
+    """The points that the host job stores, given its ``counters``."""
+    return f"""
+    SELECT 'server' AS measurement, facility_id, server_id, tags, field, ts_ns, value
+    FROM (SELECT * FROM ({HOST_GAUGE_METRICS}) UNION ALL SELECT * FROM ({counters})
+          UNION ALL SELECT scrape_id, facility_id, server_id, tags, field, ts_ns, value FROM ({CONTAINER_CPU_METRICS}))
+    {first("facility_id, server_id, tags, field, ts_ns", "seq DESC, value DESC")}"""
+
+
+HOST_METRICS = host(HOST_COUNTER_METRICS)
 
 _SITE_WINS = set_tags({name: f"coalesce({name}, labels['{name}'])" for name in SITE}, "labels")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackwatt.analytics import capacity, energy, facilities, quality, servers, sketches, tenants
 from rackwatt.operators.transforms import union_points
-from rackwatt.plans import facility, host
-from rackwatt.queries.inputs import load
+from rackwatt.plans import facility, footprint, host
+from rackwatt.queries.inputs import load, locate
 from rackwatt.queries.jobs import container_cpu_metrics
 from rackwatt.scratch import scratch_path
 from rackwatt.sinks.buckets import VALUE_KEYS, last_writes
@@ -131,6 +131,13 @@ def namespace_energy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenants.namespace_energy_daily(minutes, fractions, _pods(spark, data_dir))
 
 
+def workload_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pod's hourly share of server energy, with facility overhead, emissions and renewable energy."""
+    tables = locate(data_dir, "host_points", "scrape_pages", "container_listings")
+    tables |= locate(data_dir, "item_polls", "monitor_hosts", "facilities", "grid_polls")
+    return footprint.run_footprint(spark, **tables, output=scratch_path(spark, "footprint"))
+
+
 def conflicting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants for which a series got several samples."""
     return quality.conflicting_samples(_samples(spark, data_dir))

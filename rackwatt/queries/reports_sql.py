@@ -206,6 +206,23 @@ SELECT facility_id, namespace, CAST(minute_start AS DATE) AS utc_day,
 FROM ({SERVER_POWER_MINUTES}) LEFT JOIN shares USING (facility_id, server_id, minute_start)
 WHERE server_watts IS NOT NULL GROUP BY ALL"""
 
+WORKLOAD_FOOTPRINT = f"""
+WITH shares AS (
+    SELECT facility_id, server_id, {window(60)} AS minute_start, pod_id, namespace,
+        value / sum(value) OVER (PARTITION BY facility_id, server_id, minute_start) AS share
+    FROM ({_POD_USAGE}) WHERE value > 0),
+energy AS (
+    SELECT facility_id, server_id, pod_id, date_trunc('hour', minute_start) AS hour_start, namespace,
+        sum(server_watts / 60000 * coalesce(share, 1)) AS kwh
+    FROM ({SERVER_POWER_MINUTES}) LEFT JOIN shares USING (facility_id, server_id, minute_start)
+    WHERE server_watts IS NOT NULL GROUP BY ALL),
+hours AS MATERIALIZED ({FACILITY_POWER_HOURLY})
+SELECT energy.*, kwh * ratios.pue_1_ratio AS gross_kwh, gross_kwh * hours.grid_emission_factor_grams AS grams,
+    gross_kwh * hours.grid_renewable_percentage / 100 AS renewable_kwh
+FROM energy
+ASOF LEFT JOIN (SELECT * FROM hours WHERE pue_1_ratio IS NOT NULL) AS ratios USING (facility_id, hour_start)
+LEFT JOIN hours ON hours.facility_id = energy.facility_id AND hours.hour_start = energy.hour_start"""
+
 CONFLICTING_SAMPLES = f"""
 SELECT {SERIES}, ts_ns, count(DISTINCT seq) AS arrivals, min(seq) AS first_seq,
     count(DISTINCT value) AS distinct_values,

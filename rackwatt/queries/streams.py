@@ -111,6 +111,12 @@ def stream_device_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return exporters.device_totals_table(spark, output).read()
 
 
+def stream_interval_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each instance's network and disk totals per sampling interval."""
+    output = _replay(spark, data_dir, exporters.start_interval_totals, "exporter_samples")
+    return exporters.interval_totals_table(spark, output).read().withColumnRenamed("parts", "devices")
+
+
 def stream_carbon_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of hourly server emissions per facility."""
     output = _replay(spark, data_dir, exporters.start_carbon, "exporter_samples", "grid_polls")

@@ -48,6 +48,10 @@ STREAM_INTERVAL_DELTAS = f"""
 SELECT {DEVICE_SERIES}, prev_ts_ns, ts_ns, seconds, value - prev_value AS total
 FROM ({_LIVE_DEVICE_PAIRS}) WHERE seconds < 86400"""
 
+STREAM_INTERVAL_TOTALS = f"""
+SELECT instance, field, prev_ts_ns, ts_ns, sum(value - prev_value) AS total, count(*) AS devices
+FROM ({_LIVE_DEVICE_PAIRS}) WHERE seconds < 86400 GROUP BY ALL"""
+
 STREAM_COUNTER_DIFF = f"""
 SELECT {DEVICE_SERIES}, ts_ns, seq, (value - prev_value) / elapsed AS value, prev_ts_ns
 FROM ({_LIVE_DEVICE_PAIRS}) WHERE elapsed > 0"""

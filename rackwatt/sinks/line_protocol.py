@@ -10,7 +10,7 @@ from rackwatt.functions.numbers import is_finite
 from rackwatt.functions.tags import escape, filling
 from rackwatt.functions.text import consists_of
 from rackwatt.operators.transforms import with_tag_text
-from rackwatt.scratch import cached, materialize
+from rackwatt.scratch import materialize
 from rackwatt.sinks.quarantine import quarantine, rejects
 from rackwatt.sinks.tables import Table, results_table
 
@@ -57,18 +57,26 @@ def lines_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/lines", file_format="text")
 
 
+def quarantine_unwritable(rendered: DataFrame, source: str, output: str, token: str | None = None) -> None:
+    """Set aside the rendered rows that have an ``error``, under a hash of their line."""
+    unwritable = rejects(rendered, source, "xxhash64(line)", "line").distinct()
+    quarantine(output, unwritable, token=token and f"{token}-{source}")
+
+
 def publish(rendered: DataFrame, output: str, token: str | None = None) -> DataFrame:
-    """Store rendered rows under ``output``, as a table and as text, and return the table.
+    """Store rendered rows under ``output``, as a table and as text, and return them as stored.
 
-    A row that no line can carry is only in the table, with its ``error``. The rows replace what is there, unless a
-    ``token`` marks them as one more batch of a stream.
+    A row that no line can carry is in the table, with its ``error``, and in the quarantine. The rows replace what is
+    there, unless a ``token`` marks them as one more batch of a stream.
     """
     results, lines = results_table(rendered.sparkSession, output), lines_table(rendered.sparkSession, output)
     write = Table.append if token else Table.replace
-    with cached(rendered):
-        write(results, rendered.drop("line"), token)
-        write(lines, rendered.where("error IS NULL").select("line"), token)
-    return results.read()
+    write(results, rendered, token)
+    stored = results.last_load()
+    with side_by_side(rendered.sparkSession) as submit:
+        submit(quarantine_unwritable, stored, "results", output, token)
+        write(lines, stored.where("error IS NULL").select("line"), token)
+    return stored.drop("line")
 
 
 def write_line_protocol(

@@ -2,145 +2,250 @@
 
 Every write is a plain Spark append into a new ``load=<id>`` partition, followed by a small marker file in ``_loads``.
 Readers only select marked loads, so a write that was cut short is invisible and nothing has to be overwritten.
-Appends to a table without ``partition_by`` may overlap; otherwise a table has one writer at a time.
+A table is written by one application at a time, whose threads take turns.
 """
 
-import itertools
 import json
 import re
+import threading
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from rackwatt.frames import with_columns
+from rackwatt.functions.times import event_time, utc_day
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import latest_by_key
 from rackwatt.scratch import cached
 from rackwatt.sinks.files import Folder
 
-_LOAD_ID = re.compile(
-    r"(?P<position>\d+)-(?P<kind>part|whole)-[0-9a-f]+(_(?P<low>-?\d+)_(?P<high>-?\d+))?(\.(?P<token>.+))?"
-)
-# A table that is read whole for every load is compacted when it has this many.
-MANY_LOADS = 64
+# A table that is read back for every load never consists of more loads than this.
+MANY_LOADS = 32
+# Markers are filed in folders of this many, so that a writer lists only the latest, however long it has run.
+_MARKERS_PER_FOLDER = 32
+_MARKER = re.compile(r"((\d+)-[0-9a-f]+)-(\d+)(?:_(-?\d+)_(-?\d+))?(?:\.(.+))?")
+_WRITERS: WeakValueDictionary = WeakValueDictionary()
+_WRITERS_GUARD = threading.Lock()
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
 class Span(NamedTuple):
-    """The least and greatest value of an integer column, or the whole seconds of those of a timestamp column."""
+    """A range of an integer column, or of the whole seconds of a timestamp column, with both ends included."""
 
-    low: int
-    high: int
-    condition: str
+    low: int = -(2**63)
+    high: int = 2**63 - 1
+
+    def __bool__(self) -> bool:
+        return self.low <= self.high
+
+    def overlaps(self, other: Self) -> bool:
+        """Whether some value lies in both."""
+        return max(self.low, other.low) <= min(self.high, other.high)
 
 
 def span_of(rows: DataFrame, column: str) -> Span:
-    """Measure the span of a column. Its ``condition`` lets Parquet skip what lies outside."""
-    low, high = rows.selectExpr(f"coalesce(bigint(min({column})), 1)", f"coalesce(bigint(max({column})), 0)").first()
-    if dict(rows.dtypes)[column] == "timestamp":
-        return Span(low, high, f"{column} >= timestamp_seconds({low}) AND {column} < timestamp_seconds({high + 1})")
-    return Span(low, high, f"{column} >= {low} AND {column} <= {high}")
+    """Measure the span of a column. That of no rows is empty, and false."""
+    return Span(*rows.selectExpr(f"nvl(bigint(min({column})), 1)", f"nvl(bigint(max({column})), 0)").first())
 
 
-def _part(load_id: str, name: str) -> str | None:
-    return _LOAD_ID.fullmatch(load_id)[name]
+class Load(NamedTuple):
+    """One write to a table. It takes the place of the loads at the positions from ``since`` up to its own."""
 
+    id: str
+    position: int
+    since: int
+    span: Span
+    token: str | None
+    marker: str
 
-def _may_overlap(load_id: str, span: Span) -> bool:
-    low, high = _part(load_id, "low"), _part(load_id, "high")
-    return low is None or (int(low) <= span.high and span.low <= int(high))
+    @classmethod
+    def parse(cls, folder: str, name: str) -> Self:
+        """Read a load from the name of its marker."""
+        load_id, position, since, low, high, token = _MARKER.fullmatch(name).groups()
+        span = Span() if low is None else Span(int(low), int(high))
+        return cls(load_id, int(position), int(since), span, token, f"{folder}/{name}")
 
 
 class Table:
     """A table that is appended to or replaced as a whole, with one folder per value of ``partition_by``.
 
-    Writes take an optional ``token`` that names the load, such as a stream's batch. A token is only written once.
+    With ``sort_by``, an integer or timestamp column, files are sorted by it and every load records its span, so that
+    reading a span skips other loads and row groups. ``daily`` also gives each UTC day of that column a folder.
+
+    Writes take an optional ``token`` that names the load, such as a stream's batch. A token that one of the last
+    32 loads has is not written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        sort_by: str | None = None,
+        daily: bool = False,
+    ):
         self.spark, self.path, self.partition_by, self.file_format = spark, path, partition_by, file_format
+        self.sort_by, self.daily = sort_by, daily
         self._folder = Folder(spark, path)
-        self._written: list[str] = []
-
-    def loads(self, before: str | None = None) -> list[str]:
-        """The ids of the loads that make up the table, or that did before the load with the token ``before``."""
-        marked = self._folder.names("_loads")
-        if before:
-            marked = list(itertools.takewhile(lambda name: _part(name, "token") != before, marked))
-        return marked[max((at for at, name in enumerate(marked) if _part(name, "kind") == "whole"), default=0) :]
+        self._written: list[Load] = []
+        with _WRITERS_GUARD:
+            self._turn = _WRITERS.setdefault(path, threading.RLock())
+
+    def loads(self, before: str | None = None) -> list[Load]:
+        """The loads that make up the table, or that did before the load with the token ``before``."""
+        folders, live = self._folder.names("_loads"), []
+        marked = self._marked(folders[-2:])
+        limit = next((load.position for load in marked if before and load.token == before), 2**63)
+        older = folders[:-2]
+        while marked:
+            for load in reversed(marked):
+                if load.position < limit:
+                    live.append(load)
+                    limit = load.since
+            older = [name for name in older if int(name) * _MARKERS_PER_FOLDER < limit]
+            marked, older = self._marked(older[-1:]), older[:-1]
+        return live[::-1]
 
     def has(self, token: str | None) -> bool:
-        """Whether a load with this token has been written."""
-        return token is not None and any(_part(name, "token") == token for name in self._folder.names("_loads"))
+        """Whether a recent load has this token."""
+        return token is not None and any(load.token == token for load in self._recent())
 
     def read(self, before: str | None = None, span: Span | None = None) -> DataFrame:
-        """The rows of the table, optionally as it stood before a load and only within a ``span``."""
-        return self._scan(self.loads(before), span).drop("load")
+        """The rows of the table, optionally as it stood before a load and only within a ``span`` of ``sort_by``."""
+        return self._combined(self.loads(before), span)
+
+    def last_load(self) -> DataFrame:
+        """The rows of the latest write."""
+        return self._combined(self._recent()[-1:], None)
 
     def append(self, rows: DataFrame, token: str | None = None, span: Span | None = None) -> None:
-        """Add ``rows``. Stating their ``span`` lets later reads of other spans skip the load without listing it."""
-        self._write(rows, "part", token, span)
+        """Add ``rows``. Stating a ``span`` that holds them saves measuring it."""
+        self._write(rows, None, token, span)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
-        self._write(rows, "whole", token, None)
+        self._write(rows, 0, token, None)
+
+    def compact(self) -> None:
+        """Rewrite the table as one load. After that, the earlier folders may be expired."""
+        with self._turn:
+            if len(self.loads()) > 1:
+                self.replace(self._in_few_files(self.read()))
 
-    def compact(self, min_loads: int = 2) -> None:
-        """Rewrite a table of ``min_loads`` or more as one. After that, the earlier folders may be expired."""
-        if len(self.loads()) >= min_loads:
-            self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
+    def limit_loads(self) -> None:
+        """If the table has ``MANY_LOADS``, rewrite the latest as one.
+
+        Loads that stand for more writes than all later ones together are left alone, so a row is rewritten about as
+        often as the logarithm of the number of writes.
+        """
+        with self._turn:
+            loads = self.loads()
+            if len(loads) < MANY_LOADS:
+                return
+            while len(loads) > 2 and loads[0].position - loads[0].since > loads[-1].position - loads[0].position:
+                loads.pop(0)
+            self._write(self._in_few_files(self._combined(loads, None)), loads[0].since, None, None)
 
     def discard_own_loads(self, keep: int) -> None:
         """Remove the loads that this object wrote and has since replaced, except for the newest ``keep``."""
         while len(self._written) > keep and self._written[0] not in self.loads():
-            load_id = self._written.pop(0)
-            self._folder.remove(f"_loads/{load_id}")
-            self._folder.remove(self._folders_of([load_id]))
+            load = self._written.pop(0)
+            self._folder.remove(load.marker)
+            self._folder.remove(self._folders_of([load.id]))
+
+    def _marked(self, folders: Sequence[str]) -> list[Load]:
+        paths = (f"_loads/{folder}" for folder in folders)
+        return [Load.parse(path, name) for path in paths for name in self._folder.names(path)]
+
+    def _recent(self) -> list[Load]:
+        return self._marked(self._folder.names("_loads")[-2:])
 
-    def _folders_of(self, loads: Sequence[str]) -> str:
-        return ("*/" if self.partition_by else "") + "load={" + ",".join(loads) + "}"
+    def _folders_of(self, ids: Sequence[str]) -> str:
+        return ("*/" if self.partition_by else "") + "load={" + ",".join(ids) + "}"
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None, span: Span | None) -> None:
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        if self.sort_by and not self.daily:
+            return rows.repartitionByRange(self.sort_by)
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
+
+    def _write(self, rows: DataFrame, since: int | None, token: str | None, span: Span | None) -> None:
         if token is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", token):
             raise ValueError(f"A token consists of letters, digits, hyphens and underscores, unlike {token!r}.")
-        if self.has(token):
-            return
-        position = max((int(_part(name, "position")) + 1 for name in self.loads()), default=0)
-        load_id = f"{position:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        load_id += (f"_{span.low}_{span.high}" if span else "") + (f".{token}" if token else "")
+        with self._turn:
+            recent = self._recent()
+            if token and any(load.token == token for load in recent):
+                return
+            position = recent[-1].position + 1 if recent else 0
+            load_id = f"{position:010d}-{uuid.uuid4().hex[:8]}"
+            self._save(rows, load_id)
+            name = f"{load_id}-{position if since is None else since}"
+            if self.sort_by:
+                low, high = span_of(self._files([load_id], rows.schema), self.sort_by) if span is None else span
+                name += f"_{low}_{high}"
+            load = Load.parse(f"_loads/{position // _MARKERS_PER_FOLDER:08d}", f"{name}.{token}" if token else name)
+            self._folder.write_text(load.marker, rows.schema.json())
+            self._written.append(load)
+
+    def _save(self, rows: DataFrame, load_id: str) -> None:
+        outer, inner = [self.partition_by] if self.partition_by else [], ["_day"] if self.daily else []
+        if self.daily:
+            time = self.sort_by if self._by_timestamp(rows.schema) else event_time(self.sort_by)
+            # Spark splits a large day over several tasks, and gives many small ones to one.
+            rows = with_columns(rows, _day=utc_day(time)).hint("rebalance", *outer, "_day")
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*outer, *inner, self.sort_by)
         if self.partition_by:
-            writer = with_columns(rows, load=f"'{load_id}'").write.partitionBy(self.partition_by, "load")
+            writer = with_columns(rows, load=f"'{load_id}'").write.partitionBy(*outer, "load", *inner)
             writer.save(self.path, self.file_format, mode="append")
         else:
-            rows.write.save(f"{self.path}/load={load_id}", self.file_format)
-        self._folder.write_text(f"_loads/{load_id}", rows.schema.json())
-        self._written.append(load_id)
+            rows.write.save(f"{self.path}/load={load_id}", self.file_format, partitionBy=inner)
 
-    def _scan(self, loads: Sequence[str], span: Span | None) -> DataFrame:
-        if not loads:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"_loads/{loads[-1]}"))).add("load", "string")
-        needed = [name for name in loads if span is None or _may_overlap(name, span)]
-        folders = self._folder.find(self._folders_of(needed))
+    def _by_timestamp(self, schema: StructType) -> bool:
+        return schema[self.sort_by].dataType == TimestampType()
+
+    def _files(self, ids: Sequence[str], schema: StructType) -> DataFrame:
+        schema = StructType(list(schema)).add("load", "string")
+        schema = schema.add("_day", "date") if self.daily else schema
+        folders = self._folder.find(self._folders_of(ids))
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+
+    def _within(self, span: Span, schema: StructType) -> str:
+        if self._by_timestamp(schema):
+            first, last = f"timestamp_seconds({span.low})", f"timestamp_micros({span.high * 10**6 + 999_999})"
+            condition = f"{self.sort_by} BETWEEN {first} AND {last}"
+        else:
+            first, last = (event_time(f"{end}L") for end in span)
+            condition = f"{self.sort_by} BETWEEN {span.low}L AND {span.high}L"
+        return f"{condition} AND _day BETWEEN {utc_day(first)} AND {utc_day(last)}" if self.daily else condition
+
+    def _scan(self, loads: Sequence[Load], span: Span | None) -> DataFrame:
+        if not loads:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        schema = StructType.fromJson(json.loads(self._folder.read_text(loads[-1].marker)))
+        rows = self._files([load.id for load in loads if span is None or load.span.overlaps(span)], schema)
         # Spark files an empty partition value under null.
         columns = (
             f"coalesce({name}, '') AS {name}" if name == self.partition_by else f"`{name}`" for name in schema.names
         )
-        return rows.selectExpr(*columns).where(span.condition if span else "true")
+        return (rows if span is None else rows.where(self._within(span, schema))).selectExpr(*columns, "load")
+
+    def _combined(self, loads: Sequence[Load], span: Span | None) -> DataFrame:
+        return self._scan(loads, span).drop("load")
 
 
 class KeyedTable(Table):
     """A table with one row per key. A load holds only the rows that changed, and the newest load of a key counts.
 
-    ``time_column`` names a key that loads are local in, so that a merge reads only that span of the table. A
-    table without one is compacted now and then instead.
+    ``time_column`` names a key, in nanoseconds or a timestamp, by whose days the table is laid out, so that a merge
+    reads only its own span of time. Writes keep the number of loads limited.
     """
 
     def __init__(
@@ -151,35 +256,38 @@ class KeyedTable(Table):
         partition_by: str | None = None,
         time_column: str | None = None,
     ):
-        super().__init__(spark, path, partition_by)
-        self.keys, self.time_column = list(keys), time_column
+        super().__init__(spark, path, partition_by, sort_by=time_column, daily=time_column is not None)
+        self.keys = list(keys)
 
     def read(self, before: str | None = None, span: Span | None = None) -> DataFrame:
         """The current row of every key, optionally as of before a load and only within a ``span`` of time."""
-        loads = self.loads(before)
-        return self._current(self._scan(loads, span), loads)
+        return _present(super().read(before, span))
 
     def matching(self, rows: DataFrame, columns: Sequence[str], span: Span | None = None) -> DataFrame:
         """The current rows that agree with any of ``rows`` in the key ``columns``."""
-        if self.time_column is None:
-            self.compact(MANY_LOADS)
         loads = self.loads()
-        versions = self._scan(loads, span or self._span(rows, columns))
+        versions = self._scan(loads, self._span(rows, columns) if span is None else span)
         wanted = rows.select(*columns) if set(columns) == set(self.keys) else rows.select(*columns).distinct()
-        return self._current(lookup(versions, wanted, columns, "left_semi"), loads)
+        return _present(self._newest(lookup(versions, wanted, columns, "left_semi"), loads))
 
     def upsert(self, rows: DataFrame, token: str | None = None, span: Span | None = None) -> None:
         """Store ``rows``, which are unique by key, in place of the rows with the same keys."""
+        self.limit_loads()
         self.append(rows, token, span)
 
     def merge(
-        self, rows: DataFrame, combine: Combine, scope: Sequence[str] | None = None, token: str | None = None
+        self,
+        rows: DataFrame,
+        combine: Combine,
+        scope: Sequence[str] | None = None,
+        token: str | None = None,
+        within: Span | None = None,
     ) -> None:
         """Fold ``rows`` into the table, writing only what changes.
 
         ``combine`` reduces new and stored rows together to one per key. It is given the stored rows with the same
-        keys or, with ``scope``, all that agree in those key columns; the ones that it does not return are deleted.
-        The column ``_incoming`` tells it which rows are new.
+        keys or, with ``scope``, all that agree in those key columns and lie ``within`` a span of time; the ones that
+        it does not return are deleted. The column ``_incoming`` tells it which rows are new.
         """
         if self.has(token):
             return
@@ -190,9 +298,9 @@ class KeyedTable(Table):
         shared = scope or self.keys
         with cached(incoming):
             span = self._span(incoming, shared)
-            with cached(self.matching(incoming, shared, span)) as stored:
+            with cached(self.matching(incoming, shared, span if within is None else within)) as stored:
                 changes = self._changes(stored, incoming, combine, shared) if stored.count() else incoming
-                self.append(changes, token, span)
+                self.upsert(changes, token, span)
 
     def _changes(self, stored: DataFrame, incoming: DataFrame, combine: Combine, shared: Sequence[str]) -> DataFrame:
         # Most rows of a load are new, and those need no second look.
@@ -206,14 +314,20 @@ class KeyedTable(Table):
         return changes.unionByName(with_columns(gone, _deleted="true"))
 
     def _span(self, rows: DataFrame, columns: Sequence[str]) -> Span | None:
-        return span_of(rows, self.time_column) if self.time_column in columns else None
+        return span_of(rows, self.sort_by) if self.sort_by in columns else None
+
+    def _write(self, rows: DataFrame, since: int | None, token: str | None, span: Span | None) -> None:
+        super()._write(rows if "_deleted" in rows.columns else with_columns(rows, _deleted="false"), since, token, span)
+
+    def _newest(self, versions: DataFrame, loads: Sequence[Load]) -> DataFrame:
+        return (latest_by_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions).drop("load")
+
+    def _combined(self, loads: Sequence[Load], span: Span | None) -> DataFrame:
+        return self._newest(self._scan(loads, span), loads)
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None, span: Span | None) -> None:
-        super()._write(rows if "_deleted" in rows.columns else with_columns(rows, _deleted="false"), kind, token, span)
 
-    def _current(self, versions: DataFrame, loads: Sequence[str]) -> DataFrame:
-        newest = latest_by_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions
-        return newest.where("NOT _deleted").drop("load", "_deleted")
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").drop("_deleted")
 
 
 def results_table(spark: SparkSession, output: str) -> Table:

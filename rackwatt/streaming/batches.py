@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rackwatt.concurrency import Submit, side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.operators.joins import lookup
-from rackwatt.scratch import cached
+from rackwatt.scratch import cached, staged
 from rackwatt.sinks.tables import Table, results_table, span_of
 
 # The arrival number of rows carried over from earlier batches, which puts them before every new row.
@@ -41,15 +41,20 @@ class MicroBatch:
     """
 
     def __init__(
-        self, rows: DataFrame, token: str, output: str, states: dict[str, Table], cleanup: ExitStack, submit: Submit
+        self, rows: DataFrame, number: int, output: str, states: dict[str, Table], cleanup: ExitStack, submit: Submit
     ):
-        self.rows, self.token, self.output, self.spark, self.submit = rows, token, output, rows.sparkSession, submit
+        self.rows, self.number, self.output, self.spark, self.submit = rows, number, output, rows.sparkSession, submit
+        self.token = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')[:8]}-{number}"
         self._states, self._cleanup = states, cleanup
 
     def keep(self, rows: DataFrame, now: bool = True) -> DataFrame:
         """Cache ``rows`` until the batch is over."""
         return self._cleanup.enter_context(cached(rows, now))
 
+    def store(self, rows: DataFrame, _name: str) -> DataFrame:
+        """``materialize`` until the batch is over, so that a stream leaves no scratch folders behind."""
+        return self._cleanup.enter_context(staged(rows))
+
     def resume(self, name: str, rows: DataFrame, arrival: str | None = None) -> DataFrame:
         """``rows`` and those that the last batch carried over as ``name``, which get the lowest ``arrival``."""
         state = self._state(name)
@@ -70,7 +75,8 @@ class MicroBatch:
 
         Keys are logged in Parquet, not held in memory, and only the batch's range of the first key is read back.
         """
-        log = self._state("seen")
+        log = Table(self.spark, f"{self.output}/_state/seen", sort_by=keys[0])
+        log.limit_loads()
         fresh = self.keep(rows, now=False)
         span = span_of(fresh, keys[0])
         if log.loads(before=self.token):
@@ -91,9 +97,8 @@ def start_stream(
     states: dict[str, Table] = {}
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with ExitStack() as cleanup, side_by_side(rows.sparkSession) as submit:
-            process(MicroBatch(rows, f"{query_id[:8]}-{batch_id}", output, states, cleanup, submit))
+            process(MicroBatch(rows, batch_id, output, states, cleanup, submit))
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/_checkpoint")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

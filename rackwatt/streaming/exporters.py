@@ -1,6 +1,6 @@
 """Continuous queries over the keyed exporter samples."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,13 +11,15 @@ from rackwatt.functions.text import is_in
 from rackwatt.functions.times import HOUR, on_the_hour, window_start
 from rackwatt.operators.energy import energy_kwh
 from rackwatt.operators.transforms import union_points
-from rackwatt.plans.intervals import INTERVAL_FIELDS, current_samples, device_increases, interval_metrics
+from rackwatt.plans.intervals import INTERVAL_FIELDS, current_samples, device_fields, device_increases, interval_metrics
 from rackwatt.sinks.tables import KeyedTable
 from rackwatt.sources.exporter_samples import SERIES_KEYS, numeric_samples, power_series
 from rackwatt.sources.grid_polls import read_grid_history
 from rackwatt.sources.tables import read_stream
 from rackwatt.streaming.batches import CATCH_UP, MicroBatch, Pace, start_stream, stream_to_table
-from rackwatt.streaming.operators import pairing
+from rackwatt.streaming.operators import pairing, sum_interval_deltas
+
+_PER_INSTANCE = ("instance", "field")
 
 
 def follow_samples(spark: SparkSession, exporter_samples: str, measurements: Collection[str], pace: Pace) -> DataFrame:
@@ -79,6 +81,28 @@ def start_device_totals(
     return start_stream(counters, process, output, pace)
 
 
+def interval_totals_table(spark: SparkSession, output: str, group_by: Sequence[str] = _PER_INSTANCE) -> KeyedTable:
+    """The ``total`` network or disk increase per group and sampling interval, and how many ``parts`` it has."""
+    return KeyedTable(spark, f"{output}/interval_totals", [*group_by, "prev_ts_ns", "ts_ns"], time_column="ts_ns")
+
+
+def start_interval_totals(
+    spark: SparkSession,
+    exporter_samples: str,
+    output: str,
+    keys: Sequence[str] = (*_PER_INSTANCE, "device"),
+    group_by: Sequence[str] = _PER_INSTANCE,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Keep one total per sampling interval and ``group_by``, some of the series ``keys``, as devices report."""
+
+    def process(batch: MicroBatch) -> None:
+        sum_interval_deltas(batch, batch.rows, keys, "value", interval_totals_table(batch.spark, output, group_by))
+
+    series = device_fields(read_stream(spark, "exporter_samples", exporter_samples, pace.max_files))
+    return start_stream(series, process, output, pace)
+
+
 def carbon_table(spark: SparkSession, output: str) -> KeyedTable:
     """Server energy and emissions per facility and hour. An hour with a factor but no energy yet has null ``kwh``."""
     return KeyedTable(spark, f"{output}/carbon", ["facility_id", "hour_start"], time_column="hour_start")

@@ -1,39 +1,70 @@
 """The facility meters and the grid feeds as streams."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rackwatt.operators.ordered import latest_by_key
 from rackwatt.plans import facility
-from rackwatt.sinks.buckets import live_buckets
+from rackwatt.scratch import materialize
+from rackwatt.sinks.buckets import Delivery, deliver, live_buckets
+from rackwatt.sinks.line_protocol import render_metrics
 from rackwatt.sinks.quarantine import quarantine
 from rackwatt.sources.tables import read_stream, read_table
 from rackwatt.streaming import operators
 from rackwatt.streaming.batches import CATCH_UP, MicroBatch, Pace, start_stream
 
 
+def _deliver(batch: MicroBatch, readings: DataFrame, sites: DataFrame, delivery: Delivery) -> None:
+    points = facility.facility_points(readings.drop("country_code"), sites)
+    deliver(render_metrics(points, "measurement"), delivery, batch.output, batch.token)
+
+
 def start_items(
-    spark: SparkSession, item_polls: str, monitor_hosts: str, facilities: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    item_polls: str,
+    monitor_hosts: str,
+    facilities: str,
+    output: str,
+    pace: Pace = CATCH_UP,
+    delivery: Delivery | None = None,
 ) -> StreamingQuery:
-    """Emit a meter reading whenever its clock differs from the last one that its poller emitted."""
+    """Emit a meter reading whenever its clock differs from the last one that its poller emitted.
+
+    The facilities and their hosts are read once per start.
+    """
+    sites = materialize(read_table(spark, "facilities", facilities), "facilities")
+    hosts = materialize(read_table(spark, "monitor_hosts", monitor_hosts), "monitor-hosts")
 
     def process(batch: MicroBatch) -> None:
-        sites = read_table(batch.spark, "facilities", facilities)
-        hosts = read_table(batch.spark, "monitor_hosts", monitor_hosts)
         decoded = batch.keep(facility.meter_polls(batch.rows, sites, hosts))
         batch.submit(quarantine, output, facility.rejected_items(decoded), token=batch.token)
         readings = facility.meter_readings(facility.meter_items(decoded))
         new = operators.drop_repeated_clock(batch, readings, facility.POLLER_KEYS, ["poll_id"])
-        live_buckets(batch.spark, output).append(new.drop("poller"), batch.token)
+        buckets = live_buckets(batch.spark, output)
+        buckets.append(new.drop("poller"), batch.token)
+        if delivery:
+            _deliver(batch, latest_by_key(buckets.last_load(), facility.READING_KEYS, ["poll_id"]), sites, delivery)
 
     return start_stream(read_stream(spark, "item_polls", item_polls, pace.max_files), process, output, pace)
 
 
 def start_grid(
-    spark: SparkSession, grid_polls: str, facilities: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    grid_polls: str,
+    facilities: str,
+    output: str,
+    pace: Pace = CATCH_UP,
+    delivery: Delivery | None = None,
 ) -> StreamingQuery:
-    """Upsert grid histories as they are resent. No revision is too late, and arrival order does not matter."""
+    """Upsert grid histories as they are resent. No revision is too late, and arrival order does not matter.
+
+    Only what a batch changes in the table is delivered, so a late estimate never replaces its revision in a bucket.
+    """
+    sites = materialize(read_table(spark, "facilities", facilities), "facilities")
 
     def process(batch: MicroBatch) -> None:
-        facility.load_grid(batch.rows, read_table(batch.spark, "facilities", facilities), output, batch.token)
+        facility.load_grid(batch.rows, sites, output, batch.token)
+        if delivery:
+            _deliver(batch, facility.grid_table(batch.spark, output).last_load(), sites, delivery)
 
     return start_stream(read_stream(spark, "grid_polls", grid_polls, pace.max_files), process, output, pace)

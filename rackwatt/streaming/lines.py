@@ -9,19 +9,22 @@ from rackwatt.functions.text import is_in
 from rackwatt.functions.times import timestamp_to_ns
 from rackwatt.operators.enrich import unresolved_pods, with_pod_id
 from rackwatt.operators.joins import asof_join, lookup
-from rackwatt.operators.ordered import drop_copies
+from rackwatt.operators.ordered import drop_copies, latest_by_key
 from rackwatt.operators.transforms import union_points
 from rackwatt.plans import energy
 from rackwatt.plans.ingest import KeySpec, rejected_lines, write_by_measurement
 from rackwatt.plans.pods import publish_labelled
 from rackwatt.sinks.quarantine import quarantine, report_table
-from rackwatt.sinks.tables import MANY_LOADS, Table
+from rackwatt.sinks.tables import Span, Table, span_of
 from rackwatt.sources.inventory import pod_sightings
 from rackwatt.sources.line_protocol import parse_lines
 from rackwatt.sources.tables import read_stream
 from rackwatt.streaming import operators
 from rackwatt.streaming.batches import CATCH_UP, MicroBatch, Pace, start_stream
 
+# In epoch seconds, before any time that fits 64-bit nanoseconds.
+_LONG_AGO = -(10**10)
+
 
 def _follow_feed(spark: SparkSession, metric_lines: str, feed: str, pace: Pace) -> DataFrame:
     return read_stream(spark, "metric_lines", metric_lines, pace.max_files).where(is_in("feed", [feed])).drop("feed")
@@ -60,6 +63,27 @@ def match_pods_as_received(points: DataFrame, sightings: DataFrame) -> DataFrame
     return with_columns(matched, labels="map_from_entries(labels)").drop("known_ns")
 
 
+def _sightings_in_force(batch: MicroBatch, new: DataFrame, received: Span) -> DataFrame:
+    """Log the ``new`` sightings, and return those within ``received`` with each pod's last one before it.
+
+    The last ones are carried over, so the log is only read from where they end. Lines that were received before
+    that are the exception, and read it from the beginning.
+    """
+    log = Table(batch.spark, f"{batch.output}/pod_sightings", sort_by="listed_at")
+    if not log.has(batch.token):
+        log.limit_loads()
+        log.append(new, batch.token)
+    known = batch.resume("last_sightings", with_columns(log.last_load(), settled="false"))
+    settled = span_of(known.where("settled"), "listed_at")
+    until = settled.high if settled else _LONG_AGO
+    if received:
+        since = until if received.low > until else _LONG_AGO
+        known, until = union_points(known, log.read(span=Span(since, received.high))), max(until, received.low - 1)
+    lasts = latest_by_key(known.where(f"bigint(listed_at) <= {until}"), ["pod_id"], ["listing_id"])
+    batch.carry_over("last_sightings", with_columns(lasts, settled="true"))
+    return known.drop("settled")
+
+
 def start_pod_labels(
     spark: SparkSession, metric_lines: str, container_listings: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
@@ -71,14 +95,12 @@ def start_pod_labels(
     listings = read_stream(spark, "container_listings", container_listings)
 
     def process(batch: MicroBatch) -> None:
-        sightings = Table(batch.spark, f"{output}/pod_sightings")
-        sightings.compact(MANY_LOADS)
         new_listings = batch.rows.where("listing_id IS NOT NULL").select(*listings.columns)
-        sightings.append(pod_sightings(new_listings), batch.token)
         new_lines = drop_copies(batch.rows.where("seq IS NOT NULL").select(*lines.columns))
         parsed = batch.keep(parse_lines(batch.unseen(new_lines, ["seq"])).drop("fields"))
         batch.submit(quarantine, output, rejected_lines(parsed), token=batch.token)
-        matched = batch.keep(match_pods_as_received(parsed.drop("line", "error"), sightings.read()))
+        sightings = _sightings_in_force(batch, pod_sightings(new_listings), span_of(parsed, "received_at"))
+        matched = batch.keep(match_pods_as_received(parsed.drop("line", "error"), sightings))
         batch.submit(report_table(batch.spark, output, "unresolved_pods").append, unresolved_pods(matched), batch.token)
         publish_labelled(matched, output, batch.token)
 

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rackwatt.catalogue import POWER_GAUGE
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.tags import tag
-from rackwatt.functions.times import arrived_within, event_time
+from rackwatt.functions.times import NS_PER_SECOND, arrived_within, event_time
 from rackwatt.operators.ordered import first_arrivals
 from rackwatt.operators.sessions import merge_spans, point_spans
 from rackwatt.sinks.quarantine import quarantine, rejects
-from rackwatt.sinks.tables import KeyedTable
+from rackwatt.sinks.tables import KeyedTable, Span, span_of
 from rackwatt.sources.exporter_samples import numeric_samples, power_series
 from rackwatt.sources.tables import read_stream
 from rackwatt.streaming.batches import CATCH_UP, MicroBatch, Pace, start_stream
@@ -104,7 +104,7 @@ def start_power_alerts(
 
 def sessions_table(spark: SparkSession, output: str) -> KeyedTable:
     """The periods in which each server's agent was reporting."""
-    return KeyedTable(spark, f"{output}/sessions", ["server_id", "first_ts_ns"])
+    return KeyedTable(spark, f"{output}/sessions", ["server_id", "last_ts_ns"], time_column="last_ts_ns")
 
 
 def start_sessions(
@@ -113,9 +113,12 @@ def start_sessions(
     """Keep reporting sessions current. A point may extend a session or join two, however late it comes."""
 
     def process(batch: MicroBatch) -> None:
-        spans = point_spans(batch.unseen(batch.rows.distinct(), ["seq"]), ["server_id"])
+        spans = batch.keep(point_spans(batch.unseen(batch.rows.distinct(), ["seq"]), ["server_id"]), now=False)
+        # No point reaches back to a session that ended more than a gap before it.
+        times = span_of(spans, "first_ts_ns")
+        reachable = times and Span(max(times.low - gap_s * NS_PER_SECOND, Span().low))
         sessions_table(batch.spark, output).merge(
-            spans, lambda rows: merge_spans(rows, ["server_id"], gap_s), scope=["server_id"], token=batch.token
+            spans, lambda rows: merge_spans(rows, ["server_id"], gap_s), ["server_id"], batch.token, reachable
         )
 
     points = read_stream(spark, "host_points", host_points, pace.max_files).select("seq", "server_id", "ts_ns")

@@ -6,21 +6,23 @@ operator with a ``pair`` argument into its streaming form::
 
     stream_to_table(series, lambda batch: energy_kwh(batch.rows, keys, pair=pairing(batch)), output)
 
-A sum over several series then covers one batch only, and has to be merged into a table to be complete.
+A sum over several series can span batches, so ``sum_interval_deltas`` keeps it in a table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.text import all_of
 from rackwatt.functions.times import NS_PER_SECOND
-from rackwatt.operators import dedup
+from rackwatt.operators import counters, dedup, scripts
 from rackwatt.operators.energy import first_values, integrate_readings
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import Pairing, latest_by_key, order_of, running, with_previous_arrival
-from rackwatt.sinks.tables import span_of
+from rackwatt.sinks.tables import KeyedTable, span_of
 from rackwatt.streaming.batches import CARRIED, MicroBatch
 
 
@@ -72,11 +74,40 @@ def dedup_values(
     that needs each new sample's predecessor.
     """
     rows = batch.resume("last_kept", with_columns(series, fresh="true"))
-    kept = batch.keep(dedup.dedup_values(rows, keys, values, interval_s, arrival=()))
+    kept = batch.keep(dedup.dedup_values(rows, keys, values, interval_s, arrival=(), store=batch.store))
     batch.carry_over("last_kept", with_columns(latest_by_key(kept, keys, ["ts_ns"]), fresh="false"))
     return kept
 
 
+def sum_interval_deltas(
+    batch: MicroBatch, series: DataFrame, keys: Sequence[str], value: str, totals: KeyedTable
+) -> None:
+    """Add each series' increases to ``totals``, whose keys are some of ``keys`` with ``prev_ts_ns`` and ``ts_ns``.
+
+    An interval never closes, so its ``parts`` give one ``total`` however far apart they arrive.
+    """
+    group_by = [name for name in totals.keys if name in keys]
+    sums = counters.sum_interval_deltas(series, keys, value, group_by, pairing(batch))
+    totals.merge(
+        sums, lambda rows: summarize(rows, totals.keys, total="sum(total)", parts="sum(parts)"), token=batch.token
+    )
+
+
+def apply_per_series(
+    batch: MicroBatch,
+    series: DataFrame,
+    keys: Sequence[str],
+    script: scripts.Script,
+    schema: str,
+    constants: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Run a caller's script on the samples that pass ``drop_stale``. Carries over the script's state of each series."""
+    rows = batch.resume("script_state", scripts.as_one_block(drop_stale(batch, series, keys)))
+    results = batch.keep(scripts.run_blocks(rows, keys, partial(script, **(constants or {})), schema))
+    batch.carry_over("script_state", results.where("_end IS NOT NULL").selectExpr(*keys, "_block", "_end AS _start"))
+    return scripts.emitted_by(results)
+
+
 def energy_joules(
     batch: MicroBatch, series: DataFrame, keys: Sequence[str], parts: Sequence[str], units: Sequence[str] = ()
 ) -> DataFrame:

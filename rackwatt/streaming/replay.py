@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
-from rackwatt.operators.ordered import block_number, quantile_cuts
+from rackwatt.functions.text import is_in, strip
+from rackwatt.operators.ordered import block_number, drop_copies, quantile_cuts, task_count
 from rackwatt.scratch import scratch_path
 from rackwatt.sinks.files import Folder
 from rackwatt.sources.tables import arrival_column, read_table, spread
@@ -53,3 +54,24 @@ def replay(
             if folder.exists(f"waiting/{table}/part={part}"):
                 folder.move(f"waiting/{table}/part={part}", f"landed/{table}/{part}")
         start(**{table: f"{root}/landed/{table}" for table in history}).awaitTermination()
+
+
+def replay_as_text(
+    lines: DataFrame, feeds: Sequence[str], start: Callable[..., StreamingQuery], batches: int = 2
+) -> None:
+    """``replay`` for a job that follows a folder of text files per feed, and is given those in the order of ``feeds``.
+
+    The stored ``lines`` are trimmed and land once each, by ``seq``. Those with a line break inside are left out.
+    """
+    root = scratch_path(lines.sparkSession, "replay")
+    texts = with_columns(drop_copies(lines), line=strip("line")).where(r"NOT line RLIKE '[\r\n]'")
+
+    def land(rows: DataFrame, feed: str, part: int) -> None:
+        in_order = rows.where(is_in("feed", [feed])).repartitionByRange(task_count(rows), "seq")
+        in_order.sortWithinPartitions("seq").select("line").write.text(f"{root}/{feed}/{part:05d}")
+
+    for part, rows in enumerate(successive_loads(texts, "seq", batches)):
+        with side_by_side(lines.sparkSession) as submit:
+            for feed in feeds:
+                submit(land, rows, feed, part)
+        start(*(f"{root}/{feed}" for feed in feeds)).awaitTermination()

@@ -1,15 +1,17 @@
 """The host and fleet jobs as streams."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rackwatt.operators.ordered import drop_copies
 from rackwatt.operators.selectors import Selector
 from rackwatt.operators.transforms import filter_probes, union_points
 from rackwatt.plans import fleet, host
-from rackwatt.sinks.buckets import live_buckets
+from rackwatt.scratch import materialize
+from rackwatt.sinks.buckets import Delivery, deliver, live_buckets
+from rackwatt.sinks.line_protocol import render_metrics
 from rackwatt.sinks.quarantine import quarantine, report_table, shed_payloads
 from rackwatt.sources.inventory import read_server_map
 from rackwatt.sources.series_exports import decode_exports
@@ -18,20 +20,35 @@ from rackwatt.streaming import operators
 from rackwatt.streaming.batches import CATCH_UP, MicroBatch, Pace, start_stream
 
 
-def start_host(spark: SparkSession, host_points: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def _emit(batch: MicroBatch, points: DataFrame, delivery: Delivery | None) -> None:
+    buckets = live_buckets(batch.spark, batch.output)
+    buckets.append(points, batch.token)
+    if delivery:
+        deliver(render_metrics(buckets.last_load()), delivery, batch.output, batch.token)
+
+
+def start_host(
+    spark: SparkSession,
+    host_points: str,
+    output: str,
+    pace: Pace = CATCH_UP,
+    probe_lists: Mapping[str, host.ProbeLists] | None = None,
+    delivery: Delivery | None = None,
+) -> StreamingQuery:
     """Rename gauges and difference counters as points arrive. Late gauges count; late counter points do not."""
 
     def process(batch: MicroBatch) -> None:
         gauges = batch.unseen(drop_copies(filter_probes(batch.rows, host.GAUGE_PROBES)), ["seq"])
-        counters = host.counter_metrics(batch.rows, operators.pairing(batch))
-        metrics = union_points(host.gauge_metrics(gauges, has_copies=False), counters)
-        live_buckets(batch.spark, output).append(metrics, batch.token)
+        counters = host.counter_metrics(batch.rows, operators.pairing(batch), probe_lists)
+        _emit(batch, union_points(host.gauge_metrics(gauges, has_copies=False), counters), delivery)
 
     points = read_stream(spark, "host_points", host_points, pace.max_files).drop("received_at")
     return start_stream(points, process, output, pace)
 
 
-def start_container_cpu(spark: SparkSession, scrape_pages: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_container_cpu(
+    spark: SparkSession, scrape_pages: str, output: str, pace: Pace = CATCH_UP, delivery: Delivery | None = None
+) -> StreamingQuery:
     """Thin out unchanged container counters as pages arrive, and turn the rest into busy fractions."""
 
     def process(batch: MicroBatch) -> None:
@@ -39,7 +56,7 @@ def start_container_cpu(spark: SparkSession, scrape_pages: str, output: str, pac
         samples = host.container_samples(batch.rows)
         newer = operators.drop_stale(batch, samples, host.CONTAINER_KEYS, host.PAGE_ARRIVAL)
         kept = operators.dedup_values(batch, newer, host.LABEL_KEYS, ["value"])
-        live_buckets(batch.spark, output).append(host.container_fractions(kept, emit="fresh"), batch.token)
+        _emit(batch, host.container_fractions(kept, emit="fresh"), delivery)
 
     return start_stream(read_stream(spark, "scrape_pages", scrape_pages, pace.max_files), process, output, pace)
 
@@ -52,17 +69,18 @@ def start_fleet(
     output: str,
     selectors: Sequence[Selector] = fleet.SELECTORS,
     pace: Pace = CATCH_UP,
+    delivery: Delivery | None = None,
 ) -> StreamingQuery:
-    """Run the fleet job on overlapping exports as they arrive. The inventory is read afresh for every batch."""
+    """Run the fleet job on overlapping exports as they arrive. The inventory is read once per start."""
+    sites = materialize(read_table(spark, "facilities", facilities), "facilities")
+    servers = materialize(read_server_map(read_table(spark, "server_maps", server_maps)), "servers")
 
     def process(batch: MicroBatch) -> None:
-        sites = read_table(batch.spark, "facilities", facilities)
-        servers = read_server_map(read_table(batch.spark, "server_maps", server_maps))
         blocks = batch.keep(shed_payloads(decode_exports(batch.rows)))
         batch.submit(quarantine, output, fleet.rejected_blocks(blocks), token=batch.token)
-        unknown = fleet.unknown_instances(blocks, servers, sites)
-        batch.submit(report_table(batch.spark, output, "unknown_instances").append, unknown, batch.token)
-        points = fleet.server_points(fleet.sited_samples(blocks, servers, sites, selectors), operators.pairing(batch))
-        live_buckets(batch.spark, output).append(points, batch.token)
+        for name, report in fleet.reports(blocks, servers, sites, selectors).items():
+            batch.submit(report_table(batch.spark, output, name).append, report, batch.token)
+        samples = fleet.sited_samples(blocks, servers, sites, selectors)
+        _emit(batch, fleet.server_points(samples, operators.pairing(batch)), delivery)
 
     return start_stream(read_stream(spark, "series_exports", series_exports, pace.max_files), process, output, pace)

@@ -1,5 +1,6 @@
 """Building small inputs and reading small results."""
 
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -54,6 +55,20 @@ def land(path: Path, schema: str, rows: Sequence[tuple | dict]) -> str:
     return str(path)
 
 
+class Inbox:
+    """A folder in which each call of ``land`` puts a file that is newer than the last."""
+
+    def __init__(self, folder: Path, table: str):
+        self.folder, self.path, self.table, self.files = folder / table, str(folder / table), table, 0
+        self.folder.mkdir()
+
+    def land(self, *rows) -> None:
+        self.files += 1
+        draft = land(self.folder / ".draft", self.table, rows)
+        os.utime(draft, (self.files, self.files))
+        os.rename(draft, self.folder / f"{self.files}.parquet")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column or expression, or tuples of several, nulls first."""
     found = [tuple(row) for row in rows.selectExpr(*columns or rows.columns).collect()]

@@ -1,12 +1,19 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from rackwatt import cli
+from rackwatt.catalogue import POWER_GAUGE, SERVER_KWH
 from rackwatt.frames import summarize
 from rackwatt.queries import decoding, jobs
-from rackwatt.sinks.buckets import write_buckets
+from rackwatt.queries.deliveries import record_lines, recorded_points
+from rackwatt.sinks.buckets import Delivery, write_buckets
+from rackwatt.sinks.quarantine import quarantine_table, report_table
 from rackwatt.sinks.tables import Table
-from tests.rows import frame, values
+from rackwatt.streaming.delivery import start_line_delivery
+from tests import site
+from tests.rows import SECOND, frame, land, values
 
 LINES = [(bucket, f"m v=1 {number}") for number, bucket in enumerate(["big"] * 500 + ["", "small"] * 3)]
 
@@ -52,3 +59,62 @@ def test_the_delivered_gauges_are_all_gauges(spark, data_dir):
     )
     assert [row[:4] for row in delivered] == values(gauges)
     assert all(largest <= 1000 and batches * largest >= points for _, points, _, _, batches, largest in delivered)
+
+
+def test_text_streams_to_the_sender_across_a_restart_and_a_failed_delivery(spark, tmp_path, output):
+    folders = [tmp_path / feed for feed in ("sensor", "exporter", "container")]
+    for folder in folders:
+        folder.mkdir()
+    listings = land(tmp_path / "listings.parquet", "container_listings", [site.listing(1, p={"app": "web"})])
+
+    def run(send):
+        start_line_delivery(spark, *map(str, folders), listings, output, Delivery(send, backoff_s=0)).awaitTermination()
+
+    def refuse(_bucket, _batch):
+        raise ConnectionError("store is down")
+
+    head = rf"{POWER_GAUGE},instance=n,facility_id=a\,b"
+    (folders[1] / "1.txt").write_text(f"{head} value=5 0\ncut off\n")
+    pod = "m,id=cri-containerd-p.scope"
+    (folders[2] / "1.txt").write_text(f"{pod},facility_id=c v=2i 1\n{pod} v=3 1\nm,id=/ v=4 1\n")
+    run(record_lines)
+    (folders[1] / "2.txt").write_text(f"{head} value=2000 {1800 * SECOND}\n{head} value=9 {900 * SECOND}\n")
+    with pytest.raises(StreamingQueryException, match="store is down"):
+        run(refuse)
+    run(record_lines)
+    assert values(recorded_points(spark, output), "bucket", "field", "value") == [("a,b", SERVER_KWH, 1), ("c", "v", 2)]
+    assert values(quarantine_table(spark, output).read(), "reason") == ["malformed", "no_bucket"]
+    assert values(report_table(spark, output, "unresolved_pods").read(), "cgroup") == ["/"]
+
+
+@pytest.mark.parametrize(
+    ("job", "sent"),
+    [
+        ("host", [0.5, 7]),
+        ("stream-host", [7]),
+        ("stream-container-cpu", [0.5]),
+        ("fleet", [120]),
+        ("stream-fleet", [120]),
+        ("facility", [1.5, 300]),
+        ("stream-meters", [1.5]),
+        ("stream-grid", [300]),
+    ],
+)
+def test_each_job_delivers_alone_from_the_command_line(spark, tmp_path, output, job, sent):
+    folder = site.write(
+        tmp_path,
+        host_points=[
+            site.point("net", seconds, {"interface": name}, bytes_sent=total)
+            for name in ("eth0", "eno1", "all")
+            for seconds, total in [(0, 1), (30, 8)]
+        ],
+        scrape_pages=[site.page(0, p=0), site.page(30, p=15)],
+        series_exports=[site.export(POWER_GAUGE, {0: 120})],
+        item_polls=[site.meters(0, PUE_Basic_Res=1.5)],
+        grid_polls=[site.grid("carbon-intensity", {0: 300})],
+    )
+    (tmp_path / "probes.json").write_text(json.dumps({"f": {"interfaces": ["eth*", "a*"]}}))
+    lists = ["--probe-lists", str(tmp_path / "probes.json")] if job.endswith("host") else []
+    sender = "rackwatt.queries.deliveries:record_lines"
+    cli.main([job, "--input", folder, "--output", output, "--sender", sender, *lists])
+    assert values(recorded_points(spark, output), "bucket", "value") == [("f", value) for value in sent]

@@ -21,7 +21,7 @@ from rackwatt.sinks.tables import Table
 from rackwatt.sources.line_protocol import read_line_protocol
 from rackwatt.streaming.replay import successive_loads
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import SECOND, data_files, land, values
+from tests.rows import SECOND, data_files, frame, instant, land, values
 
 SITE = "country_code=NL,facility_id=f,rack_id=r,server_id=s"
 
@@ -175,6 +175,26 @@ def test_replayed_listings_do_not_disturb_the_label_history(spark, odd_dir, outp
     assert_same_rows(history, run_sql(jobs_sql.POD_LABEL_HISTORY, odd_dir))
 
 
+def test_a_late_listing_takes_its_place_in_the_label_history(spark, output):
+    for number, team in [(1, "a"), (3, "a"), (2, "b")]:
+        body = json.dumps({"containers": [{"podSandboxId": "p", "labels": {"team": team}}]})
+        pods.load_label_history(frame(spark, "container_listings", [(number, "s", instant(number), body)]), output)
+    history = pods.history_table(spark, output).read()
+    assert values(history, "version", "labels", "unix_seconds(valid_from)", "unix_seconds(valid_to)") == [
+        (1, "team=a", 1, 2),
+        (2, "team=b", 2, 3),
+        (3, "team=a", 3, None),
+    ]
+
+
+def test_a_job_reads_the_text_that_another_wrote_and_unwritable_rows_are_quarantined(spark, tmp_path, output):
+    lines = [f"{POWER_GAUGE},instance={name} value=1000 {s * SECOND}" for name in ("n", "a\tb") for s in (0, 3600)]
+    run_intervals(spark, land_lines(tmp_path, "exporter", *lines), output)
+    assert [reason for _, reason in reasons(spark, output)] == ["control_character"]
+    stored = run_ingest(spark, f"{output}/lines", f"{output}-next", {"server": ["instance"]}, text=True)
+    assert values(stored, "measurement", "instance", "ts_ns") == [("server", "n", 3600 * SECOND)]
+
+
 def test_the_command_line_runs_a_job_with_selectors_from_a_file(spark, odd_dir, tmp_path, output):
     selectors = tmp_path / "selectors.json"
     selectors.write_text(json.dumps([{"measurement": POWER_GAUGE, "equal": {"instance": "n0"}}]))

@@ -1,6 +1,5 @@
 """Streams give the same rows wherever the batch boundaries, stops and failures fall."""
 
-import os
 from pathlib import Path
 
 import pytest
@@ -11,36 +10,23 @@ from rackwatt.catalogue import POWER_GAUGE
 from rackwatt.operators.counters import counter_diff
 from rackwatt.operators.enrich import attach_pod_labels
 from rackwatt.operators.rules import apply_point_rules
-from rackwatt.operators.scripts import apply_per_series, dead_band
+from rackwatt.operators.scripts import dead_band
 from rackwatt.plans.ingest import read_keyed_tables
 from rackwatt.plans.pods import read_labelled
+from rackwatt.scratch import scratch_path
 from rackwatt.sinks.files import Folder
 from rackwatt.sinks.quarantine import quarantine_table
-from rackwatt.sinks.tables import results_table
+from rackwatt.sinks.tables import Table, results_table
 from rackwatt.sources.exporter_samples import power_series
 from rackwatt.sources.line_protocol import read_line_protocol
 from rackwatt.sources.tables import read_stream
 from rackwatt.streaming import exporters, lines, monitoring, operators
 from rackwatt.streaming.batches import Pace, stream_to_table
-from tests.rows import SECOND, frame, instant, land, over_time, values
+from tests.rows import SECOND, Inbox, frame, instant, over_time, values
 
 FILE_BY_FILE = Pace(max_files=1)
 
 
-class Inbox:
-    """A folder in which each call of ``land`` puts a file that is newer than the last."""
-
-    def __init__(self, folder: Path, table: str):
-        self.folder, self.path, self.table, self.files = folder / table, str(folder / table), table, 0
-        self.folder.mkdir()
-
-    def land(self, *rows) -> None:
-        self.files += 1
-        draft = land(self.folder / ".draft", self.table, rows)
-        os.utime(draft, (self.files, self.files))
-        os.rename(draft, self.folder / f"{self.files}.parquet")
-
-
 def power(seq: int, seconds: int, watts: float, delay_s: int = 0) -> dict:
     return {
         "seq": seq,
@@ -130,11 +116,14 @@ def test_a_half_pair_waits_across_restarts(samples, run_step):
     assert over_time(run_step(step), "si_joules") == {0: 7200}
 
 
-def test_thinning_counts_from_a_sample_kept_batches_ago(samples, run_step):
+def test_thinning_counts_from_a_sample_kept_batches_ago_and_leaves_no_scratch_folder(spark, samples, run_step):
+    scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
     for seq, seconds in enumerate([0, 400, 700]):
         samples.land(power(seq, seconds, 5))
     kept = run_step(lambda batch: operators.dedup_values(batch, batch.rows, ["instance"], ["watts"]).where("fresh"))
     assert list(over_time(kept, "watts")) == [0, 700]
+    assert set(scratch.iterdir()) == before
 
 
 def test_an_alert_is_stored_while_open_and_cleared_later(spark, samples, output):
@@ -224,19 +213,79 @@ def test_a_running_stream_picks_up_new_listings(spark, tmp_path, output):
     assert values(read_labelled(spark, output), "seq", "listing_id") == [(3, 7)]
 
 
+@pytest.fixture
+def loads_read(monkeypatch) -> dict[str, list[int]]:
+    """How many loads each read of each table opened."""
+    counts, open_loads = {}, Table._files
+
+    def counting(table, ids, schema):
+        counts.setdefault(Path(table.path).name, []).append(len(ids))
+        return open_loads(table, ids, schema)
+
+    monkeypatch.setattr(Table, "_files", counting)
+    return counts
+
+
+def test_the_loads_of_a_long_running_stream_stay_few(spark, samples, output, monkeypatch, loads_read):
+    monkeypatch.setattr("rackwatt.sinks.tables.MANY_LOADS", 3)
+    for seq in range(7):
+        samples.land({**power(seq, seq, seq), "instance": f"n{seq % 4}"})
+    exporters.start_latest(spark, samples.path, output, FILE_BY_FILE).awaitTermination()
+    assert values(exporters.latest_table(spark, output).read(), "seq") == [3, 4, 5, 6]
+    assert max(loads_read["latest"]) == 3
+
+
+def test_a_batch_reads_only_the_sessions_that_it_can_reach(spark, tmp_path, output, loads_read):
+    points = Inbox(tmp_path, "host_points")
+    for seq, seconds in enumerate([0, 1000, 2000, 2300]):
+        points.land({"seq": seq, "server_id": "s", "ts_ns": seconds * SECOND})
+    monitoring.start_sessions(spark, points.path, output, pace=FILE_BY_FILE).awaitTermination()
+    assert max(loads_read["sessions"] + loads_read["seen"]) == 1
+    assert values(monitoring.sessions_table(spark, output).read(), "points") == [1, 1, 2]
+
+
+def test_a_batch_reads_only_recent_sightings_unless_a_line_is_old(spark, tmp_path, output, loads_read):
+    inbox, listings = Inbox(tmp_path, "metric_lines"), Inbox(tmp_path, "container_listings")
+
+    def label(seq: int, listed: str, listed_s: int, asked: str, received_s: int) -> None:
+        listings.land((seq, "s", instant(listed_s), f'{{"containers":[{{"podSandboxId":"{listed}","labels":{{}}}}]}}'))
+        inbox.land((seq, "container", f"m,id=cri-containerd-{asked}.scope v=1 1", instant(received_s)))
+        lines.start_pod_labels(spark, inbox.path, listings.path, output).awaitTermination()
+
+    for seq, listed in enumerate("pqqq"):
+        label(seq, listed, 100 * seq, "p", 100 * seq + 50)
+    assert max(loads_read["pod_sightings"]) == 2
+    label(4, "q", 400, "q", 150)
+    assert values(read_labelled(spark, output), "seq", "listing_id") == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 1)]
+
+
+def test_devices_of_one_interval_give_one_total_from_different_batches(spark, samples, output):
+    def sent(seq: int, device: str, seconds: int, total: int) -> dict:
+        return {**power(seq, seconds, total), "measurement": "node_network_transmit_bytes_total", "device": device}
+
+    samples.land(sent(1, "a", 0, 0), sent(2, "b", 0, 0), sent(3, "a", 30, 5), sent(4, "a", 9000, 4))
+    samples.land(sent(5, "b", 30, 7), sent(6, "a", 30, 99))
+    exporters.start_interval_totals(spark, samples.path, output, pace=FILE_BY_FILE).awaitTermination()
+    totals = exporters.interval_totals_table(spark, output).read()
+    assert values(totals, "ts_ns / 1e9", "total", "parts") == [(30, 12, 2), (9000, -1, 1)]
+
+
 def collect_stream(spark, stream, output):
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True)
     writer.start(f"{output}/rows").awaitTermination()
     return spark.read.parquet(f"{output}/rows")
 
 
-def test_a_script_runs_on_a_stream_and_keeps_its_state_over_a_restart(spark, samples, output):
-    readings = power_series(read_stream(spark, samples.table, samples.path))
-    emitted = apply_per_series(readings, ["instance"], dead_band, "ts_ns BIGINT, skipped BIGINT", {"band": 25})
+def test_a_script_runs_on_a_stream_and_keeps_its_state_over_a_restart(samples, run_step):
+    def step(batch):
+        schema = "ts_ns BIGINT, skipped BIGINT"
+        return operators.apply_per_series(batch, batch.rows, ["instance"], dead_band, schema, {"band": 25})
+
     samples.land(power(2, 10, 110), power(1, 0, 100))
-    collect_stream(spark, emitted, output)
-    samples.land(power(3, 5, 900), power(4, 20, 124), power(5, 30, 75))
-    assert over_time(collect_stream(spark, emitted, output), "skipped") == {0: 0, 30: 2}
+    run_step(step)
+    samples.land({**power(3, 7, 1), "instance": "other"})
+    samples.land(power(4, 5, 900), power(5, 20, 124), power(6, 30, 75))
+    assert over_time(run_step(step), "skipped") == {0: 0, 7: 0, 30: 2}
 
 
 def test_decoding_rules_and_lookups_work_on_a_stream_as_they_are(spark, tmp_path, output):

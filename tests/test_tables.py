@@ -1,15 +1,17 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rackwatt.concurrency import side_by_side
 from rackwatt.frames import summarize
 from rackwatt.operators.ordered import latest_by_key
 from rackwatt.scratch import scratch_path
+from rackwatt.sinks.buckets import bucket_table, store_points
 from rackwatt.sinks.files import Folder
-from rackwatt.sinks.tables import KeyedTable, Table
-from tests.rows import data_files, frame, values
+from rackwatt.sinks.tables import KeyedTable, Span, Table
+from tests.rows import SECOND, data_files, frame, values
 
 ROWS = "site STRING, n BIGINT"
 
@@ -109,7 +111,43 @@ def test_a_merge_reads_only_the_loads_of_its_own_time(spark, output):
         table.merge(frame(spark, ROWS, [("a", n)]), lambda both: both.select("site", "n").distinct())
     found = table.matching(frame(spark, ROWS, [("a", -10)]), table.keys)
     assert values(found) == [("a", -10)]
-    assert not any("_20_20" in path for path in found.inputFiles())
+    assert len(found.inputFiles()) == 1
+
+
+def test_a_late_point_reads_only_its_own_day_of_a_large_first_load(spark, output):
+    def points(hours):
+        rows = [("server", site, "s", "", "f", hour * 3600 * SECOND, 1.0, hour) for hour in hours for site in "ab"]
+        columns = "measurement STRING, facility_id STRING, server_id STRING, tags STRING, field STRING"
+        return frame(spark, f"{columns}, ts_ns BIGINT, value DOUBLE, seq BIGINT", rows)
+
+    store_points(points(range(0, 96, 2)), output)
+    assert [load.span for load in bucket_table(spark, output).loads()] == [(0, 94 * 3600 * SECOND)]
+    contents = {file: file.read_bytes() for file in data_files(output)}
+    assert len(contents) == 2 * 4
+    for file in contents:
+        times = pq.ParquetFile(file).read()["ts_ns"].to_pylist()
+        assert times == sorted(times)
+        if "1970-01-02" not in str(file):
+            # The damage is made up for the test: opening any other day would now fail.
+            file.write_bytes(b"not parquet")
+    store_points(points([25, 26]), output)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert bucket_table(spark, output).read().count() == 2 * 49
+
+
+def test_limited_loads_keep_every_row_and_spare_the_old_ones(spark, output, monkeypatch):
+    monkeypatch.setattr("rackwatt.sinks.tables.MANY_LOADS", 4)
+    monkeypatch.setattr("rackwatt.sinks.tables._MARKERS_PER_FOLDER", 3)
+    table, oldest = Table(spark, output, sort_by="n"), set()
+    for n in range(12):
+        table.limit_loads()
+        table.append(frame(spark, ROWS, [("a", n)]), f"batch-{n}", Span(n, n))
+        assert len(table.loads()) <= 4
+        oldest.add(table.loads()[0])
+    assert len(oldest) <= 3
+    assert values(table.read(), "n") == list(range(12))
+    assert values(table.read("batch-11", Span(9, 20)), "n") == [9, 10]
 
 
 def test_a_table_without_a_time_column_compacts_itself(spark, output, monkeypatch):
