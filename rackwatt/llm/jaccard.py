@@ -24,8 +24,8 @@ from rackwatt.llm.components import connected_components
 from rackwatt.llm.corpus import SHARD_BYTES, identified, shard_count, stored, with_shard
 from rackwatt.llm.words import Words, span_hashes
 
-# Verifying a pair costs about as much, per stored shingle, as this fraction of one row of the candidate join.
-_VERIFY_COST = 0.1
+# Sets are looked up by classes of size that are this far apart.
+_SIZE_STEP = 1.02
 
 _TALLIES = "bucket long, shard int, keys binary, counts binary"
 _SETS = "doc_id long, size long, shared array<long>, prefix int, matches int"
@@ -43,6 +43,11 @@ class _Join:
         top, both = self.threshold.numerator, self.threshold.numerator + self.threshold.denominator
         return f"((({size} + {other_size}) * {top} + {both - 1}) div {both})"
 
+    def partner_sizes(self, size: str, overlap: str) -> tuple[str, str]:
+        """SQL for the least and greatest size of a set that can link with one of ``size`` by sharing ``overlap``."""
+        top, bottom = self.threshold.numerator, self.threshold.denominator
+        return f"({size} * {top} + {bottom - 1}) div {bottom}", f"{overlap} * {top + bottom}L div {top} - {size}"
+
 
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, max_matches: int = 8, shard_bytes: int = SHARD_BYTES
@@ -150,7 +155,7 @@ def _shared_totals(tallies: pa.Table) -> pa.Table:
 
 
 def _order(docs: pa.Table, known: pa.Table, join: _Join) -> pa.Table:
-    """Each set's ``size``, its ``shared`` shingles in order, and how many of those its ``prefix`` takes in."""
+    """Each set's ``size``, its ``shared`` shingles in order, its plain ``prefix`` of those and its ``matches``."""
     docs, shingles, offsets = _shingle_sets(docs, known.filter(known["doc_id"].is_valid()), join.width)
     totals = known.filter(known["bucket"].is_valid())
     keys, key_offsets = unpack(totals["keys"], "<u4")
@@ -160,7 +165,7 @@ def _order(docs: pa.Table, known: pa.Table, join: _Join) -> pa.Table:
     is_shared = found.is_valid().to_numpy(zero_copy_only=False)
     sizes, shingles, offsets = np.diff(offsets), shingles[is_shared].view(np.int64), offsets_of(is_shared)[offsets]
     # Unique shingles come first. A set whose plain prefix holds nothing else cannot link, and is not stored.
-    plain = np.diff(offsets) + (-sizes * join.threshold.numerator // join.threshold.denominator) + 1
+    plain = np.diff(offsets) + (-sizes * join.threshold.numerator // join.threshold.denominator) + (sizes > 0)
     matches, ordered = np.zeros(len(docs), np.int32), [shingles[:0]]
     for row in np.flatnonzero(plain > 0):
         own = offsets[row] + np.argsort(frequencies[offsets[row] : offsets[row + 1]], kind="stable")
@@ -171,7 +176,7 @@ def _order(docs: pa.Table, known: pa.Table, join: _Join) -> pa.Table:
             "doc_id": docs["doc_id"],
             "size": sizes,
             "shared": lists(np.concatenate(ordered), offsets_of(np.diff(offsets) * (plain > 0))),
-            "prefix": np.where(plain > 0, plain + matches - 1, 0).astype(np.int32),
+            "prefix": np.maximum(plain, 0).astype(np.int32),
             "matches": matches,
         }
     )
@@ -180,66 +185,87 @@ def _order(docs: pa.Table, known: pa.Table, join: _Join) -> pa.Table:
 def choose_matches(frequencies: np.ndarray, plain_prefix: int, max_matches: int) -> int:
     """How many shared prefix shingles to require, given the ascending document ``frequencies`` of a set's shingles.
 
-    Requiring ``k`` meets every other holder of ``plain_prefix + k - 1`` shingles, and leaves at most one candidate
-    to verify for every ``k`` such meetings.
+    The plain prefix brings at most one candidate for every other holder of its shingles. Requiring ``k`` compares
+    ``k - 1`` more shingles with each of those, and leaves at most one set to verify for every ``k`` holders met.
     """
-    meetings = np.cumsum(frequencies[: plain_prefix + max_matches - 1] - 1, dtype=float)[plain_prefix - 1 :]
-    candidates = meetings / np.arange(1, len(meetings) + 1)
-    return int(np.argmin(meetings + candidates * len(frequencies) * _VERIFY_COST)) + 1
+    holders = np.cumsum(frequencies[: plain_prefix + max_matches - 1] - 1, dtype=float)[plain_prefix - 1 :]
+    matches = np.arange(1, len(holders) + 1)
+    return int(np.argmin(holders[0] * (plain_prefix + matches - 1) + holders / matches * len(frequencies))) + 1
 
 
 def _link(sets: DataFrame, join: _Join) -> DataFrame:
-    """The connected components of all links between ``sets``."""
+    """The connected components of all links between ``sets``.
+
+    A posting is a shingle of a set's plain prefix, with the ``rest`` of the set from there on: two sets that first
+    meet in it share no more than that.
+    """
     postings = sets.selectExpr(
-        "doc_id", "size", "matches", "size(shared) AS held", "posexplode(slice(shared, 1, prefix)) AS (place, shingle)"
-    ).selectExpr("shingle", "doc_id", "size", "matches", "held - place AS rest", "1 - held / size AS own_share")
+        "doc_id", "size", "size(shared) AS held", "posexplode(slice(shared, 1, prefix)) AS (place, shingle)"
+    ).selectExpr("shingle", "doc_id", "size", "held - place AS rest", "1 - held / size AS own_share")
     # The least edited holder of a shingle is the likeliest to link with all the others.
-    centres = postings.groupBy("shingle").agg(
-        F.min(F.struct("own_share", "doc_id", "size", "matches", "rest")).alias("b"),
-        F.min("size").alias("smallest"),
-        F.count("*").alias("n"),
-    )
-    postings = postings.join(stored(centres.where("n > 1"), "centres"), "shingle")
-    postings = postings.where(f"rest + matches > {join.overlap('size', 'smallest')}")
-    postings = stored(postings.selectExpr("shingle", "struct(doc_id, size, matches, rest) AS a", "b"), "postings")
+    centre = F.min(F.struct("own_share", (-F.col("rest") / F.col("size")).alias("late"), "doc_id", "size", "rest"))
+    centres = postings.groupBy("shingle").agg(centre.alias("b"), F.count("*").alias("holders"))
+    postings = postings.join(stored(centres.where("holders > 1"), "centres"), "shingle")
+    postings = stored(postings.selectExpr("shingle", "struct(doc_id, size, rest) AS a", "b"), "postings")
 
     votes = _meetings(postings.where("a.doc_id != b.doc_id"), join)
-    favourites = votes.groupBy("doc_id").agg(F.expr("max_by(other_id, struct(met, other_id)) AS other_id"))
+    favourites = votes.groupBy("doc_id").agg(F.expr("max_by(other_id, struct(count, other_id)) AS other_id"))
     groups = connected_components(_verified(favourites, sets, join))
-    candidates = _meetings(_across_groups(postings.drop("b"), groups), join).where("met >= required")
+    candidates = _meetings(_across_groups(postings.drop("b"), groups, join), join)
     return connected_components(groups.union(_verified(candidates, sets, join)))
 
 
-def _across_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings ``a`` and ``b`` of one shingle whose documents are not known to be connected, each pair once.
+def _size_class(size: str) -> str:
+    return f"int(log({_SIZE_STEP}, {size}))"
+
 
-    Only documents outside a shingle's largest group look for partners, so that group never meets itself.
+def _across_groups(postings: DataFrame, groups: DataFrame, join: _Join) -> DataFrame:
+    """Postings ``a`` and ``b`` of one shingle, ``b`` of the smaller set, whose documents are not yet connected.
+
+    Sets in a shingle's largest group only look for partners outside it, so that group never meets itself. A posting
+    only looks among the sizes that its rest allows, so the heavily edited copies around a group do not meet it either.
     """
+    # The smaller set of a pair shares at least as much as it would with one of its own size.
+    findable = f"if(a.rest >= {join.overlap('a.size', 'a.size')}, {_size_class('a.size')}, NULL) AS size_class"
     grouped = postings.join(groups, F.col("a.doc_id") == F.col("node"), "left")
-    grouped = stored(grouped.selectExpr("shingle", "a", "coalesce(root, a.doc_id) AS root"), "grouped-postings")
-    largest = grouped.groupBy("shingle", "root").count().groupBy("shingle").agg(
-        F.expr("max_by(root, struct(count, root)) AS largest"), F.count("*").alias("groups")
-    )
-    mixed = grouped.join(stored(largest.where("groups > 1"), "mixed-shingles"), "shingle")
-    mixed = stored(mixed.selectExpr("shingle", "a", "root", "root = largest AS inside"), "mixed-postings")
-    outsiders = mixed.where("NOT inside").drop("inside")
-    others = mixed.selectExpr("shingle", "a AS b", "root AS other_root", "inside")
-    return outsiders.join(others, "shingle").where("inside OR root < other_root").selectExpr(
-        "least(a, b) AS a", "greatest(a, b) AS b"
+    grouped = stored(grouped.selectExpr("shingle", "a", "coalesce(root, a.doc_id) AS root", findable), "postings")
+    per_group = grouped.groupBy("shingle", "root", "size_class").count()
+    shingles = per_group.groupBy("shingle").agg(
+        F.expr("max_by(root, struct(count, root)) AS largest"),
+        F.expr("min(root) < max(root) AS mixed"),
+        F.collect_set("size_class").alias("classes"),
     )
+    mixed = grouped.join(stored(shingles.where("mixed"), "mixed-shingles"), "shingle")
+    smallest, greatest = join.partner_sizes("a.size", "a.rest")
+    wanted = f"filter(classes, c -> c BETWEEN {_size_class(smallest)} AND {_size_class(f'least(a.size, {greatest})')})"
+    mixed = mixed.selectExpr("shingle", "a", "root", "size_class", "root = largest AS inside", f"{wanted} AS wanted")
+    mixed = stored(mixed, "mixed-postings")
+    probes = mixed.withColumn("size_class", F.explode("wanted"))
+    probes = probes.withColumn("inside", F.expr("explode(if(inside, array(false), array(false, true)))"))
+    index = mixed.selectExpr("shingle", "size_class", "inside", "a AS b", "root AS other_root")
+    smaller = "b.size < a.size OR b.size = a.size AND b.doc_id < a.doc_id"
+    return probes.join(index, ["shingle", "size_class", "inside"]).where(f"root != other_root AND ({smaller})")
 
 
 def _meetings(pairs: DataFrame, join: _Join) -> DataFrame:
-    """How often each two documents ``met`` early enough in both sets to link, and how often they are ``required`` to."""
-    overlap = join.overlap("a.size", "b.size")
-    required = f"least(a.matches, b.matches, {overlap})"
-    early = pairs.where(f"least(a.size, b.size) >= {overlap} AND least(a.rest, b.rest) + {required} > {overlap}")
-    keys = early.selectExpr("a.doc_id AS doc_id", "b.doc_id AS other_id", f"{required} AS required")
-    return keys.groupBy("doc_id", "other_id", "required").agg(F.count("*").alias("met"))
+    """The ``count`` of shingles in which each two documents meet early enough to link."""
+    early = pairs.where(f"least(a.rest, b.rest) >= {join.overlap('a.size', 'b.size')}")
+    return early.groupBy(F.col("a.doc_id").alias("doc_id"), F.col("b.doc_id").alias("other_id")).count()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, join: _Join) -> DataFrame:
-    others = sets.selectExpr("doc_id AS other_id", "size AS other_size", "shared AS other_shared")
-    both = pairs.select("doc_id", "other_id").join(sets, "doc_id").join(others, "other_id")
-    linked = f"size(array_intersect(shared, other_shared)) >= {join.overlap('size', 'other_size')}"
-    return both.where(linked).select("doc_id", "other_id")
+    """The ``pairs`` that link. Whole sets are only fetched for those with enough matches in their longer prefixes."""
+
+    def with_both(ids: DataFrame, rows: DataFrame) -> DataFrame:
+        others = rows.toDF("other_id", *(f"other_{name}" for name in rows.columns[1:]))
+        return ids.select("doc_id", "other_id").join(rows, "doc_id").join(others, "other_id")
+
+    overlap = join.overlap("size", "other_size")
+    required = f"least(matches, other_matches, {overlap})"
+    own, other = (f"slice({side}head, 1, int({side}held - {overlap} + {required}))" for side in ("", "other_"))
+    heads = sets.selectExpr(
+        "doc_id", "size", "matches", "size(shared) AS held", "slice(shared, 1, prefix + matches - 1) AS head"
+    )
+    matching = with_both(pairs, heads).where(f"size(array_intersect({own}, {other})) >= {required}")
+    whole = with_both(matching, sets.select("doc_id", "size", "shared"))
+    return whole.where(f"size(array_intersect(shared, other_shared)) >= {overlap}").select("doc_id", "other_id")
