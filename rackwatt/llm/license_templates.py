@@ -92,6 +92,8 @@ FULL_TEXTS = {
 
 TEMPLATES = (
     *FULL_TEXTS.items(),
+    # The GNU grant is often given without its disclaimer.
+    *((key, "".join(text.partition("later version.")[:2])) for key, text in FULL_TEXTS.items() if "GPL" in key),
     *(
         (key, f"{opening} under {name}.")
         for key, name in _NAMES.items()

@@ -25,10 +25,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each of ``files`` (``doc_id``, ``path``, ``text``), by ``templates`` of a licence id and a text.
 
-    A *header* is a line, or a run of lines, of which at least half the terms occur in templates, wherever in the text
-    it stands. Headers are compared with all templates, and so is the whole text of a file named like ``LICENSE`` or
-    ``COPYING``. Of the passages that reach ``min_cosine``, a grant wins over a mere reservation of rights, then the one
-    that matches the most wording, then the greater licence id. Several licence files in one directory rank likewise.
+    A *header* is a line of which at least half the terms occur in templates, wherever in the text it stands, or a run
+    of such lines, both within and across paragraphs. Headers are compared with all templates, and so is the whole text
+    of a file named like ``LICENSE`` or ``COPYING``. Of the passages that reach ``min_cosine``, a grant wins over a mere
+    reservation of rights, then the one that matches the most wording, then the greater licence id. Several licence
+    files in one directory rank likewise. A licence without a template may be taken for its nearest relative.
 
     Returns ``doc_id``, ``path``, ``license``, ``cosine``, ``origin`` (``own``, ``inherited`` or ``none``) and
     ``license_path``, the file that the licence was read from, for every row, repeated or not. A null or empty text has
@@ -80,16 +81,24 @@ def _idf(holders: str, templates: Sequence[tuple[str, str]]) -> str:
 
 def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
     """The ``terms`` of each file's headers, and of the whole text of licence files."""
-    rows = evaluate_once(files, lines=rf"filter(transform(split(text, '\n'), l -> {_terms('l')}), l -> size(l) > 0)")
     known = ", ".join(f"'{term}'" for term in vocabulary) or "NULL"
-    rows = evaluate_once(rows, legal=f"transform(lines, l -> 2 * size(filter(l, t -> t IN ({known}))) >= size(l))")
-    edges = "array_compact(transform(legal, (is_legal, i) -> if(is_legal AND get(legal, {}) IS NOT TRUE, i, NULL)))"
-    blocks = (
-        f"zip_with({edges.format('i - 1')}, {edges.format('i + 1')}, "
-        "(first, last) -> flatten(transform(sequence(first, last), i -> lines[i])))"
+    legal = f"size(l) > 0 AND 2 * size(filter(l, term -> term IN ({known}))) >= size(l)"
+    lines = rf"transform(split(text, '\n'), l -> {_terms('l')})"
+    rows = evaluate_once(files, lines=f"transform({lines}, l -> named_struct('terms', l, 'legal', {legal}))")
+    rows = evaluate_once(rows, filled="filter(lines, l -> size(l.terms) > 0)")
+    whole = f"if(path RLIKE r'{_LICENSE_FILE}', array(flatten(lines.terms)), array())"
+    passages = f"filter(lines, l -> l.legal).terms || {_legal_runs('lines')} || {_legal_runs('filled')} || {whole}"
+    return rows.selectExpr(*_FILE, f"explode({passages}) AS terms")
+
+
+def _legal_runs(lines: str) -> str:
+    """The terms of every run of two or more legal lines."""
+    firsts, lasts = (
+        f"array_compact(transform({lines}, (l, i) -> if(l.legal AND get({lines}, {at}).legal IS NOT TRUE, i, NULL)))"
+        for at in ("i - 1", "i + 1")
     )
-    whole = f"if(path RLIKE r'{_LICENSE_FILE}', array(flatten(lines)), array())"
-    return rows.selectExpr(*_FILE, f"explode(filter(lines, (l, i) -> legal[i]) || {blocks} || {whole}) AS terms")
+    runs = f"filter(zip_with({firsts}, {lasts}, (first, last) -> sequence(first, last)), run -> size(run) > 1)"
+    return f"transform({runs}, run -> flatten(transform(run, i -> {lines}[i].terms)))"
 
 
 def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
@@ -100,10 +109,12 @@ def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_co
     counts = passages.select("passage", "terms").distinct().selectExpr("passage", "explode(terms) AS term")
     counts = counts.groupBy("passage", "term").count().join(F.broadcast(vectors), "term", "left")
     weights = with_columns(counts, own=f"(1 + ln(count)) * coalesce(idf, {_idf('1', templates)})")
-    norms = summarize(weights, ["passage"], norm="sqrt(sum(own * own))")
-    products = weights.selectExpr("passage", "own", "inline(postings)")
-    scores = summarize(products, ["passage", "template", "license"], matched="round(sum(own * weight), 9)")
-    scores = with_columns(scores.join(norms, "passage"), cosine="round(matched / norm, 6)")
+    norms = summarize(weights, ["passage"], norm="sqrt(sum(own * own))", known="sqrt(sum(nvl2(idf, own * own, 0)))")
+    # No cosine exceeds the share of a passage's length that lies in known terms, which rules out ordinary prose.
+    promising = weights.join(norms.where(F.col("known") >= (min_cosine - 1e-6) * F.col("norm")), "passage")
+    products = promising.selectExpr("passage", "own", "norm", "inline(postings)")
+    scores = summarize(products, ["passage", "norm", "template", "license"], matched="round(sum(own * weight), 9)")
+    scores = with_columns(scores, cosine="round(matched / norm, 6)")
     best = summarize(
         scores.where(F.col("cosine") >= min_cosine),
         ["passage"],
