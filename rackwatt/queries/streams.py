@@ -61,7 +61,8 @@ def stream_interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_energy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joules emitted as sensor lines arrive."""
-    return results_table(spark, _replay(spark, data_dir, lines.start_energy, "metric_lines")).read().drop("error")
+    output = _replay(spark, data_dir, lines.start_energy, "metric_lines")
+    return results_table(spark, output).read().drop("line", "error")
 
 
 def stream_pod_labels(spark: SparkSession, data_dir: str) -> DataFrame:
