@@ -39,7 +39,7 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2, min_lines: i
         *_DOCUMENT, f"posexplode(transform(chunks, c -> xxhash64({_chunk_text('c')}))) AS (number, fingerprint)"
     )
     suspects = stored(_recurring(stored(fingerprints, "chunk-fingerprints")), "suspect-chunks")
-    candidates = chunked(texts.join(suspects, _DOCUMENT)).selectExpr(
+    candidates = chunked(_beside(texts, suspects, "inner")).selectExpr(
         *_DOCUMENT, f"inline(transform(suspects, n -> struct(n, {_chunk_text('chunks[n]')}))) AS (number, chunk)"
     )
     firsts = candidates.groupBy("chunk").agg(F.min(F.struct(*_DOCUMENT, "number")).alias("first")).select("first.*")
@@ -50,10 +50,15 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2, min_lines: i
     removals = stored(removals.where("size(removed) > 0"), "removed-chunks")
 
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(text_or_empty()).alias("version"))
-    rows = rows.join(removals, _DOCUMENT, "left")
+    rows = _beside(rows, removals, "left")
     return _without_removed(chunked(rows.selectExpr("row", "removed", "nvl2(removed, row.text, NULL) AS text")))
 
 
+def _beside(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
+    """Join a row of notes to each text. They grow with the corpus, so they are shuffled; hashing spares a sort."""
+    return texts.join(notes.hint("shuffle_hash"), _DOCUMENT, how)
+
+
 def _with_chunks(rows: DataFrame, rolling_lines: int, min_lines: int) -> DataFrame:
     """Replace ``text`` by ``lines`` and ``chunks``: the ``first`` and ``last`` line of each, and the ``next`` one's."""
     rotated = (
