@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackwatt.frames import evaluate_once, summarize, with_columns
+from rackwatt.functions.text import is_in
 from rackwatt.llm.corpus import stored, text_or_empty
 from rackwatt.llm.license_templates import RESERVED, TEMPLATES
 
@@ -79,10 +80,9 @@ def _idf(holders: str, templates: Sequence[tuple[str, str]]) -> str:
     return f"ln(1 + {len(dict(templates))} / {holders})"
 
 
-def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _passages(files: DataFrame, is_known: str) -> DataFrame:
     """The ``terms`` of each file's headers, and of the whole text of licence files."""
-    known = ", ".join(f"'{term}'" for term in vocabulary) or "NULL"
-    legal = f"size(l) > 0 AND 2 * size(filter(l, term -> term IN ({known}))) >= size(l)"
+    legal = f"size(l) > 0 AND 2 * size(filter(l, {is_known})) >= size(l)"
     lines = rf"transform(split(text, '\n'), l -> {_terms('l')})"
     rows = evaluate_once(files, lines=f"transform({lines}, l -> named_struct('terms', l, 'legal', {legal}))")
     rows = evaluate_once(rows, filled="filter(lines, l -> size(l.terms) > 0)")
@@ -101,9 +101,22 @@ def _legal_runs(lines: str) -> str:
     return f"transform({runs}, run -> flatten(transform(run, i -> {lines}[i].terms)))"
 
 
+def _within_reach(passages: DataFrame, is_known: str, min_cosine: float) -> DataFrame:
+    """Leave out, before anything is shuffled, the passages that have too many unknown terms to reach ``min_cosine``.
+
+    Known terms weigh most if they are as rare as unknown ones and all equally frequent in the passage.
+    """
+    rows = evaluate_once(passages, known=f"filter(terms, {is_known})", kinds="size(array_distinct(terms))")
+    rows = evaluate_once(rows, known="size(known)", known_kinds="size(array_distinct(known))")
+    most = "known_kinds * pow(1 + ln(try_divide(known, known_kinds)), 2)"
+    reachable = F.expr(f"sqrt({most} / ({most} + kinds - known_kinds))")
+    return rows.where(reachable >= min_cosine - 1e-6).select(passages.columns)
+
+
 def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
     vectors = stored(_template_vectors(files.sparkSession, templates), "license-terms")
-    passages = _passages(files, [row.term for row in vectors.select("term").collect()])
+    is_known = "term -> " + is_in("term", (row.term for row in vectors.select("term").collect()))
+    passages = _within_reach(_passages(files, is_known), is_known, min_cosine)
     passages = stored(with_columns(passages, passage="unhex(md5(array_join(terms, ' ')))"), "license-passages")
     # The same few notices stand in countless files, so each distinct passage is scored once.
     counts = passages.select("passage", "terms").distinct().selectExpr("passage", "explode(terms) AS term")
