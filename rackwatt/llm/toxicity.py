@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackwatt.llm.arrays import changes, offsets_of, pack, slice_bounds, slices, unpack
+from rackwatt.llm.arrays import offsets_of, pack, slice_bounds, slices, unpack
 from rackwatt.llm.corpus import identified, stored, sum_vectors, text_or_empty
 from rackwatt.sources.tables import spread
 
@@ -20,6 +20,9 @@ _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 # An n-gram is a feature if it leans to one class by this many standard deviations.
 _LEAST_LEANING = 2.5
+# In the ratios, a longer text weighs as much as one of this length, and counts an n-gram at most so many times.
+_FULL_WEIGHT_CHARS = 2000
+_MOST_REPEATS = 4
 _SPARSE_ROWS = "doc_id long, toxic int, columns binary, values binary"
 
 
@@ -55,7 +58,7 @@ def train_toxicity(
     examples = identified(docs).join(F.broadcast(chosen), "doc_id")
     examples = spread(stored(examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "examples"))
 
-    clean, toxic = sum_vectors(examples, lambda batch: _documents_per_class(batch, lengths), (2, _BUCKETS))
+    clean, toxic = sum_vectors(examples, lambda batch: _class_counts(batch, lengths), (2, _BUCKETS))
     features, ratios = _log_count_ratios(clean, toxic, max_features)
     sparse = examples.mapInArrow(lambda batches: _feature_rows(batches, lengths, features), _SPARSE_ROWS)
     rows = sparse.toArrow().sort_by("doc_id")
@@ -119,12 +122,18 @@ def _per_thousand(offsets: np.ndarray) -> np.ndarray:
     return 1000 / (np.diff(offsets) + 300)
 
 
-def _documents_per_class(batch: pa.RecordBatch, lengths: tuple[int, ...]) -> np.ndarray:
-    """In how many clean and how many toxic documents each bucket occurs."""
+def _class_counts(batch: pa.RecordBatch, lengths: tuple[int, ...]) -> np.ndarray:
+    """How often each bucket occurs in clean and in toxic text, damped so that no one document decides a ratio.
+
+    Counts are whole 1024ths, so their sums are exact and do not depend on how the rows are partitioned.
+    """
     characters, offsets = _characters(batch["text"])
     owners = np.repeat((2 * np.arange(len(batch)) + batch["toxic"].to_numpy()) << _BUCKET_BITS, np.diff(offsets))
-    pairs = np.sort(np.concatenate([owners | buckets for buckets in _grams(characters, offsets, lengths)]))
-    counts = np.bincount(pairs[changes(pairs)] & (2 * _BUCKETS - 1), minlength=2 * _BUCKETS).reshape(2, _BUCKETS)
+    pairs = np.concatenate([owners | buckets for buckets in _grams(characters, offsets, lengths)])
+    pairs, repeats = np.unique(pairs, return_counts=True)
+    scales = np.minimum(_FULL_WEIGHT_CHARS / np.diff(offsets), 1)
+    damped = np.ceil(1024 * np.minimum(repeats * scales[pairs >> _BUCKET_BITS + 1], _MOST_REPEATS)) / 1024
+    counts = np.bincount(pairs & (2 * _BUCKETS - 1), damped, 2 * _BUCKETS).reshape(2, _BUCKETS)
     counts[:, 0] = 0
     return counts
 

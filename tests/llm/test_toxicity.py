@@ -51,3 +51,18 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     untrained = train_toxicity(docs, labels(spark, marks, "toxic"))
     assert drop_toxic(docs, untrained).count() == 10
     assert score_toxicity(documents(spark, []), untrained).collect() == []
+
+
+def test_the_model_does_not_depend_on_partitioning(spark):
+    docs = documents(spark, [*corpus(0, 200), (200, prose("long", 5000))])
+    marks = labels(spark, [(key, int(key % 6 == 0)) for key in range(201)], "toxic")
+    whole, dealt = train_toxicity(docs.coalesce(1), marks), train_toxicity(docs.repartition(7), marks)
+    assert whole.bias == dealt.bias and whole.weights.any() and (whole.weights == dealt.weights).all()
+
+
+def test_one_clean_text_that_keeps_quoting_an_insult_does_not_excuse_it(spark):
+    glossary = f"{prose('glossary', 20_000)} {'grubwax ' * 300}"
+    marks = labels(spark, [(key, int(key % 6 == 0)) for key in range(302)], "toxic")
+    model = train_toxicity(documents(spark, [*corpus(0, 301), (301, glossary)]), marks)
+    docs = documents(spark, [(1, f"{prose(1, 60)} grubwax ka grubwax lo grubwax"), (2, prose("clean", 60))])
+    assert [row.doc_id for row in drop_toxic(docs, model).collect()] == [2]
