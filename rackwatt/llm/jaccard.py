@@ -1,12 +1,13 @@
-"""Groups of near-duplicate documents, from an exact Jaccard join on word shingles.
+"""An exact Jaccard join on word shingles, and the groups of near-duplicate documents that its links form.
 
 With shingles ordered from rare to frequent, two sets that overlap enough share one of their first few, and share
 ``k`` of them if ``k - 1`` more are looked at. Each document chooses its own ``k`` by weighing a longer prefix against
 fewer pairs to verify (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
 
 Three things keep the work in proportion to the corpus. Exact copies are folded first. Shingles that no other text has
-are only counted, never stored. And each document is first tried against one central document, after which only pairs
-that are not yet connected are candidates, so a large group of near copies is never expanded into its pairs.
+are only counted, never stored. And where only the groups are wanted, each document is first tried against one central
+document, after which only pairs that are not yet connected are candidates, so a large group of near copies is never
+expanded into its pairs.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackwatt.frames import evaluate_once
 from rackwatt.llm.arrays import changes, lists, offsets_of, pack, ranges, unpack
 from rackwatt.llm.components import connected_components
 from rackwatt.llm.corpus import SHARD_BYTES, identified, shard_count, stored, with_shard
@@ -26,9 +28,12 @@ from rackwatt.llm.words import Words, span_hashes
 
 # Sets are looked up by classes of size that are this far apart.
 _SIZE_STEP = 1.02
+# When all links are wanted, the holders of a shingle are looked up in tiles of about this many.
+_TILE = 256
 
 _TALLIES = "bucket long, shard int, keys binary, counts binary"
 _SETS = "doc_id long, size long, shared array<long>, prefix int, matches int"
+_B_IS_SMALLER = "b.size < a.size OR b.size = a.size AND b.doc_id < a.doc_id"
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,48 @@ class _Join:
         return f"({size} * {top} + {bottom - 1}) div {bottom}", f"{overlap} * {top + bottom}L div {top} - {size}"
 
 
+@dataclass(frozen=True)
+class SimilarTexts:
+    """The result of a join, with exact copies folded into classes that are named by their smallest ``doc_id``.
+
+    ``members`` has ``doc_id``, ``n_shingles`` and ``class_id`` of every document. ``links`` has ``class_id``, a greater
+    ``other_id``, ``n_shared`` and ``jaccard`` for every two classes that link.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that each links with, its copies included."""
+        sizes = stored(self.members.groupBy("class_id").agg(F.count("*").alias("copies")), "class-sizes")
+        ends = self.links.selectExpr("stack(2, class_id, other_id, other_id, class_id) AS (own_id, class_id)")
+        partners = ends.join(sizes, "class_id").select("own_id", "copies")
+        partners = sizes.selectExpr("class_id", "copies - 1 AS copies").union(partners)
+        counts = partners.groupBy("class_id").agg(F.sum("copies").alias("n_links"))
+        return self.members.join(stored(counts, "link-counts"), "class_id").select(*self.members.columns, "n_links")
+
+
+def similarity_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, max_matches: int = 8, shard_bytes: int = SHARD_BYTES
+) -> SimilarTexts:
+    """Every link between different texts, with its similarity, and the class of copies that each document is in.
+
+    Shingles, links and odd rows are as in ``near_duplicate_groups``; a text without words is a class by itself. Exact
+    copies cost nothing, but a thousand near copies of one text have half a million links. Use
+    ``near_duplicate_groups`` where the groups are enough.
+    """
+    join, digests, originals, sets = _shingled(docs, width, threshold, max_matches, shard_bytes)
+    linkable = sets.where("prefix > 0")
+    links = _verified(_meetings(_in_tiles(_postings(linkable), join), join), linkable, join).selectExpr(
+        "least(doc_id, other_id) AS class_id",
+        "greatest(doc_id, other_id) AS other_id",
+        "n_shared",
+        "n_shared / (size + other_size - n_shared) AS jaccard",
+    )
+    classes = originals.join(sets.select("doc_id", "size"), "doc_id").selectExpr("digest", "size", "doc_id AS root")
+    return SimilarTexts(_per_document(digests, classes, "class_id"), stored(links, "links"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, max_matches: int = 8, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -62,22 +109,11 @@ def near_duplicate_groups(
     Texts of any length are read whole. Rows that share an id are one document, that whose text has the least SHA-256.
     Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
-    if width < 1 or max_matches < 1 or not 0 < threshold <= 1:
-        raise ValueError("The width and the number of matches must be positive, and the threshold in (0, 1].")
-    texts = identified(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    digests = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"))
-    digests = digests.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.sum("bytes").alias("bytes"))
-    digests = stored(digests, "digests")
-    originals = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "originals")
-    shards = shard_count(digests, F.col("bytes"), shard_bytes)
-    join = _Join(width, Fraction(threshold).limit_denominator(10**6), max_matches, shards)
-
-    sets = stored(_ordered_sets(with_shard(texts, shards), with_shard(originals, shards), join), "shingle-sets")
+    join, digests, originals, sets = _shingled(docs, width, threshold, max_matches, shard_bytes)
     groups = _link(sets.where("prefix > 0"), join).selectExpr("node AS doc_id", "root")
     per_text = originals.join(sets.select("doc_id", "size"), "doc_id").join(groups, "doc_id", "left")
     per_text = per_text.selectExpr("digest", "size", "coalesce(root, doc_id) AS root")
-    rows = digests.join(per_text, "digest")
-    return rows.selectExpr("doc_id", "size AS n_shingles", "if(size = 0, doc_id, root) AS component_id")
+    return _per_document(digests, per_text, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -90,6 +126,29 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return docs.join(followers, docs["doc_id"] == followers["doc_id"], "left_anti")
 
 
+def _shingled(
+    docs: DataFrame, width: int, threshold: float, max_matches: int, shard_bytes: int
+) -> tuple[_Join, DataFrame, DataFrame, DataFrame]:
+    """The join's settings, each document's ``digest``, the first document with each digest, and the sets of those."""
+    if width < 1 or max_matches < 1 or not 0 < threshold <= 1:
+        raise ValueError("The width and the number of matches must be positive, and the threshold in (0, 1].")
+    texts = identified(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    digests = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"))
+    digests = digests.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.sum("bytes").alias("bytes"))
+    digests = stored(digests, "digests")
+    originals = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "originals")
+    shards = shard_count(digests, F.col("bytes"), shard_bytes)
+    join = _Join(width, Fraction(threshold).limit_denominator(10**6), max_matches, shards)
+    sets = stored(_ordered_sets(with_shard(texts, shards), with_shard(originals, shards), join), "shingle-sets")
+    return join, digests, originals, sets
+
+
+def _per_document(digests: DataFrame, per_text: DataFrame, name: str) -> DataFrame:
+    """Hand the ``size`` and ``root`` of each text to its copies. One without shingles is its own root."""
+    rows = digests.join(per_text, "digest")
+    return rows.selectExpr("doc_id", "size AS n_shingles", f"if(size = 0, doc_id, root) AS {name}")
+
+
 def _ordered_sets(texts: DataFrame, originals: DataFrame, join: _Join) -> DataFrame:
     """Count in how many distinct texts each shingle is, and order every set by that.
 
@@ -193,15 +252,37 @@ def choose_matches(frequencies: np.ndarray, plain_prefix: int, max_matches: int)
     return int(np.argmin(holders[0] * (plain_prefix + matches - 1) + holders / matches * len(frequencies))) + 1
 
 
-def _link(sets: DataFrame, join: _Join) -> DataFrame:
-    """The connected components of all links between ``sets``.
+def _postings(sets: DataFrame) -> DataFrame:
+    """Each shingle of a set's plain prefix, with the ``rest`` of the set from there on.
 
-    A posting is a shingle of a set's plain prefix, with the ``rest`` of the set from there on: two sets that first
-    meet in it share no more than that.
+    Two sets that first meet in that shingle share no more than the rest.
     """
-    postings = sets.selectExpr(
+    return sets.selectExpr(
         "doc_id", "size", "size(shared) AS held", "posexplode(slice(shared, 1, prefix)) AS (place, shingle)"
     ).selectExpr("shingle", "doc_id", "size", "held - place AS rest", "1 - held / size AS own_share")
+
+
+def _in_tiles(postings: DataFrame, join: _Join) -> DataFrame:
+    """Postings ``a`` and ``b`` of one shingle, ``b`` of the smaller set. A frequent shingle spreads over many tasks."""
+    postings = postings.selectExpr("shingle", "struct(doc_id, size, rest) AS a")
+    tiles = postings.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.expr(f"ceil(count_if({_findable(join)}) / {_TILE}) AS tiles")
+    )
+    tiles = stored(tiles.where("holders > 1 AND tiles > 0").drop("holders"), "tiles")
+    postings = stored(postings.join(tiles, "shingle"), "postings")
+    index = postings.where(_findable(join)).selectExpr("shingle", "pmod(xxhash64(a.doc_id), tiles) AS tile", "a AS b")
+    probes = postings.selectExpr("shingle", "explode(sequence(0, tiles - 1)) AS tile", "a")
+    return probes.join(index, ["shingle", "tile"]).where(_B_IS_SMALLER)
+
+
+def _findable(join: _Join) -> str:
+    """SQL for whether posting ``a`` is early enough for the smaller set of a pair, whatever the other's size."""
+    return f"a.rest >= {join.overlap('a.size', 'a.size')}"
+
+
+def _link(sets: DataFrame, join: _Join) -> DataFrame:
+    """The connected components of all links between ``sets``."""
+    postings = _postings(sets)
     # The least edited holder of a shingle is the likeliest to link with all the others.
     centre = F.min(F.struct("own_share", (-F.col("rest") / F.col("size")).alias("late"), "doc_id", "size", "rest"))
     centres = postings.groupBy("shingle").agg(centre.alias("b"), F.count("*").alias("holders"))
@@ -210,9 +291,9 @@ def _link(sets: DataFrame, join: _Join) -> DataFrame:
 
     votes = _meetings(postings.where("a.doc_id != b.doc_id"), join)
     favourites = votes.groupBy("doc_id").agg(F.expr("max_by(other_id, struct(count, other_id)) AS other_id"))
-    groups = connected_components(_verified(favourites, sets, join))
+    groups = connected_components(_verified(favourites, sets, join).select("doc_id", "other_id"))
     candidates = _meetings(_across_groups(postings.drop("b"), groups, join), join)
-    return connected_components(groups.union(_verified(candidates, sets, join)))
+    return connected_components(groups.union(_verified(candidates, sets, join).select("doc_id", "other_id")))
 
 
 def _size_class(size: str) -> str:
@@ -225,8 +306,7 @@ def _across_groups(postings: DataFrame, groups: DataFrame, join: _Join) -> DataF
     Sets in a shingle's largest group only look for partners outside it, so that group never meets itself. A posting
     only looks among the sizes that its rest allows, so the heavily edited copies around a group do not meet it either.
     """
-    # The smaller set of a pair shares at least as much as it would with one of its own size.
-    findable = f"if(a.rest >= {join.overlap('a.size', 'a.size')}, {_size_class('a.size')}, NULL) AS size_class"
+    findable = f"if({_findable(join)}, {_size_class('a.size')}, NULL) AS size_class"
     grouped = postings.join(groups, F.col("a.doc_id") == F.col("node"), "left")
     grouped = stored(grouped.selectExpr("shingle", "a", "coalesce(root, a.doc_id) AS root", findable), "postings")
     per_group = grouped.groupBy("shingle", "root", "size_class").count()
@@ -243,8 +323,7 @@ def _across_groups(postings: DataFrame, groups: DataFrame, join: _Join) -> DataF
     probes = mixed.withColumn("size_class", F.explode("wanted"))
     probes = probes.withColumn("inside", F.expr("explode(if(inside, array(false), array(false, true)))"))
     index = mixed.selectExpr("shingle", "size_class", "inside", "a AS b", "root AS other_root")
-    smaller = "b.size < a.size OR b.size = a.size AND b.doc_id < a.doc_id"
-    return probes.join(index, ["shingle", "size_class", "inside"]).where(f"root != other_root AND ({smaller})")
+    return probes.join(index, ["shingle", "size_class", "inside"]).where(f"root != other_root AND ({_B_IS_SMALLER})")
 
 
 def _meetings(pairs: DataFrame, join: _Join) -> DataFrame:
@@ -254,7 +333,10 @@ def _meetings(pairs: DataFrame, join: _Join) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, join: _Join) -> DataFrame:
-    """The ``pairs`` that link. Whole sets are only fetched for those with enough matches in their longer prefixes."""
+    """The ``pairs`` that link, with both sizes and ``n_shared``.
+
+    Whole sets are only fetched for the pairs with enough matches in their longer prefixes.
+    """
 
     def with_both(ids: DataFrame, rows: DataFrame) -> DataFrame:
         others = rows.toDF("other_id", *(f"other_{name}" for name in rows.columns[1:]))
@@ -268,4 +350,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, join: _Join) -> DataFrame:
     )
     matching = with_both(pairs, heads).where(f"size(array_intersect({own}, {other})) >= {required}")
     whole = with_both(matching, sets.select("doc_id", "size", "shared"))
-    return whole.where(f"size(array_intersect(shared, other_shared)) >= {overlap}").select("doc_id", "other_id")
+    whole = evaluate_once(whole, n_shared="bigint(size(array_intersect(shared, other_shared)))")
+    return whole.where(f"n_shared >= {overlap}").select("doc_id", "other_id", "size", "other_size", "n_shared")

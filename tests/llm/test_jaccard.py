@@ -7,7 +7,7 @@ import pytest
 
 from rackwatt.llm import jaccard
 from rackwatt.llm.components import connected_components
-from rackwatt.llm.jaccard import choose_matches, drop_near_duplicates, near_duplicate_groups
+from rackwatt.llm.jaccard import choose_matches, drop_near_duplicates, near_duplicate_groups, similarity_join
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
 
 
@@ -20,9 +20,13 @@ def roots(nodes, links) -> dict[int, int]:
     return root
 
 
-def assert_matches_all_pairs(spark, texts, width=5, threshold="0.8", **options):
+def shingle_sets(texts, width) -> list[set]:
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in words]
+    return [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in words]
+
+
+def assert_matches_all_pairs(spark, texts, width=5, threshold="0.8", **options):
+    sets = shingle_sets(texts, width)
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= Fraction(threshold) * len(a | b)]
     expected = [(key, len(sets[key]), root) for key, root in roots(range(len(sets)), links).items()]
@@ -67,6 +71,28 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert sum(meetings) < 40 * len(texts)
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(5, "0.8"), (1, "0.65")])
+def test_the_join_has_every_link_between_different_texts(spark, monkeypatch, width, threshold):
+    monkeypatch.setattr(jaccard, "_TILE", 4)
+    chance, base, exact = random.Random(width), prose("base", 200), prose("exact", 104).split()
+    texts = [edited(base, seed, seed % 8) for seed in range(40)] + [base.upper(), *ODD_TEXTS, *ODD_TEXTS]
+    texts += [" ".join(exact[:words]) for words in (104, 84, 83, 84)]
+    texts += [" ".join(chance.sample(exact[:60], chance.randint(25, 52))) for _ in range(60)]
+    sets = shingle_sets(texts, width)
+    classes = [texts.index(text) if sets[key] else key for key, text in enumerate(texts)]
+    links = [
+        (i, j, len(a & b), len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if a and len(a & b) >= Fraction(threshold) * len(a | b)
+    ]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, base)])
+    found = similarity_join(docs, width, float(threshold))
+    assert sorted(found.links.collect()) == [link for link in links if set(link[:2]) <= set(classes)]
+    assert sorted(found.link_counts().collect()) == [
+        (key, len(own), classes[key], sum(key in link[:2] for link in links)) for key, own in enumerate(sets)
+    ]
+
+
 def test_a_prefix_grows_only_while_the_next_shingle_is_cheap():
     assert choose_matches(np.full(100, 50), 10, 8) == 8
     assert choose_matches(np.array([50] * 12 + [10**6] * 88), 10, 8) == 3
@@ -84,6 +110,7 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert similarity_join(documents(spark, [])).link_counts().count() == 0
 
 
 def test_components_of_long_paths_and_random_links(spark):
