@@ -2,14 +2,17 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackwatt.llm.arrays import slices
 from rackwatt.scratch import scratch_path
+from rackwatt.sinks.files import Folder
 
 # The text that one Python call holds at a time. Its working arrays are about twenty times as large.
 SHARD_BYTES = 4 << 20
@@ -18,6 +21,9 @@ _ROW_BYTES = 64
 _VECTOR_PARTS = 64
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that ``stored`` has made in the innermost ``temporary_steps``.
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
@@ -63,9 +69,24 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder, where the loss of an executor cannot take them."""
     path = scratch_path(rows.sparkSession, name)
     write_parquet(rows, path)
+    _steps.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that ``stored`` made in it. Write out any result before that."""
+    made: list[str] = []
+    outer = _steps.set(made)
+    try:
+        yield
+    finally:
+        _steps.reset(outer)
+        for path in made:
+            parent, _, own = path.rpartition("/")
+            Folder(spark, parent).remove(own)
+
+
 def sum_vectors(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Add up ``measure`` over all slices of ``rows``, which have a ``text``.
 
