@@ -17,10 +17,14 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def follow_line_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The stream of lines under a folder, for ``number_lines``. Files should be named in the order that they land."""
+    """The stream of lines under a folder, for ``number_lines``. Files should be named in the order that they land.
+
+    A line's ``received_at`` is the time at which its file was written.
+    """
     apply_defaults(spark)
     reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    return reader.text(path, recursiveFileLookup=True).selectExpr(*_COLUMNS)
+    files = reader.text(path, recursiveFileLookup=True)
+    return files.selectExpr(*_COLUMNS, "_metadata.file_modification_time AS received_at")
 
 
 def number_lines(lines: DataFrame, first: int = 0, store: Store = materialize) -> DataFrame:

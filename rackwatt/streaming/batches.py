@@ -17,10 +17,14 @@ from rackwatt.frames import with_columns
 from rackwatt.operators.joins import lookup
 from rackwatt.scratch import cached, staged
 from rackwatt.sinks.tables import Table, results_table, span_of
+from rackwatt.sources.line_files import number_lines
 
 # The arrival number of rows carried over from earlier batches, which puts them before every new row.
 CARRIED = f"{-(2**63)}L"
 
+# Each batch numbers its lines from its own multiple of this, so that no two lines share an arrival number.
+_LINES_PER_BATCH = 1 << 35
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -55,6 +59,10 @@ class MicroBatch:
         """``materialize`` until the batch is over, so that a stream leaves no scratch folders behind."""
         return self._cleanup.enter_context(staged(rows))
 
+    def numbered(self, lines: DataFrame) -> DataFrame:
+        """This batch's ``lines`` from ``follow_line_files``, with a ``seq`` above those of all earlier batches."""
+        return number_lines(lines, self.number * _LINES_PER_BATCH, self.store)
+
     def resume(self, name: str, rows: DataFrame, arrival: str | None = None) -> DataFrame:
         """``rows`` and those that the last batch carried over as ``name``, which get the lowest ``arrival``."""
         state = self._state(name)

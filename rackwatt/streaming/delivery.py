@@ -16,15 +16,12 @@ from rackwatt.sinks.buckets import Delivery, deliver
 from rackwatt.sinks.line_protocol import render_metrics
 from rackwatt.sinks.quarantine import quarantine, report_table, shed_payloads
 from rackwatt.sources.inventory import read_pod_labels
-from rackwatt.sources.line_files import follow_line_files, number_lines
+from rackwatt.sources.line_files import follow_line_files
 from rackwatt.sources.line_protocol import parse_lines
 from rackwatt.sources.tables import read_table
 from rackwatt.streaming import operators
 from rackwatt.streaming.batches import CATCH_UP, MicroBatch, Pace, start_stream
 
-# Each batch numbers its lines from its own multiple of this, so that no two lines share an arrival number.
-_LINES_PER_BATCH = 1 << 35
-
 
 def start_line_delivery(
     spark: SparkSession,
@@ -46,7 +43,7 @@ def start_line_delivery(
     folders = {"sensor": sensor_text, "exporter": exporter_text, "container": container_text}
 
     def process(batch: MicroBatch) -> None:
-        lines = number_lines(batch.rows, batch.number * _LINES_PER_BATCH, batch.store)
+        lines = batch.numbered(batch.rows.drop("received_at"))
         sensors, exports, containers = (parse_lines(lines.where(f"feed = '{feed}'").drop("feed")) for feed in folders)
         sensors = batch.keep(energy.sensor_lines(sensors))
         exports = batch.keep(route_lines(exports).drop("raw_fields"))

@@ -1,4 +1,7 @@
-"""The three line processors as streams: ingest, energy and pod labels."""
+"""The three line processors as streams: ingest, energy and pod labels.
+
+Each follows its own feed of ``metric_lines`` or, with ``text``, a folder of line-protocol files at that location.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,7 @@ from rackwatt.plans.pods import publish_labelled
 from rackwatt.sinks.quarantine import quarantine, report_table
 from rackwatt.sinks.tables import Span, Table, span_of
 from rackwatt.sources.inventory import pod_sightings
+from rackwatt.sources.line_files import follow_line_files
 from rackwatt.sources.line_protocol import parse_lines
 from rackwatt.sources.tables import read_stream
 from rackwatt.streaming import operators
@@ -26,32 +30,47 @@ from rackwatt.streaming.batches import CATCH_UP, MicroBatch, Pace, start_stream
 _LONG_AGO = -(10**10)
 
 
-def _follow_feed(spark: SparkSession, metric_lines: str, feed: str, pace: Pace) -> DataFrame:
+def _follow_feed(spark: SparkSession, metric_lines: str, feed: str, pace: Pace, text: bool) -> DataFrame:
+    if text:
+        return follow_line_files(spark, metric_lines, pace.max_files)
     return read_stream(spark, "metric_lines", metric_lines, pace.max_files).where(is_in("feed", [feed])).drop("feed")
 
 
+def _new_lines(batch: MicroBatch, lines: DataFrame, text: bool) -> DataFrame:
+    """Each arrival that no earlier batch had, once. A text file is only read once, so its lines need no log."""
+    return batch.numbered(lines) if text else batch.unseen(drop_copies(lines), ["seq"])
+
+
 def start_ingest(
-    spark: SparkSession, metric_lines: str, output: str, key_spec: KeySpec = KEY_TAGS, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    metric_lines: str,
+    output: str,
+    key_spec: KeySpec = KEY_TAGS,
+    pace: Pace = CATCH_UP,
+    text: bool = False,
 ) -> StreamingQuery:
     """Append each exporter line to its measurement's table exactly once, however late it or a copy of it comes."""
 
     def process(batch: MicroBatch) -> None:
-        write_by_measurement(parse_lines(batch.unseen(drop_copies(batch.rows), ["seq"])), output, key_spec, batch.token)
+        write_by_measurement(parse_lines(_new_lines(batch, batch.rows, text)), output, key_spec, batch.token)
 
-    return start_stream(_follow_feed(spark, metric_lines, "exporter", pace), process, output, pace)
+    return start_stream(_follow_feed(spark, metric_lines, "exporter", pace, text), process, output, pace)
 
 
-def start_energy(spark: SparkSession, metric_lines: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_energy(
+    spark: SparkSession, metric_lines: str, output: str, pace: Pace = CATCH_UP, text: bool = False
+) -> StreamingQuery:
     """Turn sensor lines into server, CPU and GPU joules, closing an interval when the next time arrives."""
 
     def process(batch: MicroBatch) -> None:
-        lines = batch.keep(energy.sensor_lines(parse_lines(drop_copies(batch.rows))))
+        arrived = batch.numbered(batch.rows) if text else drop_copies(batch.rows)
+        lines = batch.keep(energy.sensor_lines(parse_lines(arrived)))
         batch.submit(quarantine, output, rejected_lines(lines), token=batch.token)
         readings = energy.power_readings(lines)
         joules = operators.energy_joules(batch, readings, energy.OUTPUT_KEYS, energy.PARTS, energy.UNITS)
         energy.publish_joules(joules, output, batch.token)
 
-    return start_stream(_follow_feed(spark, metric_lines, "sensor", pace), process, output, pace)
+    return start_stream(_follow_feed(spark, metric_lines, "sensor", pace, text), process, output, pace)
 
 
 def match_pods_as_received(points: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -85,19 +104,24 @@ def _sightings_in_force(batch: MicroBatch, new: DataFrame, received: Span) -> Da
 
 
 def start_pod_labels(
-    spark: SparkSession, metric_lines: str, container_listings: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    metric_lines: str,
+    container_listings: str,
+    output: str,
+    pace: Pace = CATCH_UP,
+    text: bool = False,
 ) -> StreamingQuery:
     """Label container lines from a pod table that grows as listings land.
 
     Listings are never held back by ``pace``, so a line sees every listing that landed no later than it did.
     """
-    lines = _follow_feed(spark, metric_lines, "container", pace)
+    lines = _follow_feed(spark, metric_lines, "container", pace, text)
     listings = read_stream(spark, "container_listings", container_listings)
 
     def process(batch: MicroBatch) -> None:
         new_listings = batch.rows.where("listing_id IS NOT NULL").select(*listings.columns)
-        new_lines = drop_copies(batch.rows.where("seq IS NOT NULL").select(*lines.columns))
-        parsed = batch.keep(parse_lines(batch.unseen(new_lines, ["seq"])).drop("fields"))
+        new_lines = _new_lines(batch, batch.rows.where("listing_id IS NULL").select(*lines.columns), text)
+        parsed = batch.keep(parse_lines(new_lines).drop("fields"))
         batch.submit(quarantine, output, rejected_lines(parsed), token=batch.token)
         sightings = _sightings_in_force(batch, pod_sightings(new_listings), span_of(parsed, "received_at"))
         matched = batch.keep(match_pods_as_received(parsed.drop("line", "error"), sightings))
