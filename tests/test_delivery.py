@@ -1,5 +1,7 @@
 import json
+from operator import length_hint
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,12 +10,13 @@ from rackwatt.catalogue import POWER_GAUGE, SERVER_KWH
 from rackwatt.frames import summarize
 from rackwatt.queries import decoding, jobs
 from rackwatt.queries.deliveries import record_lines, recorded_points
+from rackwatt.sinks import buckets
 from rackwatt.sinks.buckets import Delivery, write_buckets
 from rackwatt.sinks.quarantine import quarantine_table, report_table
 from rackwatt.sinks.tables import Table
 from rackwatt.streaming.delivery import start_line_delivery
 from tests import site
-from tests.rows import SECOND, frame, land, values
+from tests.rows import SECOND, data_files, frame, land, values
 
 LINES = [(bucket, f"m v=1 {number}") for number, bucket in enumerate(["big"] * 500 + ["", "small"] * 3)]
 
@@ -31,6 +34,23 @@ def test_every_line_is_in_exactly_one_batch_of_its_bucket(lines, output):
     assert [receipt[:2] for receipt in receipts] == [(bucket, len(batch)) for bucket, batch in batches]
 
 
+def test_long_acknowledgements_are_stored_so_that_a_reader_holds_few_at_once(spark, output):
+    many = spark.range(100_000, numPartitions=1).selectExpr("string(id % 2) AS facility_id", "'m v=1 ' || id AS line")
+    assert values(write_buckets(many, record_lines, output), "points") == [1000] * 100
+    (file,) = map(pq.read_metadata, data_files(output))
+    assert max(file.row_group(number).num_rows for number in range(file.num_row_groups)) <= 32
+
+
+def test_few_lines_wait_however_many_buckets_there_are(monkeypatch):
+    monkeypatch.setattr(buckets, "_WAITING_LINES", 50)
+    given = [(str(number % 40), str(number)) for number in range(1010)]
+    unread, sent = iter(given), []
+    for bucket, batch in buckets._batches(unread, 10):
+        assert len(given) - length_hint(unread) - len(sent) <= 50
+        sent += [(bucket, line) for line in batch]
+    assert sorted(sent) == sorted(given)
+
+
 def test_a_passing_failure_is_retried(lines, output):
     tried = set()
 
