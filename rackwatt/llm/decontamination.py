@@ -49,9 +49,8 @@ class Search:
     ``min_quote_words`` in a row, however small a part of the item that is. Items of under ``min_item_words`` occur by
     chance and are not looked for.
 
-    The space is fitted to all items and to about ``fit_documents`` documents, chosen by a hash of their id. Word
-    frequencies and the search cover every document. Items are broadcast in blocks of about ``block_bytes``, and each
-    block reads the corpus again.
+    The space is fitted to all items and all documents. Items are broadcast in blocks of about ``block_bytes``, and
+    each block reads the corpus again.
     """
 
     rank: int = 128
@@ -62,7 +61,6 @@ class Search:
     min_answer: float = 0.8
     min_quote_words: int = 13
     min_item_words: int = 5
-    fit_documents: int = 1000
     block_bytes: int = 2 << 20
 
 
@@ -85,10 +83,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     )
     items = stored(items.distinct(), "items")
     blocks = math.ceil(_bytes(items.selectExpr("concat_ws('', text, answer) AS text")) / search.block_bytes)
-    one_in = math.ceil(max(texts.count(), 1) / search.fit_documents)
-    sample = stored(texts.where(F.xxhash64("doc_id") % one_in == 0).select("text"), "fit-sample")
+    corpus_bytes = _bytes(texts)
     found = [
-        stored(_search_block(texts, sample, block, search), "leaks")
+        stored(_search_block(texts, corpus_bytes, block, search), "leaks")
         for number in range(blocks)
         if len(block := items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow())
     ]
@@ -135,14 +132,14 @@ def _bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _search_block(texts: DataFrame, sample: DataFrame, items: pa.Table, search: Search) -> DataFrame:
+def _search_block(texts: DataFrame, corpus_bytes: int, items: pa.Table, search: Search) -> DataFrame:
     spark, items = texts.sparkSession, items.sort_by([("text", "ascending"), ("item_id", "ascending")])
     vocabulary = np.unique(Words.folded(items["text"]).hashes())
     idf = inverse_frequencies(texts, vocabulary)
-    # However much larger the sample is, it weighs no more in the fit than the items do.
-    sample = sample.withColumn("weight", F.lit(min(items["text"].nbytes / max(_bytes(sample), 1), 1.0)))
+    # However much larger the corpus is, it weighs no more in the fit than the items do.
+    corpus = texts.select("text", F.lit(min(items["text"].nbytes / max(corpus_bytes, 1), 1.0)).alias("weight"))
     own = spark.createDataFrame(items.select(["text"])).withColumn("weight", F.lit(1.0))
-    term_vectors = fit_term_vectors(spread(sample.union(own)), vocabulary, idf, search.rank)
+    term_vectors = fit_term_vectors(spread(corpus.union(own)), vocabulary, idf, search.rank)
     shared = spark.sparkContext.broadcast((items, vocabulary, idf, term_vectors))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """A latent semantic space of short passages, from a distributed randomised SVD of their TF-IDF vectors."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rackwatt.llm.arrays import changes, offsets_of, ranges
-from rackwatt.llm.corpus import sum_vectors
+from rackwatt.llm.arrays import changes, offsets_of, pack, ranges, slices, unpack
+from rackwatt.llm.corpus import stored, sum_vectors, temporary_steps
 from rackwatt.llm.words import Words
 
 # A passage starts every so many words and is twice as long.
@@ -18,7 +19,7 @@ STRIDE = 12
 _MAX_TERMS = 1 << 16
 _OVERSAMPLING = 8
 _POWER_ITERATIONS = 2
-_PASSAGES_AT_ONCE = 512
+_PASSAGES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -77,10 +78,11 @@ def inverse_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
 def embed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     """The sum of each passage's term vectors."""
-    vectors = np.zeros((len(terms), term_vectors.shape[1]), np.float32)
+    vectors, ones = np.empty((len(terms), term_vectors.shape[1]), np.float32), np.ones(terms.shape[1], np.float32)
     for first in range(0, len(terms), _PASSAGES_AT_ONCE):
-        for column in terms[first : first + _PASSAGES_AT_ONCE].T:
-            vectors[first : first + _PASSAGES_AT_ONCE] += term_vectors.take(column, axis=0)
+        part = slice(first, first + _PASSAGES_AT_ONCE)
+        sums = vectors[part].ravel()
+        np.matmul(ones, term_vectors.take(terms[part].T, axis=0).reshape(len(ones), len(sums)), out=sums)
     return vectors
 
 
@@ -98,28 +100,78 @@ def fit_term_vectors(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray,
     so that the few that stand for a language's commonest words do not decide every cosine.
     """
     product = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING))
-    for _ in range(_POWER_ITERATIONS + 1):
-        basis = np.linalg.qr(product)[0]
-        product = _gram_product(texts, vocabulary, idf, basis)
+    with temporary_steps(texts.sparkSession):
+        matrix = stored(_passage_matrix(texts, vocabulary, idf), "passages")
+        for _ in range(_POWER_ITERATIONS + 1):
+            basis = np.linalg.qr(product)[0]
+            product = _gram_product(matrix, idf, basis)
     variances, rotation = np.linalg.eigh(basis.T @ product)
     leading = np.flatnonzero(variances > 1e-6 * max(variances[-1], 1e-6))[::-1][:rank]
     axes = basis @ rotation[:, leading] / np.sqrt(np.maximum(variances[leading], 1))
     return (idf[:, None] * axes).astype(np.float32)
 
 
-def _gram_product(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast((idf[:, None] * basis).astype(np.float32))
+def _passage_matrix(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray) -> DataFrame:
+    """The rows of ``A``, packed by text so that its words are only looked up once.
+
+    ``strides`` has the terms, ``STRIDE`` at a time, and a passage is two neighbouring strides. For each stride,
+    ``scales`` has the weight of the passage that starts there over its squared length, or 0 if none does.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            passages = Passages.of(batch["text"], vocabulary)
+            bounds = offsets_of(np.bincount(passages.owners, minlength=len(batch)) + 1)
+            firsts = np.arange(len(passages.terms)) + passages.owners
+            strides, scales = np.zeros((bounds[-1], STRIDE), np.int32), np.zeros(bounds[-1], np.float32)
+            strides[firsts], strides[firsts + 1] = np.hsplit(passages.terms, 2)
+            lengths = _squared_lengths(passages.terms, idf)
+            scales[firsts] = batch["weight"].to_numpy()[passages.owners] / np.where(lengths > 0, lengths, np.inf)
+            yield pa.record_batch({"strides": pack(strides.ravel(), bounds * STRIDE), "scales": pack(scales, bounds)})
+
+    return texts.mapInArrow(cut, "strides binary, scales binary")
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF vector."""
+    ordered = np.sort(terms).ravel()
+    opens = changes(ordered)
+    opens[:: terms.shape[1]] = True
+    firsts = np.flatnonzero(opens)
+    values = np.diff(firsts, append=len(ordered)) * idf.take(ordered[firsts])
+    return np.bincount(firsts // terms.shape[1], values**2, len(terms))
+
+
+def _sum_by_term(terms: np.ndarray, vectors: np.ndarray, width: int) -> np.ndarray:
+    """The transpose of ``embed``: for each term but 0, the sum of the ``vectors`` of the rows where it stands.
+
+    The last of ``vectors`` has to be zero.
+    """
+    places = np.flatnonzero(terms)
+    known = terms.ravel()[places].astype(np.int64)
+    counts = np.bincount(known, minlength=width)
+    firsts = offsets_of(-(-counts // STRIDE))
+    # Each term's rows are listed in lines of equal length, filled up with the last row, which embed adds up fast.
+    rows = np.full((firsts[-1], STRIDE), len(vectors) - 1)
+    rows.ravel()[ranges(firsts[:-1] * STRIDE, counts)] = np.sort(known << 32 | places // terms.shape[1]) & 0xFFFFFFFF
+    sums = np.zeros((width, vectors.shape[1]), np.float32)
+    sums[counts > 0] = np.add.reduceat(embed(rows, vectors), firsts[:-1][counts > 0])
+    return sums
+
+
+def _gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    shared = matrix.sparkSession.sparkContext.broadcast((idf[:, None] * basis).astype(np.float32))
 
     def multiply(batch: pa.RecordBatch) -> np.ndarray:
-        passages = Passages.of(batch["text"], vocabulary)
-        rows, places = np.nonzero(passages.terms)
-        cells, counts = np.unique(rows << 32 | passages.terms[rows, places], return_counts=True)
-        rows, terms = cells >> 32, cells & 0xFFFFFFFF
-        values = counts * idf[terms]
-        values *= batch["weight"].to_numpy()[passages.owners[rows]] / np.bincount(rows, values**2)[rows]
-        projected = np.ascontiguousarray(embed(passages.terms, shared.value).T)
-        return np.stack([np.bincount(terms, values * axis[rows], len(idf)) for axis in projected], axis=1)
-
-    product = sum_vectors(texts, multiply, basis.shape)
+        strides = np.pad(unpack(batch["strides"], np.int32)[0], (0, STRIDE)).reshape(-1, STRIDE)
+        vectors = embed(strides, shared.value)
+        projected = vectors[:-1] + vectors[1:]
+        projected *= unpack(batch["scales"], np.float32)[0][:, None]
+        # A stride belongs to the passage that it starts and to the one that it ends.
+        vectors[:-1], vectors[-1] = projected, 0
+        vectors[1:] += projected
+        return _sum_by_term(strides, vectors, len(shared.value))
+
+    product = sum_vectors(matrix, multiply, basis.shape, "strides")
     shared.unpersist()
-    return product
+    return idf[:, None] * product

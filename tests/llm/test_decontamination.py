@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rackwatt.llm import decontamination
 from rackwatt.llm.decontamination import Search, common_subsequence, drop_contaminated, find_leaks, flag_contaminated
 from rackwatt.llm.latent import Passages, fit_term_vectors, inverse_frequencies, unit
 from rackwatt.llm.words import Words
@@ -41,6 +42,31 @@ def test_the_latent_space_is_that_of_an_exact_svd(spark):
     assert np.linalg.svd(fitted @ exact.T)[1].min() > 0.999
 
 
+def test_a_space_of_full_rank_whitens_the_weighted_passages_of_texts_of_any_length(spark):
+    chance, words = random.Random(2), [f"w{number}" for number in range(9)]
+    texts = [" ".join(chance.choices(words, k=length)) for length in range(90)] + ["unknown words only"]
+    rows = documents(spark, enumerate(texts)).selectExpr("text", "1D + doc_id % 3 AS weight").repartition(3)
+    vocabulary, idf = np.unique(Words.folded(pa.array(words[:6])).hashes()), np.arange(7) ** 0.2
+    passages = Passages.of(pa.array(texts), vocabulary)
+    matrix = unit(np.stack([np.bincount(terms, minlength=len(idf)) * idf for terms in passages.terms]))
+    latent = matrix[:, 1:] @ (fit_term_vectors(rows, vocabulary, idf, 6)[1:] / idf[1:, None])
+    assert np.allclose(latent.T * (1 + passages.owners % 3) @ latent, np.eye(6), atol=1e-4)
+
+
+def test_the_space_is_fitted_to_every_document(spark, monkeypatch):
+    fitted = []
+
+    def fit(texts, *more):
+        fitted.extend(row.text for row in texts.where("weight > 0").collect())
+        return fit_term_vectors(texts, *more)
+
+    monkeypatch.setattr(decontamination, "fit_term_vectors", fit)
+    texts = [prose(key, 20) for key in range(2500)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, texts[7])]))
+    assert [row[:2] for row in leaks.collect()] == [(7, 1)]
+    assert sorted(fitted) == sorted([*texts, texts[7]])
+
+
 def test_the_search_finds_what_checking_every_passage_finds(spark):
     items = [prose(f"item {number}", 12 + number % 50) for number in range(150)]
     planted = {key: edited(items[key], key, len(items[key].split()) * (key % 4) // 10) for key in range(60)}
