@@ -78,15 +78,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is written to a new scratch folder and read by the next."""
+    return run_stages(read_corpus_table(spark, sf_dir, "documents"), STAGES, sf_dir, scratch_path(spark, "stages"))
 
-    The results go to a new scratch folder, or under ``work``. There, a later run over the same input files goes on
-    after the last stage that finished.
-    """
+
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """``run`` with the results under ``work``. Over the same input files it goes on after the last finished stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    if work is None:
-        return run_stages(docs, STAGES, sf_dir, scratch_path(spark, "stages"))
     version = input_version(docs, *(read_corpus_table(spark, sf_dir, table) for table in ("labels", "benchmark")))
     return run_stages(docs, STAGES, sf_dir, f"{work}/{version}")
 
@@ -100,7 +99,9 @@ def main() -> None:
     folders = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rackwatt").setLevel(logging.INFO)
-    assemble_sequences(run(build_session(), folders.input, folders.work), window=2048).write.parquet(folders.output)
+    spark = build_session()
+    pieces = run(spark, folders.input) if folders.work is None else resume(spark, folders.input, folders.work)
+    assemble_sequences(pieces, window=2048).write.parquet(folders.output)
 
 
 if __name__ == "__main__":

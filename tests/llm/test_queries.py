@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from rackwatt.llm import queries, queries_sql
+from rackwatt.llm import decontamination, queries, queries_sql
 from rackwatt.llm.corpus import stored
 from rackwatt.llm.tokenizer import vocabulary_file
 from tests.comparison import assert_same_rows
@@ -65,3 +65,12 @@ def test_each_stage_removes_what_it_is_for(spark, output):
 def test_the_pipeline_runs_on_no_documents(spark, output):
     write_tables(spark, output, [], prose("item", 30))
     assert corpus_pipeline.run(spark, output).count() == 0
+
+
+def test_the_leak_stage_learns_from_every_document_that_reaches_it(spark, output, monkeypatch):
+    fitted, fit = [], decontamination.fit_term_vectors
+    monkeypatch.setattr(decontamination, "fit_term_vectors", lambda *given: fitted.append(given[0]) or fit(*given))
+    write_tables(spark, output, [(key, prose(key, 20)) for key in range(2500)], prose(7, 20))
+    docs = queries.read_corpus_table(spark, output, "documents")
+    assert corpus_pipeline.without_benchmark_leaks(spark, docs, output).count() == 2499
+    assert [texts.count() for texts in fitted] == [2501]
