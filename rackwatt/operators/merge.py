@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.numbers import is_finite
 from rackwatt.functions.tags import filling
-from rackwatt.operators.ordered import latest_by_key
+from rackwatt.operators.ordered import hot_series, latest_by_key
 from rackwatt.operators.transforms import with_tag_text
 
 POINT_KEYS = ("measurement", "tags", "ts_ns")
@@ -17,13 +17,20 @@ def as_writes(points: DataFrame, site_columns: Sequence[str] = ()) -> DataFrame:
     """Points as ``measurement``, tag text, ``ts_ns`` and ``writes``: a list of ``field``, ``seq`` and ``value``.
 
     ``site_columns`` fill absent tags. Of the rows of a point that have the same numeric fields only the last is kept,
-    so however often a point is sent, few of its rows are left to gather.
+    so however often a point is sent, few of its rows are left to gather. The rows of a point end up in one task, so
+    ``merge_writes`` needs no second shuffle. This runs a job to find hot instants, whose rows are combined first.
     """
     numbers = f"filter(map_entries(fields), _field -> {is_finite('_field.value')})"
     writes = f"transform({numbers}, _field -> struct(_field.key AS field, seq AS seq, _field.value AS value))"
     rows = with_tag_text(points, filling(site_columns)).selectExpr(*POINT_KEYS, "seq", f"{writes} AS writes")
-    rows = with_columns(rows, _names="sort_array(writes.field)")
-    return latest_by_key(rows, [*POINT_KEYS, "_names"], ["seq"]).drop("_names", "seq").where("size(writes) > 0")
+    if hot := hot_series(points, ["measurement", "ts_ns"]):
+        rows = rows.where(f"NOT {hot}").unionByName(_last_of_same_fields(rows.where(hot)))
+    return _last_of_same_fields(rows.repartition(*POINT_KEYS)).drop("seq").where("size(writes) > 0")
+
+
+def _last_of_same_fields(rows: DataFrame) -> DataFrame:
+    named = with_columns(rows, _names="sort_array(writes.field)")
+    return latest_by_key(named, [*POINT_KEYS, "_names"], ["seq"]).drop("_names")
 
 
 def merge_writes(points: DataFrame) -> DataFrame:

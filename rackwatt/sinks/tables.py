@@ -10,6 +10,7 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple, Self
 from weakref import WeakValueDictionary
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
 from rackwatt.frames import with_columns
+from rackwatt.functions.text import any_of
 from rackwatt.functions.times import event_time, utc_day
 from rackwatt.operators.joins import lookup
 from rackwatt.operators.ordered import latest_by_key
@@ -53,6 +55,14 @@ def span_of(rows: DataFrame, column: str) -> Span:
     return Span(*rows.selectExpr(f"nvl(bigint(min({column})), 1)", f"nvl(bigint(max({column})), 0)").first())
 
 
+def _overlaps(spans: Sequence[Span]) -> list[Span]:
+    """Spans that together hold just the values that lie in two or more of ``spans``."""
+    ordered = sorted(filter(None, spans))
+    reaches = accumulate((span.high for span in ordered[:-1]), max)
+    shared = (Span(span.low, min(span.high, reach)) for span, reach in zip(ordered[1:], reaches, strict=True))
+    return list(filter(None, shared))
+
+
 class Load(NamedTuple):
     """One write to a table. It takes the place of the loads at the positions from ``since`` up to its own."""
 
@@ -248,7 +258,8 @@ class KeyedTable(Table):
     """A table with one row per key. A load holds only the rows that changed, and the newest load of a key counts.
 
     ``time_column`` names a key, in nanoseconds or a timestamp, by whose days the table is laid out, so that a merge
-    reads only its own span of time. Writes keep the number of loads limited.
+    reads only its own span of time, and keys are only compared where the spans of loads overlap. Writes keep the
+    number of loads limited.
     """
 
     def __init__(
@@ -270,6 +281,7 @@ class KeyedTable(Table):
         """The current rows that agree with any of ``rows`` in the key ``columns``."""
         loads = self.loads()
         versions = self._scan(loads, self._span(rows, columns) if span is None else span)
+        rows = rows.where(self._during([load.span for load in loads], columns))
         wanted = rows.select(*columns) if set(columns) == set(self.keys) else rows.select(*columns).distinct()
         return _present(self._newest(lookup(versions, wanted, columns, "left_semi"), loads))
 
@@ -309,7 +321,10 @@ class KeyedTable(Table):
 
     def _changes(self, stored: DataFrame, incoming: DataFrame, combine: Combine, shared: Sequence[str]) -> DataFrame:
         # Most rows of a load are new, and those need no second look.
-        new, contested = (lookup(incoming, stored.select(*shared), shared, how) for how in ("left_anti", "left_semi"))
+        known_time = self._during([load.span for load in self.loads()], shared)
+        doubtful = incoming.where(known_time)
+        new, contested = (lookup(doubtful, stored.select(*shared), shared, how) for how in ("left_anti", "left_semi"))
+        new = new.unionByName(incoming.where(f"NOT {known_time}"))
         both = with_columns(stored, _incoming="false").unionByName(with_columns(contested, _incoming="true"))
         merged = combine(both).drop("_incoming")
         changes = with_columns(new.unionByName(lookup(merged, stored, merged.columns, "left_anti")), _deleted="false")
@@ -318,6 +333,13 @@ class KeyedTable(Table):
         gone = lookup(stored, merged.select(*self.keys), self.keys, "left_anti")
         return changes.unionByName(with_columns(gone, _deleted="true"))
 
+    def _during(self, spans: Sequence[Span], columns: Sequence[str]) -> str:
+        """False for the rows whose time, if that is one of ``columns``, lies outside all ``spans``. Never null."""
+        if self.sort_by not in columns:
+            return "true"
+        inside = (f"bigint({self.sort_by}) BETWEEN {low}L AND {high}L" for low, high in spans)
+        return any_of([f"{self.sort_by} IS NULL", *inside])
+
     def _span(self, rows: DataFrame, columns: Sequence[str]) -> Span | None:
         return span_of(rows, self.sort_by) if self.sort_by in columns else None
 
@@ -325,7 +347,11 @@ class KeyedTable(Table):
         super()._write(rows if "_deleted" in rows.columns else with_columns(rows, _deleted="false"), since, token, span)
 
     def _newest(self, versions: DataFrame, loads: Sequence[Load]) -> DataFrame:
-        return (latest_by_key(versions, self.keys, ["load"]) if len(loads) > 1 else versions).drop("load")
+        if len(loads) < 2:
+            return versions.drop("load")
+        contested = self._during(_overlaps([load.span for load in loads]), self.keys)
+        newest = latest_by_key(versions.where(contested), self.keys, ["load"])
+        return newest.unionByName(versions.where(f"NOT {contested}")).drop("load")
 
     def _combined(self, loads: Sequence[Load], span: Span | None) -> DataFrame:
         return self._newest(self._scan(loads, span), loads)
