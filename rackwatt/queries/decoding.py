@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rackwatt.catalogue import SITE_TAGS
 from rackwatt.frames import summarize, with_columns
 from rackwatt.functions.tags import tag_text
-from rackwatt.operators.ordered import drop_copies
+from rackwatt.operators.ordered import drop_copies, drop_stored_copies
 from rackwatt.plans.host import gauge_metrics
 from rackwatt.plans.validation import run_validation
 from rackwatt.queries.inputs import load, locate
@@ -79,7 +79,7 @@ def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host points, with their site tags, as the lines that were exported."""
-    points = drop_copies(load(spark, data_dir, "host_points"))
+    points = drop_stored_copies(load(spark, data_dir, "host_points"))
     return line_protocol.write_line_protocol(points, scratch_path(spark, "export"), SITE_TAGS, "host_points")
 
 
