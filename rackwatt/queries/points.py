@@ -7,7 +7,7 @@ from rackwatt.frames import with_columns
 from rackwatt.functions.numbers import parse_number
 from rackwatt.functions.tags import tag_text
 from rackwatt.operators import enrich, joins, rules, selectors, transforms
-from rackwatt.operators.ordered import drop_copies
+from rackwatt.operators.ordered import drop_stored_copies
 from rackwatt.operators.selectors import Scope, Selector
 from rackwatt.plans import facility, intervals
 from rackwatt.queries.decoding import read_series_export
@@ -43,7 +43,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unique_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_copies(_points(spark, data_dir))
+    return drop_stored_copies(_points(spark, data_dir))
 
 
 def _heads(points: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def _fields(points: DataFrame) -> DataFrame:
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exporter samples that match one of ``SELECTORS``."""
-    samples = drop_copies(selectors.select_series(load(spark, data_dir, "exporter_samples"), SELECTORS))
+    samples = drop_stored_copies(selectors.select_series(load(spark, data_dir, "exporter_samples"), SELECTORS))
     return samples.selectExpr("seq", "measurement", f"{tag_text()} AS tags", "ts_ns", "fields['value'] AS raw_value")
 
 
@@ -67,29 +67,31 @@ def apply_point_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the probes that measure power."""
-    return _heads(drop_copies(selectors.filter_measurement(_points(spark, data_dir), ["powerstat_*", "nvidia_smi"])))
+    chosen = selectors.filter_measurement(_points(spark, data_dir), ["powerstat_*", "nvidia_smi"])
+    return _heads(drop_stored_copies(chosen))
 
 
 def filter_tag_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the power and fan sensors."""
-    return _heads(drop_copies(selectors.filter_tag_pass(_points(spark, data_dir), {"name": [POWER_SENSOR, "fan*"]})))
+    chosen = selectors.filter_tag_pass(_points(spark, data_dir), {"name": [POWER_SENSOR, "fan*"]})
+    return _heads(drop_stored_copies(chosen))
 
 
 def filter_tag_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points without the network probe's sum over all interfaces."""
-    return _heads(drop_copies(selectors.filter_tag_drop(_points(spark, data_dir), {"interface": "all"})))
+    return _heads(drop_stored_copies(selectors.filter_tag_drop(_points(spark, data_dir), {"interface": "all"})))
 
 
 def filter_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that name a package and carry its CPU or memory power."""
     return _heads(
-        drop_copies(selectors.filter_present(_points(spark, data_dir), ["package"], [PACKAGE_POWER, DRAM_POWER]))
+        drop_stored_copies(selectors.filter_present(_points(spark, data_dir), ["package"], [PACKAGE_POWER, DRAM_POWER]))
     )
 
 
 def include_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte and packet counters of the points."""
-    return _fields(drop_copies(transforms.include_fields(_points(spark, data_dir), ["bytes_*", "packets_*"])))
+    return _fields(drop_stored_copies(transforms.include_fields(_points(spark, data_dir), ["bytes_*", "packets_*"])))
 
 
 def exclude_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def exclude_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def include_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exporter samples with nothing but their site tags."""
-    return _heads(transforms.include_tags(drop_copies(load(spark, data_dir, "exporter_samples")), SITE_TAGS))
+    return _heads(transforms.include_tags(drop_stored_copies(load(spark, data_dir, "exporter_samples")), SITE_TAGS))
 
 
 def exclude_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from rackwatt.operators import ordered
-from rackwatt.queries import decoding
+from rackwatt.queries import decoding, points
 from tests.rows import frame, land, values
 from tests.usage import stages_run
 
@@ -39,3 +39,7 @@ def test_one_row_of_each_arrival_stays_however_full_the_bitmap_is(spark, monkeyp
 
 def test_lines_are_exported_without_moving_the_points(spark, wide_dir):
     assert without_moving_the_points(spark, decoding.write_line_protocol, wide_dir, "seq") == list(range(POINTS))
+
+
+def test_tags_are_added_without_moving_the_points(spark, wide_dir):
+    assert without_moving_the_points(spark, points.add_tags, wide_dir, "seq") == list(range(POINTS))
