@@ -16,7 +16,7 @@ from rackwatt.functions.text import quote
 from rackwatt.functions.times import timestamp_to_ns, whole_seconds
 from rackwatt.operators.counters import per_second, point_deltas
 from rackwatt.operators.dedup import dedup_values
-from rackwatt.operators.ordered import Cuts, Pairing, drop_copies, hot_cuts, with_previous
+from rackwatt.operators.ordered import Cuts, Pairing, drop_stored_copies, hot_cuts, with_previous
 from rackwatt.operators.selectors import Scope, filter_measurement, filter_present
 from rackwatt.operators.transforms import (
     Probe,
@@ -100,7 +100,7 @@ def gauge_points(points: DataFrame, key_tags: Sequence[str] = ()) -> DataFrame:
 
 def gauge_metrics(points: DataFrame, has_copies: bool = True) -> DataFrame:
     """One row per gauge point and standard field. Without ``has_copies`` this needs no shuffle."""
-    return _as_metrics(gauge_points(drop_copies(filter_probes(points, GAUGE_PROBES)) if has_copies else points))
+    return _as_metrics(gauge_points(drop_stored_copies(filter_probes(points, GAUGE_PROBES)) if has_copies else points))
 
 
 def counter_metrics(

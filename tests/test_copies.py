@@ -43,3 +43,7 @@ def test_lines_are_exported_without_moving_the_points(spark, wide_dir):
 
 def test_tags_are_added_without_moving_the_points(spark, wide_dir):
     assert without_moving_the_points(spark, points.add_tags, wide_dir, "seq") == list(range(POINTS))
+
+
+def test_gauges_are_delivered_without_moving_the_points(spark, wide_dir):
+    assert without_moving_the_points(spark, decoding.write_buckets, wide_dir, "points") == [POINTS]
