@@ -5,7 +5,7 @@ import random
 import pytest
 
 from rackwatt.operators import ordered
-from rackwatt.queries import decoding, points
+from rackwatt.queries import decoding, jobs, points
 from tests.rows import frame, land, values
 from tests.usage import stages_run
 
@@ -47,3 +47,7 @@ def test_tags_are_added_without_moving_the_points(spark, wide_dir):
 
 def test_gauges_are_delivered_without_moving_the_points(spark, wide_dir):
     assert without_moving_the_points(spark, decoding.write_buckets, wide_dir, "points") == [POINTS]
+
+
+def test_gauges_are_renamed_without_moving_the_points(spark, wide_dir):
+    assert without_moving_the_points(spark, jobs.host_gauge_metrics, wide_dir, "seq") == list(range(POINTS))
