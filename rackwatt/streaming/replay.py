@@ -8,18 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 from rackwatt.concurrency import side_by_side
 from rackwatt.frames import with_columns
 from rackwatt.functions.text import is_in, strip
-from rackwatt.operators.ordered import block_number, drop_copies, quantile_cuts, task_count
+from rackwatt.operators.ordered import drop_copies, quantile_cuts, task_count
 from rackwatt.scratch import scratch_path
 from rackwatt.sinks.files import Folder
 from rackwatt.sources.tables import arrival_column, read_table, spread
 
 
-def successive_loads(rows: DataFrame, arrival: str, loads: int) -> list[DataFrame]:
-    """Cut ``rows`` into at most ``loads`` ranges of the column ``arrival``, in order and of about equal size."""
-    cuts = quantile_cuts(rows, arrival, loads)
+def _ranges(rows: DataFrame, arrival: str, parts: int) -> list[str]:
+    cuts = quantile_cuts(rows, arrival, parts)
     after = ["true", *(f"{arrival} > {cut}" for cut in cuts)]
     up_to = [*(f"{arrival} <= {cut}" for cut in cuts), "true"]
-    return [spread(rows.where(f"{low} AND {high}")) for low, high in zip(after, up_to, strict=True)]
+    return [f"{low} AND {high}" for low, high in zip(after, up_to, strict=True)]
+
+
+def successive_loads(rows: DataFrame, arrival: str, loads: int) -> list[DataFrame]:
+    """Cut ``rows`` into at most ``loads`` ranges of the column ``arrival``, in order and of about equal size."""
+    return [spread(rows.where(within)) for within in _ranges(rows, arrival, loads)]
 
 
 def replay(
@@ -39,12 +43,11 @@ def replay(
 
     def stage(table: str) -> None:
         rows, arrival = read_table(spark, table, history[table]), arrival_column(table)
-        cuts = quantile_cuts(rows, arrival, 1 if table in ahead else batches)
-        parts = with_columns(spread(rows), part=block_number(cuts, arrival))
-        parts.write.partitionBy("part").parquet(f"{root}/waiting/{table}")
-        if not folder.exists(f"waiting/{table}/part=0"):
-            # An empty history still gives the job one batch, and with that its empty output tables.
-            rows.limit(0).write.parquet(f"{root}/waiting/{table}/part=0")
+        # Each part is written on its own, since a partitioned write would sort all the rows of a task in memory.
+        # An empty history still gives the job one batch, and with that its empty output tables.
+        for part, within in enumerate(_ranges(rows, arrival, 1 if table in ahead else batches)):
+            chosen = rows.where(within if part else f"{within} OR {arrival} IS NULL")
+            spread(chosen).write.parquet(f"{root}/waiting/{table}/part={part}")
 
     with side_by_side(spark) as submit:
         for table in history:
