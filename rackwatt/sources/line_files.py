@@ -36,5 +36,5 @@ def number_lines(lines: DataFrame, first: int = 0, store: Store = materialize) -
     rows = store(with_columns(lines, _read="monotonically_increasing_id()"), "lines")
     sizes = summarize(rows, split, _opens="min(_read)", _size="count(*)")
     ahead = f"sum(_size) OVER (ORDER BY {', '.join(split)}) - _size"
-    shifts = sizes.selectExpr(*split, f"{first}L + {ahead} - _opens AS _shift")
+    shifts = sizes.selectExpr(*split, f"{first}L + {ahead} - _opens AS _shift").hint("broadcast")
     return with_columns(lookup(rows, shifts, split), seq="_read + _shift").drop("_file", "_split", "_read", "_shift")

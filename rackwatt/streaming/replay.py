@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rackwatt.concurrency import side_by_side
-from rackwatt.frames import with_columns
+from rackwatt.frames import evaluate_once
 from rackwatt.functions.text import is_in, strip
 from rackwatt.operators.ordered import drop_copies, quantile_cuts, task_count
 from rackwatt.scratch import scratch_path
@@ -67,13 +67,14 @@ def replay_as_text(
     The stored ``lines`` are trimmed and land once each, by ``seq``. Those with a line break inside are left out.
     """
     root = scratch_path(lines.sparkSession, "replay")
-    texts = with_columns(drop_copies(lines), line=strip("line")).where(r"NOT line RLIKE '[\r\n]'")
 
     def land(rows: DataFrame, feed: str, part: int) -> None:
-        in_order = rows.where(is_in("feed", [feed])).repartitionByRange(task_count(rows), "seq")
-        in_order.sortWithinPartitions("seq").select("line").write.text(f"{root}/{feed}/{part:05d}")
+        # Copies fall in the same range, so the one shuffle that orders the lines also brings them together.
+        unique = drop_copies(rows.where(is_in("feed", [feed])).repartitionByRange(task_count(rows), "seq"))
+        texts = evaluate_once(unique.sortWithinPartitions("seq"), line=strip("line")).select("line")
+        texts.where(r"NOT contains(line, '\r') AND NOT contains(line, '\n')").write.text(f"{root}/{feed}/{part:05d}")
 
-    for part, rows in enumerate(successive_loads(texts, "seq", batches)):
+    for part, rows in enumerate(successive_loads(lines, "seq", batches)):
         with side_by_side(lines.sparkSession) as submit:
             for feed in feeds:
                 submit(land, rows, feed, part)

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from rackwatt.streaming.replay import replay
+from rackwatt.sources.line_files import read_line_files
+from rackwatt.streaming.replay import replay, replay_as_text
 from tests.rows import land, values
 from tests.usage import stages_run
 
@@ -22,3 +23,17 @@ def test_history_lands_in_arrival_order_without_a_sort(spark, tmp_path, table):
     assert all(landed == list(range(1, len(landed) + 1)) for landed in seen)
     assert [len(landed) for landed in seen] == [pytest.approx(333, abs=20), pytest.approx(667, abs=20), 1000]
     assert {stage.memory for stage in stages if stage.written_rows} == {0}
+
+
+def test_lines_are_shuffled_once_on_their_way_to_text_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rackwatt.sources.tables._SMALL_BYTES_PER_CORE", 0)
+    rows = [(seq, "ab"[seq % 2], f" line {seq}\n", None) for seq in range(4000, 0, -1)]
+    unusable = [(-1, "a", None, None), (-2, "a", "two\nlines", None), (-3, "b", "two\rlines", None)]
+    lines = spark.read.parquet(land(tmp_path / "lines.parquet", "metric_lines", rows + rows[::99] + unusable))
+    start = Mock()
+    with stages_run(spark) as stages:
+        replay_as_text(lines, ["a", "b"], start)
+    for first, folder in zip((2, 1), start.call_args.args, strict=True):
+        landed = [line for _, line in values(read_line_files(spark, folder), "seq", "line")]
+        assert landed == [f"line {seq}" for seq in range(first, 4001, 2)]
+    assert sum(stage.shuffled_rows for stage in stages) < 1.1 * len(rows)
