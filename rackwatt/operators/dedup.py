dedup_values: thin only hot series in blocks

Symptom: One busy server made thinning store, reread and reshuffle the samples of every series.
Evidence: On 4.1 million host points, 8% of them in cut series, dedup_values read 50,864,861 rows, with three full shuffles and three full scratch tables.
Fix: Only cut series take the block-wise path. The others are shuffled, sorted and stored once, with their pieces numbered and long runs flagged in that same pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1494 -> 1091 s, shuffle 7.12 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 3.92 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 143 -> 151 MB; at 6 GB of input CPU 6269 -> 4136 s, shuffle 42.37 -> 17.20 GB, spill 0.25 -> 0.16 GB, read 46.78 -> 23.73 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 1663 -> 1136 s, shuffle 7.60 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 4.70 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -9,7 +9,7 @@ from rackwatt.frames import struct_of, summarize, with_columns
 from rackwatt.functions.arrays import count_below
 from rackwatt.functions.times import NS_PER_SECOND
 from rackwatt.operators.joins import asof_join, lookup
-from rackwatt.operators.ordered import Cuts, hot_cuts, order_of, running, with_previous_arrival
+from rackwatt.operators.ordered import Cuts, Order, hot_cuts, order_of, running, with_previous_arrival
 from rackwatt.scratch import Store, materialize
 
 # No array holds more sample times than this, whatever the sampling rate and however long a value stays.
@@ -49,33 +49,62 @@ def dedup_values(
     """
     interval_ns, content = interval_s * NS_PER_SECOND, struct_of(values)
     order = order_of(series, keys, ["ts_ns", *arrival], cuts)
-    if order.cuts and arrival:
-        # Resends of one instant all count here, so they cannot be combined and may need cutting by arrival.
-        series = store(order.where_hot(series, lambda hot: hot.dropDuplicates([*order.columns, *keys])), "samples")
-        order = replace(order, tie_cuts=hot_cuts(series.where(order.on_a_cut), [*keys, "ts_ns"], arrival[0]).points)
+    whole = replace(order, cuts=Cuts())
+    candidates = _candidates(_mark_starts(series, whole, content, interval_ns), whole, interval_ns)
+    # Spark applies a condition on the keys before the shuffle, so the hot series never enter the windows above.
+    candidates = order.where_hot(candidates, lambda _: _hot_candidates(series, order, content, interval_ns, store))
+    candidates = store(candidates, "value-runs")
+    reminders = _space_out(candidates.where("NOT _starts"), [*keys, "_run"], interval_ns, store)
+    return candidates.where("_starts").unionByName(reminders).select(*series.columns)
+
+
+def _mark_starts(series: DataFrame, order: Order, content: str, interval_ns: int) -> DataFrame:
+    """Add whether a sample ``_starts`` a run, and the time ``_before`` it. Repeats within one instant are dropped."""
     compared = running(series, order, name="_before", value=struct_of([*order.columns, f"{content} AS content"]))
     repeats = f"_before.content = {content} AND try_subtract(ts_ns, _before.ts_ns) < {interval_ns}"
     marked = with_columns(compared, _starts=f"({repeats}) IS NOT TRUE", _before="_before.ts_ns")
-    marked = marked.where("_starts OR ts_ns > _before")
-    marked = store(marked, "marked-samples") if order.cuts else marked
+    return marked.where("_starts OR ts_ns > _before")
+
+
+def _candidates(marked: DataFrame, order: Order, interval_ns: int) -> DataFrame:
+    """The samples that start a ``_run``, and those that come at least ``interval_ns`` into it.
+
+    The latter are divided by ``_block`` and ``_piece``. The first of a run is ``_entered``, and the first of each
+    further piece ``_continues`` it.
+    """
     runs = running(marked, order, name="_run", value="IF(_starts, ts_ns, NULL)", inclusive=True)
-    block = order.cuts.block("ts_ns")
     candidates = with_columns(
         runs.where(f"_starts OR ts_ns - _run >= {interval_ns}"),
-        _block=block,
-        _place=f"row_number() OVER (PARTITION BY {', '.join(keys)}, _run, _starts, {block} ORDER BY ts_ns) - 1",
+        _block=order.cuts.block("ts_ns"),
         _entered=f"NOT _starts AND _before - _run < {interval_ns}",
     )
-    candidates = store(candidates.drop("_before"), "value-runs")
-    reminders = _space_out(candidates.where("NOT _starts"), [*keys, "_run"], interval_ns, store)
-    return candidates.where("_starts").unionByName(reminders).select(*series.columns)
+    # Rows are counted along their series, as they are sorted already. A window per run would sort them all again.
+    keys, columns = ", ".join(order.keys), ", ".join(order.columns)
+    so_far = f"OVER (PARTITION BY _block, {keys} ORDER BY {columns} ROWS UNBOUNDED PRECEDING)"
+    numbered = with_columns(candidates, _row=f"row_number() {so_far}")
+    placed = with_columns(numbered, _place=f"IF(_starts, 0, _row - max(IF(_entered, _row, 1)) {so_far})")
+    return with_columns(
+        placed,
+        _piece=f"_place DIV {_PIECE_ROWS}",
+        _continues=f"_place % {_PIECE_ROWS} = 0 AND NOT (_starts OR _entered)",
+    ).drop("_before", "_row", "_place")
+
+
+def _hot_candidates(series: DataFrame, order: Order, content: str, interval_ns: int, store: Store) -> DataFrame:
+    """The ``_candidates`` of the series that are cut. Stitching blocks reads its input twice, so that is stored."""
+    hot, arrival = series.where(order.cuts.hot), order.columns[1:]
+    if arrival:
+        # Resends of one instant all count here, so they cannot be combined and may need cutting by arrival.
+        hot = store(hot.dropDuplicates([*order.columns, *order.keys]), "samples")
+        order = replace(order, tie_cuts=hot_cuts(hot.where(order.on_a_cut), [*order.keys, "ts_ns"], arrival[0]).points)
+    return _candidates(store(_mark_starts(hot, order, content, interval_ns), "marked-samples"), order, interval_ns)
 
 
 def _pieces(samples: DataFrame, run: Sequence[str]) -> DataFrame:
     """The ``_times`` of at most ``_PIECE_ROWS`` consecutive samples each, and the ``_entry`` known to be kept."""
     return summarize(
         samples,
-        [*run, "_block", f"_place DIV {_PIECE_ROWS}"],
+        [*run, "_block", "_piece"],
         _times="sort_array(collect_list(ts_ns))",
         _entry="min(ts_ns) FILTER (WHERE _entered)",
     )
@@ -96,7 +125,8 @@ def _space_out(samples: DataFrame, run: Sequence[str], interval_ns: int, store:
     walked side by side. Most runs are one piece, entered at its first sample.
     """
     marked = samples
-    long_runs = samples.where(f"_place % {_PIECE_ROWS} = 0 AND NOT _entered").select(*run)
+    # Parquet's statistics of this stored flag rule out all row groups that have no long run.
+    long_runs = samples.where("_continues").select(*run)
     if not long_runs.isEmpty():
         pieces = _pieces(lookup(samples, long_runs.distinct(), run, "left_semi"), run)
         entries = with_columns(_entries(pieces, run, interval_ns, store), _reached="true")

@@ -13,6 +13,7 @@ class Stage(NamedTuple):
     shuffled_bytes: int
     written_rows: int
     memory: int
+    read_rows: int
 
 
 @contextmanager
@@ -23,7 +24,10 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
     yield stages
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
+        # In a long session Spark forgets skipped stages first, however recent they are.
+        if spark.sparkContext.statusTracker().getStageInfo(number) is None:
+            continue
         ran = context.statusStore().lastStageAttempt(number)
         if tasks := ran.numCompleteTasks():
             shuffled = ran.shuffleWriteRecords(), ran.shuffleWriteBytes()
-            stages.append(Stage(tasks, *shuffled, ran.outputRecords(), ran.peakExecutionMemory()))
+            stages.append(Stage(tasks, *shuffled, ran.outputRecords(), ran.peakExecutionMemory(), ran.inputRecords()))
