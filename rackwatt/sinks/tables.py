@@ -14,7 +14,8 @@ from itertools import accumulate
 from typing import NamedTuple, Self
 from weakref import WeakValueDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from rackwatt.frames import with_columns
@@ -50,9 +51,13 @@ class Span(NamedTuple):
         return max(self.low, other.low) <= min(self.high, other.high)
 
 
+def _span_ends(column: str) -> tuple[Column, Column]:
+    return F.expr(f"nvl(bigint(min({column})), 1) AS low"), F.expr(f"nvl(bigint(max({column})), 0) AS high")
+
+
 def span_of(rows: DataFrame, column: str) -> Span:
     """Measure the span of a column. That of no rows is empty, and false."""
-    return Span(*rows.selectExpr(f"nvl(bigint(min({column})), 1)", f"nvl(bigint(max({column})), 0)").first())
+    return Span(*rows.select(*_span_ends(column)).first())
 
 
 def _overlaps(spans: Sequence[Span]) -> list[Span]:
@@ -196,21 +201,25 @@ class Table:
                 return
             position = recent[-1].position + 1 if recent else 0
             load_id = f"{position:010d}-{uuid.uuid4().hex[:8]}"
-            self._save(rows, load_id)
+            ends = Observation() if self.sort_by and span is None else None
+            self._save(rows, load_id, ends)
             name = f"{load_id}-{position if since is None else since}"
             if self.sort_by:
-                low, high = span_of(self._files([load_id], rows.schema), self.sort_by) if span is None else span
+                low, high = Span(**ends.get) if span is None else span
                 name += f"_{low}_{high}"
             load = Load.parse(f"_loads/{position // _MARKERS_PER_FOLDER:08d}", f"{name}.{token}" if token else name)
             self._folder.write_text(load.marker, rows.schema.json())
             self._written.append(load)
 
-    def _save(self, rows: DataFrame, load_id: str) -> None:
+    def _save(self, rows: DataFrame, load_id: str, ends: Observation | None) -> None:
         outer, inner = [self.partition_by] if self.partition_by else [], ["_day"] if self.daily else []
         if self.daily:
             time = self.sort_by if self._by_timestamp(rows.schema) else event_time(self.sort_by)
             # Spark splits a large day over several tasks, and gives many small ones to one.
             rows = with_columns(rows, _day=utc_day(time)).hint("rebalance", *outer, "_day")
+        if ends is not None:
+            # This stands after the shuffle, because Spark drops a shuffle without rows and what was observed before it.
+            rows = rows.observe(ends, *_span_ends(self.sort_by))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*outer, *inner, self.sort_by)
         if self.partition_by:

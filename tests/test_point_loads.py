@@ -3,7 +3,7 @@
 import pytest
 
 from rackwatt.plans.store import load_points, point_table
-from rackwatt.sinks.tables import KeyedTable
+from rackwatt.sinks.tables import KeyedTable, Table
 from tests.rows import SECOND, frame, instant, settings, values
 from tests.usage import stages_run
 
@@ -26,6 +26,26 @@ def test_a_load_is_shuffled_once_to_merge_and_once_to_file_it_and_not_to_be_read
     assert sum(stage.shuffled_rows >= 2999 for stage in stages) == 2
 
 
+def test_a_first_load_is_not_read_back_to_find_its_span(spark, output):
+    first = points(spark, *((at, at, {"a": 1.0}) for at in range(5, 100)), (100, 100, {"a": float("nan")}))
+    with stages_run(spark) as stages:
+        load_points(first, output)
+    assert [load.span for load in point_table(spark, output).loads()] == [(5 * SECOND, 99 * SECOND)]
+    assert sum(stage.read_rows for stage in stages) == 0
+
+
+@pytest.mark.parametrize("daily", [False, True])
+@pytest.mark.parametrize(("kind", "time"), [("BIGINT", int), ("TIMESTAMP", lambda second: instant(second + 0.5))])
+def test_a_span_ignores_null_and_repeated_times_and_is_empty_without_any(spark, output, kind, time, daily):
+    table = Table(spark, output, sort_by="t", daily=daily)
+    for seconds in ([9, None, -3, 9], [None], []):
+        table.append(frame(spark, f"t {kind}", [(None if second is None else time(second),) for second in seconds]))
+    # That this load has no rows only shows while it runs.
+    table.append(table.read().groupBy("t").count().where("count > 9").drop("count"))
+    assert [load.span for load in table.loads()] == [(-3, 9), (1, 0), (1, 0), (1, 0)]
+    assert table.read().count() == 5
+
+
 def test_a_point_sent_very_often_keeps_the_last_write_of_each_field(spark, output, either_split):
     load_points(points(spark, *((seq, 1, {"ab"[seq % 2]: float(seq)}) for seq in range(500))), output)
     assert values(point_table(spark, output).read(), "writes") == [[("a", 498, 498.0), ("b", 499, 499.0)]]
